@@ -1,0 +1,61 @@
+"""Approximate AUC and ROC curves from one pass over a score log, without shuffling its rows.
+
+Each class of each group is summarised by 1,000 evenly spaced quantiles from a mergeable sketch.
+They stand for the class's score distribution to within 0.0006 in rank, however the scores are
+spread or tied, so an AUC computed from them is off by at most 0.0012.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+OVERALL = "all"
+
+_QUANTILES = 1_000
+_SKETCH_ACCURACY = 10_000
+
+
+def auc_by_period(rows: DataFrame, groups: Sequence[str], period: Column, label: str, score: str) -> DataFrame:
+    """Exact class sizes and an estimated AUC per period, and for period ``all``, which includes null periods."""
+    sketches = _sketch(rows.withColumn("period", period), [*groups, "period"], label, score)
+    # The overall distribution is the mixture of the periods', so no row is sketched twice.
+    points = sketches.withColumn("period", F.explode(F.array_compact(F.array("period", F.lit(OVERALL))))).select(
+        *groups,
+        "period",
+        F.when(F.col(label) == 1, F.col("rows")).otherwise(0).alias("positives"),
+        F.when(F.col(label) == 0, F.col("rows")).otherwise(0).alias("negatives"),
+        F.explode("quantiles").alias("point"),
+    )
+    at_or_below = F.sum("negatives").over(Window.partitionBy(*groups, "period").orderBy("point"))
+    tied = F.sum("negatives").over(Window.partitionBy(*groups, "period").orderBy("point").rangeBetween(0, 0))
+    wins = F.sum(F.col("positives") * F.col("outranked"))
+    auc = F.try_divide(wins, F.sum("positives").cast("double") * F.sum("negatives"))
+    return points.withColumn("outranked", at_or_below - tied / 2).groupBy(*groups, "period").agg(
+        *(F.call_function("div", F.sum(name), F.lit(_QUANTILES)).alias(name) for name in ("positives", "negatives")),
+        F.when(auc > 1, 1.0).otherwise(auc).alias("roc_auc_score"),
+    )
+
+
+def roc_by_percent(rows: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """The best true-positive rate within each whole percent of false positives, for groups with both classes."""
+    classes = _sketch(rows, groups, label, score).groupBy(*groups).agg(
+        F.max(F.when(F.col(label) == 1, F.col("quantiles"))).alias("positives"),
+        F.max(F.when(F.col(label) == 0, F.col("quantiles"))).alias("negatives"),
+    )
+    percents = classes.dropna(subset=["positives", "negatives"]).withColumn(
+        "fpr_pct", F.explode(F.sequence(F.lit(0), F.lit(100)))
+    )
+    best_unflagged = F.get("negatives", _QUANTILES - 1 - F.col("fpr_pct") * (_QUANTILES // 100))
+    flagged = F.filter("positives", lambda point: best_unflagged.isNull() | (point > best_unflagged))
+    return percents.select(*groups, "fpr_pct", (F.size(flagged) / _QUANTILES).alias("tpr"))
+
+
+def _sketch(rows: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    ranks = ", ".join(f"{(position + 0.5) / _QUANTILES}D" for position in range(_QUANTILES))
+    return rows.groupBy(*groups, label).agg(
+        F.count("*").alias("rows"),
+        F.percentile_approx(score, F.expr(f"array({ranks})"), _SKETCH_ACCURACY).alias("quantiles"),
+    )
