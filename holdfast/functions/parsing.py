@@ -9,18 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DecimalType,
     FractionalType,
     IntegralType,
+    LongType,
     StringType,
+    StructField,
+    StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(\.\d+)?"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 
 
 def parse_text(text: Column, kind: DataType, time_separator: str = " ") -> Column:
@@ -45,31 +51,56 @@ def parse_text(text: Column, kind: DataType, time_separator: str = " ") -> Colum
     return F.when(text.rlike(rf"\A({pattern})\z"), text.try_cast(kind))
 
 
-def parse_json_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, or null.
+def read_json_object(text: Column, schema: StructType) -> Column:
+    """The first step of parsing: a struct for ``json_field``, or null unless the text is one JSON object.
 
-    The parser ignores whatever follows the first value. So the text is put in an array, followed
-    by its own hash, and is accepted only if that hash turns up as the second element.
+    It is also null if a number or boolean field holds anything else. Spark ignores whatever follows
+    the first JSON value, so the text is read between two seals made of its own hash, which both
+    turn up in their places only if there is exactly one value between them.
     """
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    sealed = F.filter(parsed, lambda array: F.try_variant_get(array, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
+    fields = StructType([StructField(field.name, _read_as(field.dataType)) for field in schema]).add("_seal", LongType())
+    envelope = StructType().add("items", ArrayType(fields)).add("_error", StringType())
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
+    def unseal(parsed: Column) -> Column:
+        first, content, last = (F.get(parsed["items"], position) for position in range(3))
+        return F.when(parsed["_error"].isNull() & (first["_seal"] == digest) & (last["_seal"] == digest), content)
 
-def parse_json_value(value: Column, kind: DataType) -> Column:
-    """A variant as the type, or null if it is another kind of JSON value or does not fit."""
-    found = F.schema_of_variant(value)
-    is_number = (found == "BIGINT") | (found == "DOUBLE") | found.startswith("DECIMAL")
+    # Going through a one-element array names the parsed value, so that it is parsed only once.
+    return F.get(F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), unseal), 0)
+
+
+def json_field(raw: Column, kind: DataType) -> Column:
+    """A field of ``read_json_object`` as its type, or null if it is not exactly such a value."""
     match kind:
-        case BooleanType():
-            fits = found == "BOOLEAN"
-        case IntegralType():
-            fits = found == "BIGINT"
+        case StringType():
+            return F.when(F.schema_of_variant(raw) == "STRING", raw.cast(kind))
         case DecimalType():
-            fits = is_number & (value.try_cast(kind).cast("double") == value.try_cast("double"))
+            is_number = F.schema_of_variant(raw).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+            return F.when(is_number & (raw.try_cast(kind).cast("double") == raw.try_cast("double")), raw.try_cast(kind))
         case FractionalType():
-            fits = is_number & (F.abs(value.try_cast(kind)) < float("inf"))
+            return F.when(F.abs(raw) < float("inf"), raw)
+        case BooleanType() | IntegralType():
+            return raw.try_cast(kind)
+        case _:
+            return parse_text(raw, kind, time_separator="T")
+
+
+def json_field_is_given(raw: Column, kind: DataType) -> Column:
+    """Whether a field of ``read_json_object`` was neither absent nor null."""
+    return raw.isNotNull() & ~F.is_variant_null(raw) if _read_as(kind) == VariantType() else raw.isNotNull()
+
+
+def _read_as(kind: DataType) -> DataType:
+    """Types that Spark would fill from the wrong kind of JSON value are read as variants, which remember it."""
+    match kind:
+        case StringType() | DecimalType():
+            return VariantType()
+        case IntegralType():
+            return LongType()
+        case BooleanType() | FractionalType():
+            return kind
         case _:
-            return F.when(found == "STRING", parse_text(value.try_cast("string"), kind, time_separator="T"))
-    return F.when(fits, value.try_cast(kind))
+            return StringType()

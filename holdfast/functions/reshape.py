@@ -1,10 +1,11 @@
-"""Turning columns into rows."""
+"""Turning columns into rows, and stacking rows of different shapes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +17,8 @@ def record(**fields: object) -> Column:
 def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator for ``select`` that emits one row per record, in a single pass over the input."""
     return F.inline(F.array(*(record(**fields) for fields in records)))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with nulls in the columns that a frame lacks."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

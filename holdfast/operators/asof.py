@@ -7,14 +7,14 @@ version of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import all_filled
+from holdfast.functions.reshape import stack
 from holdfast.operators.ordering import SLICE, Slices, running_totals
 from holdfast.workspace import materialize
 
@@ -52,7 +52,7 @@ def as_of_join(rows: DataFrame, keys: Sequence[str], time: str | None, histories
     Equal times match. All histories share a single shuffle, and every row comes out exactly once.
     """
     key_names = _key_names(keys)
-    versions = _stack([history.entries(name) for name, history in histories.items()])
+    versions = stack([history.entries(name) for name, history in histories.items()])
     versions = versions.withColumn(_TURN, F.lit(None).cast("bigint"))
     # At equal times the versions, whose turn is null, come first. The hash lets cuts fall
     # even between rows that share both key and time.
@@ -63,8 +63,8 @@ def as_of_join(rows: DataFrame, keys: Sequence[str], time: str | None, histories
         F.struct("*").alias(_ROW),
     )
     order = [name for name in (_AT, _TURN) if name in versions.columns]
-    slices = Slices.sample(_stack([probes, versions]), key_names, order)
-    timeline = _stack([slices.assign(probes), _sliced_versions(versions, list(histories), slices)])
+    slices = Slices.sample(stack([probes, versions]), key_names, order)
+    timeline = _timeline(probes, versions, list(histories), slices)
     so_far = Window.partitionBy(*key_names, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     matched = timeline.select(_ROW, *(F.max(name).over(so_far).alias(name) for name in histories))
     return matched.where(F.col(_ROW).isNotNull()).select(f"{_ROW}.*", *histories)
@@ -89,7 +89,7 @@ def broadcast_as_of_join(
 
 def newest_versions(keys: Sequence[str], histories: Mapping[str, History]) -> DataFrame:
     """One row per entity of any history, with each history's greatest version, in one aggregation."""
-    versions = _stack([history.entries(name).drop(_AT) for name, history in histories.items()])
+    versions = stack([history.entries(name).drop(_AT) for name, history in histories.items()])
     newest = versions.groupBy(*_key_names(keys)).agg(*(F.max(name).alias(name) for name in histories))
     return newest.toDF(*keys, *histories)
 
@@ -115,7 +115,7 @@ def two_clock_join(
         F.col(history.since).alias("_since"),
         F.struct(*history.columns).alias(name),
     )
-    events = _stack([probes, versions]).withColumn(_TURN, F.xxhash64(_ROW, name))
+    events = stack([probes, versions]).withColumn(_TURN, F.xxhash64(_ROW, name))
     slices = Slices.sample(events, key_names, ["_sent", "_rows", _TURN])
     numbered = materialize(running_totals(events, slices, sums=["_rows"]).where(F.col("_rows_total") > 0))
 
@@ -132,31 +132,32 @@ def two_clock_join(
     return matched.groupBy(*rows.columns).agg(F.max(F.col(name)[name]).alias(name))
 
 
-def _blocks(levels: Column, multiple_at) -> Column:
+def _blocks(levels: Column, multiple_at: Callable[[Column], Column]) -> Column:
     """The tree's blocks are named by their last number, an odd multiple of their length."""
     odd = F.filter(levels, lambda level: multiple_at(level) % 2 == 1)
     return F.transform(odd, lambda level: F.call_function("shiftleft", multiple_at(level), level))
 
 
-def _sliced_versions(versions: DataFrame, names: Sequence[str], slices: Slices) -> DataFrame:
-    """Put versions in their slices, and open each slice of a hot key with the best earlier version."""
+def _timeline(probes: DataFrame, versions: DataFrame, names: Sequence[str], slices: Slices) -> DataFrame:
+    """Put rows and versions in their slices, and open each slice of a hot key with the best earlier version."""
     if not slices.cuts:
-        return slices.assign(versions)
+        return slices.assign(stack([probes, versions]))
     keys = list(slices.groups)
-    best = [F.max(name).alias(name) for name in names]
-    continuations = slices.continuations(versions.sparkSession)
-    hot_keys = F.broadcast(continuations.select(*keys))
-    cold = slices.assign(versions.join(hot_keys, keys, "left_anti"))
-    # No cut can separate versions of one key and time, so they are combined before the shuffle.
-    hot = slices.assign(versions.join(hot_keys, keys, "left_semi").groupBy(*keys, *slices.order).agg(*best))
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    ends = slices.ends(versions.sparkSession)
+    hot = slices.assign(versions.join(F.broadcast(ends), keys, "left_semi"))
+    followed = hot.join(F.broadcast(ends), [*keys, SLICE], "left_semi")
+    so_far = Window.partitionBy(*keys).orderBy(SLICE)
     openings = (
-        _stack([hot, continuations])
-        .groupBy(*keys, SLICE)
-        .agg(*best)
-        .withColumns({name: F.max(name).over(earlier) for name in names})
+        stack([followed, ends])
+        .groupBy(SLICE)
+        .agg(*(F.max(name).alias(name) for name in (*keys, *names)))
+        .select(*keys, (F.col(SLICE) + 1).alias(SLICE), *(F.max(name).over(so_far).alias(name) for name in names))
     )
-    return _stack([cold, hot, openings])
+    # A heap of versions with one key and time cannot be divided, but it always ends a slice.
+    # No row follows it there, so it is left out of the shuffle and acts through the next opening.
+    heaps = F.broadcast(ends.where(F.col(_TURN).isNull()))
+    spread = versions.join(heaps, [*keys, *slices.order[:-1]], "left_anti")
+    return stack([slices.assign(stack([probes, spread])), openings])
 
 
 def _key_names(keys: Sequence[str]) -> list[str]:
@@ -165,7 +166,3 @@ def _key_names(keys: Sequence[str]) -> list[str]:
 
 def _as_keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(key).alias(name) for key, name in zip(keys, _key_names(keys))]
-
-
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

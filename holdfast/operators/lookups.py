@@ -13,12 +13,8 @@ from holdfast.functions.reshape import one_row_each
 from holdfast.operators.asof import History, as_of_join, broadcast_as_of_join
 from holdfast.operators.columns import require_columns
 from holdfast.operators.feature_tables import FeatureTable
+from holdfast.operators.pruning import KeyFilter, broadcast_limit
 
-# Session setting: feature tables measured to be at most this many bytes are broadcast.
-BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
-
-_DEFAULT_BROADCAST_BYTES = 16 << 20
-_BYTES_PER_HASH = 16
 # A broadcast lookup tests each version of the row's key, so it suits only short histories.
 _MAX_BROADCAST_HISTORY = 128
 
@@ -63,8 +59,8 @@ def add_features(
 
     Args:
         flag_matches: Also add each lookup's ``match_flag``.
-        few_rows: The rows, a micro-batch for example, may touch only a small part of the tables. If
-            their keys prove small enough to broadcast, the rest is dropped before the shuffle.
+        few_rows: The rows, a micro-batch for example, may touch only a small part of the tables, so it
+            pays to read their keys first and drop the rest of the tables before the shuffle.
     """
     resolved = {f"_found{number}": (lookup, tables[lookup.table]) for number, lookup in enumerate(lookups)}
     _check(rows, list(resolved.values()))
@@ -162,21 +158,11 @@ def _check_key_types(rows: DataFrame, lookup: Lookup, table: FeatureTable) -> No
 def _can_broadcast(table: FeatureTable) -> bool:
     if table.tie_breakers:
         return False
-    if table.census.size_in_bytes > _broadcast_limit(table.rows):
+    if table.census.size_in_bytes > broadcast_limit(table.rows.sparkSession):
         return False
     return not table.timestamp_key or table.longest_history <= _MAX_BROADCAST_HISTORY
 
 
-def _narrowed(histories: Mapping[str, History], keys: DataFrame) -> Mapping[str, History]:
-    """Keep only the versions whose key has the hash of a wanted key. Hashes have a known size, unlike keys."""
-    if keys.count() * _BYTES_PER_HASH > _broadcast_limit(keys):
-        return histories
-    wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
-    return {
-        slot: replace(history, rows=history.rows.join(wanted, F.xxhash64(*history.keys) == F.col("_wanted"), "left_semi"))
-        for slot, history in histories.items()
-    }
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+def _narrowed(histories: Mapping[str, History], keys: DataFrame) -> dict[str, History]:
+    wanted = KeyFilter(keys)
+    return {slot: replace(each, rows=wanted.apply(each.rows, each.keys)) for slot, each in histories.items()}

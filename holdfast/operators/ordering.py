@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from holdfast.functions.literals import exact_json, literal_from_json
+
 SLICE = "_slice"
 
 # Session setting: about how many rows the smallest slice holds. Smaller groups stay whole.
@@ -27,10 +29,6 @@ _DEFAULT_ROWS_PER_SLICE = 32_768
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 16_384
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -66,29 +64,31 @@ class Slices:
             .agg(F.sort_array(F.collect_list("key")).alias("keys"))
             .select(F.explode(F.filter("keys", lambda _, at: at % stride == stride - 1)).alias("key"))
         )
-        candidates = [text for (text,) in evenly_spaced.select(F.to_json("key", _EXACT_TIMES)).collect()]
+        candidates = [text for (text,) in evenly_spaced.select(exact_json(F.col("key"))).collect()]
         owners = [json.dumps([key.get(name) for name in groups]) for key in map(json.loads, candidates)]
         hits = Counter(owners)
         cuts = dict.fromkeys(cut for cut, owner in zip(candidates, owners) if hits[owner] > 1)
         return cls(*layout, tuple(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, the number of cuts at or before the row, found by binary search."""
-        key = F.struct(*self.groups, *self.order)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        """Add ``SLICE``, the number of cuts before the row, found by binary search."""
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        key, found = F.col("_sort_key"), F.col(SLICE)
+        rows = rows.withColumns({SLICE: F.lit(0), "_sort_key": F.struct(*self.groups, *self.order)})
         for level in reversed(range(len(self.cuts).bit_length())):
             step = 1 << level
-            pivot = F.get(self._literal(self.cuts[step - 1 :: 2 * step]), F.col(SLICE))
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(key >= pivot, 1).otherwise(0))
-        return rows
+            pivot = F.get(self._literal(self.cuts[step - 1 :: 2 * step]), found)
+            rows = rows.withColumn(SLICE, found * 2 + F.when(key > pivot, 1).otherwise(0))
+        return rows.drop("_sort_key")
 
-    def continuations(self, spark: SparkSession) -> DataFrame:
-        """One row per cut: the group that it divides and the slice that starts there."""
-        cuts = spark.range(1, numPartitions=1).select(F.posexplode(self._literal(self.cuts)).alias("at", "key"))
-        return cuts.select(*(F.col("key")[name].alias(name) for name in self.groups), (F.col("at") + 1).alias(SLICE))
+    def ends(self, spark: SparkSession) -> DataFrame:
+        """One row per cut: its group and order values, and the slice that ends with them."""
+        cuts = spark.range(1, numPartitions=1).select(F.posexplode(self._literal(self.cuts)).alias(SLICE, "key"))
+        return cuts.select("key.*", SLICE)
 
     def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key_type), _EXACT_TIMES)
+        return literal_from_json(f"[{','.join(cuts)}]", ArrayType(self.key_type))
 
 
 def running_totals(
@@ -101,13 +101,13 @@ def running_totals(
     before. None of these columns may hold nulls.
     """
 
-    def look_back(window: WindowSpec) -> dict[str, Column]:
+    def look_back(window: WindowSpec, last: str = "{}") -> dict[str, Column]:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
             **{f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in sums},
             **{f"{name}_total": F.sum(name).over(whole) for name in sums},
-            **{f"{name}_previous": F.lag(name).over(window) for name in previous},
+            **{f"{name}_previous": F.lag(last.format(name)).over(window) for name in previous},
         }
 
     parts = [*slices.groups, SLICE]
@@ -121,9 +121,9 @@ def running_totals(
         sliced.groupBy(*parts)
         .agg(
             *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, _single_value(slices.order)).alias(name) for name in previous),
+            *(F.max_by(name, _single_value(slices.order)).alias(f"{name}_last") for name in previous),
         )
-        .withColumns({**look_back(group.orderBy(SLICE)), "_slices": F.count("*").over(group)})
+        .withColumns({**look_back(group.orderBy(SLICE), "{}_last"), "_slices": F.count("*").over(group)})
         # Only groups that were cut remain: at most two rows per cut, which is safe to broadcast.
         .where(F.col("_slices") > 1)
         .select(F.struct("*").alias("_carry"))
@@ -153,7 +153,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     As an aggregate this is combined before the shuffle, so a hot key sends one row per task.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    # Spark sorts fastest when the leading column rarely ties, and the last key is the finest.
+    latest = rows.groupBy(*reversed(keys)).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from holdfast.functions.missing import as_category, as_number, unless_infinite
 from holdfast.functions.reshape import one_row_each, record
@@ -67,8 +68,18 @@ def learn_categories(rows: DataFrame, features: Sequence[str], path: str | None
     """Store and return each feature's distinct values, with slots in code point order and null last."""
     if not features:
         return small_table(rows.sparkSession, [], _CATEGORY_SCHEMA)
-    values = rows.select(one_row_each({"feature": name, "category": as_category(name)} for name in features))
-    counted = values.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
+    # Dates are counted as they are, and only the distinct ones are spelled out.
+    dates = [name for name, kind in rows.dtypes if kind == "date"]
+    values = one_row_each(
+        {"feature": name, "text": None if name in dates else F.col(name), "day": F.col(name) if name in dates else None}
+        for name in features
+    )
+    counted = (
+        rows.select(values)
+        .groupBy("feature", "text", "day")
+        .agg(F.count("*").alias("row_count"))
+        .select("feature", F.coalesce(as_category("text"), as_category("day")).alias("category"), "row_count")
+    )
     with cached(counted.withColumn("is_null", F.col("category").isNull())) as counts:
         ranked = with_position(counts, Slices.sample(counts, ["feature"], ["is_null", "category"]), "slot")
         return materialize(ranked.select("feature", F.col("slot").cast("int"), "category", "row_count"), path)
@@ -151,7 +162,7 @@ class Preparation:
             if vocabulary.values is None:
                 rows = self._join_slots(rows, name)
             elif vocabulary.values:
-                direct[_encoded(name)] = _slot_among(as_category(name), vocabulary.values)
+                direct[_encoded(name)] = _slot_among(rows.schema[name], vocabulary.values)
         return rows.withColumns(direct)
 
     def one_hot(self, name: str) -> Column:
@@ -202,11 +213,11 @@ def _learn_vocabularies(rows: DataFrame, features: Sequence[str]) -> tuple[dict[
     return vocabularies, categories
 
 
-def _slot_among(value: Column, categories: Sequence[str | None]) -> Column:
+def _slot_among(feature: StructField, categories: Sequence[str | None]) -> Column:
     texts = [category for category in categories if category is not None]
-    position = F.array_position(F.lit(texts).cast("array<string>"), value).cast("int")
-    null_slot = len(texts) if None in categories else None
-    return F.when(value.isNull(), null_slot).otherwise(F.nullif(position, F.lit(0)) - 1)
+    slots = F.map_from_arrays(F.lit(texts).cast(ArrayType(feature.dataType)), F.lit(list(range(len(texts)))))
+    value = F.col(feature.name)
+    return F.when(value.isNull(), len(texts) if None in categories else None).otherwise(slots[value]).cast("int")
 
 
 def _encoded(name: str) -> str:

@@ -13,6 +13,8 @@ from holdfast.operators.columns import Roles
 
 # A sketch of 2**14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
+# A quantile sketch of this size misses a rank by less than 0.02% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def role_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,18 +36,20 @@ def role_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def estimate_medians(rows: DataFrame, features: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Medians from mergeable sketches, off by at most ``rank_error`` of the values in rank."""
-    return rows.select(
+def estimate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Medians from mergeable KLL sketches (Karnin, Lang and Liberty, 2016), from one scan and no shuffle of rows."""
+    sketches = rows.select(
         one_row_each(
             {
                 "feature": name,
                 "value_count": F.count(as_number(name)),
-                "median": F.percentile_approx(as_number(name), 0.5, int(1 / rank_error)),
+                "sketch": F.kll_sketch_agg_double(as_number(name), _QUANTILE_SKETCH_SIZE),
             }
             for name in features
         )
     )
+    median = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    return sketches.select("feature", "value_count", median.alias("median"))
 
 
 def estimate_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:

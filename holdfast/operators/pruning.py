@@ -1,0 +1,44 @@
+"""Sparing a large table the shuffle when only a batch's keys are wanted from it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from holdfast.functions.literals import exact_json, literal_from_json
+
+# Session setting: data measured to be at most this many bytes may be broadcast.
+BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_HASH = 32
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+class KeyFilter:
+    """A cheap first cut: it keeps every row with a wanted key, and perhaps some others.
+
+    The span of the last key column is pushed down, so that Parquet skips the files outside it. If
+    the keys are counted to be few, their hashes, which unlike keys have a known size, are broadcast.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        last = wanted.schema[-1]
+        count, span = wanted.agg(F.count("*"), exact_json(F.array(F.min(last.name), F.max(last.name)))).first()
+        self._span = literal_from_json(span, ArrayType(last.dataType))
+        self._hashes = None
+        if count * _BYTES_PER_HASH <= broadcast_limit(wanted.sparkSession):
+            self._hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
+
+    def apply(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Filter on ``keys``, which must have the types of the wanted columns."""
+        rows = rows.where(F.col(keys[-1]).between(self._span[0], self._span[1]))
+        if self._hashes is None:
+            return rows
+        return rows.join(self._hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

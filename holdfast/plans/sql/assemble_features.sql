@@ -1,10 +1,10 @@
 WITH learned AS (
-    SELECT median(nullif(tenure_months::DOUBLE, 'NaN')) AS tenure_months_fill,
-           median(nullif(monthly_charge::DOUBLE, 'NaN')) AS monthly_charge_fill,
-           median(nullif(total_charges::DOUBLE, 'NaN')) AS total_charges_fill,
-           median(nullif(support_calls::DOUBLE, 'NaN')) AS support_calls_fill,
-           median(nullif(paperless::DOUBLE, 'NaN')) AS paperless_fill,
-           median(nullif(legacy_rating::DOUBLE, 'NaN')) AS legacy_rating_fill,
+    SELECT median(tenure_months::DOUBLE) AS tenure_months_fill,
+           median(monthly_charge::DOUBLE) AS monthly_charge_fill,
+           median(if(isnan(total_charges), NULL, total_charges)) AS total_charges_fill,
+           median(support_calls::DOUBLE) AS support_calls_fill,
+           median(paperless::DOUBLE) AS paperless_fill,
+           median(if(isnan(legacy_rating), NULL, legacy_rating)) AS legacy_rating_fill,
            list_sort(list(DISTINCT contract_type::VARCHAR), 'ASC', 'NULLS LAST') AS contract_type_values,
            list_sort(list(DISTINCT payment_method::VARCHAR), 'ASC', 'NULLS LAST') AS payment_method_values,
            list_sort(list(DISTINCT cohort_start::VARCHAR), 'ASC', 'NULLS LAST') AS cohort_start_values
@@ -13,12 +13,12 @@ WITH learned AS (
 )
 SELECT request_id,
        list_filter([
-           if(tenure_months_fill IS NULL, NULL, coalesce(nullif(tenure_months::DOUBLE, 'NaN'), tenure_months_fill)),
-           if(monthly_charge_fill IS NULL, NULL, coalesce(nullif(monthly_charge::DOUBLE, 'NaN'), monthly_charge_fill)),
-           if(total_charges_fill IS NULL, NULL, coalesce(nullif(total_charges::DOUBLE, 'NaN'), total_charges_fill)),
-           if(support_calls_fill IS NULL, NULL, coalesce(nullif(support_calls::DOUBLE, 'NaN'), support_calls_fill)),
-           if(paperless_fill IS NULL, NULL, coalesce(nullif(paperless::DOUBLE, 'NaN'), paperless_fill)),
-           if(legacy_rating_fill IS NULL, NULL, coalesce(nullif(legacy_rating::DOUBLE, 'NaN'), legacy_rating_fill))
+           if(tenure_months_fill IS NULL, NULL, coalesce(tenure_months::DOUBLE, tenure_months_fill)),
+           if(monthly_charge_fill IS NULL, NULL, coalesce(monthly_charge::DOUBLE, monthly_charge_fill)),
+           if(total_charges_fill IS NULL, NULL, coalesce(if(isnan(total_charges), NULL, total_charges), total_charges_fill)),
+           if(support_calls_fill IS NULL, NULL, coalesce(support_calls::DOUBLE, support_calls_fill)),
+           if(paperless_fill IS NULL, NULL, coalesce(paperless::DOUBLE, paperless_fill)),
+           if(legacy_rating_fill IS NULL, NULL, coalesce(if(isnan(legacy_rating), NULL, legacy_rating), legacy_rating_fill))
        ], lambda v: v IS NOT NULL)
        || [(v IS NOT DISTINCT FROM contract_type::VARCHAR)::DOUBLE FOR v IN contract_type_values]
        || [(v IS NOT DISTINCT FROM payment_method::VARCHAR)::DOUBLE FOR v IN payment_method_values]

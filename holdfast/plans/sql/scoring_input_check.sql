@@ -5,12 +5,12 @@ WITH sides AS (
 ), cells AS (
     SELECT training, feature, number, category, number IS NULL AND category IS NULL AS missing
     FROM sides, LATERAL (VALUES
-        ('tenure_months', nullif(tenure_months::DOUBLE, 'NaN'), NULL),
-        ('monthly_charge', nullif(monthly_charge::DOUBLE, 'NaN'), NULL),
-        ('total_charges', nullif(total_charges::DOUBLE, 'NaN'), NULL),
-        ('support_calls', nullif(support_calls::DOUBLE, 'NaN'), NULL),
-        ('paperless', nullif(paperless::DOUBLE, 'NaN'), NULL),
-        ('legacy_rating', nullif(legacy_rating::DOUBLE, 'NaN'), NULL),
+        ('tenure_months', tenure_months::DOUBLE, NULL),
+        ('monthly_charge', monthly_charge::DOUBLE, NULL),
+        ('total_charges', if(isnan(total_charges), NULL, total_charges), NULL),
+        ('support_calls', support_calls::DOUBLE, NULL),
+        ('paperless', paperless::DOUBLE, NULL),
+        ('legacy_rating', if(isnan(legacy_rating), NULL, legacy_rating), NULL),
         ('contract_type', NULL, contract_type::VARCHAR),
         ('payment_method', NULL, payment_method::VARCHAR),
         ('cohort_start', NULL, cohort_start::VARCHAR),

@@ -1,9 +1,9 @@
 SELECT snapshot_id,
-       nullif(tenure_months::DOUBLE, 'NaN') AS tenure_months,
-       nullif(monthly_charge::DOUBLE, 'NaN') AS monthly_charge,
-       nullif(total_charges::DOUBLE, 'NaN') AS total_charges,
-       nullif(support_calls::DOUBLE, 'NaN') AS support_calls,
-       nullif(paperless::DOUBLE, 'NaN') AS paperless,
-       nullif(legacy_rating::DOUBLE, 'NaN') AS legacy_rating
+       tenure_months::DOUBLE AS tenure_months,
+       monthly_charge::DOUBLE AS monthly_charge,
+       if(isnan(total_charges), NULL, total_charges) AS total_charges,
+       support_calls::DOUBLE AS support_calls,
+       paperless::DOUBLE AS paperless,
+       if(isnan(legacy_rating), NULL, legacy_rating) AS legacy_rating
 FROM subscriber_snapshots
 WHERE cancelled IN (0, 1)

@@ -10,15 +10,15 @@ WITH usage AS (
     ASOF LEFT JOIN usage u ON u.customer_id = s.customer_id AND u.measured_at <= s.observed_at
     WHERE cancelled IN (0, 1)
 ), learned AS (
-    SELECT median(nullif(tenure_months::DOUBLE, 'NaN')) AS tenure_months_fill,
-           median(nullif(monthly_charge::DOUBLE, 'NaN')) AS monthly_charge_fill,
-           median(nullif(credit_score::DOUBLE, 'NaN')) AS credit_score_fill,
-           median(nullif(household_size::DOUBLE, 'NaN')) AS household_size_fill,
-           median(nullif(amount_due::DOUBLE, 'NaN')) AS amount_due_fill,
-           median(nullif(days_overdue::DOUBLE, 'NaN')) AS days_overdue_fill,
-           median(nullif(data_gb::DOUBLE, 'NaN')) AS data_gb_fill,
-           median(nullif(voice_minutes::DOUBLE, 'NaN')) AS voice_minutes_fill,
-           median(nullif(dropped_calls::DOUBLE, 'NaN')) AS dropped_calls_fill,
+    SELECT median(tenure_months::DOUBLE) AS tenure_months_fill,
+           median(monthly_charge::DOUBLE) AS monthly_charge_fill,
+           median(credit_score::DOUBLE) AS credit_score_fill,
+           median(household_size::DOUBLE) AS household_size_fill,
+           median(amount_due::DOUBLE) AS amount_due_fill,
+           median(days_overdue::DOUBLE) AS days_overdue_fill,
+           median(if(isnan(data_gb), NULL, data_gb)) AS data_gb_fill,
+           median(voice_minutes::DOUBLE) AS voice_minutes_fill,
+           median(dropped_calls::DOUBLE) AS dropped_calls_fill,
            list_sort(list(DISTINCT contract_type::VARCHAR), 'ASC', 'NULLS LAST') AS contract_type_values,
            list_sort(list(DISTINCT segment::VARCHAR), 'ASC', 'NULLS LAST') AS segment_values,
            list_sort(list(DISTINCT dunning_stage::VARCHAR), 'ASC', 'NULLS LAST') AS dunning_stage_values,
@@ -28,15 +28,15 @@ WITH usage AS (
 )
 SELECT snapshot_id, cancelled, is_training,
        list_filter([
-           if(tenure_months_fill IS NULL, NULL, coalesce(nullif(tenure_months::DOUBLE, 'NaN'), tenure_months_fill)),
-           if(monthly_charge_fill IS NULL, NULL, coalesce(nullif(monthly_charge::DOUBLE, 'NaN'), monthly_charge_fill)),
-           if(credit_score_fill IS NULL, NULL, coalesce(nullif(credit_score::DOUBLE, 'NaN'), credit_score_fill)),
-           if(household_size_fill IS NULL, NULL, coalesce(nullif(household_size::DOUBLE, 'NaN'), household_size_fill)),
-           if(amount_due_fill IS NULL, NULL, coalesce(nullif(amount_due::DOUBLE, 'NaN'), amount_due_fill)),
-           if(days_overdue_fill IS NULL, NULL, coalesce(nullif(days_overdue::DOUBLE, 'NaN'), days_overdue_fill)),
-           if(data_gb_fill IS NULL, NULL, coalesce(nullif(data_gb::DOUBLE, 'NaN'), data_gb_fill)),
-           if(voice_minutes_fill IS NULL, NULL, coalesce(nullif(voice_minutes::DOUBLE, 'NaN'), voice_minutes_fill)),
-           if(dropped_calls_fill IS NULL, NULL, coalesce(nullif(dropped_calls::DOUBLE, 'NaN'), dropped_calls_fill))
+           if(tenure_months_fill IS NULL, NULL, coalesce(tenure_months::DOUBLE, tenure_months_fill)),
+           if(monthly_charge_fill IS NULL, NULL, coalesce(monthly_charge::DOUBLE, monthly_charge_fill)),
+           if(credit_score_fill IS NULL, NULL, coalesce(credit_score::DOUBLE, credit_score_fill)),
+           if(household_size_fill IS NULL, NULL, coalesce(household_size::DOUBLE, household_size_fill)),
+           if(amount_due_fill IS NULL, NULL, coalesce(amount_due::DOUBLE, amount_due_fill)),
+           if(days_overdue_fill IS NULL, NULL, coalesce(days_overdue::DOUBLE, days_overdue_fill)),
+           if(data_gb_fill IS NULL, NULL, coalesce(if(isnan(data_gb), NULL, data_gb), data_gb_fill)),
+           if(voice_minutes_fill IS NULL, NULL, coalesce(voice_minutes::DOUBLE, voice_minutes_fill)),
+           if(dropped_calls_fill IS NULL, NULL, coalesce(dropped_calls::DOUBLE, dropped_calls_fill))
        ], lambda v: v IS NOT NULL)
        || [(v IS NOT DISTINCT FROM contract_type::VARCHAR)::DOUBLE FOR v IN contract_type_values]
        || [(v IS NOT DISTINCT FROM segment::VARCHAR)::DOUBLE FOR v IN segment_values]

@@ -84,8 +84,7 @@ def upsert_feature_table(
     Run again in the same folder, the job skips the finished loads and continues with the first other.
     """
     feed = telco.feature_table(spark, data_dir, "usage_feed")
-    audit = {"table_rows": F.count("*"), "voice_minutes_total": F.coalesce(F.sum("voice_minutes"), F.lit(0))}
-    merge = FeedMerge(Folder(spark, work_dir or new_folder(spark, "usage-merge")), feed, audit)
+    merge = FeedMerge(Folder(spark, work_dir or new_folder(spark, "usage-merge")), feed, totals=["voice_minutes"])
     arrival = F.col("loaded_at")
     for number, (start, end) in enumerate(loads, start=1):
         load = feed.rows

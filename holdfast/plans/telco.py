@@ -16,8 +16,8 @@ from holdfast.operators.columns import labelled
 from holdfast.operators.feature_tables import FeatureTable
 from holdfast.operators.lookups import Lookup, add_features
 from holdfast.operators.splits import SplitSettings
+from holdfast.sources.configured import FileSource
 from holdfast.sources.feature_store import FeatureStore
-from holdfast.sources.formats import FileSource
 from holdfast.streaming.payloads import Payload
 
 BASE_FEATURES = (

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.operators.ordering import latest_per_key
+from holdfast.operators.pruning import KeyFilter
 from holdfast.sources.files import Folder
-from holdfast.workspace import cached, materialize, small_table
+from holdfast.workspace import small_table
 
 _BATCH = "batch"
 _SUMMARY = "_summary.json"
@@ -33,21 +34,21 @@ class AppendTable:
         return sorted(int(name.partition("=")[2]) for name in self.folder.names())
 
     def has(self, batch: int) -> bool:
-        return self.part(batch).exists()
+        return (self.folder / f"{_BATCH}={batch}").exists()
 
-    def part(self, batch: int) -> Folder:
-        return self.folder / f"{_BATCH}={batch}"
-
-    def append(self, batch: int, rows: DataFrame, summarise: Callable[[DataFrame], dict] | None = None) -> None:
-        """Add a batch unless it is already there. What ``summarise`` says of its rows is stored with it."""
+    def append(self, batch: int, rows: DataFrame, summarise: Callable[[], dict] | None = None) -> None:
+        """Add a batch unless it is already there. ``summarise`` is called once its rows are written."""
         if self.has(batch):
             return
         draft = self.folder.draft()
-        written = materialize(rows.select(*self.schema.names), draft.path)
+        rows.select(*self.schema.names).write.parquet(draft.path)
         if summarise:
-            draft.write_json(_SUMMARY, summarise(written))
+            draft.write_json(_SUMMARY, summarise())
         self.folder.publish(draft, f"{_BATCH}={batch}")
 
+    def summary(self, batch: int) -> dict:
+        return self.folder.read_json(f"{_BATCH}={batch}/{_SUMMARY}")
+
     def read(self) -> DataFrame:
         return self.read_numbered(self.batches()).drop(_BATCH)
 
@@ -62,102 +63,137 @@ class AppendTable:
 
 
 @dataclass(frozen=True)
-class MergeCounts:
-    """What became of the keys that a batch offered."""
+class MergeSummary:
+    """What became of the keys that a batch offered, and the table's size and column totals afterwards."""
 
     inserted: int
     updated: int
     unchanged: int
+    table_rows: int
+    totals: dict[str, int]
 
 
 class KeyedTable:
     """A table with one row per key, kept current by merges. Keys are never null.
 
-    A merge writes only the rows it changes, so its cost follows the batch and not the table.
-    Every ``compact_every`` batches the changes are folded into a new snapshot. Batches tend to be
-    close in the last key column, a time or an id, so merges skip files outside their range of it.
+    A merge is one aggregation over the batch and the stored rows it may touch, and writes only
+    the rows that change. Every ``compact_every`` batches the changes are folded into a snapshot.
+
+    Args:
+        keys: The last one should be a time or a growing id, so that merges can skip old files.
+        rank: The columns that decide first which of two rows with the same key is the greater.
+        totals: Whole-number columns whose sums over the table are kept with each batch, as an audit.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], compact_every: int = 50):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        rank: Sequence[str] = (),
+        totals: Sequence[str] = (),
+        compact_every: int = 50,
+    ):
         self._changes = AppendTable(folder / "changes", schema)
         self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._compact_every = compact_every
+        self._totals, self._compact_every = totals, compact_every
         self.schema = self._changes.schema
         self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in keys]
+        self._values = [*rank, *(name for name in self.schema.names if name not in (*keys, *rank))]
+
+    def batches(self) -> list[int]:
+        return self._changes.batches()
 
     def has(self, batch: int) -> bool:
         return self._changes.has(batch)
 
-    def read(self) -> DataFrame:
-        return self.select(lambda rows: rows)
+    def summary(self, batch: int) -> MergeSummary:
+        return MergeSummary(**self._changes.summary(batch))
 
-    def select(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that ``narrow`` keeps. It may filter only on columns that merges never change."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` can filter them early, on columns that merges never change."""
         base, recent = self._layers()
-        if not recent:
-            return narrow(base).select(*self.schema.names)
-        changes = latest_per_key(narrow(self._changes.read_numbered(recent)), self.keys, [_BATCH])
-        return narrow(base).join(changes, self.keys, "left_anti").unionByName(changes).select(*self.schema.names)
-
-    def upsert(self, batch: int, rows: DataFrame, order: Sequence[str]) -> MergeCounts:
-        """Keep each key's greatest row by ``order``, whole. Replayed and outdated rows change nothing."""
-
-        def greater(stored: Column, offered: Column) -> Column:
-            stored_rank, offered_rank = (F.struct(*(row[name] for name in order)) for row in (stored, offered))
-            return F.when(offered_rank > stored_rank, offered).otherwise(stored)
-
-        return self.merge(batch, latest_per_key(rows.select(*self.schema.names), self.keys, order), greater)
-
-    def merge(self, batch: int, rows: DataFrame, combine: Callable[[Column, Column], Column] | None = None) -> MergeCounts:
-        """Merge a batch with one row per key, unless that batch is already in.
-
-        ``combine`` makes a key's new values from the structs of its stored and offered values. By
-        default the offered ones replace the stored ones.
+        current = narrow(base)
+        if recent:
+            changes = narrow(self._changes.read_numbered(recent))
+            current = current.join(changes, self.keys, "left_anti").unionByName(latest_per_key(changes, self.keys, [_BATCH]))
+        return current.select(*self.schema.names)
+
+    def merge(
+        self,
+        batch: int,
+        rows: DataFrame,
+        offer: Callable[[Column], Column] = F.max,
+        combine: Callable[[Column, Column], Column] = F.greatest,
+    ) -> MergeSummary:
+        """Merge a batch unless it is already in. By default each key keeps its greatest row, whole.
+
+        Both functions work on structs of the columns that are not keys. ``offer`` aggregates a
+        key's rows in the batch, and ``combine`` takes its stored values and that offer.
         """
         if not self.has(batch):
-            if batch < max(self._changes.batches(), default=batch):
+            earlier = self.batches()
+            if earlier and batch < earlier[-1]:
                 raise ValueError(f"batch {batch} is older than the latest batch of {self._changes.folder.path}")
-            self._write_changes(batch, rows, combine or (lambda stored, offered: offered))
-        if len(self._layers()[1]) >= self._compact_every:
+            before = self.summary(earlier[-1]) if earlier else MergeSummary(0, 0, 0, 0, dict.fromkeys(self._totals, 0))
+            stored, offered = F.col("_stored"), F.col("_offered")
+            paired = self._pair_with_stored(rows, offer, table_is_empty=not before.table_rows)
+            merged = F.when(stored.isNull(), offered).otherwise(combine(stored, offered))
+            self._write_changes(batch, paired.withColumn("_merged", merged), before)
+        if len(self._uncompacted()) >= self._compact_every:
             self.compact()
-        return MergeCounts(**self._changes.part(batch).read_json(_SUMMARY))
+        return self.summary(batch)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, after which the earlier folders are no longer read."""
-        if batches := self._changes.batches():
+        """Write the current rows as a snapshot, after which the earlier rows are no longer read."""
+        if batches := self._uncompacted():
             layout = self.keys[::-1]
             self._snapshots.append(batches[-1], self.read().repartitionByRange(*layout).sortWithinPartitions(*layout))
 
+    def _uncompacted(self) -> list[int]:
+        latest = max(self._snapshots.batches(), default=-1)
+        return [batch for batch in self.batches() if batch > latest]
+
     def _layers(self) -> tuple[DataFrame, list[int]]:
         """The latest snapshot, for which the first batch stands in until there is one, and the batches after it."""
-        batches, snapshots = self._changes.batches(), self._snapshots.batches()
-        if not snapshots:
-            return self._changes.read_numbered(batches[:1]), batches[1:]
-        return self._snapshots.read_numbered(snapshots[-1:]), [batch for batch in batches if batch > snapshots[-1]]
-
-    def _write_changes(self, batch: int, rows: DataFrame, combine: Callable[[Column, Column], Column]) -> None:
-        values = F.struct(*self.values)
-        stored, offered = F.col("_stored"), F.col("_offered")
-        with cached(rows.select(*self.keys, values.alias("_offered"))) as offers:
-            offer_count, in_range = key_range(offers, self.keys[-1])
-            current = self.select(lambda layer: layer.where(in_range).join(offers, self.keys, "left_semi"))
-            with cached(current.select(*self.keys, values.alias("_stored"))) as matches:
-                inserted = offer_count - matches.count()
-                merged = offers.join(matches, self.keys, "left").withColumn(
-                    "_merged", F.when(stored.isNull(), offered).otherwise(combine(stored, offered))
-                )
-
-                def count(written: DataFrame) -> dict:
-                    changed = written.count()
-                    return asdict(MergeCounts(inserted, changed - inserted, offer_count - changed))
-
-                changes = merged.where(~F.col("_merged").eqNullSafe(stored)).select(*self.keys, "_merged.*")
-                self._changes.append(batch, changes, count)
-
-
-def key_range(rows: DataFrame, name: str) -> tuple[int, Column]:
-    """The number of rows, and a filter on their span of a column that lets Parquet skip other files."""
-    count, least, greatest = rows.agg(F.count("*"), F.min(name).cast("string"), F.max(name).cast("string")).first()
-    kind = rows.schema[name].dataType
-    return count, F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+        snapshots, batches = self._snapshots.batches()[-1:], self.batches()
+        if snapshots:
+            return self._snapshots.read_numbered(snapshots), [batch for batch in batches if batch > snapshots[0]]
+        return self._changes.read_numbered(batches[:1]), batches[1:]
+
+    def _pair_with_stored(self, rows: DataFrame, offer: Callable[[Column], Column], table_is_empty: bool) -> DataFrame:
+        """One row per key of the batch, with the structs ``_offered`` and ``_stored``."""
+        values, finest_first = F.struct(*self._values), self.keys[::-1]
+        offers = rows.select(*self.keys, values.alias("_offered"))
+        offered = offer(F.col("_offered")).alias("_offered")
+        if table_is_empty:
+            nothing = F.lit(None).cast(offers.schema["_offered"].dataType)
+            return offers.groupBy(*finest_first).agg(offered, nothing.alias("_stored"))
+        base, recent = self._layers()
+        layers = base.unionByName(self._changes.read_numbered(recent))
+        touched = KeyFilter(rows.select(*self.keys)).apply(layers, self.keys)
+        return (
+            offers.unionByName(touched.select(*self.keys, _BATCH, values.alias("_stored")), allowMissingColumns=True)
+            .groupBy(*finest_first)
+            .agg(offered, F.max_by("_stored", _BATCH).alias("_stored"))
+            .where(F.col("_offered").isNotNull())
+        )
+
+    def _write_changes(self, batch: int, paired: DataFrame, before: MergeSummary) -> None:
+        stored, merged = F.col("_stored"), F.col("_merged")
+        same = merged.eqNullSafe(stored)
+        outcomes = {"inserted": stored.isNull(), "updated": stored.isNotNull() & ~same, "unchanged": same}
+        seen = Observation()
+        observed = paired.observe(
+            seen,
+            *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()),
+            *(F.sum(merged[name]).alias(f"new {name}") for name in self._totals),
+            *(F.sum(stored[name]).alias(f"old {name}") for name in self._totals),
+        )
+
+        def summarise() -> dict:
+            found = {name: value or 0 for name, value in seen.get.items()}
+            totals = {name: before.totals[name] + found[f"new {name}"] - found[f"old {name}"] for name in self._totals}
+            return asdict(MergeSummary(*(found[name] for name in outcomes), before.table_rows + found["inserted"], totals))
+
+        self._changes.append(batch, observed.where(~same).select(*self.keys, "_merged.*"), summarise)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from holdfast.functions.missing import all_filled
 from holdfast.operators.feature_tables import FeatureTable
@@ -15,34 +14,33 @@ from holdfast.workspace import small_table
 
 
 class FeedMerge:
-    """The merged table, its quarantine and a log of the loads, all in one folder.
+    """The merged table and the quarantine of rows without a key or time, in one folder.
 
     Args:
         feed: Gives the columns, the keys, and the tie-breakers by which a correction wins.
-        audit: Whole-number aggregates of the merged table to log after each load.
+        totals: Whole-number columns whose sums over the table are reported after each load.
     """
 
-    def __init__(self, folder: Folder, feed: FeatureTable, audit: Mapping[str, Column]):
-        self._feed, self._audit, self._log = feed, audit, folder / "loads"
-        self.table = KeyedTable(folder / "table", feed.rows.schema, feed.row_keys)
+    def __init__(self, folder: Folder, feed: FeatureTable, totals: Sequence[str] = ()):
+        self._folder, self._totals = folder, totals
+        self.table = KeyedTable(folder / "table", feed.rows.schema, feed.row_keys, feed.tie_breakers, totals)
         self.quarantine = AppendTable(folder / "quarantine", feed.rows.schema)
 
     def apply(self, number: int, load: DataFrame) -> None:
         """Merge a load. One that is finished is skipped, and one that was interrupted is completed."""
-        entry = f"{number:08d}.json"
-        if (self._log / entry).exists():
-            return
-        keyed = all_filled(self._feed.row_keys)
+        keyed = all_filled(self.table.keys)
         self.quarantine.append(number, load.where(~keyed))
-        counts = asdict(self.table.upsert(number, load.where(keyed), self._feed.tie_breakers))
-        counts["rejected_rows"] = self.quarantine.read_numbered([number]).count()
-        if self._audit:
-            counts |= zip(self._audit, self.table.read().agg(*self._audit.values()).first())
-        self._log.write_json(entry, {"batch_no": number, **counts})
+        self.table.merge(number, load.where(keyed))
 
     def report(self) -> DataFrame:
-        """One row per finished load."""
-        counts = ["inserted", "updated", "unchanged", "rejected_rows", *self._audit]
-        entries = map(self._log.read_json, self._log.names())
-        rows = [[entry[name] for name in ("batch_no", *counts)] for entry in entries]
-        return small_table(self._log.spark, rows, ", ".join(["batch_no int", *(f"{name} bigint" for name in counts)]))
+        """One row per finished load: what became of its keys and rows, and the table after it."""
+        loads = self.table.batches()
+        rejected = dict(self.quarantine.read_numbered(loads).groupBy("batch").count().collect())
+        rows = [
+            (number, done.inserted, done.updated, done.unchanged, rejected.get(number, 0), done.table_rows)
+            + tuple(done.totals[name] for name in self._totals)
+            for number, done in zip(loads, map(self.table.summary, loads))
+        ]
+        counts = ["inserted", "updated", "unchanged", "rejected_rows", "table_rows"]
+        counts += [f"{name}_total" for name in self._totals]
+        return small_table(self._folder.spark, rows, "batch_no int, " + ", ".join(f"{name} bigint" for name in counts))

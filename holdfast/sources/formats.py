@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's text formats keep only milliseconds unless told otherwise.
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from holdfast.functions.literals import MICROSECOND_FORMATS
+
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
-    "json": _MICROSECONDS,
+    "json": MICROSECOND_FORMATS,
     "csv": {
-        **_MICROSECONDS,
+        **MICROSECOND_FORMATS,
         **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -54,27 +50,3 @@ def check_storage(spark: SparkSession, path: str, file_format: str = "parquet",
     if found != row_count:
         raise RuntimeError(f"wrote {row_count} rows to {path} but read {found}")
     return found
-
-
-@dataclass(frozen=True)
-class FileSource:
-    """Rows from a folder, optionally narrowed by the SQL condition ``where``."""
-
-    path: str
-    format: str = "parquet"
-    schema: str | None = None
-    where: str | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_folder(spark, self.path, self.format, self.schema).where(self.where or "true")
-
-
-@dataclass(frozen=True)
-class TableSource:
-    """Rows from a catalog table or view, optionally narrowed by the SQL condition ``where``."""
-
-    table: str
-    where: str | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.table).where(self.where or "true")

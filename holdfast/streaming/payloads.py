@@ -6,12 +6,12 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.parsing import parse_json_document, parse_json_value
-from holdfast.functions.reshape import record
+from holdfast.functions.parsing import json_field, json_field_is_given, read_json_object
+from holdfast.functions.reshape import stack
 from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.job import StreamJob
@@ -44,34 +44,27 @@ class Payload:
         return StructType([*StructType.fromDDL(_POSITION_SCHEMA), *self.schema.toNullable()])
 
     def valid_rows(self, parsed: DataFrame) -> DataFrame:
-        """This topic's valid records among the output of ``parse_records``: their position and fields."""
+        """This topic's valid records among the output of ``parse``: their position and fields."""
         valid = parsed.where((F.col("topic") == self.topic) & F.col("problem").isNull())
-        return valid.select(*SEND_ORDER, *(F.col("payload")[self.topic][name].alias(name) for name in self.schema.names))
-
-
-def parse_records(records: DataFrame, *payloads: Payload) -> DataFrame:
-    """Parse each record of the payloads' topics once. Invalid ones get a ``problem`` and keep their bytes."""
-    text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    document = F.when(text.rlike(r"\A\s*\{"), parse_json_document(text))
-    documents = records.where(F.col("topic").isin([each.topic for each in payloads])).withColumn("_document", document)
-
-    def raw(name: str) -> Column:
-        return F.try_variant_get("_document", f"$['{name}']", "variant")
-
-    typed = {}
-    problem = F.when(F.col("_document").isNull(), "not a JSON object")
-    for payload in payloads:
-        on_topic = F.col("topic") == payload.topic
-        values = {field.name: parse_json_value(raw(field.name), field.dataType) for field in payload.schema}
-        typed[payload.topic] = F.when(on_topic, record(**values))
-        for field in payload.schema:
-            given = raw(field.name).isNotNull() & ~F.is_variant_null(raw(field.name))
-            unparsed = on_topic & F.col("payload")[payload.topic][field.name].isNull()
-            problem = problem.when(unparsed & given if field.nullable else unparsed, f"bad {field.name}")
-
-    judged = documents.withColumn("payload", record(**typed)).withColumn("problem", problem)
-    kept_bytes = F.when(F.col("problem").isNotNull(), F.col("record_value")).alias("record_value")
-    return judged.select("topic", *SEND_ORDER, "payload", "problem", kept_bytes)
+        return valid.select(*self.row_schema.names)
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        """This topic's records with their typed fields. Invalid ones get a ``problem`` and keep their bytes."""
+        text = F.try_validate_utf8(F.col("record_value").cast("string"))
+        raw = F.col("_raw")
+        problem = F.when(raw.isNull(), "not a JSON object of the declared types")
+        for field in self.schema:
+            expected = json_field_is_given(raw[field.name], field.dataType) if field.nullable else F.lit(True)
+            problem = problem.when(F.col(field.name).isNull() & expected, f"bad {field.name}")
+        kept_bytes = F.when(F.col("problem").isNotNull(), F.col("record_value")).alias("record_value")
+        return (
+            records.where(F.col("topic") == self.topic)
+            .withColumn("_text", text)
+            .withColumn("_raw", read_json_object(F.col("_text"), self.schema))
+            .withColumns({field.name: json_field(raw[field.name], field.dataType) for field in self.schema})
+            .withColumn("problem", problem)
+            .select("topic", *self.row_schema.names, "problem", kept_bytes)
+        )
 
 
 class PayloadJob(StreamJob):
@@ -79,12 +72,15 @@ class PayloadJob(StreamJob):
 
     def __init__(self, folder: Folder, *payloads: Payload):
         super().__init__(folder)
+        fields = {(field.name, field.dataType) for payload in payloads for field in payload.schema}
+        if len(fields) > len({name for name, _ in fields}):
+            raise ValueError("payloads of one job may share a field name only if they agree on its type")
         self.payloads = payloads
         schema = f"topic string, {_POSITION_SCHEMA}, problem string, record_value binary"
         self.quarantine = AppendTable(folder / "quarantine", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_records(stream, *self.payloads)
+        return stack([payload.parse(stream) for payload in self.payloads])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as parsed:

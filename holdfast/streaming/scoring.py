@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.scores import DECISION_THRESHOLD, surprise, usable_binary
 from holdfast.models.scoring import Scorer, ScoringSettings
-from holdfast.sources.batch_tables import AppendTable, KeyedTable, key_range
+from holdfast.operators.pruning import KeyFilter
+from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.payloads import Payload, PayloadJob
@@ -57,8 +58,8 @@ class RequestScoring(StreamJob):
         keys = list(self.scorer.settings.keys)
         unscored = rows.distinct()
         if self.predictions.batches():
-            _, in_range = key_range(rows, keys[-1])
-            unscored = unscored.join(self.predictions.read().where(in_range), keys, "left_anti")
+            scored = KeyFilter(rows.select(*keys)).apply(self.predictions.read(), keys)
+            unscored = unscored.join(scored, keys, "left_anti")
         with cached(unscored) as inputs:
             self.predictions.append(batch, self.scorer.predict(inputs, few_rows=True))
 
@@ -94,7 +95,7 @@ class DailyMetrics(StreamJob):
         with cached(rows) as changed:
             # Spark commits its state only once the batch is read, which a replayed merge would skip.
             changed.count()
-            self.metrics.merge(batch, changed)
+            self.metrics.merge(batch, changed, combine=lambda stored, offered: offered)
 
     def result(self) -> DataFrame:
         return self.metrics.read()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.asof import History, two_clock_join
+from holdfast.operators.pruning import KeyFilter
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.payloads import SEND_ORDER, Payload, PayloadJob
@@ -25,10 +26,10 @@ class FeatureUpserts(PayloadJob):
     def __init__(self, folder: Folder, updates: Payload, keys: Sequence[str]):
         super().__init__(folder, updates)
         self.updates = updates
-        self.table = KeyedTable(folder / "features", updates.row_schema, keys)
+        self.table = KeyedTable(folder / "features", updates.row_schema, keys, rank=SEND_ORDER)
 
     def store_valid(self, parsed: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, self.updates.valid_rows(parsed), SEND_ORDER)
+        self.table.merge(batch, self.updates.valid_rows(parsed))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -40,17 +41,17 @@ class DistinctRequests(PayloadJob):
     def __init__(self, folder: Folder, requests: Payload, keys: Sequence[str]):
         super().__init__(folder, requests)
         self.requests = requests
-        self.table = KeyedTable(folder / "requests", requests.row_schema.add("deliveries", "long"), keys)
+        self.table = KeyedTable(folder / "requests", requests.row_schema.add("deliveries", "long"), keys, rank=SEND_ORDER)
 
     def store_valid(self, parsed: DataFrame, batch: int) -> None:
-        # The values begin with the send order, so the least struct is the record sent first.
-        first = F.min(F.struct(*self.table.values[:-1])).alias("_first")
-        offers = self.requests.valid_rows(parsed).groupBy(*self.table.keys).agg(first, F.count("*").alias("deliveries"))
+        def offer(sent: Column) -> Column:
+            return F.min(sent).withField("deliveries", F.sum(sent["deliveries"]))
 
         def combine(stored: Column, offered: Column) -> Column:
             return F.least(stored, offered).withField("deliveries", stored["deliveries"] + offered["deliveries"])
 
-        self.table.merge(batch, offers.select(*self.table.keys, "_first.*", "deliveries"), combine)
+        deliveries = self.requests.valid_rows(parsed).withColumn("deliveries", F.lit(1).cast("bigint"))
+        self.table.merge(batch, deliveries, offer, combine)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*SEND_ORDER)
@@ -82,7 +83,7 @@ class LiveLookup(PayloadJob):
         if self.enriched.has(batch):
             return
         with cached(self.requests.valid_rows(parsed).unionByName(self._overtaken_by(new_readings))) as pending:
-            candidates = self.history.read().join(pending.select(*self.keys).distinct(), self.keys, "left_semi")
+            candidates = KeyFilter(pending.select(*self.keys)).apply(self.history.read(), self.keys)
             history = History(candidates, self.keys, self.reading_time, self.ranked)
             probes = pending.select(*SEND_ORDER, *self.keys, self.request_time)
             found = two_clock_join(probes, self.keys, self.request_time, "record_ts", "reading", history, "record_ts")
@@ -95,5 +96,5 @@ class LiveLookup(PayloadJob):
     def _overtaken_by(self, readings: DataFrame) -> DataFrame:
         """The stored requests that were sent no earlier than one of these readings of their key."""
         earliest = readings.groupBy(*self.keys).agg(F.min("record_ts").alias("_earliest"))
-        stored = self.enriched.select(lambda rows: rows.join(earliest, self.keys).where(F.col("record_ts") >= F.col("_earliest")))
+        stored = self.enriched.read(lambda rows: rows.join(earliest, self.keys).where(F.col("record_ts") >= F.col("_earliest")))
         return stored.drop("reading")
