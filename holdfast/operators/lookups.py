@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.missing import all_filled
 from holdfast.functions.reshape import one_row_each
 from holdfast.operators.asof import History, as_of_join, broadcast_as_of_join
 from holdfast.operators.columns import require_columns
@@ -97,7 +98,7 @@ def final_and_known(rows: DataFrame, lookup: Lookup, table: FeatureTable, arriva
     """
     _check(rows, [(lookup, table)])
     final = table.history(lookup.outputs(table))
-    arrived = table.rows.where(F.col(arrival).isNotNull())
+    arrived = table.rows.where(all_filled([table.timestamp_key, arrival]))
     known = replace(final, rows=arrived.withColumn("_known", F.greatest(table.timestamp_key, arrival)), since="_known")
     return as_of_join(rows, lookup.keys, lookup.time, {"final": final, "known": known})
 

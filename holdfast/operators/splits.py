@@ -117,7 +117,9 @@ def with_shuffled_position(rows: DataFrame, keys: Sequence[str], seed: int) -> D
 
 def _ticket(keys: Sequence[str], seed: int) -> Column:
     """128 pseudo-random bits, enough for no two keys of any table to tie."""
-    return record(high=F.xxhash64(F.lit(seed), *keys), low=F.xxhash64(F.lit(seed), F.lit(1), *keys))
+    # The hash skips nulls, so without the numbers in between, (1, null) and (null, 1) would tie.
+    parts = [part for number, key in enumerate(keys) for part in (F.lit(number), F.col(key))]
+    return record(high=F.xxhash64(F.lit(seed), *parts), low=F.xxhash64(F.lit(~seed), *parts))
 
 
 class _Draw:

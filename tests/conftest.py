@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from holdfast.operators.ordering import ROWS_PER_SLICE
 from holdfast.operators.pruning import BROADCAST_BYTES
 from holdfast.sources.files import Folder
+from tests.odd_tables import write_odd_copy
 from tests.support import session_settings
 
 
@@ -41,6 +42,11 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tiny_tables, tmp_path_factory) -> str:
+    return write_odd_copy(tiny_tables, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "job"))

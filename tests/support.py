@@ -59,6 +59,14 @@ def pairwise_auc(labels, scores):
     return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
 
 
+def forget_last_commit(work_dir):
+    """Leave a stream as if it had died after writing a batch's output, but before noting that in its checkpoint."""
+    (commits,) = Path(work_dir).rglob("checkpoint/commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -16,5 +16,5 @@ def test_job_on_the_sample_tables(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_on_the_paths_for_large_tables(spark, tiny_tables, as_if_large, name):
-    assert_matches_sql(jobs()[name](spark, tiny_tables), tiny_tables, expected_sql(name))
+def test_job_on_odd_rows_and_the_paths_for_large_tables(spark, odd_tables, as_if_large, name):
+    assert_matches_sql(jobs()[name](spark, odd_tables), odd_tables, expected_sql(name))
