@@ -1,10 +1,9 @@
-"""Carrying a few values from one job into the plan of the next.
-
-They travel as JSON text, because Python objects would lose their Spark types and shift times.
-"""
+"""Carrying a few values from one job into the plan of the next."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -17,10 +16,15 @@ MICROSECOND_FORMATS = {
 
 
 def exact_json(value: Column) -> Column:
-    """A struct or array as text from which ``literal_from_json`` restores it."""
+    """A struct or array as text for ``literal_from_json``. Python objects would lose types and shift times."""
     return F.to_json(value, MICROSECOND_FORMATS)
 
 
 def literal_from_json(text: str, kind: ArrayType | StructType) -> Column:
     """A constant that Spark parses once, while planning."""
     return F.from_json(F.lit(text), kind, MICROSECOND_FORMATS)
+
+
+def literal_map(values: Mapping) -> Column:
+    """A small dictionary as a constant that a column can index."""
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))

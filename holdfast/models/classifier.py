@@ -173,11 +173,13 @@ class Trainer:
     @classmethod
     def on(cls, rows: DataFrame, target: Target) -> Trainer:
         target.check(rows.schema)
-        steps = [partial(_class_sizes, rows, target.label), partial(Preparation.fit, rows, target.features)]
-        return cls(rows, target, *in_parallel(rows.sparkSession, steps))
+        sizes = _class_sizes(rows, target.label)
+        return cls(rows, target, sizes, Preparation.fit(rows, target.features, row_count=sum(sizes.values())))
 
     def keeping(self, features: Sequence[str]) -> Trainer:
-        return replace(self, target=replace(self.target, features=features), preparation=self.preparation.keeping(features))
+        return replace(
+            self, target=replace(self.target, features=features), preparation=self.preparation.keeping(features)
+        )
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> Classifier:
         """Grow a forest that depends only on the rows and the seed.
@@ -190,7 +192,9 @@ class Trainer:
         keys = self.target.keys
         schema = self.rows.select(*self.target.features, self.target.label).schema
         row_count = sum(self.class_sizes.values())
-        tasks = max(math.ceil(row_count / _ROWS_PER_TASK), min(_FEW_TASKS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK)))
+        tasks = max(
+            math.ceil(row_count / _ROWS_PER_TASK), min(_FEW_TASKS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
+        )
         points = (
             self.preparation.encode(self.rows)
             .select(*keys, _class_number(schema, list(self.class_sizes)), *self.preparation.encoded_columns)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.reshape import stack
 from holdfast.models.classifier import Classifier
 from holdfast.models.forest import CLASS_NO, PROBABILITIES
 from holdfast.operators.class_metrics import METRICS, Confusion
@@ -39,12 +40,26 @@ def evaluate(outcomes: DataFrame, group: str, class_count: int) -> dict[str, Cal
     }
 
 
-def metrics_of(trials: Sequence[tuple[Classifier, DataFrame]]) -> list[Row | None]:
-    """The metrics of several models, each on its own rows, in one job; None where there are no rows."""
+@dataclass(frozen=True)
+class Quality:
+    """How a model did on some rows. ``positives`` and ``mean_score`` exist only for two classes."""
+
+    row_count: int = 0
+    positives: int | None = 0
+    mean_score: float | None = None
+    accuracy_score: float | None = None
+    roc_auc_score: float | None = None
+
+
+def quality_of(trials: Sequence[tuple[Classifier, DataFrame]]) -> list[Quality]:
+    """Evaluate several models of the same classes, each on its own rows, in one job."""
     if not trials:
         return []
-    outcomes = [model.outcomes(rows, [F.lit(number).alias("trial")]) for number, (model, rows) in enumerate(trials)]
-    class_count = len(trials[0][0].classes)
-    metrics = evaluate(reduce(DataFrame.union, outcomes), "trial", class_count)["metrics"]()
-    by_trial = {row.trial: row for row in metrics.collect()}
-    return [by_trial.get(number) for number in range(len(trials))]
+    outcomes = stack(
+        model.outcomes(rows, [F.lit(number).alias("trial")]) for number, (model, rows) in enumerate(trials)
+    )
+    metrics = evaluate(outcomes, "trial", len(trials[0][0].classes))["metrics"]()
+    results = [Quality()] * len(trials)
+    for row in metrics.withColumnRenamed("count", "row_count").collect():
+        results[row.trial] = Quality(*(row.asDict().get(field.name) for field in fields(Quality)))
+    return results

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import literal_map
 from holdfast.functions.missing import as_number
-from holdfast.operators.ordering import Slices, running_totals
+from holdfast.operators.ordering import cached_slices, running_totals
 from holdfast.operators.preparation import learn_medians
 from holdfast.workspace import cached, small_table
 
@@ -35,10 +36,11 @@ def grow_exact_tree(rows: DataFrame, features: Sequence[str], label: str, max_de
     Node 1 is the root; rows at or below node k's threshold go to node 2k and the others to 2k + 1.
     Ties go to the earlier feature, then to the lower threshold.
     """
-    medians = {name: median.value for name, median in learn_medians(rows, features).items() if median.value_count}
-    values = [F.coalesce(as_number(name), F.lit(median)) for name, median in medians.items()]
     positive = F.col(label) == 1
     nodes = {1: _Node(*rows.agg(F.count("*"), F.count_if(positive)).first())}
+    learned = learn_medians(rows, features, nodes[1].rows)
+    medians = {name: median.value for name, median in learned.items() if median.value_count}
+    values = [F.coalesce(as_number(name), F.lit(median)) for name, median in medians.items()]
 
     for depth in range(max_depth if values else 0):
         mixed = [number for number, node in nodes.items() if number >> depth == 1 and 0 < node.positives < node.rows]
@@ -54,7 +56,9 @@ def grow_exact_tree(rows: DataFrame, features: Sequence[str], label: str, max_de
             parent = nodes[split.node]
             parent.feature, parent.threshold = split.feature, split.threshold
             nodes[2 * split.node] = _Node(split.rows_before, split.positives_before)
-            nodes[2 * split.node + 1] = _Node(parent.rows - split.rows_before, parent.positives - split.positives_before)
+            nodes[2 * split.node + 1] = _Node(
+                parent.rows - split.rows_before, parent.positives - split.positives_before
+            )
 
     names = dict(enumerate(medians))
     described = [
@@ -76,29 +80,35 @@ def _route(nodes: Mapping[int, _Node], values: Sequence[Column], number: int = 1
 
 def _best_splits(points: DataFrame, largest_node: int) -> list[Row]:
     """Each node's best feature and threshold, with the rows and positives that go left."""
-    counted = points.groupBy("node", "feature", "value").agg(
+    counts = points.groupBy("node", "feature", "value").agg(
         F.count("*").alias("rows"), F.count_if("positive").alias("positives")
     )
+    with (
+        cached_slices(counts, ["node", "feature"], ["value"], largest_node) as slices,
+        cached(_candidates(running_totals(counts, slices, ["rows", "positives"], ["value"]))) as candidates,
+    ):
+        lowest = dict(candidates.groupBy("node").agg(F.min("impurity")).collect())
+        if not lowest:
+            return []
+        tied = candidates.where(F.col("impurity") <= literal_map(lowest)[F.col("node")] + _TIE)
+        best = F.min(F.struct("feature", "threshold", "rows_before", "positives_before")).alias("best")
+        return tied.groupBy("node").agg(best).select("node", "best.*").collect()
+
+
+def _candidates(values: DataFrame) -> DataFrame:
+    """The split between each value and the one before it, with the mean impurity of its children."""
     lower, upper = F.col("value_previous"), F.col("value")
     midpoint = lower / 2 + upper / 2
     left = F.col("rows_before"), F.col("positives_before")
     right = F.col("rows_total") - left[0], F.col("positives_total") - left[1]
-    with cached(counted) as counts:
-        slices = Slices.sample(counts, ["node", "feature"], ["value"], largest_node)
-        scored = running_totals(counts, slices, ["rows", "positives"], ["value"]).where(lower.isNotNull()).select(
-            "node",
-            ((_gini_mass(*left) + _gini_mass(*right)) / F.col("rows_total")).alias("impurity"),
-            "feature",
-            # Between adjacent doubles the midpoint can equal the upper one, which must go right.
-            F.when(midpoint < upper, midpoint).otherwise(lower).alias("threshold"),
-            *left,
-        )
-        with cached(scored) as candidates:
-            lowest = candidates.groupBy("node").agg(F.min("impurity")).collect()
-            limit = F.create_map(*(F.lit(value) for pair in lowest for value in pair))[F.col("node")] + _TIE
-            tied = candidates.where(F.col("impurity") <= limit) if lowest else candidates
-            best = F.min(F.struct("feature", "threshold", *left)).alias("best")
-            return tied.groupBy("node").agg(best).select("node", "best.*").collect()
+    return values.where(lower.isNotNull()).select(
+        "node",
+        "feature",
+        # Between adjacent doubles the midpoint can equal the upper one, which must go right.
+        F.when(midpoint < upper, midpoint).otherwise(lower).alias("threshold"),
+        ((_gini_mass(*left) + _gini_mass(*right)) / F.col("rows_total")).alias("impurity"),
+        *left,
+    )
 
 
 def _gini_mass(rows: Column, positives: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier, Target, Trainer
-from holdfast.models.evaluation import evaluate, metrics_of
+from holdfast.models.evaluation import evaluate, quality_of
 from holdfast.models.forest import ForestSettings
 from holdfast.operators.splits import with_shuffled_position
 from holdfast.workspace import materialize, small_table
@@ -21,7 +21,9 @@ def shuffle_importance(model: Classifier, test: DataFrame, target: Target, seed:
     features = list(target.features)
     circle = materialize(with_shuffled_position(test.select(*target.columns), target.keys, seed))
     test_count = circle.count()
-    donors = circle.select(F.pmod(F.col("position") - 1, test_count).alias("position"), F.struct(*features).alias("_donor"))
+    donors = circle.select(
+        F.pmod(F.col("position") - 1, test_count).alias("position"), F.struct(*features).alias("_donor")
+    )
     unshuffled = len(features)
     variants = (
         circle.join(donors, "position")
@@ -37,7 +39,9 @@ def shuffle_importance(model: Classifier, test: DataFrame, target: Target, seed:
     aucs = dict(metrics.select("variant", "roc_auc_score").collect())
     report = [(name, test_count, aucs[unshuffled], aucs[number]) for number, name in enumerate(features)]
     schema = "feature string, test_count bigint, baseline_auc double, shuffled_auc double"
-    return small_table(test.sparkSession, report, schema).withColumn("auc_drop", F.col("baseline_auc") - F.col("shuffled_auc"))
+    return small_table(test.sparkSession, report, schema).withColumn(
+        "auc_drop", F.col("baseline_auc") - F.col("shuffled_auc")
+    )
 
 
 def backward_elimination(
@@ -56,10 +60,10 @@ def backward_elimination(
         dropped.append(min(sorted(importances), key=importances.get))
         models.append(trainer.keeping([name for name in target.features if name not in dropped]).fit(forest))
 
-    results = metrics_of([(model, test) for model in models])
+    results = quality_of([(model, test) for model in models])
     report = [
-        (step, len(model.features), ",".join(sorted(model.features)), weakest, metrics.roc_auc_score)
-        for step, (model, weakest, metrics) in enumerate(zip(models, [*dropped, None], results), start=1)
+        (step, len(model.features), ",".join(sorted(model.features)), weakest, tested.roc_auc_score)
+        for step, (model, weakest, tested) in enumerate(zip(models, [*dropped, None], results), start=1)
     ]
     schema = "round_no int, feature_count int, features string, dropped_feature string, test_roc_auc_score double"
     return small_table(training.sparkSession, report, schema)

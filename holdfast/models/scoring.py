@@ -69,12 +69,16 @@ class Scorer:
     def predict(self, inputs: DataFrame, few_rows: bool = False) -> DataFrame:
         """One prediction per input row, with the version that made it. ``few_rows`` is as in ``add_features``."""
         scored = self.model.score(add_features(inputs, self.lookups, self.tables, few_rows=few_rows))
-        return scored.withColumn("model_version", F.lit(self.version.version)).select(self.output_schema(inputs.schema).names)
+        return scored.withColumn("model_version", F.lit(self.version.version)).select(
+            self.output_schema(inputs.schema).names
+        )
 
     def _at_scoring_time(self, lookup: Lookup) -> Lookup:
         """A training lookup as of the request's time, also returning the carried columns of its table."""
         table = self.tables[lookup.table]
-        carried = [name for name in self.settings.carry if name in table.rows.columns and name not in table.primary_keys]
+        carried = [
+            name for name in self.settings.carry if name in table.rows.columns and name not in table.primary_keys
+        ]
         time = (self.settings.time or lookup.time) if table.timestamp_key else None
         return replace(lookup, time=time, columns=list(dict.fromkeys([*lookup.outputs(table), *carried])))
 

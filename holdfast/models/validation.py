@@ -14,51 +14,70 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.literals import literal_map
+from holdfast.functions.reshape import record
 from holdfast.models.classifier import Classifier, Target, Trainer
-from holdfast.models.evaluation import metrics_of
+from holdfast.models.evaluation import Quality, quality_of
 from holdfast.models.forest import ForestSettings
 from holdfast.models.store import ModelStore, Run
-from holdfast.operators.splits import SPLIT, TEST, TRAINING, SplitSettings, side, stratified_folds, stratified_split
+from holdfast.operators.splits import SplitSettings, stratified_folds, training_and_test
 from holdfast.settings import public_settings
 from holdfast.workspace import in_parallel, materialize, new_folder, small_table
 
 
 def cross_validate(rows: DataFrame, target: Target, forest: ForestSettings, folds: int, seed: int) -> DataFrame:
-    """Per stratified fold of a two-class table, the metrics of a model that was fitted on the other folds."""
+    """Per stratified fold, the metrics of a model that was fitted on the other folds."""
+    spark = rows.sparkSession
     dealt = stratified_folds(rows, target.keys, target.label, folds, seed)
     in_fold = [F.col("fold") == fold for fold in range(1, folds + 1)]
-    models = in_parallel(rows.sparkSession, [partial(Classifier.fit, dealt.where(~test), target, forest) for test in in_fold])
-    results = metrics_of([(model, dealt.where(test)) for model, test in zip(models, in_fold)])
+    models = in_parallel(spark, [partial(Classifier.fit, dealt.where(~held), target, forest) for held in in_fold])
+    results = quality_of([(model, dealt.where(held)) for model, held in zip(models, in_fold)])
     report = [
-        (fold, model.training_rows, *((m["count"], m.positives, m.accuracy_score, m.roc_auc_score) if m else (0, 0, None, None)))
-        for fold, (model, m) in enumerate(zip(models, results), start=1)
+        (fold, model.training_rows, tested.row_count, tested.positives, tested.accuracy_score, tested.roc_auc_score)
+        for fold, (model, tested) in enumerate(zip(models, results), start=1)
     ]
-    schema = "fold int, train_count bigint, test_count bigint, test_positives bigint, accuracy_score double, roc_auc_score double"
-    return small_table(rows.sparkSession, report, schema)
+    schema = (
+        "fold int, train_count bigint, test_count bigint, test_positives bigint, "
+        "accuracy_score double, roc_auc_score double"
+    )
+    return small_table(spark, report, schema)
 
 
-def tune(rows: DataFrame, target: Target, grid: Sequence[ForestSettings], split: SplitSettings, run: Run) -> DataFrame:
-    """Choose among forest settings by validation AUC, then refit the winner and test only that.
+def tune(
+    rows: DataFrame,
+    target: Target,
+    forest: ForestSettings,
+    split: SplitSettings,
+    depths: Sequence[int],
+    leaf_sizes: Sequence[int],
+    run: Run,
+) -> DataFrame:
+    """Choose the depth and leaf size by validation AUC, then refit the winner and test only that.
 
-    Ties go to the setting listed first. The run receives the report and the refitted model.
+    Ties go to the simpler forest. The run receives the report and the refitted model.
     """
     spark = rows.sparkSession
-    outer = stratified_split(rows, target.keys, target.label, split)
-    training = side(outer, TRAINING).drop(SPLIT)
-    inner = stratified_split(training, target.keys, target.label, split)
-    trainer, refitter = in_parallel(spark, [partial(Trainer.on, part, target) for part in (side(inner, TRAINING), training)])
+    grid = [
+        replace(forest, max_depth=depth, min_samples_leaf=leaf_size)
+        for depth in sorted(depths)
+        for leaf_size in sorted(leaf_sizes, reverse=True)
+    ]
+    training, test = training_and_test(rows, target.keys, target.label, split)
+    fitting, validation = training_and_test(training, target.keys, target.label, split)
+    trainer, refitter = in_parallel(spark, [partial(Trainer.on, part, target) for part in (fitting, training)])
     models = in_parallel(spark, [partial(trainer.fit, settings) for settings in grid])
-    validated = metrics_of([(model, side(inner, TEST)) for model in models])
+    validated = quality_of([(model, validation) for model in models])
 
-    best = max(range(len(grid)), key=lambda number: validated[number].roc_auc_score)
+    best = max(range(len(grid)), key=lambda number: validated[number].roc_auc_score or 0)
     winner = refitter.fit(grid[best])
-    (tested,), _ = in_parallel(spark, [partial(metrics_of, [(winner, side(outer, TEST))]), partial(run.save_model, winner)])
-    counts = (models[0].training_rows, validated[0]["count"], tested["count"])
-    report = [
-        (settings.max_depth, settings.min_samples_leaf, *counts, metrics.roc_auc_score)
-        + ((True, tested.roc_auc_score) if number == best else (False, None))
-        for number, (settings, metrics) in enumerate(zip(grid, validated))
-    ]
+    run.save_model(winner)
+    (tested,) = quality_of([(winner, test)])
+
+    counts = (models[0].training_rows, validated[0].row_count, tested.row_count)
+    report = []
+    for number, (settings, quality) in enumerate(zip(grid, validated)):
+        verdict = (True, tested.roc_auc_score) if number == best else (False, None)
+        report.append((settings.max_depth, settings.min_samples_leaf, *counts, quality.roc_auc_score, *verdict))
     schema = (
         "max_depth int, min_leaf_size int, fit_count bigint, validation_count bigint, test_count bigint, "
         "validation_auc double, is_best boolean, test_auc double"
@@ -76,17 +95,27 @@ def backtest(
     """
     spark = rows.sparkSession
     day, positive = F.col(time).cast("date"), F.col(target.label) == 1
-    sides = [(day < start, (day >= start) & (day < end)) for start, end in periods]
-    sizes = rows.agg(
-        *(F.array(*(F.count_if(test) for part in pair for test in (part, part & positive))) for pair in sides)
-    ).first()
-    usable = [number for number, (past, past_hits, now, hits) in enumerate(sizes) if 0 < past_hits < past and 0 < hits < now]
-    models = in_parallel(spark, [partial(Classifier.fit, rows.where(sides[n][0]), target, forest) for n in usable])
-    results = dict(zip(usable, metrics_of([(model, rows.where(sides[n][1])) for n, model in zip(usable, models)])))
+    past = {start: day < start for start, _ in periods}
+    within = {start: (day >= start) & (day < end) for start, end in periods}
+    measures = (
+        record(
+            train=F.count_if(past[start]),
+            train_positives=F.count_if(past[start] & positive),
+            test=F.count_if(within[start]),
+            test_positives=F.count_if(within[start] & positive),
+        )
+        for start in past
+    )
+    sizes = dict(zip(past, rows.agg(*measures).first()))
+    usable = [start for start, n in sizes.items() if 0 < n.train_positives < n.train and 0 < n.test_positives < n.test]
+    models = in_parallel(spark, [partial(Classifier.fit, rows.where(past[start]), target, forest) for start in usable])
+    trials = [(model, rows.where(within[start])) for start, model in zip(usable, models)]
+    results = dict(zip(usable, quality_of(trials)))
+
     report = []
-    for number, ((start, _), (past, _, now, hits)) in enumerate(zip(periods, sizes)):
-        metrics = results.get(number)
-        report.append((start, past, now, hits, *((metrics.mean_score, metrics.roc_auc_score) if metrics else (None, None))))
+    for start, size in sizes.items():
+        tested = results.get(start, Quality())
+        report.append((start, size.train, size.test, size.test_positives, tested.mean_score, tested.roc_auc_score))
     schema = (
         "period_start date, train_count bigint, test_count bigint, test_positives bigint, "
         "mean_probability double, roc_auc_score double"
@@ -96,22 +125,17 @@ def backtest(
 
 def compare_class_weighting(rows: DataFrame, target: Target, forest: ForestSettings, split: SplitSettings) -> DataFrame:
     """Per class, its balanced weight and its test recall under the plain and the weighted forest."""
-    spark = rows.sparkSession
-    parts = stratified_split(rows, target.keys, target.label, split)
-    trainer = Trainer.on(side(parts, TRAINING), target)
+    training, test = training_and_test(rows, target.keys, target.label, split)
+    trainer = Trainer.on(training, target)
     variants = {"plain": replace(forest, class_weight=None), "weighted": replace(forest, class_weight="balanced")}
-    tested = side(parts, TEST)
-    for name, model in zip(variants, in_parallel(spark, [partial(trainer.fit, each) for each in variants.values()])):
-        right = F.col("prediction") == F.col(target.label)
-        tested = model.score(tested).select(*tested.columns, right.cast("int").alias(f"_{name}"))
-
-    def per_class(values: dict):
-        return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col(target.label)]
-
-    return tested.groupBy(target.label).agg(
-        per_class(trainer.class_sizes).cast("bigint").alias("train_count"),
+    models = in_parallel(rows.sparkSession, [partial(trainer.fit, settings) for settings in variants.values()])
+    label = F.col(target.label)
+    for name, model in zip(variants, models):
+        test = model.score(test).select(*test.columns, (F.col("prediction") == label).cast("int").alias(f"_{name}"))
+    return test.groupBy(label).agg(
+        literal_map(trainer.class_sizes)[label].cast("bigint").alias("train_count"),
         F.count("*").alias("test_count"),
-        per_class(variants["weighted"].class_weights(trainer.class_sizes)).alias("class_weight"),
+        literal_map(variants["weighted"].class_weights(trainer.class_sizes))[label].alias("class_weight"),
         *(F.avg(f"_{name}").alias(f"{name}_recall") for name in variants),
     )
 
@@ -144,17 +168,17 @@ def fit_per_segment(
             (F.least(positives, F.count("*") - positives) >= min_class_size).alias("trained"),
         )
     )
+    settings = public_settings({"target": target, "split": split, "forest": forest})
 
     def fit(value: object, folder: str) -> tuple:
-        parts = stratified_split(stored.where(F.col("folder") == folder), target.keys, target.label, split)
-        model = Classifier.fit(side(parts, TRAINING), target, forest)
-        settings = {"target": target, "split": split, "forest": forest}
-        run = store.start_run("segment", {segment: value, **{name: public_settings(s) for name, s in settings.items()}})
+        training, test = training_and_test(stored.where(F.col("folder") == folder), target.keys, target.label, split)
+        model = Classifier.fit(training, target, forest)
+        run = store.start_run("segment", {segment: value, **settings})
         run.save_model(model)
-        (metrics,) = metrics_of([(model, side(parts, TEST))])
-        return folder, metrics["count"], metrics.roc_auc_score, run.id
+        (tested,) = quality_of([(model, test)])
+        return folder, tested.row_count, tested.roc_auc_score, run.id
 
     largest_first = sizes.where("trained").orderBy(F.desc("row_count")).select(segment, "folder")
-    results = in_parallel(spark, (partial(fit, *row) for row in largest_first.collect()))
-    tested = small_table(spark, results, "folder string, test_count bigint, test_roc_auc_score double, run_id string")
-    return sizes.join(tested, "folder", "left").drop("folder")
+    results = in_parallel(spark, [partial(fit, *row) for row in largest_first.collect()])
+    report = small_table(spark, results, "folder string, test_count bigint, test_roc_auc_score double, run_id string")
+    return sizes.join(report, "folder", "left").drop("folder")

@@ -38,6 +38,11 @@ class History:
     since: str | None
     columns: Sequence[str]
 
+    @property
+    def key_names(self) -> list[str]:
+        """What the keys are called in ``entries``."""
+        return _key_names(self.keys)
+
     def entries(self, name: str) -> DataFrame:
         """The usable versions under neutral key and time names, with their struct in column ``name``."""
         times = [self.since] if self.since else []
@@ -46,10 +51,11 @@ class History:
         )
 
 
-def as_of_join(rows: DataFrame, keys: Sequence[str], time: str | None, histories: Mapping[str, History]) -> DataFrame:
+def as_of_join(rows: DataFrame, keys: Sequence[str], time: str, histories: Mapping[str, History]) -> DataFrame:
     """Give each row one struct per history: its key's greatest version visible at ``time``, or null.
 
     Equal times match. All histories share a single shuffle, and every row comes out exactly once.
+    Only identical rows cannot be spread over tasks, so heaps of copies should be removed first.
     """
     key_names = _key_names(keys)
     versions = stack([history.entries(name) for name, history in histories.items()])
@@ -58,33 +64,28 @@ def as_of_join(rows: DataFrame, keys: Sequence[str], time: str | None, histories
     # even between rows that share both key and time.
     probes = rows.select(
         *_as_keys(keys),
-        *([F.col(time).alias(_AT)] if _AT in versions.columns else []),
+        F.col(time).alias(_AT),
         F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind)).alias(_TURN),
         F.struct("*").alias(_ROW),
     )
-    order = [name for name in (_AT, _TURN) if name in versions.columns]
-    slices = Slices.sample(stack([probes, versions]), key_names, order)
+    slices = Slices.sample(stack([probes, versions]), key_names, [_AT, _TURN])
     timeline = _timeline(probes, versions, list(histories), slices)
-    so_far = Window.partitionBy(*key_names, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key_names, SLICE).orderBy(_AT, _TURN).rowsBetween(Window.unboundedPreceding, 0)
     matched = timeline.select(_ROW, *(F.max(name).over(so_far).alias(name) for name in histories))
     return matched.where(F.col(_ROW).isNotNull()).select(f"{_ROW}.*", *histories)
 
 
-def broadcast_as_of_join(
-    rows: DataFrame, keys: Sequence[str], time: str | None, name: str, history: History
-) -> DataFrame:
+def broadcast_as_of_join(rows: DataFrame, keys: Sequence[str], time: str, name: str, history: History) -> DataFrame:
     """An as-of join that leaves ``rows`` unshuffled, by joining them to periods of validity.
 
     The caller must have measured that the history is small enough to broadcast, has few
     versions per key, and has no two versions of a key at one time.
     """
-    key_names = _key_names(keys)
-    versions = history.entries(name)
-    conditions = [F.col(key) == F.col(other) for key, other in zip(keys, key_names)]
-    if history.since:
-        versions = versions.withColumn("_until", F.lead(_AT).over(Window.partitionBy(*key_names).orderBy(_AT)))
-        conditions += [F.col(time) >= F.col(_AT), F.col("_until").isNull() | (F.col(time) < F.col("_until"))]
-    return rows.join(F.broadcast(versions), conditions, "left").select(*rows.columns, name)
+    until = F.lead(_AT).over(Window.partitionBy(*history.key_names).orderBy(_AT))
+    periods = history.entries(name).withColumn("_until", until)
+    conditions = [F.col(key) == F.col(other) for key, other in zip(keys, history.key_names)]
+    conditions += [F.col(time) >= F.col(_AT), F.col("_until").isNull() | (F.col(time) < F.col("_until"))]
+    return rows.join(F.broadcast(periods), conditions, "left").select(*rows.columns, name)
 
 
 def newest_versions(keys: Sequence[str], histories: Mapping[str, History]) -> DataFrame:
@@ -156,7 +157,7 @@ def _timeline(probes: DataFrame, versions: DataFrame, names: Sequence[str], slic
     # A heap of versions with one key and time cannot be divided, but it always ends a slice.
     # No row follows it there, so it is left out of the shuffle and acts through the next opening.
     heaps = F.broadcast(ends.where(F.col(_TURN).isNull()))
-    spread = versions.join(heaps, [*keys, *slices.order[:-1]], "left_anti")
+    spread = versions.join(heaps, [*keys, _AT], "left_anti")
     return stack([slices.assign(stack([probes, spread])), openings])
 
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from holdfast.functions.missing import all_filled
 from holdfast.operators.asof import History, newest_versions
 from holdfast.operators.columns import require_columns
+from holdfast.operators.joins import total_bytes
 from holdfast.operators.ordering import latest_per_key
 
 
@@ -65,8 +65,8 @@ class FeatureTable:
 
     @cached_property
     def census(self) -> KeyCensus:
-        row_size = sum(map(_size_in_bytes, self.rows.schema), F.lit(0).cast("bigint"))
-        per_key = self.rows.groupBy(*self.row_keys).agg(F.count("*").alias("_rows"), F.sum(row_size).alias("_bytes"))
+        size = total_bytes(self.rows.schema)
+        per_key = self.rows.groupBy(*self.row_keys).agg(F.count("*").alias("_rows"), size.alias("_bytes"))
         filled = all_filled(self.row_keys)
         totals = per_key.agg(
             F.count_if(~filled), F.count_if(filled & (F.col("_rows") > 1)), F.coalesce(F.sum("_bytes"), F.lit(0))
@@ -76,7 +76,9 @@ class FeatureTable:
     @cached_property
     def longest_history(self) -> int:
         """The greatest number of rows that one entity has."""
-        return self.rows.groupBy(*self.primary_keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+        return self.rows.groupBy(*self.primary_keys).agg(
+            F.count("*").alias("_rows")
+        ).agg(F.max("_rows")).first()[0] or 0
 
     def require_unique_keys(self) -> None:
         if self.census.repeated_keys:
@@ -95,7 +97,9 @@ class FeatureTable:
     def resolved(self) -> FeatureTable:
         """A raw feed without its rejected rows, and with only the winning row of each key and time."""
         keyed = self.rows.where(all_filled(self.row_keys))
-        return replace(self, rows=latest_per_key(keyed, self.row_keys, self.tie_breakers) if self.tie_breakers else keyed)
+        return replace(
+            self, rows=latest_per_key(keyed, self.row_keys, self.tie_breakers) if self.tie_breakers else keyed
+        )
 
     def key_problems(self, reading_id: str) -> DataFrame:
         """One row per key and time that is null, has conflicting readings or repeats a reading."""
@@ -132,14 +136,3 @@ def newest_features(tables: Sequence[FeatureTable]) -> DataFrame:
     outputs = {f"_{table.name}": [*table.row_keys[len(keys) :], *table.features] for table in tables}
     newest = newest_versions(keys, {slot: table.history(outputs[slot]) for slot, table in zip(outputs, tables)})
     return newest.select(*keys, *(F.col(slot)[name].alias(name) for slot, names in outputs.items() for name in names))
-
-
-def _size_in_bytes(field: StructField) -> Column:
-    """About the room that a value takes in memory: a fixed slot, plus its content if that varies."""
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.col(field.name)
-    elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        content = F.to_json(field.name)
-    else:
-        return F.lit(8)
-    return 8 + F.coalesce(F.octet_length(content), F.lit(0))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import all_filled
@@ -14,7 +14,8 @@ from holdfast.functions.reshape import one_row_each
 from holdfast.operators.asof import History, as_of_join, broadcast_as_of_join
 from holdfast.operators.columns import require_columns
 from holdfast.operators.feature_tables import FeatureTable
-from holdfast.operators.pruning import KeyFilter, broadcast_limit
+from holdfast.operators.joins import KeyFilter, lookup_join, may_broadcast
+from holdfast.workspace import in_parallel
 
 # A broadcast lookup tests each version of the row's key, so it suits only short histories.
 _MAX_BROADCAST_HISTORY = 128
@@ -63,31 +64,23 @@ def add_features(
         few_rows: The rows, a micro-batch for example, may touch only a small part of the tables, so it
             pays to read their keys first and drop the rest of the tables before the shuffle.
     """
-    resolved = {f"_found{number}": (lookup, tables[lookup.table]) for number, lookup in enumerate(lookups)}
-    _check(rows, list(resolved.values()))
-
-    small: dict[str, tuple[Lookup, History]] = {}
-    large: dict[tuple, dict[str, History]] = defaultdict(dict)
-    clocks = {tuple(lookup.keys): lookup.time for lookup, table in resolved.values() if table.timestamp_key}
-    for slot, (lookup, table) in resolved.items():
-        history, keys = table.history(lookup.outputs(table)), tuple(lookup.keys)
-        if _can_broadcast(table):
-            small[slot] = (lookup, history)
-        else:
-            large[keys, lookup.time if table.timestamp_key else clocks.get(keys)][slot] = history
+    steps = [_Step(f"_found{number}", lookup, tables[lookup.table]) for number, lookup in enumerate(lookups)]
+    _check(rows, [(step.lookup, step.table) for step in steps])
+    large = [step for step in steps if not _can_broadcast(step.table)]
+    filters = {keys: KeyFilter(rows.select(*keys)) for keys in {step.keys for step in large}} if few_rows else {}
 
-    found = rows
-    for (keys, time), histories in large.items():
-        found = as_of_join(found, keys, time, _narrowed(histories, rows.select(*keys)) if few_rows else histories)
-    for slot, (lookup, history) in small.items():
-        found = broadcast_as_of_join(found, lookup.keys, lookup.time, slot, history)
+    def history(step: _Step) -> History:
+        whole = step.history()
+        narrow = few_rows and step in large
+        return replace(whole, rows=filters[step.keys].apply(whole.rows, whole.keys)) if narrow else whole
 
-    added = []
-    for slot, (lookup, table) in resolved.items():
-        added += [F.col(slot)[name].alias(name) for name in lookup.outputs(table)]
-        if flag_matches:
-            added.append(F.col(slot).isNotNull().alias(lookup.match_flag))
-    return found.select(*rows.columns, *added)
+    found = rows
+    for (keys, time), sharing in _timelines(large).items():
+        found = as_of_join(found, keys, time, {step.slot: history(step) for step in sharing})
+    for step in steps:
+        if step.slot not in found.columns:
+            found = _join_directly(found, step, history(step))
+    return found.select(*rows.columns, *(column for step in steps for column in step.outputs(flag_matches)))
 
 
 def final_and_known(rows: DataFrame, lookup: Lookup, table: FeatureTable, arrival: str) -> DataFrame:
@@ -127,6 +120,29 @@ def monthly_coverage(
     )
 
 
+@dataclass(frozen=True, eq=False)
+class _Step:
+    """A lookup with its table, and the struct column that receives the matching row."""
+
+    slot: str
+    lookup: Lookup
+    table: FeatureTable
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return tuple(self.lookup.keys)
+
+    def history(self) -> History:
+        # A timeline picks among the rows of a raw feed by itself; a plain join needs one row per key.
+        table = self.table if self.table.timestamp_key else self.table.resolved()
+        return table.history(self.lookup.outputs(table))
+
+    def outputs(self, flag_match: bool) -> list[Column]:
+        match = F.col(self.slot)
+        columns = [match[name].alias(name) for name in self.lookup.outputs(self.table)]
+        return [*columns, match.isNotNull().alias(self.lookup.match_flag)] if flag_match else columns
+
+
 def _check(rows: DataFrame, lookups: Sequence[tuple[Lookup, FeatureTable]]) -> None:
     names = Counter(name.lower() for name in rows.columns)
     for lookup, table in lookups:
@@ -136,14 +152,14 @@ def _check(rows: DataFrame, lookups: Sequence[tuple[Lookup, FeatureTable]]) -> N
     colliding = sorted(name for name, count in names.items() if count > 1)
     if colliding:
         raise ValueError(f"feature names collide: {colliding}")
-    for _, table in lookups:
-        if not table.tie_breakers:
-            table.require_unique_keys()
+    in_parallel(rows.sparkSession, [table.require_unique_keys for _, table in lookups if not table.tie_breakers])
 
 
 def _check_key_types(rows: DataFrame, lookup: Lookup, table: FeatureTable) -> None:
     if len(lookup.keys) != len(table.primary_keys):
-        raise ValueError(f"feature table {table.name} is keyed by {table.primary_keys}, but the lookup by {lookup.keys}")
+        raise ValueError(
+            f"feature table {table.name} is keyed by {table.primary_keys}, but the lookup by {lookup.keys}"
+        )
     if table.timestamp_key and not lookup.time:
         raise ValueError(f"feature table {table.name} holds versions, so its lookup needs a time column")
     ours = [*lookup.keys, *([lookup.time] if table.timestamp_key else [])]
@@ -159,11 +175,22 @@ def _check_key_types(rows: DataFrame, lookup: Lookup, table: FeatureTable) -> No
 def _can_broadcast(table: FeatureTable) -> bool:
     if table.tie_breakers:
         return False
-    if table.census.size_in_bytes > broadcast_limit(table.rows.sparkSession):
+    if not may_broadcast(table.rows.sparkSession, table.census.size_in_bytes):
         return False
     return not table.timestamp_key or table.longest_history <= _MAX_BROADCAST_HISTORY
 
 
-def _narrowed(histories: Mapping[str, History], keys: DataFrame) -> dict[str, History]:
-    wanted = KeyFilter(keys)
-    return {slot: replace(each, rows=wanted.apply(each.rows, each.keys)) for slot, each in histories.items()}
+def _timelines(large: Sequence[_Step]) -> dict[tuple[tuple[str, ...], str], list[_Step]]:
+    """Group versioned tables by their lookup's keys and time. An unversioned one rides along if it has those keys."""
+    times = {step.keys: step.lookup.time for step in large if step.table.timestamp_key}
+    timelines = defaultdict(list)
+    for step in large:
+        if time := step.lookup.time if step.table.timestamp_key else times.get(step.keys):
+            timelines[step.keys, time].append(step)
+    return timelines
+
+
+def _join_directly(rows: DataFrame, step: _Step, history: History) -> DataFrame:
+    if history.since:
+        return broadcast_as_of_join(rows, step.keys, step.lookup.time, step.slot, history)
+    return lookup_join(rows, step.keys, history.entries(step.slot), history.key_names, step.table.census.size_in_bytes)

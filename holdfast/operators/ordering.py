@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.functions.literals import exact_json, literal_from_json
+from holdfast.workspace import cached
 
 SLICE = "_slice"
 
@@ -48,10 +50,10 @@ class Slices:
         conf = rows.sparkSession.conf
         keys = rows.select(F.struct(*groups, *order).alias("key"))
         layout = (tuple(groups), tuple(order), keys.schema["key"].dataType)
-        rows_per_slice = int(conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-        if largest_group is not None and largest_group <= rows_per_slice:
+        if _stays_whole(rows.sparkSession, largest_group):
             return cls(*layout)
 
+        rows_per_slice = _rows_per_slice(rows.sparkSession)
         stride = min(_SAMPLES_PER_SLICE, rows_per_slice)
         slice_limit = min(_MAX_SLICES, _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
         # Each sampled key draws one of a fixed number of lots and each lot keeps one key,
@@ -66,6 +68,7 @@ class Slices:
         )
         candidates = [text for (text,) in evenly_spaced.select(exact_json(F.col("key"))).collect()]
         owners = [json.dumps([key.get(name) for name in groups]) for key in map(json.loads, candidates)]
+        # Any group may be hit once by chance. Only one that is hit twice is large enough to cut.
         hits = Counter(owners)
         cuts = dict.fromkeys(cut for cut, owner in zip(candidates, owners) if hits[owner] > 1)
         return cls(*layout, tuple(cuts))
@@ -91,6 +94,15 @@ class Slices:
         return literal_from_json(f"[{','.join(cuts)}]", ArrayType(self.key_type))
 
 
+@contextmanager
+def cached_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], largest_group: int | None = None
+) -> Iterator[Slices]:
+    """``Slices.sample`` for costly rows, which stay cached inside the block if they are read more than once."""
+    with nullcontext() if _stays_whole(rows.sparkSession, largest_group) else cached(rows):
+        yield Slices.sample(rows, groups, order, largest_group)
+
+
 def running_totals(
     rows: DataFrame, slices: Slices, sums: Sequence[str] = (), previous: Sequence[str] = ()
 ) -> DataFrame:
@@ -158,6 +170,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def _rows_per_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+
+
+def _stays_whole(spark: SparkSession, group_size: int | None) -> bool:
+    return group_size is not None and group_size <= 2 * _rows_per_slice(spark)
+
+
 def _single_value(names: Sequence[str]) -> Column:
     """A lone column stays bare, because a struct would turn hash aggregation into sorting."""
     return F.col(names[0]) if len(names) == 1 else F.struct(*names)

@@ -19,9 +19,10 @@ from pyspark.sql.types import ArrayType, StructField
 from holdfast.functions.missing import as_category, as_number, unless_infinite
 from holdfast.functions.reshape import one_row_each, record
 from holdfast.operators.columns import Roles
-from holdfast.operators.ordering import Slices, running_totals, with_position
+from holdfast.operators.joins import lookup_join, total_bytes
+from holdfast.operators.ordering import cached_slices, running_totals, with_position
 from holdfast.sources.files import Folder
-from holdfast.workspace import cached, in_parallel, materialize, small_table
+from holdfast.workspace import in_parallel, materialize, small_table
 
 _CATEGORY_SCHEMA = "feature string, slot int, category string, row_count bigint"
 # Vocabularies up to this size become literals in the plan; longer ones stay a table and are joined.
@@ -36,25 +37,28 @@ class Median:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A categorical feature's number of slots and, if they are few, their categories in order."""
+    """A categorical feature's number of slots, their categories in order if they are few, and their bytes."""
 
     size: int = 0
     values: Sequence[str | None] | None = ()
+    size_in_bytes: int = 0
 
 
-def learn_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, Median]:
+def learn_medians(rows: DataFrame, features: Sequence[str], row_count: int | None = None) -> dict[str, Median]:
     """Exact medians of all features from one scan, skipping null and NaN and rejecting infinity.
 
     Values are counted before the shuffle, and running totals over the counts find the middle
     ranks. Spark's own ``median`` would hold all of a column's distinct values in one task.
+    A known ``row_count`` saves small tables a step.
     """
     medians = dict.fromkeys(features, Median())
     if not features:
         return medians
     numbers = F.array(*(unless_infinite(name, as_number(name)) for name in features))
     values = rows.select(F.posexplode(numbers).alias("feature", "value")).where(F.col("value").isNotNull())
-    with cached(values.groupBy("feature", "value").agg(F.count("*").alias("rows"))) as counts:
-        ranked = running_totals(counts, Slices.sample(counts, ["feature"], ["value"]), sums=["rows"])
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
+    with cached_slices(counts, ["feature"], ["value"], row_count) as slices:
+        ranked = running_totals(counts, slices, sums=["rows"])
         before, total = F.col("rows_before"), F.col("rows_total")
         middle = ranked.where(total.between(before * 2, (before + F.col("rows")) * 2))
         found = middle.select("feature", "value", "rows_total").collect()
@@ -64,7 +68,9 @@ def learn_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, Median]
     return medians
 
 
-def learn_categories(rows: DataFrame, features: Sequence[str], path: str | None = None) -> DataFrame:
+def learn_categories(
+    rows: DataFrame, features: Sequence[str], row_count: int | None = None, path: str | None = None
+) -> DataFrame:
     """Store and return each feature's distinct values, with slots in code point order and null last."""
     if not features:
         return small_table(rows.sparkSession, [], _CATEGORY_SCHEMA)
@@ -74,14 +80,15 @@ def learn_categories(rows: DataFrame, features: Sequence[str], path: str | None
         {"feature": name, "text": None if name in dates else F.col(name), "day": F.col(name) if name in dates else None}
         for name in features
     )
-    counted = (
+    counts = (
         rows.select(values)
         .groupBy("feature", "text", "day")
         .agg(F.count("*").alias("row_count"))
         .select("feature", F.coalesce(as_category("text"), as_category("day")).alias("category"), "row_count")
+        .withColumn("is_null", F.col("category").isNull())
     )
-    with cached(counted.withColumn("is_null", F.col("category").isNull())) as counts:
-        ranked = with_position(counts, Slices.sample(counts, ["feature"], ["is_null", "category"]), "slot")
+    with cached_slices(counts, ["feature"], ["is_null", "category"], row_count) as slices:
+        ranked = with_position(counts, slices, "slot")
         return materialize(ranked.select("feature", F.col("slot").cast("int"), "category", "row_count"), path)
 
 
@@ -98,9 +105,12 @@ class Preparation:
     categories: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Preparation:
+    def fit(cls, rows: DataFrame, features: Sequence[str], row_count: int | None = None) -> Preparation:
         roles = Roles.of(rows.schema, features)
-        steps = [partial(learn_medians, rows, roles.numeric), partial(_learn_vocabularies, rows, roles.categorical)]
+        steps = [
+            partial(learn_medians, rows, roles.numeric, row_count),
+            partial(_learn_vocabularies, rows, roles.categorical, row_count),
+        ]
         medians, (vocabularies, categories) = in_parallel(rows.sparkSession, steps)
         return cls(medians, vocabularies, categories)
 
@@ -196,20 +206,23 @@ class Preparation:
         return [name for name, median in self.medians.items() if median.value is not None]
 
     def _join_slots(self, rows: DataFrame, name: str) -> DataFrame:
-        """Spark sees the stored table's size: it broadcasts a small one, and splits skewed partitions otherwise."""
-        slots = self.categories.where(F.col("feature") == name).select(
-            F.col("category").alias("_category"), F.col("slot").alias(_encoded(name))
-        )
-        return rows.join(slots, as_category(name).eqNullSafe(F.col("_category")), "left").drop("_category")
-
-
-def _learn_vocabularies(rows: DataFrame, features: Sequence[str]) -> tuple[dict[str, Vocabulary], DataFrame]:
-    categories = learn_categories(rows, features)
-    leading = F.when(F.col("slot") < _INLINE_CATEGORIES, F.struct("slot", "category"))
-    summaries = categories.groupBy("feature").agg(F.count("*"), F.sort_array(F.collect_list(leading))["category"])
+        slots = self.categories.where(F.col("feature") == name).select("category", F.col("slot").alias(_encoded(name)))
+        keyed = rows.withColumn("_category", as_category(name))
+        size = self.vocabularies[name].size_in_bytes
+        return lookup_join(keyed, ["_category"], slots, ["category"], size).drop("_category")
+
+
+def _learn_vocabularies(
+    rows: DataFrame, features: Sequence[str], row_count: int | None
+) -> tuple[dict[str, Vocabulary], DataFrame]:
+    categories = learn_categories(rows, features, row_count)
+    leading = F.collect_list(F.when(F.col("slot") < _INLINE_CATEGORIES, F.struct("slot", "category")))
+    summaries = categories.groupBy("feature").agg(
+        F.count("*"), F.sort_array(leading)["category"], total_bytes(categories.schema)
+    )
     vocabularies = dict.fromkeys(features, Vocabulary())
-    for name, size, values in summaries.collect():
-        vocabularies[name] = Vocabulary(size, values if size <= _INLINE_CATEGORIES else None)
+    for name, size, values, size_in_bytes in summaries.collect():
+        vocabularies[name] = Vocabulary(size, values if size <= _INLINE_CATEGORIES else None, size_in_bytes)
     return vocabularies, categories
 
 

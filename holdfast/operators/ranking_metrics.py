@@ -133,15 +133,21 @@ class RankedScores:
         """Shape numbered points for output, and put each group's fixed starting point before its first."""
         point = record(point_no=number, threshold=F.col("score"), **{name: F.col(name) for name in start})
         origin = record(point_no=F.lit(0).cast("bigint"), threshold=F.lit(None).cast("double"), **start)
-        return points.select(*self.groups, F.inline(F.when(number == 1, F.array(origin, point)).otherwise(F.array(point))))
+        return points.select(
+            *self.groups, F.inline(F.when(number == 1, F.array(origin, point)).otherwise(F.array(point)))
+        )
 
 
 def best_f1_threshold(rows: DataFrame, groups: Sequence[str], label: str, score: str, training: Column) -> DataFrame:
     """The training score with the best training F1, ties to the highest, and its results on the other rows."""
     positive = F.col(label) == 1
-    ranked = RankedScores.counting(
-        rows, groups, score, train=training, train_hits=training & positive, test=~training, test_hits=~training & positive
-    )
+    counted = {
+        "train": training,
+        "train_hits": training & positive,
+        "test": ~training,
+        "test_hits": ~training & positive,
+    }
+    ranked = RankedScores.counting(rows, groups, score, **counted)
 
     def f1(side: str) -> Column:
         return share(2 * _flagged(f"{side}_hits"), _flagged(side) + F.col(f"{side}_hits_total"))
@@ -172,7 +178,9 @@ def one_vs_one_auc(
     ranked = RankedScores.counting(per_class, [*groups, "target"], "score", read_once, **is_class)
     own = F.get(F.array(*names), "target")
     targets = ranked.thresholds().groupBy(*groups, "target").agg(
-        F.array(*map(F.sum, names)).alias("sizes"), F.array(*(F.sum(own * _below(name)) for name in names)).alias("wins")
+        F.array(*map(F.sum, names)).alias("sizes"), F.array(
+            *(F.sum(own * _below(name)) for name in names)
+        ).alias("wins")
     )
 
     size = F.get("sizes", "target")

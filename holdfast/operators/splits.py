@@ -77,6 +77,14 @@ def stratified_split(
     return rows.withColumn(SPLIT, F.when(part == 0, TRAINING).otherwise(TEST))
 
 
+def training_and_test(
+    rows: DataFrame, keys: Sequence[str], label: str, settings: SplitSettings = SplitSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``stratified_split``."""
+    split = stratified_split(rows, keys, label, settings)
+    return side(split, TRAINING).drop(SPLIT), side(split, TEST).drop(SPLIT)
+
+
 def stratified_folds(rows: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int) -> DataFrame:
     """Add ``fold``, from 1. Each class is spread evenly, and the first folds take its leftover rows."""
     if folds < 2:

@@ -103,7 +103,9 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_ovo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted one-versus-one AUC of each outcome model."""
-    return ranking_metrics.one_vs_one_auc(_outcome_scores(spark, data_dir), MODEL, "true_class", "scores", OUTCOME_COUNT)
+    return ranking_metrics.one_vs_one_auc(
+        _outcome_scores(spark, data_dir), MODEL, "true_class", "scores", OUTCOME_COUNT
+    )
 
 
 def roc_auc_multilabel(spark: SparkSession, data_dir: str) -> DataFrame:

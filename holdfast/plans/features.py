@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import as_category, as_number
-from holdfast.models.store import ModelStore
 from holdfast.models.training import store_input_example
 from holdfast.operators import profiles, splits
 from holdfast.operators.columns import PrepSettings, Roles, feature_columns, prepare
@@ -81,7 +80,7 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_example(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the first five labelled snapshots, raw and without their label, as an example of model input."""
-    store = ModelStore(spark, telco.model_store_path(work_dir or new_folder(spark, "input-example")))
+    store = telco.model_store(spark, work_dir or new_folder(spark, "input-example"))
     run = store.start_run("input-example", public_settings(CANCELLATION))
     store_input_example(run, telco.labelled_snapshots(spark, data_dir), CANCELLATION)
     return run.table("input_example")
@@ -123,7 +122,7 @@ def fit_categories(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Learn and store the sorted categories of the categorical base features and of the handset model."""
     rows = telco.labelled_snapshots(spark, data_dir)
     features = [*Roles.of(rows.schema, BASE_FEATURES).categorical, "handset_model"]
-    return learn_categories(rows, features, f"{work_dir or new_folder(spark, 'preparation')}/categories")
+    return learn_categories(rows, features, path=f"{work_dir or new_folder(spark, 'preparation')}/categories")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,9 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled snapshots with the features of all five tables, as of each observation."""
     lookups = (*telco.CUSTOMER_LOOKUPS, *telco.PLAN_LOOKUPS)
     keys = (*CUSTOMER, *PLAN_MARKET, "observed_at")
-    snapshots = telco.labelled_snapshots(spark, data_dir).select("snapshot_id", "cancelled", *telco.BASE_FEATURES, *keys)
+    snapshots = telco.labelled_snapshots(spark, data_dir).select(
+        "snapshot_id", "cancelled", *telco.BASE_FEATURES, *keys
+    )
     return add_features(snapshots, lookups, telco.feature_tables(spark, data_dir, lookups)).drop(*keys)
 
 

@@ -1,9 +1,7 @@
-"""Jobs that stage a model, load it afresh and score a table of requests with it."""
+"""Jobs that score the table of requests. If their work folder has no staged model yet, they train one first."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from holdfast.workspace import new_folder
 def score_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score the requests with the model in Staging, and write the predictions."""
     work_dir = work_dir or new_folder(spark, "scoring")
-    settings = replace(telco.stage_model(spark, data_dir, work_dir), carry=["customer_id"])
+    settings = telco.staged_model(spark, telco.standard_training(data_dir, work_dir), carry=["customer_id"])
     requests = telco.read(spark, data_dir, "scoring_requests")
     return score_table(requests, settings, f"{work_dir}/predictions").drop("model_version")
 
@@ -24,8 +22,8 @@ def score_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 def score_with_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score the requests with a model that repeats its training lookups as of each request's time."""
     work_dir = work_dir or new_folder(spark, "scoring")
-    staged = telco.stage_model(spark, data_dir, work_dir, **telco.with_customer_lookups(spark, data_dir, work_dir))
-    settings = replace(staged, carry=["credit_score", "days_overdue", "dropped_calls"])
+    training = telco.training_with_lookups(spark, data_dir, work_dir)
+    settings = telco.staged_model(spark, training, carry=["credit_score", "days_overdue", "dropped_calls"])
     requests = telco.read(spark, data_dir, "scoring_requests")
     return score_table(requests, settings, f"{work_dir}/predictions").drop("model_version")
 

@@ -61,18 +61,18 @@ def stream_feature_lookup(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def score_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage the standard model and score every valid record of the request topic with it."""
+    """Score every valid record of the request topic with the staged model, training one if there is none."""
     folder = _folder(spark, work_dir, "topic-scoring")
-    staged = telco.stage_model(spark, data_dir, folder.path)
-    settings = replace(staged, keys=["partition_no", "record_offset"], carry=["request_id"])
+    staged = telco.staged_model(spark, telco.standard_training(data_dir, work_dir or folder.path), carry=["request_id"])
+    settings = replace(staged, keys=["partition_no", "record_offset"])
     return _consume(TopicScoring(folder, SCORE_REQUESTS, settings), data_dir).drop("model_version")
 
 
 def score_stream_with_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score arriving request files, each request once, with a model that looks up its customer features."""
     folder = _folder(spark, work_dir, "request-scoring")
-    staged = telco.stage_model(spark, data_dir, folder.path, **telco.with_customer_lookups(spark, data_dir, folder.path))
-    settings = replace(staged, carry=["segment", "days_overdue", "usage_id", "dropped_calls"])
+    training = telco.training_with_lookups(spark, data_dir, work_dir or folder.path)
+    settings = telco.staged_model(spark, training, carry=["segment", "days_overdue", "usage_id", "dropped_calls"])
     requests = arriving_files(spark, telco.path(data_dir, "scoring_requests"), telco.REQUEST_FILE_SCHEMA)
     return RequestScoring(folder, telco.REQUEST_FILE_SCHEMA, settings).catch_up(requests).drop("model_version")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.models.classifier import Target
 from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings
+from holdfast.models.store import STAGING, ModelStore
 from holdfast.models.training import TrainingSettings, train
 from holdfast.operators.columns import labelled
 from holdfast.operators.feature_tables import FeatureTable
@@ -124,38 +126,42 @@ def feature_store(spark: SparkSession, work_dir: str) -> FeatureStore:
     return FeatureStore.create(spark, database, f"{work_dir}/features")
 
 
-def training_settings(data_dir: str, work_dir: str, label: str = "cancelled", before: date | None = None, **changes) -> TrainingSettings:
-    """The standard training run, optionally on only the snapshots observed before a date."""
+def model_store(spark: SparkSession, work_dir: str) -> ModelStore:
+    return ModelStore(spark, f"{work_dir}/store")
+
+
+def standard_training(data_dir: str, work_dir: str, before: date | None = None) -> TrainingSettings:
+    """The settings of the standard cancellation model, optionally on only the snapshots before a date."""
     where = f"observed_at < TIMESTAMP_NTZ '{before}'" if before else None
-    standard = {
-        "source": FileSource(path(data_dir, "subscriber_snapshots"), where=where),
-        "keys": CANCELLATION.keys,
-        "features": BASE_FEATURES,
-        "label": label,
-        "classes": CLASSES[label],
-        "split": SPLIT,
-        "forest": FOREST,
-        "store": model_store_path(work_dir),
-        "model_name": MODEL_NAME,
-        "tags": {"cutoff": str(before)} if before else {},
-    }
-    return TrainingSettings(**standard | changes)
-
-
-def with_customer_lookups(spark: SparkSession, data_dir: str, work_dir: str) -> dict:
-    """Register the customer tables in the work folder's database; returns the settings that switch them on."""
+    return TrainingSettings(
+        source=FileSource(path(data_dir, "subscriber_snapshots"), where=where),
+        keys=CANCELLATION.keys,
+        features=CANCELLATION.features,
+        label=CANCELLATION.label,
+        classes=CLASSES[CANCELLATION.label],
+        split=SPLIT,
+        forest=FOREST,
+        store=f"{work_dir}/store",
+        model_name=MODEL_NAME,
+        tags={"cutoff": str(before)} if before else {},
+    )
+
+
+def training_with_lookups(spark: SparkSession, data_dir: str, work_dir: str) -> TrainingSettings:
+    """Register the customer tables in the work folder's database, and return settings that look them up."""
     store = feature_store(spark, work_dir)
     for name, table in feature_tables(spark, data_dir, CUSTOMER_LOOKUPS).items():
         store.register(table, path(data_dir, name))
-    return {"lookups": CUSTOMER_LOOKUPS, "feature_database": store.database}
-
-
-def stage_model(spark: SparkSession, data_dir: str, work_dir: str, **changes) -> ScoringSettings:
-    """Train and stage a cancellation model, and return the settings that score requests with it."""
-    settings = training_settings(data_dir, work_dir, diagnostics=False, **changes)
-    train(spark, settings)
-    return ScoringSettings(settings.store, settings.model_name, keys=["request_id"], time="requested_at")
-
-
-def model_store_path(work_dir: str) -> str:
-    return f"{work_dir}/store"
+    return replace(
+        standard_training(data_dir, work_dir),
+        lookups=CUSTOMER_LOOKUPS,
+        feature_database=store.database,
+        model_name=f"{MODEL_NAME}-with-lookups",
+    )
+
+
+def staged_model(spark: SparkSession, training: TrainingSettings, carry: Sequence[str] = ()) -> ScoringSettings:
+    """Settings that score requests with a model's Staging version, which is trained first if there is none."""
+    if not any(version.stage == STAGING for version in ModelStore(spark, training.store).versions(training.model_name)):
+        train(spark, replace(training, diagnostics=False))
+    return ScoringSettings(training.store, training.model_name, ["request_id"], time="requested_at", carry=carry)

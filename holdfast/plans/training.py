@@ -21,21 +21,19 @@ from holdfast.plans.telco import CANCELLATION, FOREST
 from holdfast.settings import public_settings
 from holdfast.workspace import new_folder
 
-# Simplest first, so that a tie in validation goes to the simpler forest.
-TUNING_GRID = tuple(replace(FOREST, max_depth=depth, min_samples_leaf=leaf) for depth in (2, 4, 8) for leaf in (20, 1))
+TUNING_GRID = {"depths": (2, 4, 8), "leaf_sizes": (1, 20)}
 BACKTEST_QUARTERS = tuple(pairwise([date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1)]))
 READABLE_FEATURES = ("tenure_months", "monthly_charge", "total_charges", "support_calls")
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train, store and stage the standard cancellation model, and return its training and test metrics."""
-    return train(spark, telco.training_settings(data_dir, work_dir or new_folder(spark, "training"))).table("metrics")
+    return train(spark, telco.standard_training(data_dir, work_dir or new_folder(spark, "training"))).table("metrics")
 
 
 def train_with_feature_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train the cancellation model with each customer's profile, bill and usage as of the observation."""
-    work_dir = work_dir or new_folder(spark, "training")
-    run = train(spark, telco.training_settings(data_dir, work_dir, **telco.with_customer_lookups(spark, data_dir, work_dir)))
+    run = train(spark, telco.training_with_lookups(spark, data_dir, work_dir or new_folder(spark, "training")))
     matches = zip(("profile_matches", "billing_matches", "usage_matches"), run.table("lookup_matches").first())
     metrics = run.table("metrics")
     counts, scores = metrics.columns[:2], metrics.columns[2:]
@@ -44,8 +42,8 @@ def train_with_feature_tables(spark: SparkSession, data_dir: str, work_dir: str
 
 def train_multiclass_outcome(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train, store and stage a model of the four outcomes, by the same job with another label."""
-    work_dir = work_dir or new_folder(spark, "training")
-    run = train(spark, telco.training_settings(data_dir, work_dir, label="outcome", model_name="outcome"))
+    standard = telco.standard_training(data_dir, work_dir or new_folder(spark, "training"))
+    run = train(spark, replace(standard, label="outcome", classes=telco.CLASSES["outcome"], model_name="outcome"))
     return run.table("metrics").select(F.lit(len(run.classes())).alias("class_count"), "*")
 
 
@@ -53,7 +51,7 @@ def retrain_and_register(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Retrain at each retraining date on the snapshots before it, and list the versions in the model store."""
     work_dir = work_dir or new_folder(spark, "retraining")
     for cutoff in telco.RETRAINING_DATES:
-        train(spark, telco.training_settings(data_dir, work_dir, before=cutoff, diagnostics=False))
+        train(spark, replace(telco.standard_training(data_dir, work_dir, before=cutoff), diagnostics=False))
 
     store = _store(spark, work_dir)
     listed = []
@@ -117,8 +115,9 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Choose the forest's depth and leaf size on validation rows, then test and store the winner."""
-    run = _store(spark, work_dir).start_run("tuning", {"grid": public_settings(TUNING_GRID)})
-    return validation.tune(telco.labelled_snapshots(spark, data_dir), CANCELLATION, TUNING_GRID, telco.SPLIT, run)
+    run = _store(spark, work_dir).start_run("tuning", {"forest": public_settings(FOREST), **TUNING_GRID})
+    rows = telco.labelled_snapshots(spark, data_dir)
+    return validation.tune(rows, CANCELLATION, FOREST, telco.SPLIT, run=run, **TUNING_GRID)
 
 
 def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,9 @@ def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many more cancellations a forest with balanced class weights finds, and at what cost."""
-    return validation.compare_class_weighting(telco.labelled_snapshots(spark, data_dir), CANCELLATION, FOREST, telco.SPLIT)
+    return validation.compare_class_weighting(
+        telco.labelled_snapshots(spark, data_dir), CANCELLATION, FOREST, telco.SPLIT
+    )
 
 
 def train_per_segment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -148,4 +149,4 @@ def _split_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, work_dir: str | None) -> ModelStore:
-    return ModelStore(spark, telco.model_store_path(work_dir or new_folder(spark, "training")))
+    return telco.model_store(spark, work_dir or new_folder(spark, "training"))

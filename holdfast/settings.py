@@ -23,6 +23,8 @@ def public_settings(settings: Any) -> Any:
     if dataclasses.is_dataclass(settings):
         shown = (field.name for field in dataclasses.fields(settings) if field.repr)
         return {name: public_settings(getattr(settings, name)) for name in shown}
+    if isinstance(settings, Mapping):
+        return {name: public_settings(item) for name, item in settings.items()}
     if isinstance(settings, (list, tuple)):
         return [public_settings(item) for item in settings]
     return settings

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from holdfast.operators.joins import KeyFilter
 from holdfast.operators.ordering import latest_per_key
-from holdfast.operators.pruning import KeyFilter
 from holdfast.sources.files import Folder
 from holdfast.workspace import small_table
 
@@ -116,7 +116,9 @@ class KeyedTable:
         current = narrow(base)
         if recent:
             changes = narrow(self._changes.read_numbered(recent))
-            current = current.join(changes, self.keys, "left_anti").unionByName(latest_per_key(changes, self.keys, [_BATCH]))
+            current = current.join(changes, self.keys, "left_anti").unionByName(
+                latest_per_key(changes, self.keys, [_BATCH])
+            )
         return current.select(*self.schema.names)
 
     def merge(
@@ -194,6 +196,8 @@ class KeyedTable:
         def summarise() -> dict:
             found = {name: value or 0 for name, value in seen.get.items()}
             totals = {name: before.totals[name] + found[f"new {name}"] - found[f"old {name}"] for name in self._totals}
-            return asdict(MergeSummary(*(found[name] for name in outcomes), before.table_rows + found["inserted"], totals))
+            return asdict(
+                MergeSummary(*(found[name] for name in outcomes), before.table_rows + found["inserted"], totals)
+            )
 
         self._changes.append(batch, observed.where(~same).select(*self.keys, "_merged.*"), summarise)

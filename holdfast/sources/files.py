@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._location)
+
     def names(self) -> list[str]:
         """The sorted entries, leaving out those that Spark treats as hidden."""
         if not self.exists():

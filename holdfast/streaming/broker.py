@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import lookup_join
 from holdfast.settings import secret
 from holdfast.sources.batch_tables import AppendTable
 from holdfast.sources.files import Folder
@@ -21,6 +22,8 @@ RECORD_SCHEMA = (
     f"record_key binary, record_value binary, headers {_HEADERS}"
 )
 PARTITION = ("topic", "partition_no")
+# A long backlog of files is worked off in steps of this size, each committed on its own.
+_BYTES_PER_BATCH = 100 << 30
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,9 @@ class KafkaBroker:
 
     def subscribe(self, subscription: Subscription, job_folder: Folder) -> DataFrame:
         """The stream of records. The connector keeps its starting offsets in the job's checkpoint."""
-        return from_kafka_columns(job_folder.spark.readStream.format("kafka").options(**self.options(subscription)).load())
+        return from_kafka_columns(
+            job_folder.spark.readStream.format("kafka").options(**self.options(subscription)).load()
+        )
 
 
 @dataclass(frozen=True)
@@ -74,35 +79,36 @@ class RecordFiles:
     """Parquet files of records, consumed as they appear. Gaps in their offsets never stop a job."""
 
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int = _BYTES_PER_BATCH
 
     def subscribe(self, subscription: Subscription, job_folder: Folder) -> DataFrame:
         """The stream of records. For a start at ``latest``, the end of the backlog is kept in ``job_folder``."""
         if subscription.starting_offsets not in ("earliest", "latest") or subscription.fail_on_data_loss:
             raise ValueError("record files start at 'earliest' or 'latest', and cannot fail on lost data")
         spark, subscribed = job_folder.spark, F.col("topic").isin(*subscription.topics)
-        records = arriving_files(spark, self.path, RECORD_SCHEMA, self.files_per_batch).where(subscribed)
+        records = arriving_files(spark, self.path, RECORD_SCHEMA, self.bytes_per_batch).where(subscribed)
         if not subscription.include_headers:
             records = records.withColumn("headers", F.lit(None).cast(_HEADERS))
         if subscription.starting_offsets == "earliest":
             return records
 
-        backlog_ends = AppendTable(job_folder / "starting_offsets", "topic string, partition_no int, backlog_end bigint")
+        backlog_ends = AppendTable(
+            job_folder / "starting_offsets", "topic string, partition_no int, backlog_end bigint"
+        )
         if not backlog_ends.has(0):
             backlog = spark.read.schema(RECORD_SCHEMA).parquet(self.path).where(subscribed)
             backlog_ends.append(0, backlog.groupBy(*PARTITION).agg(F.max("record_offset").alias("backlog_end")))
         is_new = F.col("backlog_end").isNull() | (F.col("record_offset") > F.col("backlog_end"))
-        return records.join(backlog_ends.read(), list(PARTITION), "left").where(is_new).drop("backlog_end")
+        return lookup_join(records, PARTITION, backlog_ends.read(), PARTITION).where(is_new).drop("backlog_end")
 
 
-def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that appear at ``path``, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern; as a pattern, the path may also name a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # A file stream takes only folders and patterns, so a single file is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

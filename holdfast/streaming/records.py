@@ -58,7 +58,11 @@ class OffsetGaps(StreamJob):
             rows.withColumn("block", F.shiftright(offset, _BLOCK_BITS))
             .withColumn("run", offset - F.dense_rank().over(Window.partitionBy(*PARTITION, "block").orderBy(offset)))
             .groupBy(*PARTITION, "block", "run")
-            .agg(F.min(offset).alias("first"), F.max(offset).alias("last"), F.min_by("record_ts", offset).alias("first_ts"))
+            .agg(
+                F.min(offset).alias("first"),
+                F.max(offset).alias("last"),
+                F.min_by("record_ts", offset).alias("first_ts"),
+            )
         )
         self.runs.append(batch, runs)
 

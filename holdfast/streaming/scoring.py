@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.scores import DECISION_THRESHOLD, surprise, usable_binary
 from holdfast.models.scoring import Scorer, ScoringSettings
-from holdfast.operators.pruning import KeyFilter
+from holdfast.operators.joins import KeyFilter
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.job import StreamJob
@@ -47,7 +47,9 @@ class RequestScoring(StreamJob):
     def __init__(self, folder: Folder, request_schema: str, settings: ScoringSettings):
         super().__init__(folder)
         self.scorer = Scorer(folder.spark, settings)
-        self.predictions = AppendTable(folder / "predictions", self.scorer.output_schema(StructType.fromDDL(request_schema)))
+        self.predictions = AppendTable(
+            folder / "predictions", self.scorer.output_schema(StructType.fromDDL(request_schema))
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.scorer.inputs(stream)
@@ -86,7 +88,10 @@ class DailyMetrics(StreamJob):
         predicted = (score > DECISION_THRESHOLD).cast("int")
         usable = stream.where(model.isNotNull() & time.isNotNull() & usable_binary(label, score))
         return usable.groupBy(model.alias("model_name"), time.cast("date").alias("score_date")).agg(
-            *(F.count_if((label == truth) & (predicted == guess)).alias(name) for name, (truth, guess) in _CELLS.items()),
+            *(
+                F.count_if((label == truth) & (predicted == guess)).alias(name)
+                for name, (truth, guess) in _CELLS.items()
+            ),
             F.avg((label == predicted).cast("int")).alias("accuracy_score"),
             F.avg(surprise(F.when(label == 1, score).otherwise(1 - score))).alias("log_loss"),
         )

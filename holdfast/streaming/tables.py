@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.asof import History, two_clock_join
-from holdfast.operators.pruning import KeyFilter
+from holdfast.operators.joins import KeyFilter, lookup_join
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.payloads import SEND_ORDER, Payload, PayloadJob
@@ -41,7 +41,9 @@ class DistinctRequests(PayloadJob):
     def __init__(self, folder: Folder, requests: Payload, keys: Sequence[str]):
         super().__init__(folder, requests)
         self.requests = requests
-        self.table = KeyedTable(folder / "requests", requests.row_schema.add("deliveries", "long"), keys, rank=SEND_ORDER)
+        self.table = KeyedTable(
+            folder / "requests", requests.row_schema.add("deliveries", "long"), keys, rank=SEND_ORDER
+        )
 
     def store_valid(self, parsed: DataFrame, batch: int) -> None:
         def offer(sent: Column) -> Column:
@@ -65,7 +67,9 @@ class LiveLookup(PayloadJob):
     """
 
     def __init__(
-        self, folder: Folder, requests: Payload, readings: Payload, keys: Sequence[str], request_time: str, reading_time: str
+        self, folder: Folder, requests: Payload, readings: Payload, keys: Sequence[
+            str
+        ], request_time: str, reading_time: str
     ):
         super().__init__(folder, requests, readings)
         self.requests, self.readings = requests, readings
@@ -82,7 +86,10 @@ class LiveLookup(PayloadJob):
         self.history.append(batch, new_readings)
         if self.enriched.has(batch):
             return
-        with cached(self.requests.valid_rows(parsed).unionByName(self._overtaken_by(new_readings))) as pending:
+        pending = self.requests.valid_rows(parsed)
+        if self.enriched.batches():
+            pending = pending.unionByName(self._overtaken_by(new_readings))
+        with cached(pending):
             candidates = KeyFilter(pending.select(*self.keys)).apply(self.history.read(), self.keys)
             history = History(candidates, self.keys, self.reading_time, self.ranked)
             probes = pending.select(*SEND_ORDER, *self.keys, self.request_time)
@@ -96,5 +103,7 @@ class LiveLookup(PayloadJob):
     def _overtaken_by(self, readings: DataFrame) -> DataFrame:
         """The stored requests that were sent no earlier than one of these readings of their key."""
         earliest = readings.groupBy(*self.keys).agg(F.min("record_ts").alias("_earliest"))
-        stored = self.enriched.read(lambda rows: rows.join(earliest, self.keys).where(F.col("record_ts") >= F.col("_earliest")))
-        return stored.drop("reading")
+        (since,) = readings.agg(F.min("record_ts").cast("string")).first()
+        recent = self.enriched.read(lambda rows: rows.where(F.col("record_ts") >= F.lit(since).cast("timestamp_ntz")))
+        joined = lookup_join(recent.drop("reading"), self.keys, earliest, self.keys)
+        return joined.where(F.col("record_ts") >= F.col("_earliest")).drop("_earliest")

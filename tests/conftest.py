@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from holdfast.operators.joins import BROADCAST_BYTES
 from holdfast.operators.ordering import ROWS_PER_SLICE
-from holdfast.operators.pruning import BROADCAST_BYTES
 from holdfast.sources.files import Folder
 from tests.odd_tables import write_odd_copy
 from tests.support import session_settings

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.asof import History, as_of_join, two_clock_join
 from holdfast.operators.feature_tables import FeatureTable, newest_features
+from holdfast.operators.joins import BROADCAST_BYTES, lookup_join
 from holdfast.operators.lookups import Lookup, add_features, final_and_known, monthly_coverage
 from holdfast.operators.ordering import ROWS_PER_SLICE
-from holdfast.operators.pruning import BROADCAST_BYTES
 from holdfast.workspace import small_table
 from tests.support import assert_rows, physical_plan, session_settings
 
@@ -38,7 +38,9 @@ def messy():
         return day(chance.choice([9, 9, None, *chance.sample(range(30), 5)]))
 
     spine = [(n, key(), time()) for n in range(250)]
-    feed = [(key(), time(), day(chance.randrange(30)), n, chance.choice([None, float("nan"), n / 2])) for n in range(400)]
+    feed = [
+        (key(), time(), day(chance.randrange(30)), n, chance.choice([None, float("nan"), n / 2])) for n in range(400)
+    ]
     return spine, feed + feed[:40] + [(7, day(9), day(9), 999, 1.0)] * 150
 
 
@@ -54,7 +56,9 @@ def raw_table(spark, feed):
 
 
 def test_the_version_in_force_is_returned_whole(spark, either_size):
-    tables = history(spark, [(1, day(10), 1.0), (1, day(20), None), (1, day(30), 3.0), (None, day(1), 9.0), (2, None, 9.0)])
+    tables = history(
+        spark, [(1, day(10), 1.0), (1, day(20), None), (1, day(30), 3.0), (None, day(1), 9.0), (2, None, 9.0)]
+    )
     cases = [(1, 5, None), (1, 10, 1.0), (1, 25, None), (1, 31, 3.0), (2, 20, None), (None, 20, None), (1, None, None)]
     expected = [(n, key, day(time), value) for n, (key, time, value) in enumerate(cases)]
     spine = small_table(spark, [row[:3] for row in expected * 2], SPINE)
@@ -65,7 +69,9 @@ def test_the_version_in_force_is_returned_whole(spark, either_size):
 def test_a_raw_feed_matches_brute_force(spark, either_size, messy, few_rows):
     spine, feed = messy
     lookup = Lookup("history", ["customer"], "seen", ["reading", "value"])
-    found = add_features(small_table(spark, spine, SPINE), [lookup], {"history": raw_table(spark, feed)}, True, few_rows)
+    found = add_features(
+        small_table(spark, spine, SPINE), [lookup], {"history": raw_table(spark, feed)}, True, few_rows
+    )
     winners = [best(feed, *row[1:]) for row in spine]
     assert_rows(found, [(*row, *(won[3:] if won else (None, None)), bool(won)) for row, won in zip(spine, winners)])
 
@@ -151,6 +157,16 @@ def test_rows_that_share_key_and_time_are_spread_over_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000
 
 
+def test_a_heap_of_identical_rows_stays_spread_in_a_keyed_lookup(spark):
+    rows = spark.range(90_000, numPartitions=9).select(F.expr("if(id % 3 = 0, 7, id)").alias("key"))
+    table = spark.range(60_000).withColumn("double", F.col("id") * 2)
+    large = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, {ROWS_PER_SLICE: 500, **large}):
+        found = lookup_join(rows, ["key"], table, ["id"]).where("double <=> if(key < 60000, key * 2, NULL)")
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000
+
+
 def test_ages_ignore_daylight_saving_time(spark):
     tables = history(spark, [(1, datetime(2024, 3, 10, 1, 0), 1.0)])
     spine = small_table(spark, [(1, 1, datetime(2024, 3, 10, 2, 59, 59)), (2, 1, datetime(2024, 3, 10, 5, 0))], SPINE)
@@ -159,6 +175,11 @@ def test_ages_ignore_daylight_saving_time(spark):
 
 
 def test_newest_features_cover_the_entities_of_every_table(spark):
-    profiles = FeatureTable("profiles", small_table(spark, [(1, "gold"), (2, None)], "key bigint, tier string"), ["key"])
+    profiles = FeatureTable(
+        "profiles", small_table(spark, [(1, "gold"), (2, None)], "key bigint, tier string"), ["key"]
+    )
     versions = history(spark, [(1, day(1), 1.0), (1, day(2), None), (3, day(1), 3.0), (4, None, 4.0)])["history"]
-    assert_rows(newest_features([profiles, versions]), [(1, "gold", day(2), None), (2, None, None, None), (3, None, day(1), 3.0)])
+    assert_rows(
+        newest_features([profiles, versions]),
+        [(1, "gold", day(2), None), (2, None, None, None), (3, None, day(1), 3.0)],
+    )

@@ -31,22 +31,34 @@ def ranked(spark, rows):
 
 def test_report_of_a_worked_example(spark, either_size):
     report = ranked(spark, WORKED).report().first()
-    assert [report[name] for name in METRICS] == pytest.approx([0.625, 0.65625, 0.625, 0.630952, 0.592923, 23 / 30], abs=1e-6)
-    assert_rows(ranked(spark, WORKED).confusion().matrix(), [(0, 0, 3, 0.6), (0, 1, 2, 0.4), (1, 0, 1, 1 / 3), (1, 1, 2, 2 / 3)])
+    assert [report[name] for name in METRICS] == pytest.approx(
+        [0.625, 0.65625, 0.625, 0.630952, 0.592923, 23 / 30], abs=1e-6
+    )
+    assert_rows(
+        ranked(spark, WORKED).confusion().matrix(), [(0, 0, 3, 0.6), (0, 1, 2, 0.4), (1, 0, 1, 1 / 3), (1, 1, 2, 2 / 3)]
+    )
 
 
 def test_curves_of_a_worked_example(spark, either_size):
     scores = ranked(spark, WORKED * 5)
     roc = [(None, 0.0, 0.0), (0.9, 0.0, 1 / 3), (0.8, 0.2, 2 / 3), (0.4, 0.6, 2 / 3), (0.35, 0.6, 1.0), (0.1, 1.0, 1.0)]
     assert_rows(scores.roc_curve(), [(number, *point) for number, point in enumerate(roc)])
-    precise = [(None, 1.0, 0.0), (0.9, 1.0, 1 / 3), (0.8, 2 / 3, 2 / 3), (0.6, 0.5, 2 / 3), (0.4, 0.4, 2 / 3), (0.35, 0.5, 1.0)]
+    precise = [
+        (None, 1.0, 0.0),
+        (0.9, 1.0, 1 / 3),
+        (0.8, 2 / 3, 2 / 3),
+        (0.6, 0.5, 2 / 3),
+        (0.4, 0.4, 2 / 3),
+        (0.35, 0.5, 1.0),
+    ]
     assert_rows(scores.precision_recall_curve(), [(number, *point) for number, point in enumerate(precise)])
 
 
 def test_a_single_class_has_no_auc_or_curves(spark):
     scores = ranked(spark, [(0, 0.5), (0, 1.0)])
     assert_rows(scores.auc(), [(0, 2, None)])
-    assert scores.roc_curve().isEmpty() and scores.precision_recall_curve().isEmpty() and scores.auc_interval().isEmpty()
+    assert scores.roc_curve().isEmpty() and scores.precision_recall_curve().isEmpty()
+    assert scores.auc_interval().isEmpty()
     assert_rows(scores.gains().select("decile", "lift", "captured_share"), [(1, None, None), (6, None, None)])
     assert scores.report().first().log_loss == pytest.approx(-(np.log(0.5) + np.log(1e-15)) / 2)
 
@@ -95,13 +107,24 @@ def test_multilabel_auc_of_a_worked_example(spark):
 
 def test_ties_go_to_the_lowest_class_and_empty_classes_score_zero(spark):
     frame = small_table(spark, [(1, [0.4, 0.4, 0.2]), (1, [0.0, 0.5, 0.5])], "label int, scores array<double>")
-    expected = [("0", 0, 0.0, 0.0, 0.0), ("1", 2, 1.0, 0.5, 2 / 3), ("2", 0, 0.0, 0.0, 0.0), ("weighted", 2, 1.0, 0.5, 2 / 3)]
+    expected = [
+        ("0", 0, 0.0, 0.0, 0.0),
+        ("1", 2, 1.0, 0.5, 2 / 3),
+        ("2", 0, 0.0, 0.0, 0.0),
+        ("weighted", 2, 1.0, 0.5, 2 / 3),
+    ]
     assert_rows(Confusion.of(frame, [], "label", "scores", 3).per_class(), expected)
 
 
 def test_odd_rows_are_not_usable(spark):
     odd_scores = [None, [], [1.0], [0.5, 0.5, 0.0], [0.5, None], [NAN, 0.5], [-0.5, 1.5]]
-    rows = [(1, [0.25, 0.75]), (None, [0.5, 0.5]), (2, [0.5, 0.5]), (-1, [0.5, 0.5]), *((0, each) for each in odd_scores)]
+    rows = [
+        (1, [0.25, 0.75]),
+        (None, [0.5, 0.5]),
+        (2, [0.5, 0.5]),
+        (-1, [0.5, 0.5]),
+        *((0, each) for each in odd_scores),
+    ]
     frame = small_table(spark, rows, "label int, scores array<double>")
     label, scores = F.col("label"), F.col("scores")
     assert_rows(accuracy(frame, [], "label", "scores", usable_multiclass(label, scores, 2)), [(1, 10, 1, 1.0)])
@@ -133,7 +156,9 @@ def test_top_share_breaks_mass_ties_by_key(spark, either_size):
 def test_sketches_stay_within_their_error_for_any_spread_of_scores(spark, shape):
     rows = (
         spark.range(150_000, numPartitions=6)
-        .select(F.expr("int(rand(1) < 0.2)").alias("label"), F.expr("nullif(string(int(id / 50000)), '0')").alias("month"))
+        .select(
+            F.expr("int(rand(1) < 0.2)").alias("label"), F.expr("nullif(string(int(id / 50000)), '0')").alias("month")
+        )
         .withColumn("x", F.rand(200) + F.col("label") * 0.3)
         .withColumn("p", F.expr(shape))
     )
@@ -150,7 +175,9 @@ def test_sketches_stay_within_their_error_for_any_spread_of_scores(spark, shape)
 
     curve = [tpr for _, tpr in sorted(roc_by_percent(rows, [], "label", "p").collect())]
     assert len(curve) == 101 and curve == sorted(curve) and curve[-1] == 1
-    assert all(best_rate(n / 100 - 0.002) - 0.002 <= tpr <= best_rate(n / 100 + 0.002) + 0.002 for n, tpr in enumerate(curve))
+    assert all(
+        best_rate(n / 100 - 0.002) - 0.002 <= tpr <= best_rate(n / 100 + 0.002) + 0.002 for n, tpr in enumerate(curve)
+    )
 
 
 def test_sketch_jobs_on_the_sample_tables(spark, tables):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier, Target, Trainer
-from holdfast.models.evaluation import metrics_of
+from holdfast.models.evaluation import quality_of
 from holdfast.models.exact_tree import grow_exact_tree
 from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings, score_table
@@ -31,7 +31,9 @@ def planted(spark):
     for number in range(900):
         x, kind = chance.random(), chance.choice(["a", "b", "", None])
         tier = 10 if kind is None else 2 if x > 0.6 else -1
-        rows.append((number, x if number % 20 else float("nan"), kind, chance.choice([None, 1, 2]), None, int(tier > 0), tier))
+        rows.append(
+            (number, x if number % 20 else float("nan"), kind, chance.choice([None, 1, 2]), None, int(tier > 0), tier)
+        )
     frame = small_table(spark, rows, "id int, x double, kind string, noise int, empty double, label int, tier bigint")
     frame.createOrReplaceTempView("planted")
     return frame
@@ -53,7 +55,16 @@ def scores(model, rows):
 
 @pytest.mark.parametrize(
     "max_features, width, expected",
-    [("auto", 7, 2), ("sqrt", 36, 6), ("log2", 31, 4), ("log2", 1, 1), (None, 7, 7), (1, 7, 1), (1.0, 7, 7), (0.5, 7, 3)],
+    [
+        ("auto", 7, 2),
+        ("sqrt", 36, 6),
+        ("log2", 31, 4),
+        ("log2", 1, 1),
+        (None, 7, 7),
+        (1, 7, 1),
+        (1.0, 7, 7),
+        (0.5, 7, 3),
+    ],
 )
 def test_candidates_per_node(max_features, width, expected):
     assert ForestSettings(max_features=max_features).candidates_per_node(width) == expected
@@ -70,8 +81,8 @@ def test_unsupported_forest_settings_are_rejected(settings):
 
 
 def test_a_planted_rule_is_learned(model, planted):
-    (held_out,) = metrics_of([(model, planted.where("id >= 600"))])
-    assert held_out["count"] == 300 and held_out.roc_auc_score > 0.97 and held_out.accuracy_score > 0.9
+    (held_out,) = quality_of([(model, planted.where("id >= 600"))])
+    assert held_out.row_count == 300 and held_out.roc_auc_score > 0.97 and held_out.accuracy_score > 0.9
     importances = model.importances()
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["empty"] == 0 and importances["noise"] < 0.05
@@ -99,7 +110,7 @@ def test_leaves_that_favour_the_same_class_keep_their_own_shares(spark):
 def test_other_settings_give_other_good_forests(trainer, model, planted, changes):
     other = trainer.fit(replace(SMALL_FOREST, **changes))
     assert scores(other, planted) != scores(model, planted)
-    assert metrics_of([(other, planted.where("id >= 600"))])[0].roc_auc_score > 0.95
+    assert quality_of([(other, planted.where("id >= 600"))])[0].roc_auc_score > 0.95
 
 
 @pytest.mark.parametrize("label, classes", [("label", [0, 1]), ("tier", [-1, 2, 10])])
@@ -193,7 +204,9 @@ def test_the_exact_tree_matches_brute_force(spark, either_size):
     # The median of ``a`` is 1, so leaving out a few of those changes nothing.
     raw = [(None if a == 1 and n < 15 else a, copy, None, b, label) for n, (a, copy, b, label) in enumerate(filled)]
     frame = small_table(spark, raw, "a double, copy double, empty double, b double, label int")
-    assert_rows(grow_exact_tree(frame, ["a", "copy", "empty", "b"], "label", 3), brute_force_tree(filled, ["a", "copy", "b"]))
+    assert_rows(
+        grow_exact_tree(frame, ["a", "copy", "empty", "b"], "label", 3), brute_force_tree(filled, ["a", "copy", "b"])
+    )
 
 
 def test_rows_that_cannot_be_told_apart_stay_one_leaf(spark):

@@ -18,7 +18,9 @@ def test_running_totals_match_a_plain_loop(spark, either_size):
     for _, members in groupby(sorted(rows, key=lambda row: (repr(row[0]), row[1])), key=lambda row: row[0]):
         members = list(members)
         amounts = [row[2] for row in members]
-        expected += [(*row, sum(amounts[:n]), sum(amounts), amounts[n - 1] if n else None) for n, row in enumerate(members)]
+        expected += [
+            (*row, sum(amounts[:n]), sum(amounts), amounts[n - 1] if n else None) for n, row in enumerate(members)
+        ]
     assert_rows(running_totals(frame, Slices.sample(frame, ["name"], ["at"]), ["amount"], ["amount"]), expected)
 
 
@@ -34,7 +36,9 @@ def test_positions_of_extreme_numbers(spark, as_if_large):
     numbers = [float("-inf"), -1e300, *(n * 5e-324 for n in range(30)), 1e300, float("inf"), float("nan")]
     rows = [(number, tie) for number in numbers for tie in range(6)]
     frame = small_table(spark, rows, "number double, tie int")
-    assert_rows(with_position(frame, Slices.sample(frame, [], ["number", "tie"])), [(*r, n) for n, r in enumerate(rows)])
+    assert_rows(
+        with_position(frame, Slices.sample(frame, [], ["number", "tie"])), [(*r, n) for n, r in enumerate(rows)]
+    )
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_out(spark):

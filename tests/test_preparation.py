@@ -45,7 +45,9 @@ def test_roles_follow_types(training):
     assert Roles.of(training.schema, FEATURES) == Roles(("amount", "calls", "flag", "rating"), ("kind", "cohort"))
 
 
-@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz", "binary", "array<int>", "struct<a int>", "map<int, int>"])
+@pytest.mark.parametrize(
+    "kind", ["timestamp", "timestamp_ntz", "binary", "array<int>", "struct<a int>", "map<int, int>"]
+)
 def test_unusable_feature_types_are_rejected(spark, kind):
     with pytest.raises(TypeError, match="cannot be features"):
         Roles.of(StructType.fromDDL(f"odd {kind}"), ["odd"])
@@ -64,7 +66,9 @@ def test_only_null_and_nan_are_missing(spark):
     assert_rows(prepare(frame, PrepSettings(["text", "number"])), [row[:2] for row in rows[:3]])
     assert prepare(frame, PrepSettings(["text"], drop_missing=False)).count() == 6
     assert labelled(frame, "number").count() == 4
-    assert_rows(role_report(frame, ["text", "number"]), [("text", "categorical", 0, 1, 5), ("number", "numeric", 0, 2, 4)])
+    assert_rows(
+        role_report(frame, ["text", "number"]), [("text", "categorical", 0, 1, 5), ("number", "numeric", 0, 2, 4)]
+    )
 
 
 def test_medians_match_the_definition(spark, either_size):
@@ -104,13 +108,15 @@ def test_vectors_hold_filled_numbers_then_categories(training, requests, folder)
     assert_rows(encoded.select("id", preparation.sparse_vector()), non_zero)
 
 
-def test_a_long_vocabulary_is_joined_instead_of_inlined(spark):
+def test_a_long_vocabulary_is_joined_instead_of_inlined(spark, either_size):
     values = [*(f"model {n:03}" for n in range(100)), None]
     preparation = Preparation.fit(small_table(spark, [(value,) for value in values], "kind string"), ["kind"])
     assert preparation.vocabularies["kind"].values is None
-    wanted = ["model 000", "model 099", None, "unseen"]
+    wanted = ["model 000", None, "unseen"] * 20 + ["model 099", "rare"]
     encoded = preparation.encode(small_table(spark, [(value,) for value in wanted], "kind string"))
-    assert_rows(encoded.select("kind", preparation.one_hot("kind")), [(w, [int(w == v) for v in values]) for w in wanted])
+    assert_rows(
+        encoded.select("kind", preparation.one_hot("kind")), [(w, [int(w == v) for v in values]) for w in wanted]
+    )
 
 
 def test_training_without_values(training, requests):
@@ -147,7 +153,9 @@ def test_input_check_counts_what_training_does_not_cover(training, requests):
         ("cohort", 0.0, 1 / 3, 1),
     ]
     assert_rows(input_check(training, requests, FEATURES), expected)
-    assert_rows(input_check(training.limit(0), requests.limit(0), FEATURES), [(name, None, None, 0) for name in FEATURES])
+    assert_rows(
+        input_check(training.limit(0), requests.limit(0), FEATURES), [(name, None, None, 0) for name in FEATURES]
+    )
 
 
 def test_estimates_on_few_and_missing_values(training):
@@ -165,11 +173,14 @@ def test_estimates_on_many_values(spark):
 def test_estimates_on_the_sample_tables(spark, tables):
     for name, count, median in features.approx_medians(spark, tables).collect():
         table = "billing_features" if name in ("amount_due", "days_overdue") else "usage_feed"
-        values = sql_over(tables, f"SELECT {name}::DOUBLE AS v FROM {table} WHERE NOT isnan(v) ORDER BY v")["v"].to_pylist()
+        values = sql_over(
+            tables, f"SELECT {name}::DOUBLE AS v FROM {table} WHERE NOT isnan(v) ORDER BY v"
+        )["v"].to_pylist()
         assert count == len(values)
         assert values[math.floor(0.499 * count) - 1] <= median <= values[math.ceil(0.501 * count)]
     for name, nulls, slots in features.approx_category_counts(spark, tables).collect():
-        statement = f"SELECT count(*) - count({name}), count(DISTINCT {name}) FROM subscriber_snapshots WHERE cancelled IN (0, 1)"
+        counts = f"count(*) - count({name}), count(DISTINCT {name})"
+        statement = f"SELECT {counts} FROM subscriber_snapshots WHERE cancelled IN (0, 1)"
         ((true_nulls, distinct),) = tuples(sql_over(tables, statement))
         assert nulls == true_nulls
         assert slots == pytest.approx(distinct + bool(nulls), rel=0.05)

@@ -31,7 +31,7 @@ def test_a_replaced_folder_reads_back_exactly(spark, folder, file_format):
         (text, n, numbers[n % 5], times[n % 3], Decimal("-123456789.01"), date(2021, 1, 1), n % 2 == 0, text)
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
-    schema = "first string, id int, x double, at timestamp_ntz, amount decimal(11,2), day date, flag boolean, last string"
+    schema = "head string, id int, x double, at timestamp_ntz, due decimal(11,2), day date, flag boolean, tail string"
     frame = small_table(spark, [*rows, (None,) * 8], schema)
     replace_folder(frame.union(frame), folder.path, file_format)
     assert_rows(replace_folder(frame, folder.path, file_format), [*rows, (None,) * 8])
@@ -63,7 +63,9 @@ def test_exports_keep_good_lines_and_quarantine_the_rest(spark, tmp_path):
     schema = "id int not null, at timestamp_ntz, amount decimal(5,2), note string"
     exports = load_exports(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), "file_id bigint")
     assert_rows(exports.accepted, [(8, *row) for row in good.values()] * 2)
-    assert_rows(exports.quarantined.select(F.col("file").endswith("export.csv"), "line_text"), [(True, line) for line in bad])
+    assert_rows(
+        exports.quarantined.select(F.col("file").endswith("export.csv"), "line_text"), [(True, line) for line in bad]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,9 @@ def warehouse(spark):
     """An embedded database whose ids lie in clusters far apart, and the rows it holds."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     ids = [None, -(2**62), *range(-50, 250), *range(10**15, 10**15 + 100), 2**62]
-    rows = [(key, AWKWARD_TEXTS[n % 20], Decimal("0.10"), datetime(2024, 3, 10, 2, 30, 0, 1)) for n, key in enumerate(ids)]
+    rows = [
+        (key, AWKWARD_TEXTS[n % 20], Decimal("0.10"), datetime(2024, 3, 10, 2, 30, 0, 1)) for n, key in enumerate(ids)
+    ]
     frame = small_table(spark, rows, "id bigint, note string, amount decimal(11,2), at timestamp_ntz")
     frame.write.jdbc("jdbc:derby:memory:sources;create=true", "facts")
     return WarehouseSource("jdbc:derby:memory:sources", "SELECT * FROM facts", '"id"', rows_per_task=60), rows
@@ -91,7 +95,9 @@ def test_the_warehouse_is_read_once_in_balanced_ranges(spark, warehouse):
 
 def test_warehouse_credentials_stay_out_of_logs():
     # These credentials are made up for the test.
-    source = WarehouseSource("jdbc:x://host?password=hush", "SELECT 1", user="hush", password="hush", options={"token": "hush"})
+    source = WarehouseSource(
+        "jdbc:x://host?password=hush", "SELECT 1", user="hush", password="hush", options={"token": "hush"}
+    )
     assert "hush" not in repr(source) + str(public_settings(source))
 
 
@@ -100,7 +106,9 @@ def test_feature_tables_record_their_keys_and_refuse_bad_ones(spark, folder):
 
     def table(rows):
         frame = small_table(spark, rows, "key int, since date, value int, label int")
-        return FeatureTable("bills", frame, ["key"], "since", label="label", description="It's a \\ ${user.name} \"test\"")
+        return FeatureTable(
+            "bills", frame, ["key"], "since", label="label", description="It's a \\ ${user.name} \"test\""
+        )
 
     today = date(2024, 1, 1)
     store.publish(table([(1, today, 1, 0)]))
@@ -147,7 +155,9 @@ def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, compact_
 def test_a_failed_merge_leaves_the_earlier_table(spark, folder):
     table = KeyedTable(folder, "id bigint, value bigint", ["id"])
     table.merge(5, spark.range(2).withColumn("value", F.col("id")))
-    doomed = spark.range(9).withColumn("value", F.when(F.col("id") < 8, F.col("id") + 9).otherwise(F.raise_error("stop")))
+    doomed = spark.range(9).withColumn(
+        "value", F.when(F.col("id") < 8, F.col("id") + 9).otherwise(F.raise_error("stop"))
+    )
     with pytest.raises(Exception, match="stop"):
         table.merge(6, doomed)
     assert_rows(table.read(), [(0, 0), (1, 1)])

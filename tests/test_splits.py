@@ -54,7 +54,10 @@ def test_sides_have_exact_sizes(spark, test_size, expected):
 
 def test_crowded_bands_are_sliced_too(spark, as_if_large):
     rows = spark.range(100_001).withColumn("label", F.col("id") < 40_000)
-    assert_rows(side_counts(stratified_split(rows, ["id"], "label"), ["label"]), [(True, 30_000, 10_000), (False, 45_000, 15_001)])
+    assert_rows(
+        side_counts(stratified_split(rows, ["id"], "label"), ["label"]),
+        [(True, 30_000, 10_000), (False, 45_000, 15_001)],
+    )
 
 
 def test_the_choice_depends_on_the_seed_but_not_on_storage_or_id_order(spark):
@@ -92,7 +95,9 @@ def test_bad_test_sizes_are_rejected(size):
 
 def test_the_first_folds_take_the_leftover_rows(spark):
     folds = stratified_folds(classes(spark, a=11, b=2), ["id"], "label", folds=3, seed=1)
-    assert_rows(folds.groupBy("label", "fold").count(), [("a", 1, 4), ("a", 2, 4), ("a", 3, 3), ("b", 1, 1), ("b", 2, 1)])
+    assert_rows(
+        folds.groupBy("label", "fold").count(), [("a", 1, 4), ("a", 2, 4), ("a", 3, 3), ("b", 1, 1), ("b", 2, 1)]
+    )
 
 
 def test_a_stable_split_keeps_sides_as_the_table_grows(spark):

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.plans import expected_sql, jobs
 from holdfast.settings import public_settings
@@ -19,7 +18,8 @@ from tests.support import assert_matches_sql, assert_rows, forget_last_commit
 
 ORDERS = Payload(
     "orders",
-    "id bigint not null, small smallint, price decimal(5,2), ratio double, paid boolean, note string, at timestamp_ntz, day date",
+    "id bigint not null, small smallint, price decimal(5,2), ratio double, paid boolean, "
+    "note string, at timestamp_ntz, day date",
 )
 
 
@@ -37,20 +37,34 @@ def test_well_formed_payloads_are_typed(spark):
         ('{"id": 1}', {}),
         (' {\n"note" : null, "price": null, "extra": [{"id": "x"}], "id":1 }\n', {}),
         ('{"id":1,"small":-32768,"price":7,"ratio":2}', {"small": -32768, "price": Decimal("7.00"), "ratio": 2.0}),
-        ('{"id":1,"price":1.5e1,"ratio":1e-3,"paid":false}', {"price": Decimal("15.00"), "ratio": 0.001, "paid": False}),
+        (
+            '{"id":1,"price":1.5e1,"ratio":1e-3,"paid":false}',
+            {"price": Decimal("15.00"), "ratio": 0.001, "paid": False},
+        ),
         (json.dumps({"id": 1, "note": ' é"💳\n'}), {"note": ' é"💳\n'}),
         ('{"id":1,"note":"","day":"2021-01-01"}', {"note": "", "day": date(2021, 1, 1)}),
-        ('{"id":1,"note":"null","at":"2025-03-09T02:30:00.25"}', {"note": "null", "at": datetime(2025, 3, 9, 2, 30, 0, 250000)}),
+        (
+            '{"id":1,"note":"null","at":"2025-03-09T02:30:00.25"}',
+            {"note": "null", "at": datetime(2025, 3, 9, 2, 30, 0, 250000)},
+        ),
     ]
     parsed = ORDERS.parse(records(spark, [payload for payload, _ in cases]))
-    expected = [(n, *({"id": 1, **values}.get(name) for name in ORDERS.schema.names)) for n, (_, values) in enumerate(cases)]
+    expected = [
+        (n, *({"id": 1, **values}.get(name) for name in ORDERS.schema.names)) for n, (_, values) in enumerate(cases)
+    ]
     assert_rows(ORDERS.valid_rows(parsed).drop("record_ts", "partition_no"), expected)
 
 
 def test_invalid_payloads_are_quarantined_with_their_bytes(spark, folder):
     # Made up for the test: deliberately damaged payloads.
     broken = [None, "", "null", "7", "{}", '{"id":null}', '{"id":1', '[{"id":1}]', '{"id":1} x', '{"id":1}{"id":2}']
-    broken += ['{"id":1},{"id":2}', '{"id":1}]}', '{"id":1}],"items":[{},{"id":2}', "{'id':1}", b'{"id":1,"note":"\xc3("}']
+    broken += [
+        '{"id":1},{"id":2}',
+        '{"id":1}]}',
+        '{"id":1}],"items":[{},{"id":2}',
+        "{'id':1}",
+        b'{"id":1,"note":"\xc3("}',
+    ]
     wrong = {
         "id": ['"1"', "1.5", "true", str(2**63)],
         "small": ["32768", '""'],
@@ -142,7 +156,8 @@ def test_kafka_settings_become_connector_options():
 def test_kafka_columns_are_renamed_and_times_are_utc(spark):
     connector_row = spark.sql(
         "SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset, 0 AS timestampType, "
-        "TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp, array(struct('origin' AS key, X'03' AS value)) AS headers"
+        "TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp, "
+        "array(struct('origin' AS key, X'03' AS value)) AS headers"
     )
     expected = ("t", 3, 4, datetime(2025, 3, 9, 2, 30, 0, 1), 0, b"\x01", b"\x02")
     assert from_kafka_columns(connector_row).dtypes == small_table(spark, [], RECORD_SCHEMA).dtypes

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from holdfast.models.classifier import Target
 from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings, score_table
-from holdfast.models.store import ModelStore
 from holdfast.models.validation import backtest
 from holdfast.plans import expected_sql, scoring, streams, telco, training
 from holdfast.streaming.broker import arriving_files
@@ -30,10 +29,6 @@ def sides(row_count):
     return row_count - math.ceil(row_count / 4), math.ceil(row_count / 4)
 
 
-def store_in(spark, work_dir):
-    return ModelStore(spark, telco.model_store_path(str(work_dir)))
-
-
 def mean_gap(rows, value, higher, lower):
     return rows.selectExpr(f"avg({value}) FILTER (WHERE {higher}) - avg({value}) FILTER (WHERE {lower})").first()[0]
 
@@ -43,7 +38,7 @@ def standard(spark, tables, tmp_path_factory):
     """The metrics and the stored run of the standard training job."""
     work_dir = tmp_path_factory.mktemp("standard")
     metrics = training.train_and_evaluate(spark, tables, str(work_dir)).first()
-    store = store_in(spark, work_dir)
+    store = telco.model_store(spark, work_dir)
     return metrics, store.run(store.staged(telco.MODEL_NAME).run_id)
 
 
@@ -86,7 +81,9 @@ def test_feature_tables_improve_the_model(spark, tables, standard):
     assert max(0.76, standard[0].test_roc_auc_score) < metrics.test_roc_auc_score < 0.95
     conditions = ["customer_profiles f WHERE true", "billing_features f WHERE billed_at <= observed_at"]
     conditions += ["usage_feed f WHERE measured_at <= observed_at"]
-    matched = (f"{LABELLED} AND EXISTS (FROM {c} AND f.customer_id = subscriber_snapshots.customer_id)" for c in conditions)
+    matched = (
+        f"{LABELLED} AND EXISTS (FROM {c} AND f.customer_id = subscriber_snapshots.customer_id)" for c in conditions
+    )
     assert metrics[2:5] == tuple(count(tables, rows) for rows in matched)
 
 
@@ -95,13 +92,15 @@ def test_the_same_job_trains_four_classes(spark, tables, requests, tmp_path):
     assert metrics[:3] == (4, *sides(count(tables, "subscriber_snapshots WHERE outcome IS NOT NULL")))
     assert 0.68 < metrics.test_roc_auc_score < 0.9
     assert metrics.test_recall_score == pytest.approx(metrics.test_accuracy_score)
-    _, model = store_in(spark, tmp_path).load("outcome")
+    _, model = telco.model_store(spark, tmp_path).load("outcome")
     assert {row.prediction for row in model.score(requests).collect()} <= set(telco.CLASSES["outcome"])
 
 
 def test_class_probabilities(spark, tables, requests):
     rows = scoring.predict_class_probabilities(spark, tables).join(requests, "request_id")
-    assert rows.where("abs(p_disconnected + p_downgraded + p_ported_out + p_stayed - 1) < 1e-9").count() == requests.count()
+    assert rows.where(
+        "abs(p_disconnected + p_downgraded + p_ported_out + p_stayed - 1) < 1e-9"
+    ).count() == requests.count()
     assert mean_gap(rows, "p_stayed", "contract_type = 'two_year'", "contract_type = 'monthly'") > 0.04
     assert mean_gap(rows, "p_downgraded", "monthly_charge > 80", "monthly_charge < 50") > 0
 
@@ -115,8 +114,8 @@ def test_retraining_and_swapping_the_model_of_a_stream(spark, tables, requests,
     assert [version[:5] for version in versions] == expected
     assert all(version.test_roc_auc_score > 0.7 for version in versions)
 
-    store, inbox = store_in(spark, tmp_path), str(tmp_path / "inbox")
-    settings = ScoringSettings(telco.model_store_path(str(tmp_path)), telco.MODEL_NAME, ["request_id"])
+    store, inbox = telco.model_store(spark, tmp_path), str(tmp_path / "inbox")
+    settings = ScoringSettings(f"{tmp_path}/store", telco.MODEL_NAME, ["request_id"])
     early = requests.where("requested_at < '2025-01-16'")
     expected = []
     # The second wave delivers the first again, and the first batch is replayed as well.
@@ -135,8 +134,12 @@ def test_tree_descriptions_and_importances(spark, tables):
     trees = training.fit_random_forest(spark, tables).collect()
     features = {row.feature: row for row in training.feature_importances(spark, tables).collect()}
     width = sum(row.slot_count for row in features.values())
-    assert sorted(tree[:4] for tree in trees) == [(n, count(tables, LABELLED), width, math.isqrt(width)) for n in range(100)]
-    assert all(tree.depth < tree.leaf_count <= 2**tree.depth for tree in trees) and max(tree.depth for tree in trees) == 4
+    assert sorted(tree[:4] for tree in trees) == [
+        (n, count(tables, LABELLED), width, math.isqrt(width)) for n in range(100)
+    ]
+    assert all(tree.depth < tree.leaf_count <= 2**tree.depth for tree in trees) and max(
+        tree.depth for tree in trees
+    ) == 4
     assert len({tree.root_feature for tree in trees} & set(features)) >= 3
     assert sum(row.importance for row in features.values()) == pytest.approx(1)
     assert max(features.values(), key=lambda row: row.importance).feature == "contract_type"
@@ -156,7 +159,9 @@ def test_elimination_drops_the_useless_features(spark, tables, standard):
     assert [step.feature_count for step in steps] == [9, 8, 7, 6, 5, 4]
     assert steps[0].test_roc_auc_score == standard[0].test_roc_auc_score
     for before, after in pairwise(steps):
-        assert after.features.split(",") == [name for name in before.features.split(",") if name != before.dropped_feature]
+        assert after.features.split(",") == [
+            name for name in before.features.split(",") if name != before.dropped_feature
+        ]
     kept = set(steps[-1].features.split(","))
     assert "contract_type" in kept and not kept & {"legacy_rating", "paperless"}
     assert steps[-1].dropped_feature is None and steps[-1].test_roc_auc_score > 0.7
@@ -186,7 +191,7 @@ def test_tuning_tests_and_stores_only_the_winner(spark, tables, standard, tmp_pa
     assert best.validation_auc == max(row.validation_auc for row in grid) and best.test_auc > 0.72
     assert sum(row.test_auc is not None for row in grid) == 1
     (run,) = (tmp_path / "store/runs").iterdir()
-    model = store_in(spark, tmp_path).run(run.name).model()
+    model = telco.model_store(spark, tmp_path).run(run.name).model()
     assert (model.settings.max_depth, model.training_rows) == (best.max_depth, standard[0].train_count)
 
 
@@ -218,12 +223,14 @@ def test_balanced_weights_find_more_cancellations(spark, tables, standard):
 
 def test_each_large_enough_segment_gets_its_own_model(spark, tables, tmp_path):
     report = training.train_per_segment(spark, tables, str(tmp_path))
-    statement = """SELECT segment, count(*) AS n, sum(cancelled)::BIGINT AS p, least(p, n - p) >= 20 AS t, if(t, (n + 3) // 4, NULL)
-                   FROM subscriber_snapshots JOIN customer_profiles USING (customer_id)
-                   WHERE cancelled IN (0, 1) AND segment IS NOT NULL GROUP BY segment"""
+    statement = """
+        SELECT segment, count(*) AS n, sum(cancelled)::BIGINT AS positives,
+               least(positives, n - positives) >= 20 AS trained, if(trained, (n + 3) // 4, NULL)
+        FROM subscriber_snapshots JOIN customer_profiles USING (customer_id)
+        WHERE cancelled IN (0, 1) AND segment IS NOT NULL GROUP BY segment"""
     assert_rows(report.drop("test_roc_auc_score"), tuples(sql_over(tables, statement)))
     assert report.where("row_count >= 2500").agg(F.min("test_roc_auc_score")).first()[0] > 0.7
-    runs = [store_in(spark, tmp_path).run(run.name) for run in (tmp_path / "store/runs").iterdir()]
+    runs = [telco.model_store(spark, tmp_path).run(run.name) for run in (tmp_path / "store/runs").iterdir()]
     stored = [(run.settings()["segment"], run.model().training_rows) for run in runs]
     assert_rows(report.where("trained").selectExpr("segment", "row_count - test_count"), stored)
 
@@ -232,7 +239,9 @@ def test_table_and_topic_scoring_agree_with_the_stored_model(spark, tables, stan
     model = standard[1].model()
     scored = scoring.score_saved_model(spark, tables)
     assert_rows(scored, model.score(requests).select(*scored.columns).collect())
-    assert mean_gap(scored.join(requests, "request_id"), "probability", "contract_type = 'monthly'", "contract_type = 'two_year'") > 0.05
+    assert mean_gap(
+        scored.join(requests, "request_id"), "probability", "contract_type = 'monthly'", "contract_type = 'two_year'"
+    ) > 0.05
 
     streamed = streams.score_stream(spark, tables)
     valid = telco.SCORE_REQUESTS.valid_rows(telco.SCORE_REQUESTS.parse(telco.read(spark, tables, "topic_records")))
@@ -250,8 +259,12 @@ def test_a_stored_model_repeats_its_lookups_in_batches_and_streams(spark, tables
         LEFT JOIN customer_profiles p ON p.customer_id = r.customer_id
         ASOF LEFT JOIN billing_features b ON b.customer_id = r.customer_id AND billed_at <= requested_at
         LEFT JOIN usage_feed u ON u.customer_id = r.customer_id AND measured_at <= requested_at
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY measured_at DESC, loaded_at DESC, usage_id DESC) = 1"""
-    looked_up = scored.drop("probability", "prediction").join(streamed.select("request_id", "segment", "usage_id"), "request_id")
+        QUALIFY row_number() OVER (
+            PARTITION BY request_id ORDER BY measured_at DESC, loaded_at DESC, usage_id DESC
+        ) = 1"""
+    looked_up = scored.drop("probability", "prediction").join(
+        streamed.select("request_id", "segment", "usage_id"), "request_id"
+    )
     assert_rows(looked_up, tuples(sql_over(tables, statement)))
     troubled, fine = "days_overdue >= 12 AND dropped_calls >= 5", "days_overdue < 12 AND dropped_calls < 5"
     assert mean_gap(scored, "probability", troubled, fine) > 0.04
