@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,8 @@ from holdfast.workspace import in_parallel, small_table
 _ROWS_PER_TASK = 250_000
 # Small training sets are still spread over a few tasks, so that several cores grow the trees.
 _FEW_TASKS, _FEWEST_ROWS_PER_TASK = 8, 5_000
+# Fits that each fill the cluster take turns; side by side they would only evict each other's cached rows.
+_LARGE_FIT = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -157,7 +161,7 @@ class Classifier:
         return small_table(self._spark, rows, schema)
 
     @property
-    def _spark(self):
+    def _spark(self) -> SparkSession:
         return self.preparation.categories.sparkSession
 
 
@@ -189,21 +193,23 @@ class Trainer:
         """
         if not self.preparation.width:
             raise ValueError("no feature has a value in the training rows")
-        keys = self.target.keys
+        keys, preparation = self.target.keys, self.preparation
         schema = self.rows.select(*self.target.features, self.target.label).schema
-        row_count = sum(self.class_sizes.values())
-        tasks = max(
-            math.ceil(row_count / _ROWS_PER_TASK), min(_FEW_TASKS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
-        )
+        tasks = _task_count(sum(self.class_sizes.values()))
         points = (
-            self.preparation.encode(self.rows)
-            .select(*keys, _class_number(schema, list(self.class_sizes)), *self.preparation.encoded_columns)
+            preparation.encode(self.rows)
+            .select(*keys, _class_number(schema, list(self.class_sizes)), *preparation.encoded_columns)
             .repartition(tasks, *keys)
             .sortWithinPartitions(*keys)
-            .select(CLASS_NO, _vector(self.preparation).alias(VECTOR))
+            .select(CLASS_NO, _vector(preparation).alias(VECTOR))
         )
-        forest = Forest.grow(points, self.preparation.width, self.class_sizes, settings)
-        return Classifier(schema, self.class_sizes, settings, self.preparation, forest)
+        with _LARGE_FIT if tasks > self.rows.sparkSession.sparkContext.defaultParallelism else nullcontext():
+            forest = Forest.grow(points, preparation.width, self.class_sizes, settings)
+        return Classifier(schema, self.class_sizes, settings, preparation, forest)
+
+
+def _task_count(row_count: int) -> int:
+    return max(math.ceil(row_count / _ROWS_PER_TASK), min(_FEW_TASKS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK)))
 
 
 def _class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:

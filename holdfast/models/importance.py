@@ -26,7 +26,9 @@ def shuffle_importance(model: Classifier, test: DataFrame, target: Target, seed:
     )
     unshuffled = len(features)
     variants = (
-        circle.join(donors, "position")
+        # A fixed partition count, because Spark would size partitions for the rows before they multiply.
+        circle.repartition(int(test.sparkSession.conf.get("spark.sql.shuffle.partitions")), "position")
+        .join(donors, "position")
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(unshuffled))))
         .withColumns(
             {
@@ -37,11 +39,12 @@ def shuffle_importance(model: Classifier, test: DataFrame, target: Target, seed:
     )
     metrics = evaluate(model.outcomes(variants, ["variant"]), "variant", len(model.classes))["metrics"]()
     aucs = dict(metrics.select("variant", "roc_auc_score").collect())
-    report = [(name, test_count, aucs[unshuffled], aucs[number]) for number, name in enumerate(features)]
-    schema = "feature string, test_count bigint, baseline_auc double, shuffled_auc double"
-    return small_table(test.sparkSession, report, schema).withColumn(
-        "auc_drop", F.col("baseline_auc") - F.col("shuffled_auc")
-    )
+    baseline = aucs.get(unshuffled)
+    if baseline is None:
+        raise ValueError("the test rows lack a class, so they have no AUC")
+    report = [(name, test_count, baseline, aucs[at], baseline - aucs[at]) for at, name in enumerate(features)]
+    schema = "feature string, test_count bigint, baseline_auc double, shuffled_auc double, auc_drop double"
+    return small_table(test.sparkSession, report, schema)
 
 
 def backward_elimination(

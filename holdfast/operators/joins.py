@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,15 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from holdfast.functions.literals import exact_json, literal_from_json
 from holdfast.operators.ordering import Slices
 
-# Session setting: data measured to be at most this many bytes may be broadcast.
-BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
-_DEFAULT_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_HASH = 32
+_BYTES_PER_HASH = 16
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    return size_in_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    """Whether a measured size is within the session's limit, which reads like ``10MB``, or ``-1`` for never."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_LIMIT).lower()).groups()
+    return size_in_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def total_bytes(schema: StructType) -> Column:

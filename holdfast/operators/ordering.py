@@ -24,11 +24,13 @@ from holdfast.workspace import cached
 
 SLICE = "_slice"
 
-# Session setting: about how many rows the smallest slice holds. Smaller groups stay whole.
+# Session setting: about how many rows the smallest slice holds.
 ROWS_PER_SLICE = "spark.holdfast.rowsPerSlice"
 
-_DEFAULT_ROWS_PER_SLICE = 32_768
-_SAMPLES_PER_SLICE = 32
+_DEFAULT_ROWS_PER_SLICE = 8_192
+# A group that would fill fewer slices than this is not worth cutting.
+_FEWEST_SLICES = 6
+_SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 16_384
 
@@ -68,9 +70,8 @@ class Slices:
         )
         candidates = [text for (text,) in evenly_spaced.select(exact_json(F.col("key"))).collect()]
         owners = [json.dumps([key.get(name) for name in groups]) for key in map(json.loads, candidates)]
-        # Any group may be hit once by chance. Only one that is hit twice is large enough to cut.
         hits = Counter(owners)
-        cuts = dict.fromkeys(cut for cut, owner in zip(candidates, owners) if hits[owner] > 1)
+        cuts = dict.fromkeys(cut for cut, owner in zip(candidates, owners) if hits[owner] >= _FEWEST_SLICES)
         return cls(*layout, tuple(cuts))
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _rows_per_slice(spark: SparkSession) -> int:
 
 
 def _stays_whole(spark: SparkSession, group_size: int | None) -> bool:
-    return group_size is not None and group_size <= 2 * _rows_per_slice(spark)
+    return group_size is not None and group_size <= _FEWEST_SLICES * _rows_per_slice(spark)
 
 
 def _single_value(names: Sequence[str]) -> Column:

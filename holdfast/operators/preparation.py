@@ -7,6 +7,7 @@ has no slot, and a category that training never saw sets none.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -14,8 +15,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField
 
+from holdfast.functions.literals import literal_from_json
 from holdfast.functions.missing import as_category, as_number, unless_infinite
 from holdfast.functions.reshape import one_row_each, record
 from holdfast.operators.columns import Roles
@@ -175,19 +177,23 @@ class Preparation:
                 direct[_encoded(name)] = _slot_among(rows.schema[name], vocabulary.values)
         return rows.withColumns(direct)
 
-    def one_hot(self, name: str) -> Column:
+    def one_hot(self, name: str, kind: DataType = IntegerType()) -> Column:
         """One categorical feature's 0/1 slots."""
-        size = self.vocabularies[name].size
-        zeros = partial(F.array_repeat, F.lit(0))
+        size, slot = self.vocabularies[name].size, F.col(_encoded(name))
+        zeros = partial(F.array_repeat, F.lit(0).cast(kind))
         if not size:
             return zeros(0)
-        slot = F.col(_encoded(name))
-        return F.when(slot.isNull(), zeros(size)).otherwise(F.concat(zeros(slot), F.lit([1]), zeros(size - 1 - slot)))
+        if size > _INLINE_CATEGORIES:
+            hot = F.concat(zeros(slot), F.array(F.lit(1).cast(kind)), zeros(size - 1 - slot))
+        else:
+            identity = [[int(row == column) for column in range(size)] for row in range(size)]
+            hot = F.get(literal_from_json(json.dumps(identity), ArrayType(ArrayType(kind))), slot)
+        return F.coalesce(hot, zeros(size))
 
     def dense_vector(self) -> Column:
         """The whole vector as an array of doubles, with zeros written out."""
-        blocks = [F.array(*map(_encoded, self._numbers)), *map(self.one_hot, self.vocabularies)]
-        return F.concat(*(block.cast("array<double>") for block in blocks))
+        numbers = F.array(*map(_encoded, self._numbers)).cast("array<double>")
+        return F.concat(numbers, *(self.one_hot(name, DoubleType()) for name in self.vocabularies))
 
     def sparse_vector(self) -> Column:
         """The non-zero entries as ascending ``(slot, value)`` structs; the cost does not grow with the width."""

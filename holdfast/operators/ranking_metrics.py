@@ -92,9 +92,8 @@ class RankedScores:
         """The ROC points from the origin on, without those whose steps in and out are equal."""
         both_classes = F.least("positives_total", "negatives_total") > 0
         highest = _flagged("positives") + _flagged("negatives") == _size()
-        same_step = F.col("positives").eqNullSafe(F.col("positives_previous")) & F.col("negatives").eqNullSafe(
-            F.col("negatives_previous")
-        )
+        # The curve runs from high scores to low, so a threshold's step out is the previous row's counts.
+        same_step = F.array("positives", "negatives") == F.array("positives_previous", "negatives_previous")
         corners = (
             self.thresholds(previous=["positives", "negatives"])
             .where(both_classes & (highest | ~same_step))
@@ -164,9 +163,7 @@ def best_f1_threshold(rows: DataFrame, groups: Sequence[str], label: str, score:
     return chosen.select(*groups, "threshold", "training_f1", *results)
 
 
-def one_vs_one_auc(
-    rows: DataFrame, groups: Sequence[str], label: str, scores: str, class_count: int, read_once: bool = False
-) -> DataFrame:
+def one_vs_one_auc(rows: DataFrame, groups: Sequence[str], label: str, scores: str, class_count: int) -> DataFrame:
     """The mean AUC over class pairs (Hand and Till, 2001), weighted by their rows; null unless all classes occur.
 
     Each class's score is ranked once, with a running count per true class, and that one ranking
@@ -175,12 +172,11 @@ def one_vs_one_auc(
     names = [f"class{number}" for number in range(class_count)]
     per_class = rows.select(*groups, label, F.posexplode(scores).alias("target", "score"))
     is_class = {name: F.col(label) == number for number, name in enumerate(names)}
-    ranked = RankedScores.counting(per_class, [*groups, "target"], "score", read_once, **is_class)
+    ranked = RankedScores.counting(per_class, [*groups, "target"], "score", **is_class)
     own = F.get(F.array(*names), "target")
     targets = ranked.thresholds().groupBy(*groups, "target").agg(
-        F.array(*map(F.sum, names)).alias("sizes"), F.array(
-            *(F.sum(own * _below(name)) for name in names)
-        ).alias("wins")
+        F.array(*map(F.sum, names)).alias("sizes"),
+        F.array(*(F.sum(own * _below(name)) for name in names)).alias("wins"),
     )
 
     size = F.get("sizes", "target")

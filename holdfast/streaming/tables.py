@@ -67,9 +67,13 @@ class LiveLookup(PayloadJob):
     """
 
     def __init__(
-        self, folder: Folder, requests: Payload, readings: Payload, keys: Sequence[
-            str
-        ], request_time: str, reading_time: str
+        self,
+        folder: Folder,
+        requests: Payload,
+        readings: Payload,
+        keys: Sequence[str],
+        request_time: str,
+        reading_time: str,
     ):
         super().__init__(folder, requests, readings)
         self.requests, self.readings = requests, readings

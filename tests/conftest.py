@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.operators.joins import BROADCAST_BYTES
+from holdfast.operators.joins import BROADCAST_LIMIT
 from holdfast.operators.ordering import ROWS_PER_SLICE
 from holdfast.sources.files import Folder
 from tests.odd_tables import write_odd_copy
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone with daylight saving time shows up any job that lets times shift.
@@ -55,7 +56,7 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths meant for large tables: groups are sliced and nothing is broadcast."""
-    with session_settings(spark, {ROWS_PER_SLICE: 4, BROADCAST_BYTES: 0}):
+    with session_settings(spark, {ROWS_PER_SLICE: 2, BROADCAST_LIMIT: -1}):
         yield
 
 

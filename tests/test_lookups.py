@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.asof import History, as_of_join, two_clock_join
 from holdfast.operators.feature_tables import FeatureTable, newest_features
-from holdfast.operators.joins import BROADCAST_BYTES, lookup_join
+from holdfast.operators.joins import BROADCAST_LIMIT, lookup_join
 from holdfast.operators.lookups import Lookup, add_features, final_and_known, monthly_coverage
 from holdfast.operators.ordering import ROWS_PER_SLICE
 from holdfast.workspace import small_table
@@ -143,7 +143,7 @@ def test_only_tables_measured_as_small_are_broadcast(spark):
     tables["profiles"] = FeatureTable("profiles", small_table(spark, [(1, "gold")], "key bigint, tier string"), ["key"])
     lookups = [LOOKUP, Lookup("profiles", ["customer"])]
     assert physical_plan(add_features(spine, lookups, tables)).count("BroadcastHashJoin") == 2
-    with session_settings(spark, {BROADCAST_BYTES: 10}):
+    with session_settings(spark, {BROADCAST_LIMIT: 10}):
         plan = physical_plan(add_features(spine, lookups, tables))
     assert "Join" not in plan and plan.count("Exchange") == 1
 
@@ -160,7 +160,7 @@ def test_rows_that_share_key_and_time_are_spread_over_tasks(spark):
 def test_a_heap_of_identical_rows_stays_spread_in_a_keyed_lookup(spark):
     rows = spark.range(90_000, numPartitions=9).select(F.expr("if(id % 3 = 0, 7, id)").alias("key"))
     table = spark.range(60_000).withColumn("double", F.col("id") * 2)
-    large = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    large = {BROADCAST_LIMIT: -1, "spark.sql.adaptive.enabled": False}
     with session_settings(spark, {ROWS_PER_SLICE: 500, **large}):
         found = lookup_join(rows, ["key"], table, ["id"]).where("double <=> if(key < 60000, key * 2, NULL)")
         sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
