@@ -1,4 +1,4 @@
-"""The command line: train, score and consume topics from settings files, or run one of the ready-made jobs."""
+"""The command line: publish, train, score and consume from settings files, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 from holdfast.models.scoring import ScoringSettings, score_table
 from holdfast.models.store import ARCHIVED, PRODUCTION, STAGING, ModelStore
 from holdfast.models.training import TrainingSettings, train
+from holdfast.operators.feature_tables import FeatureTable
 from holdfast.plans import jobs
 from holdfast.settings import build, read_settings
 from holdfast.sources.configured import source_from
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.files import Folder
 from holdfast.sources.formats import check_storage
 from holdfast.streaming.broker import KafkaBroker, RecordFiles, Subscription
@@ -37,6 +39,15 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run.table("metrics").show(vertical=True)
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish a source as a feature table, applying its corrections and quarantining rows without a key."""
+    settings = read_settings(arguments.settings)
+    feed = build(FeatureTable, {**settings["table"], "rows": source_from(settings["source"]).read(spark)})
+    store = FeatureStore.create(spark, settings["database"], settings["location"])
+    table = store.publish_feed(feed, settings["quarantine"])
+    print(f"published {table.rows.count()} rows as {store.database}.{table.name}")
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a table with a stored model."""
     settings = read_settings(arguments.settings)
@@ -91,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for name, command in (("train", _train), ("score", _score), ("consume", _consume)):
+    for name, command in (("publish", _publish), ("train", _train), ("score", _score), ("consume", _consume)):
         add(name, command).add_argument("settings", help="a YAML or JSON file")
 
     stage = add("stage", _stage)

@@ -58,9 +58,8 @@ def read_json_object(text: Column, schema: StructType) -> Column:
     the first JSON value, so the text is read between two seals made of its own hash, which both
     turn up in their places only if there is exactly one value between them.
     """
-    fields = StructType(
-        [StructField(field.name, _read_as(field.dataType)) for field in schema]
-    ).add("_seal", LongType())
+    fields = StructType([StructField(field.name, _read_as(field.dataType)) for field in schema])
+    fields.add("_seal", LongType())
     envelope = StructType().add("items", ArrayType(fields)).add("_error", StringType())
     digest = F.xxhash64(text)
     seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))

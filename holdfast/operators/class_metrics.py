@@ -28,9 +28,10 @@ class Confusion:
 
     @classmethod
     def of(cls, rows: DataFrame, groups: Sequence[str], label: str, scores: str, class_count: int) -> Confusion:
-        cells = rows.groupBy(
-            *groups, F.col(label).alias("actual"), likeliest_class(F.col(scores)).alias("predicted")
-        ).agg(F.count("*").alias("rows"), F.sum(surprise(F.get(scores, label))).alias("loss"))
+        classes = F.col(label).alias("actual"), likeliest_class(F.col(scores)).alias("predicted")
+        cells = rows.groupBy(*groups, *classes).agg(
+            F.count("*").alias("rows"), F.sum(surprise(F.get(scores, label))).alias("loss")
+        )
         listed = F.sort_array(F.collect_list(F.struct("actual", "predicted", "rows", "loss")))
         return cls(cells.groupBy(*groups).agg(listed.alias("cells")), class_count)
 

@@ -35,6 +35,7 @@ class FeatureTable:
         tie_breakers: For a raw feed, the columns that rank rows of equal key and time; the
             greatest wins. A table without them may not repeat a key and time.
         label: A column that is stored with the features but never offered as one.
+        recorded_census: The census of rows that cannot have changed since; it saves a pass over their keys.
     """
 
     name: str
@@ -44,6 +45,7 @@ class FeatureTable:
     tie_breakers: Sequence[str] = ()
     label: str | None = None
     description: str | None = None
+    recorded_census: KeyCensus | None = None
 
     def __post_init__(self):
         if not self.primary_keys:
@@ -65,6 +67,8 @@ class FeatureTable:
 
     @cached_property
     def census(self) -> KeyCensus:
+        if self.recorded_census:
+            return self.recorded_census
         size = total_bytes(self.rows.schema)
         per_key = self.rows.groupBy(*self.row_keys).agg(F.count("*").alias("_rows"), size.alias("_bytes"))
         filled = all_filled(self.row_keys)
@@ -76,9 +80,8 @@ class FeatureTable:
     @cached_property
     def longest_history(self) -> int:
         """The greatest number of rows that one entity has."""
-        return self.rows.groupBy(*self.primary_keys).agg(
-            F.count("*").alias("_rows")
-        ).agg(F.max("_rows")).first()[0] or 0
+        per_entity = self.rows.groupBy(*self.primary_keys).agg(F.count("*").alias("_rows"))
+        return per_entity.agg(F.max("_rows")).first()[0] or 0
 
     def require_unique_keys(self) -> None:
         if self.census.repeated_keys:

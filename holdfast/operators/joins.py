@@ -35,9 +35,14 @@ def total_bytes(schema: StructType) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, keys: Sequence[str], table: DataFrame, table_keys: Sequence[str], table_bytes: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    table: DataFrame,
+    table_keys: Sequence[str],
+    table_bytes: int | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Left-join a table with at most one row per key, dropping its key columns. Here null equals null.
+    """Left-join a table with at most one row per key, dropping its key columns.
 
     A small table is broadcast; it is measured unless ``table_bytes`` is known. Otherwise a sample
     finds the hot keys, whose number is bounded. Their rows meet a broadcast of just their matches,
@@ -47,11 +52,8 @@ def lookup_join(
     theirs = [f"_their{position}" for position in range(len(keys))]
     table = table.withColumnsRenamed(dict(zip(table_keys, theirs)))
 
-    def equal(left: Sequence[str], right: Sequence[str]) -> list[Column]:
-        return [F.col(one).eqNullSafe(F.col(other)) for one, other in zip(left, right)]
-
     def attach(part: DataFrame, matches: DataFrame) -> DataFrame:
-        return part.join(matches, equal(keys, theirs), "left").drop(*theirs)
+        return part.join(matches, _equal(keys, theirs, match_nulls), "left").drop(*theirs)
 
     if table_bytes is None:
         table_bytes = table.agg(total_bytes(table.schema)).first()[0]
@@ -62,11 +64,16 @@ def lookup_join(
 
     hot = [f"_hot{position}" for position in range(len(keys))]
     hot_keys = F.broadcast(slices.ends(spark).select(*keys).toDF(*hot))
-    hot_matches = F.broadcast(table.join(hot_keys, equal(theirs, hot), "left_semi"))
-    hot_rows, other_rows = (rows.join(hot_keys, equal(keys, hot), how) for how in ("left_semi", "left_anti"))
+    hot_matches = F.broadcast(table.join(hot_keys, _equal(theirs, hot), "left_semi"))
+    hot_rows, other_rows = (rows.join(hot_keys, _equal(keys, hot), how) for how in ("left_semi", "left_anti"))
     return attach(hot_rows, hot_matches).union(attach(other_rows, table))
 
 
+def _equal(left: Sequence[str], right: Sequence[str], match_nulls: bool = True) -> list[Column]:
+    pairs = zip(map(F.col, left), map(F.col, right))
+    return [one.eqNullSafe(other) if match_nulls else one == other for one, other in pairs]
+
+
 class KeyFilter:
     """A cheap first cut: it keeps every row with a wanted key, and perhaps some others.
 

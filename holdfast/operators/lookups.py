@@ -86,14 +86,15 @@ def add_features(
 def final_and_known(rows: DataFrame, lookup: Lookup, table: FeatureTable, arrival: str) -> DataFrame:
     """Look up twice in one shuffle, to show where late data changes the answer.
 
-    Struct ``final`` is the version valid at the row's time. Struct ``known`` is the one that a
-    live lookup would have found, among the versions whose column ``arrival`` had passed by then.
+    Struct ``known`` is the version that a live lookup would have found, among those whose column
+    ``arrival`` had passed by the row's time. Struct ``final`` has the time and tie-breakers of the
+    version that is found once everything has arrived.
     """
     _check(rows, [(lookup, table)])
-    final = table.history(lookup.outputs(table))
-    arrived = table.rows.where(all_filled([table.timestamp_key, arrival]))
-    known = replace(final, rows=arrived.withColumn("_known", F.greatest(table.timestamp_key, arrival)), since="_known")
-    return as_of_join(rows, lookup.keys, lookup.time, {"final": final, "known": known})
+    times = [table.timestamp_key, arrival]
+    arrived = table.rows.where(all_filled(times)).withColumn("_known_since", F.greatest(*times))
+    known = replace(table.history(lookup.outputs(table)), rows=arrived, since="_known_since")
+    return as_of_join(rows, lookup.keys, lookup.time, {"final": table.history([]), "known": known})
 
 
 def monthly_coverage(

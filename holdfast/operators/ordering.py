@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -105,51 +105,39 @@ def cached_slices(
 
 
 def running_totals(
-    rows: DataFrame, slices: Slices, sums: Sequence[str] = (), previous: Sequence[str] = ()
+    rows: DataFrame, slices: Slices, sums: Sequence[str] = (), previous: Sequence[str] = (), keep: Column | None = None
 ) -> DataFrame:
     """Look back along each group's order, which must have no ties.
 
     Each column in ``sums`` gains ``<name>_before``, its sum over the earlier rows of the group,
     and ``<name>_total``. Each in ``previous`` gains ``<name>_previous``, its value in the row
     before. None of these columns may hold nulls.
-    """
-
-    def look_back(window: WindowSpec, last: str = "{}") -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            **{f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in sums},
-            **{f"{name}_total": F.sum(name).over(whole) for name in sums},
-            **{f"{name}_previous": F.lag(last.format(name)).over(window) for name in previous},
-        }
 
+    ``keep`` filters rows on their sums. It must hold for a slice's sums whenever it holds for one
+    of its rows, because the slices that fail it are dropped before they are shuffled and sorted.
+    """
     parts = [*slices.groups, SLICE]
     sliced = slices.assign(rows)
-    local = sliced.withColumns(look_back(Window.partitionBy(*parts).orderBy(*slices.order)))
+    within = _look_back(Window.partitionBy(*parts).orderBy(*slices.order), sums, {name: name for name in previous})
     if not slices.cuts:
-        return local.drop(SLICE)
+        return sliced.withColumns(within).where(F.lit(True) if keep is None else keep).drop(SLICE)
 
-    group = Window.partitionBy(*slices.groups)
-    carried = (
-        sliced.groupBy(*parts)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, _single_value(slices.order)).alias(f"{name}_last") for name in previous),
-        )
-        .withColumns({**look_back(group.orderBy(SLICE), "{}_last"), "_slices": F.count("*").over(group)})
-        # Only groups that were cut remain: at most two rows per cut, which is safe to broadcast.
-        .where(F.col("_slices") > 1)
-        .select(F.struct("*").alias("_carry"))
-    )
+    summaries = _slice_summaries(sliced, slices, sums, previous)
     carry = F.col("_carry")
-    joined = local.join(F.broadcast(carried), [F.col(name).eqNullSafe(carry[name]) for name in parts], "left")
+
+    def meet(part: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        carried = F.broadcast(chosen.select(F.struct("*").alias("_carry")))
+        return part.join(carried, [F.col(name).eqNullSafe(carry[name]) for name in parts], how)
+
     across = {}
     for before, total in ((f"{name}_before", f"{name}_total") for name in sums):
         across[before] = F.col(before) + F.coalesce(carry[before], F.lit(0))
         across[total] = F.coalesce(carry[total], F.col(total))
     for earlier in (f"{name}_previous" for name in previous):
         across[earlier] = F.coalesce(F.col(earlier), carry[earlier])
-    return joined.withColumns(across).drop(SLICE, "_carry")
+    needed = sliced if keep is None else meet(sliced, summaries.where(~keep), "left_anti")
+    totals = meet(needed.withColumns(within), summaries, "left").withColumns(across).drop(SLICE, "_carry")
+    return totals if keep is None else totals.where(keep)
 
 
 def with_position(rows: DataFrame, slices: Slices, position: str = "position", size: str | None = None) -> DataFrame:
@@ -171,6 +159,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def _look_back(window: WindowSpec, sums: Sequence[str], previous: Mapping[str, str]) -> dict[str, Column]:
+    """The columns of ``running_totals`` over one window; ``previous`` maps each name to the column to read."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in sums},
+        **{f"{name}_total": F.sum(name).over(whole) for name in sums},
+        **{f"{name}_previous": F.lag(source).over(window) for name, source in previous.items()},
+    }
+
+
+def _slice_summaries(sliced: DataFrame, slices: Slices, sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+    """Running totals over the slices of the groups that were cut: at most two rows per cut, safe to broadcast."""
+    group = Window.partitionBy(*slices.groups)
+    last = {name: f"{name}_last" for name in previous}
+    per_slice = sliced.groupBy(*slices.groups, SLICE).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.max_by(name, _single_value(slices.order)).alias(last[name]) for name in previous),
+    )
+    columns = {**_look_back(group.orderBy(SLICE), sums, last), "_slices": F.count("*").over(group)}
+    return per_slice.withColumns(columns).where(F.col("_slices") > 1)
+
+
 def _rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 

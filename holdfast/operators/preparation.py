@@ -59,11 +59,10 @@ def learn_medians(rows: DataFrame, features: Sequence[str], row_count: int | Non
     numbers = F.array(*(unless_infinite(name, as_number(name)) for name in features))
     values = rows.select(F.posexplode(numbers).alias("feature", "value")).where(F.col("value").isNotNull())
     counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
+    before = F.col("rows_before")
+    holds_middle = F.col("rows_total").between(2 * before, 2 * (before + F.col("rows")))
     with cached_slices(counts, ["feature"], ["value"], row_count) as slices:
-        ranked = running_totals(counts, slices, sums=["rows"])
-        before, total = F.col("rows_before"), F.col("rows_total")
-        middle = ranked.where(total.between(before * 2, (before + F.col("rows")) * 2))
-        found = middle.select("feature", "value", "rows_total").collect()
+        found = running_totals(counts, slices, sums=["rows"], keep=holds_middle).collect()
     for position, name in enumerate(features):
         if ends := [row for row in found if row.feature == position]:
             medians[name] = Median(ends[0].rows_total, sum(row.value / len(ends) for row in ends))
@@ -215,7 +214,7 @@ class Preparation:
         slots = self.categories.where(F.col("feature") == name).select("category", F.col("slot").alias(_encoded(name)))
         keyed = rows.withColumn("_category", as_category(name))
         size = self.vocabularies[name].size_in_bytes
-        return lookup_join(keyed, ["_category"], slots, ["category"], size).drop("_category")
+        return lookup_join(keyed, ["_category"], slots, ["category"], size, match_nulls=True).drop("_category")
 
 
 def _learn_vocabularies(

@@ -11,11 +11,6 @@ from holdfast.functions.missing import as_category, as_number, is_missing
 from holdfast.functions.reshape import one_row_each
 from holdfast.operators.columns import Roles
 
-# A sketch of 2**14 registers has a standard error below 1%.
-_SKETCH_BITS = 14
-# A quantile sketch of this size misses a rank by less than 0.02% of the values, 99 times in 100.
-_QUANTILE_SKETCH_SIZE = 16_384
-
 
 def role_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's role, its position within that role, and its missing and present values."""
@@ -36,35 +31,6 @@ def role_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def estimate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Medians from mergeable KLL sketches (Karnin, Lang and Liberty, 2016), from one scan and no shuffle of rows."""
-    sketches = rows.select(
-        one_row_each(
-            {
-                "feature": name,
-                "value_count": F.count(as_number(name)),
-                "sketch": F.kll_sketch_agg_double(as_number(name), _QUANTILE_SKETCH_SIZE),
-            }
-            for name in features
-        )
-    )
-    median = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
-    return sketches.select("feature", "value_count", median.alias("median"))
-
-
-def estimate_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """About how many one-hot slots each feature needs, from one scan and without shuffling its values."""
-    records = []
-    for name in features:
-        value = F.col(name)
-        nulls = F.count_if(value.isNull())
-        # The sketch is fed hashes because it would skip the empty string, which is a category.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        slots = F.hll_sketch_estimate(sketch) + F.least(nulls, F.lit(1))
-        records.append({"feature": name, "null_count": nulls, "slot_estimate": slots})
-    return rows.select(one_row_each(records))
-
-
 def input_check(training: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: how often it is missing on each side, and how many requests training does not cover.
 

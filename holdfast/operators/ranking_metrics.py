@@ -236,10 +236,10 @@ def compare_with_champion(rows: DataFrame, case: str, model: str, label: str, sc
 
 def top_share(rows: DataFrame, groups: Sequence[str], score: str, key: str, one_in: int) -> DataFrame:
     """The best ``ceil(size / one_in)`` rows of each group with their ``rank`` from 1; ties go to the smaller key."""
-    ordered = materialize(rows.withColumn("_descending", -F.col(score)))
-    ranked = with_position(ordered, Slices.sample(ordered, groups, ["_descending", key]), "_position", "_size")
-    best = ranked.where(F.col("_position") * one_in < F.col("_size"))
-    return best.select(*rows.columns, (F.col("_position") + 1).alias("rank"))
+    ordered = materialize(rows).withColumns({"_descending": -F.col(score), "_rows": F.lit(1)})
+    slices = Slices.sample(ordered, groups, ["_descending", key])
+    best = running_totals(ordered, slices, ["_rows"], keep=F.col("_rows_before") * one_in < F.col("_rows_total"))
+    return best.select(*rows.columns, (F.col("_rows_before") + 1).alias("rank"))
 
 
 def _size() -> Column:
@@ -261,7 +261,8 @@ def _below(name: str) -> Column:
 
 
 def _auc_aggregates() -> list[Column]:
-    positives, negatives = F.sum("positives"), F.sum("negatives")
+    # Reading both totals keeps both counts in every branch of the plan, so that Spark shares their shuffle.
+    positives, negatives = F.max("positives_total"), F.max("negatives_total")
     wins = F.sum(F.col("positives") * _below("negatives"))
     auc = F.try_divide(wins, positives.cast("double") * negatives)
     return [positives.alias("positives"), negatives.alias("negatives"), auc.alias("roc_auc_score")]

@@ -1,9 +1,4 @@
-"""Approximate AUC and ROC curves from one pass over a score log, without shuffling its rows.
-
-Each class of each group is summarised by 1,000 evenly spaced quantiles from a mergeable sketch.
-They stand for the class's score distribution to within 0.0006 in rank, however the scores are
-spread or tied, so an AUC computed from them is off by at most 0.0012.
-"""
+"""Estimates from one scan, in which only mergeable sketches are shuffled and never rows."""
 
 from __future__ import annotations
 
@@ -12,10 +7,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.missing import as_number
+from holdfast.functions.reshape import one_row_each
+
 OVERALL = "all"
 
-_QUANTILES = 1_000
-_SKETCH_ACCURACY = 10_000
+# A sketch of 2**14 registers has a standard error below 1%.
+_DISTINCT_SKETCH_BITS = 14
+# A sketch of this size misses a rank by less than 0.02% of the values, 99 times in 100.
+_MEDIAN_SKETCH_SIZE = 16_384
+# These many quantiles of this accuracy stand for a class's scores to within 0.0006 in rank, however
+# the scores are spread or tied. An AUC computed from them is therefore off by at most 0.0012.
+_QUANTILES, _SKETCH_ACCURACY = 1_000, 10_000
+_SKETCHING_TASKS = 2_048
+
+
+def estimate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's exact number of values, and its median from a KLL sketch (Karnin, Lang and Liberty, 2016)."""
+    sketches = _in_few_tasks(rows).select(
+        one_row_each(
+            {
+                "feature": name,
+                "value_count": F.count(as_number(name)),
+                "sketch": F.kll_sketch_agg_double(as_number(name), _MEDIAN_SKETCH_SIZE),
+            }
+            for name in features
+        )
+    )
+    median = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    return sketches.select("feature", "value_count", median.alias("median"))
+
+
+def estimate_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """About how many one-hot slots each feature needs, from a HyperLogLog sketch."""
+    records = []
+    for name in features:
+        value = F.col(name)
+        nulls = F.count_if(value.isNull())
+        # The sketch is fed hashes because it would skip the empty string, which is a category.
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
+        slots = F.hll_sketch_estimate(sketch) + F.least(nulls, F.lit(1))
+        records.append({"feature": name, "null_count": nulls, "slot_estimate": slots})
+    return _in_few_tasks(rows).select(one_row_each(records))
 
 
 def auc_by_period(rows: DataFrame, groups: Sequence[str], period: Column, label: str, score: str) -> DataFrame:
@@ -55,7 +88,12 @@ def roc_by_percent(rows: DataFrame, groups: Sequence[str], label: str, score: st
 
 def _sketch(rows: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
     ranks = ", ".join(f"{(position + 0.5) / _QUANTILES}D" for position in range(_QUANTILES))
-    return rows.groupBy(*groups, label).agg(
+    return _in_few_tasks(rows).groupBy(*groups, label).agg(
         F.count("*").alias("rows"),
         F.percentile_approx(score, F.expr(f"array({ranks})"), _SKETCH_ACCURACY).alias("quantiles"),
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all the others, so their number must follow the cluster and not the data."""
+    return rows.coalesce(max(_SKETCHING_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

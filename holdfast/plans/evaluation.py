@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.scores import is_probability, usable_binary, usable_multiclass, usable_multilabel
-from holdfast.operators import class_metrics, ranking_metrics, score_sketches
+from holdfast.operators import class_metrics, ranking_metrics, sketches
 from holdfast.operators.class_metrics import Confusion
 from holdfast.operators.ordering import latest_per_key
 from holdfast.operators.ranking_metrics import RankedScores
@@ -93,12 +93,12 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each cancellation model's AUC per month and overall, from sketches."""
     month = F.date_format(F.col("scored_at").cast("date"), "yyyy-MM")
-    return score_sketches.auc_by_period(_risk_scores(spark, data_dir), MODEL, month, "cancelled", "score")
+    return sketches.auc_by_period(_risk_scores(spark, data_dir), MODEL, month, "cancelled", "score")
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ROC curve of 101 points per cancellation model, small enough to plot for any number of rows."""
-    return score_sketches.roc_by_percent(_risk_scores(spark, data_dir), MODEL, "cancelled", "score")
+    return sketches.roc_by_percent(_risk_scores(spark, data_dir), MODEL, "cancelled", "score")
 
 
 def roc_auc_ovo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import as_category, as_number
+from holdfast.functions.reshape import stack
 from holdfast.models.training import store_input_example
-from holdfast.operators import profiles, splits
+from holdfast.operators import profiles, sketches, splits
 from holdfast.operators.columns import PrepSettings, Roles, feature_columns, prepare
 from holdfast.operators.lookups import add_features
 from holdfast.operators.preparation import Preparation, learn_categories, learn_medians
@@ -106,7 +107,7 @@ def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         sides = splits.stratified_split(rows, ["snapshot_id"], "outcome", replace(telco.SPLIT, test_size=test_size))
         return splits.side_counts(sides, ["outcome"]).select(F.lit(str(test_size)).alias("test_size"), "*")
 
-    return reduce(DataFrame.union, in_parallel(spark, [partial(count_sides, size) for size in (0.25, 100)]))
+    return stack(in_parallel(spark, [partial(count_sides, size) for size in (0.25, 100)]))
 
 
 def fit_medians(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -188,14 +189,14 @@ def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = []
     for name in ("usage_feed", "billing_features"):
         table = telco.feature_table(spark, data_dir, name)
-        estimates.append(profiles.estimate_medians(table.rows, Roles.of(table.rows.schema, table.features).numeric))
-    return reduce(DataFrame.union, estimates)
+        estimates.append(sketches.estimate_medians(table.rows, Roles.of(table.rows.schema, table.features).numeric))
+    return stack(estimates)
 
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many slots each categorical column of the labelled snapshots would need."""
     rows = telco.labelled_snapshots(spark, data_dir)
-    return profiles.estimate_slots(rows, Roles.of(rows.schema, _candidate_features(rows)).categorical)
+    return sketches.estimate_slots(rows, Roles.of(rows.schema, _candidate_features(rows)).categorical)
 
 
 def _candidate_features(snapshots: DataFrame) -> list[str]:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.reshape import stack
 from holdfast.plans import telco
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.feed_merge import FeedMerge
 from holdfast.sources.files import Folder
 from holdfast.sources.formats import replace_folder
@@ -48,7 +50,7 @@ def write_overwrite(spark: SparkSession, data_dir: str, work_dir: str | None = N
             F.max("observed_at").alias("last_observed_at"),
         )
 
-    return reduce(DataFrame.union, in_parallel(spark, [partial(export, name) for name in FILE_FORMATS]))
+    return stack(in_parallel(spark, [partial(export, name) for name in FILE_FORMATS]))
 
 
 def scan_feature_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -56,7 +58,8 @@ def scan_feature_tables(spark: SparkSession, data_dir: str, work_dir: str | None
     store = telco.feature_store(spark, work_dir or new_folder(spark, "feature-tables"))
     names = ("customer_profiles", "plan_markets", "tariff_history", "billing_features")
     in_parallel(spark, [partial(store.publish, telco.feature_table(spark, data_dir, name)) for name in names])
-    return reduce(DataFrame.union, (store[name].summary() for name in names))
+    reopened = FeatureStore(spark, store.database)
+    return stack(reopened[name].summary() for name in names)
 
 
 def validate_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +71,7 @@ def write_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None
     """Publish the usage feed with corrections applied, quarantining readings that lack a customer or time."""
     work_dir = work_dir or new_folder(spark, "usage-table")
     feed = telco.feature_table(spark, data_dir, "usage_feed")
-    replace_folder(feed.rejected_rows(), f"{work_dir}/quarantine")
-    table = telco.feature_store(spark, work_dir).publish(feed.resolved())
+    table = telco.feature_store(spark, work_dir).publish_feed(feed, f"{work_dir}/quarantine")
     return table.rows.select(*table.row_keys, "usage_id", *table.features)
 
 

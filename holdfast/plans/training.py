@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.reshape import stack
 from holdfast.models import importance, validation
 from holdfast.models.classifier import Classifier
 from holdfast.models.exact_tree import grow_exact_tree
@@ -67,7 +67,7 @@ def retrain_and_register(spark: SparkSession, data_dir: str, work_dir: str | Non
                 "test_roc_auc_score",
             )
         )
-    return reduce(DataFrame.union, listed)
+    return stack(listed)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

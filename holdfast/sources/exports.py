@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from holdfast.functions.parsing import parse_text
 # A quoted field with inner quotes doubled, or an unquoted one.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 # The CSV reader is what can skip each file's first line. With no quoting and a separator that
-# does not occur, it hands over the other lines whole.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": "\x1f\x1e\x1f"}
+# no file contains, it hands over the other lines whole.
+_WHOLE_LINES = {"header": True, "quote": "", "sep": "\x1f" + uuid.uuid4().hex}
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,11 @@ import pytest
 
 from holdfast.cli import main
 from holdfast.models.training import TrainingSettings
+from holdfast.plans import expected_sql
 from holdfast.settings import build, public_settings, read_settings
+from holdfast.sources.feature_store import FeatureStore
 from holdfast.streaming.broker import KafkaBroker, Subscription
+from tests.support import assert_matches_sql
 
 CONF = Path(__file__).parents[1] / "conf"
 
@@ -29,6 +32,18 @@ def test_train_score_and_promote_from_the_sample_settings(spark, tiny_tables, tm
     assert capsys.readouterr().out.startswith("1 Production")
 
 
+def test_publishing_from_the_sample_settings(spark, tiny_tables, tmp_path, monkeypatch):
+    monkeypatch.setenv("DATA_DIR", tiny_tables)
+    monkeypatch.setenv("WORK_DIR", str(tmp_path))
+    for _ in range(2):
+        main(["publish", str(CONF / "publish_usage.yml")])
+    table = FeatureStore(spark, "retention")["usage"]
+    published = table.rows.select(*table.row_keys, "usage_id", *table.features)
+    assert_matches_sql(published, tiny_tables, expected_sql("write_feature_table"))
+    rejected = "SELECT * FROM usage_feed WHERE customer_id IS NULL OR measured_at IS NULL"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/usage-quarantine"), tiny_tables, rejected)
+
+
 def test_ready_made_jobs_and_the_storage_check(spark, tiny_tables, tmp_path, capsys):
     main(["run", "fit_medians", tiny_tables, "--work-dir", str(tmp_path), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6 and (tmp_path / "medians").is_dir()

@@ -16,7 +16,7 @@ from holdfast.operators.ranking_metrics import (
     one_vs_one_auc,
     top_share,
 )
-from holdfast.operators.score_sketches import auc_by_period, roc_by_percent
+from holdfast.operators.sketches import auc_by_period, roc_by_percent
 from holdfast.plans import evaluation
 from holdfast.workspace import small_table
 from tests.support import assert_rows, pairwise_auc, sql_over, tuples

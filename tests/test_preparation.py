@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.columns import PrepSettings, Roles, feature_columns, labelled, prepare
 from holdfast.operators.preparation import Median, Preparation, learn_categories, learn_medians
-from holdfast.operators.profiles import estimate_medians, estimate_slots, input_check, role_report
+from holdfast.operators.profiles import input_check, role_report
+from holdfast.operators.sketches import estimate_medians, estimate_slots
 from holdfast.plans import features
 from holdfast.workspace import small_table
 from tests.support import assert_rows, sql_over, tuples
@@ -173,9 +174,8 @@ def test_estimates_on_many_values(spark):
 def test_estimates_on_the_sample_tables(spark, tables):
     for name, count, median in features.approx_medians(spark, tables).collect():
         table = "billing_features" if name in ("amount_due", "days_overdue") else "usage_feed"
-        values = sql_over(
-            tables, f"SELECT {name}::DOUBLE AS v FROM {table} WHERE NOT isnan(v) ORDER BY v"
-        )["v"].to_pylist()
+        statement = f"SELECT {name}::DOUBLE AS v FROM {table} WHERE NOT isnan(v) ORDER BY v"
+        values = sql_over(tables, statement)["v"].to_pylist()
         assert count == len(values)
         assert values[math.floor(0.499 * count) - 1] <= median <= values[math.ceil(0.501 * count)]
     for name, nulls, slots in features.approx_category_counts(spark, tables).collect():

@@ -121,6 +121,7 @@ def test_feature_tables_record_their_keys_and_refuse_bad_ones(spark, folder):
     reopened = FeatureStore(spark, "published_features")
     bills = reopened["bills"]
     assert (list(reopened), bills.row_keys, bills.features) == (["bills"], ["key", "since"], ["value"])
+    assert bills.recorded_census == table([(1, today, 2, 0)]).census
     assert bills.description == table([]).description
     assert_rows(bills.rows, [(1, today, 2, 0)])
     with pytest.raises(KeyError, match="no table absent"):

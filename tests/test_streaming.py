@@ -134,6 +134,28 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, tables, tmp_pa
     assert_matches_sql(result, tables, expected_sql(name))
 
 
+def test_a_running_job_takes_a_backlog_in_steps_and_then_new_files(spark, folder):
+    inbox = (folder / "inbox").path
+
+    def arrive(offset):
+        records(spark, ['{"id":1}'], first_offset=offset).coalesce(1).write.mode("append").parquet(inbox)
+
+    arrive(0)
+    arrive(1)
+    job = DistinctRequests(folder, ORDERS, ["id"])
+    stream = RecordFiles(inbox, bytes_per_batch=1).subscribe(Subscription(["orders"], "earliest"), folder)
+    running = job.start(stream, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert_rows(job.result().select("id", "deliveries"), [(1, 2)])
+        arrive(2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.table.batches() == [0, 1, 2]
+    assert_rows(job.result().select("id", "deliveries"), [(1, 3)])
+
+
 def test_kafka_settings_become_connector_options():
     # These hosts, files and passwords are made up for the test.
     broker = KafkaBroker("a:9093,b:9093", "SSL", "/certs/trust.jks", "/certs/key.jks", "hush1", "hush2", "hush3")

@@ -98,9 +98,8 @@ def test_the_same_job_trains_four_classes(spark, tables, requests, tmp_path):
 
 def test_class_probabilities(spark, tables, requests):
     rows = scoring.predict_class_probabilities(spark, tables).join(requests, "request_id")
-    assert rows.where(
-        "abs(p_disconnected + p_downgraded + p_ported_out + p_stayed - 1) < 1e-9"
-    ).count() == requests.count()
+    normalised = rows.where("abs(p_disconnected + p_downgraded + p_ported_out + p_stayed - 1) < 1e-9")
+    assert normalised.count() == requests.count()
     assert mean_gap(rows, "p_stayed", "contract_type = 'two_year'", "contract_type = 'monthly'") > 0.04
     assert mean_gap(rows, "p_downgraded", "monthly_charge > 80", "monthly_charge < 50") > 0
 
@@ -137,9 +136,8 @@ def test_tree_descriptions_and_importances(spark, tables):
     assert sorted(tree[:4] for tree in trees) == [
         (n, count(tables, LABELLED), width, math.isqrt(width)) for n in range(100)
     ]
-    assert all(tree.depth < tree.leaf_count <= 2**tree.depth for tree in trees) and max(
-        tree.depth for tree in trees
-    ) == 4
+    assert all(tree.depth < tree.leaf_count <= 2**tree.depth for tree in trees)
+    assert max(tree.depth for tree in trees) == 4
     assert len({tree.root_feature for tree in trees} & set(features)) >= 3
     assert sum(row.importance for row in features.values()) == pytest.approx(1)
     assert max(features.values(), key=lambda row: row.importance).feature == "contract_type"
@@ -239,9 +237,8 @@ def test_table_and_topic_scoring_agree_with_the_stored_model(spark, tables, stan
     model = standard[1].model()
     scored = scoring.score_saved_model(spark, tables)
     assert_rows(scored, model.score(requests).select(*scored.columns).collect())
-    assert mean_gap(
-        scored.join(requests, "request_id"), "probability", "contract_type = 'monthly'", "contract_type = 'two_year'"
-    ) > 0.05
+    described = scored.join(requests, "request_id")
+    assert mean_gap(described, "probability", "contract_type = 'monthly'", "contract_type = 'two_year'") > 0.05
 
     streamed = streams.score_stream(spark, tables)
     valid = telco.SCORE_REQUESTS.valid_rows(telco.SCORE_REQUESTS.parse(telco.read(spark, tables, "topic_records")))
