@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +14,13 @@ from holdfast.models.store import ARCHIVED, PRODUCTION, STAGING, ModelStore
 from holdfast.models.training import TrainingSettings, train
 from holdfast.operators.feature_tables import FeatureTable
 from holdfast.plans import jobs
-from holdfast.settings import build, read_settings
+from holdfast.settings import build, check_names, read_settings
 from holdfast.sources.configured import source_from
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.files import Folder
 from holdfast.sources.formats import check_storage
 from holdfast.streaming.broker import KafkaBroker, RecordFiles, Subscription
+from holdfast.streaming.job import StreamJob
 from holdfast.streaming.payloads import Payload
 from holdfast.streaming.records import Landing
 from holdfast.streaming.scoring import TopicScoring
@@ -42,6 +43,7 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a source as a feature table, applying its corrections and quarantining rows without a key."""
     settings = read_settings(arguments.settings)
+    check_names(settings, "publish", ["source", "database", "location", "table", "quarantine"])
     feed = build(FeatureTable, {**settings["table"], "rows": source_from(settings["source"]).read(spark)})
     store = FeatureStore.create(spark, settings["database"], settings["location"])
     table = store.publish_feed(feed, settings["quarantine"])
@@ -51,6 +53,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a table with a stored model."""
     settings = read_settings(arguments.settings)
+    check_names(settings, "score", ["source", "scoring", "output"])
     requests = source_from(settings["source"]).read(spark)
     predictions = score_table(requests, build(ScoringSettings, settings["scoring"]), settings["output"])
     print(f"wrote {predictions.count()} predictions to {settings['output']}")
@@ -59,14 +62,19 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land topics in a table or, if the settings name a model, score their requests."""
     settings = read_settings(arguments.settings)
+    scoring = ["payload", "scoring"] if "payload" in settings or "scoring" in settings else []
+    check_names(settings, "consume", ["broker", "subscription", "folder", *scoring], optional=["every"])
     folder = Folder(spark, settings["folder"])
     broker = build(RecordFiles if "path" in settings["broker"] else KafkaBroker, settings["broker"])
-    if "scoring" in settings:
-        job = TopicScoring(folder, build(Payload, settings["payload"]), build(ScoringSettings, settings["scoring"]))
-    else:
-        job = Landing(folder)
-    records = broker.subscribe(build(Subscription, settings["subscription"]), folder)
-    job.start(records, settings.get("every")).awaitTermination()
+    subscription = build(Subscription, settings["subscription"])
+    job: StreamJob = Landing(folder)
+    if scoring:
+        payload = build(Payload, settings["payload"])
+        if payload.topic not in subscription.topics:
+            raise ValueError(f"the subscription lacks the payload's topic {payload.topic}")
+        job = TopicScoring(folder, payload, build(ScoringSettings, settings["scoring"]))
+    job.start(broker.subscribe(subscription, folder), settings.get("every")).awaitTermination()
+    print(f"caught up; the tables are in {folder.path}")
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from holdfast.functions.reshape import record
+
 # Spark's text formats keep only milliseconds unless told otherwise.
 MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,6 +27,13 @@ def literal_from_json(text: str, kind: ArrayType | StructType) -> Column:
     return F.from_json(F.lit(text), kind, MICROSECOND_FORMATS)
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> Column:
+    """Run named aggregates now, and return them as a constant struct that filters can push down."""
+    summary = rows.agg(record(**aggregates).alias("summary"))
+    (text,) = summary.select(exact_json(F.col("summary"))).first()
+    return literal_from_json(text, summary.schema["summary"].dataType)
+
+
 def literal_map(values: Mapping) -> Column:
     """A small dictionary as a constant that a column can index."""
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))

@@ -10,7 +10,6 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -126,7 +125,7 @@ class Classifier:
         A two-class model also adds ``probability``, that of the greater class. Batches and streams
         are scored alike, and input that lacks a feature or has it in an unusable type is rejected.
         """
-        points = self.preparation.encode(rows).withColumn(VECTOR, _vector(self.preparation))
+        points = self.preparation.with_ml_vector(self.preparation.encode(rows), VECTOR)
         outputs = {"prediction": F.get(_class_list(self.schema, self.classes), likeliest_class(F.col(PROBABILITIES)))}
         if len(self.classes) == 2:
             outputs = {"probability": F.get(PROBABILITIES, 1), **outputs}
@@ -196,13 +195,13 @@ class Trainer:
         keys, preparation = self.target.keys, self.preparation
         schema = self.rows.select(*self.target.features, self.target.label).schema
         tasks = _task_count(sum(self.class_sizes.values()))
-        points = (
+        laid_out = (
             preparation.encode(self.rows)
             .select(*keys, _class_number(schema, list(self.class_sizes)), *preparation.encoded_columns)
             .repartition(tasks, *keys)
             .sortWithinPartitions(*keys)
-            .select(CLASS_NO, _vector(preparation).alias(VECTOR))
         )
+        points = preparation.with_ml_vector(laid_out, VECTOR).select(CLASS_NO, VECTOR)
         with _LARGE_FIT if tasks > self.rows.sparkSession.sparkContext.defaultParallelism else nullcontext():
             forest = Forest.grow(points, preparation.width, self.class_sizes, settings)
         return Classifier(schema, self.class_sizes, settings, preparation, forest)
@@ -229,7 +228,3 @@ def _class_number(schema: StructType, classes: list) -> Column:
     position = F.array_position(_class_list(schema, classes), F.col(schema[-1].name)).cast("int")
     unknown = F.raise_error(F.lit(f"label {schema[-1].name} holds a class that the training rows lack"))
     return F.when(position > 0, position - 1).otherwise(unknown).alias(CLASS_NO)
-
-
-def _vector(preparation: Preparation) -> Column:
-    return array_to_vector(preparation.dense_vector())

@@ -13,6 +13,9 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import accumulate
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField
@@ -97,8 +100,8 @@ def learn_categories(
 class Preparation:
     """What was learned from the training rows.
 
-    ``encode`` adds one filled number or slot number per feature to any rows. The other methods
-    are expressions over encoded rows that shape them into vectors.
+    ``encode`` adds one filled number or slot number per feature to any rows. The methods after
+    it shape such encoded rows into vectors.
     """
 
     medians: dict[str, Median]
@@ -125,12 +128,16 @@ class Preparation:
         )
 
     def save(self, folder: Folder) -> None:
-        """Store the medians, each feature's first slot, and the category behind every other slot."""
-        self.categories.write.parquet((folder / "categories").path)
+        """Store the medians and each feature's first position, and name the position of every category."""
+        first_positions = {name: slots.start for name, slots in self.slots.items() if slots}
+        first = literal_map(first_positions).cast("map<string, int>")[F.col("feature")]
+        name = F.coalesce(F.concat("feature", F.lit("="), "category"), F.concat("feature", F.lit(" is null")))
+        explained = self.categories.withColumns({"position": first + F.col("slot"), "slot_name": name})
+        explained.where(first.isNotNull()).write.parquet((folder / "categories").path)
         document = {
             "medians": {name: asdict(median) for name, median in self.medians.items()},
             "vocabularies": {name: asdict(vocabulary) for name, vocabulary in self.vocabularies.items()},
-            "first_slots": {name: slots.start for name, slots in self.slots.items() if slots},
+            "first_positions": first_positions,
         }
         folder.write_json("features.json", document)
 
@@ -206,6 +213,25 @@ class Preparation:
         typed = F.array(*entries).cast("array<struct<slot int, value double>>")
         return F.filter(typed, lambda entry: entry["slot"].isNotNull() & (entry["value"] != 0))
 
+    def with_ml_vector(self, encoded: DataFrame, vector: str) -> DataFrame:
+        """Add the vector for MLlib: dense, which trees read fastest, unless a long vocabulary calls for sparse."""
+        if all(vocabulary.size <= _INLINE_CATEGORIES for vocabulary in self.vocabularies.values()):
+            return encoded.withColumn(vector, array_to_vector(self.dense_vector()))
+        # Unseen values take an extra index, which the encoder drops. Declared sizes spare it a scan.
+        indexes = [
+            F.coalesce(_encoded(name), F.lit(vocabulary.size)).alias(
+                f"_index_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": vocabulary.size + 1}}
+            )
+            for name, vocabulary in self.vocabularies.items()
+        ]
+        indexed = encoded.select("*", *indexes)
+        blocks = [f"_block_{name}" for name in self.vocabularies]
+        stages = [
+            OneHotEncoder(inputCols=indexed.columns[-len(blocks) :], outputCols=blocks, dropLast=True),
+            VectorAssembler(inputCols=[*map(_encoded, self._numbers), *blocks], outputCol=vector),
+        ]
+        return Pipeline(stages=stages).fit(indexed).transform(indexed).select(*encoded.columns, vector)
+
     @property
     def _numbers(self) -> list[str]:
         return [name for name, median in self.medians.items() if median.value is not None]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
+import inspect
 import json
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -30,11 +31,19 @@ def public_settings(settings: Any) -> Any:
     return settings
 
 
+def check_names(values: Mapping[str, Any], owner: str, required: Sequence[str], optional: Sequence[str] = ()) -> None:
+    """Reject missing and unknown settings, so that a typo never silently changes what a job does."""
+    if unknown := sorted(set(values) - {*required, *optional}):
+        raise ValueError(f"unsupported settings for {owner}: {unknown}")
+    if missing := [name for name in required if name not in values]:
+        raise ValueError(f"missing settings for {owner}: {missing}")
+
+
 def build(kind: type[T], values: Mapping[str, Any]) -> T:
-    """Make a settings dataclass, rejecting names it does not know instead of ignoring them."""
-    unknown = sorted(set(values) - {field.name for field in dataclasses.fields(kind)})
-    if unknown:
-        raise ValueError(f"unsupported settings for {kind.__name__}: {unknown}")
+    """Make a settings dataclass from checked names."""
+    fields = inspect.signature(kind).parameters
+    required = [name for name, field in fields.items() if field.default is field.empty]
+    check_names(values, kind.__name__, required, list(fields))
     return kind(**values)
 
 

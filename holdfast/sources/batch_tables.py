@@ -8,7 +8,7 @@ a restart is recognised by its number. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -64,20 +64,22 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class MergeSummary:
-    """What became of the keys that a batch offered, and the table's size and column totals afterwards."""
+    """What became of the keys that a batch offered, and the table's size, totals and rows ever written after it."""
 
-    inserted: int
-    updated: int
-    unchanged: int
-    table_rows: int
-    totals: dict[str, int]
+    inserted: int = 0
+    updated: int = 0
+    unchanged: int = 0
+    table_rows: int = 0
+    rows_written: int = 0
+    totals: dict[str, int] = field(default_factory=dict)
 
 
 class KeyedTable:
     """A table with one row per key, kept current by merges. Keys are never null.
 
     A merge is one aggregation over the batch and the stored rows it may touch, and writes only
-    the rows that change. Every ``compact_every`` batches the changes are folded into a snapshot.
+    the rows that change. The changes are folded into a new snapshot once they span
+    ``compact_after`` batches and a tenth of the table, which keeps the cost per change constant.
 
     Args:
         keys: The last one should be a time or a growing id, so that merges can skip old files.
@@ -92,11 +94,11 @@ class KeyedTable:
         keys: Sequence[str],
         rank: Sequence[str] = (),
         totals: Sequence[str] = (),
-        compact_every: int = 50,
+        compact_after: int = 50,
     ):
         self._changes = AppendTable(folder / "changes", schema)
         self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._totals, self._compact_every = totals, compact_every
+        self._totals, self._compact_after = totals, compact_after
         self.schema = self._changes.schema
         self.keys = list(keys)
         self._values = [*rank, *(name for name in self.schema.names if name not in (*keys, *rank))]
@@ -137,12 +139,12 @@ class KeyedTable:
             earlier = self.batches()
             if earlier and batch < earlier[-1]:
                 raise ValueError(f"batch {batch} is older than the latest batch of {self._changes.folder.path}")
-            before = self.summary(earlier[-1]) if earlier else MergeSummary(0, 0, 0, 0, dict.fromkeys(self._totals, 0))
+            before = self.summary(earlier[-1]) if earlier else MergeSummary()
             stored, offered = F.col("_stored"), F.col("_offered")
             paired = self._pair_with_stored(rows, offer, table_is_empty=not before.table_rows)
             merged = F.when(stored.isNull(), offered).otherwise(combine(stored, offered))
             self._write_changes(batch, paired.withColumn("_merged", merged), before)
-        if len(self._uncompacted()) >= self._compact_every:
+        if self._compaction_is_due():
             self.compact()
         return self.summary(batch)
 
@@ -152,6 +154,13 @@ class KeyedTable:
             layout = self.keys[::-1]
             self._snapshots.append(batches[-1], self.read().repartitionByRange(*layout).sortWithinPartitions(*layout))
 
+    def _compaction_is_due(self) -> bool:
+        recent, snapshots = self._uncompacted(), self._snapshots.batches()
+        if len(recent) < self._compact_after:
+            return False
+        now, then = self.summary(recent[-1]), self.summary(snapshots[-1]) if snapshots else MergeSummary()
+        return now.rows_written - then.rows_written >= now.table_rows / 10
+
     def _uncompacted(self) -> list[int]:
         latest = max(self._snapshots.batches(), default=-1)
         return [batch for batch in self.batches() if batch > latest]
@@ -185,6 +194,7 @@ class KeyedTable:
         stored, merged = F.col("_stored"), F.col("_merged")
         same = merged.eqNullSafe(stored)
         outcomes = {"inserted": stored.isNull(), "updated": stored.isNotNull() & ~same, "unchanged": same}
+        # These counts are taken in the stage that writes, where Spark counts a retried task only once.
         seen = Observation()
         observed = paired.observe(
             seen,
@@ -195,9 +205,13 @@ class KeyedTable:
 
         def summarise() -> dict:
             found = {name: value or 0 for name, value in seen.get.items()}
-            totals = {name: before.totals[name] + found[f"new {name}"] - found[f"old {name}"] for name in self._totals}
-            return asdict(
-                MergeSummary(*(found[name] for name in outcomes), before.table_rows + found["inserted"], totals)
+            changes = {name: found[f"new {name}"] - found[f"old {name}"] for name in self._totals}
+            summary = MergeSummary(
+                **{name: found[name] for name in outcomes},
+                table_rows=before.table_rows + found["inserted"],
+                rows_written=before.rows_written + found["inserted"] + found["updated"],
+                totals={name: before.totals.get(name, 0) + change for name, change in changes.items()},
             )
+            return asdict(summary)
 
         self._changes.append(batch, observed.where(~same).select(*self.keys, "_merged.*"), summarise)

@@ -35,6 +35,10 @@ class Subscription:
     include_headers: bool = True
     fail_on_data_loss: bool = False
 
+    def __post_init__(self):
+        if isinstance(self.topics, str) or not self.topics:
+            raise ValueError("topics must be a list of names")
+
 
 @dataclass(frozen=True)
 class KafkaBroker:

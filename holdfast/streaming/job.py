@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables all lie in ``folder``, so that it resumes when started there again.
@@ -35,10 +38,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``1 minute``, or without one, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.store).outputMode("update").trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch).outputMode("update").trigger(**trigger)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        self.store(rows, batch)
+        _log.info("%s stored batch %d in %s", type(self).__name__, batch, self.folder.path)

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.literals import measured
+from holdfast.functions.missing import all_filled
 from holdfast.operators.asof import History, two_clock_join
 from holdfast.operators.joins import KeyFilter, lookup_join
+from holdfast.operators.ordering import latest_per_key
 from holdfast.sources.batch_tables import AppendTable, KeyedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.payloads import SEND_ORDER, Payload, PayloadJob
@@ -94,8 +97,7 @@ class LiveLookup(PayloadJob):
         if self.enriched.batches():
             pending = pending.unionByName(self._overtaken_by(new_readings))
         with cached(pending):
-            candidates = KeyFilter(pending.select(*self.keys)).apply(self.history.read(), self.keys)
-            history = History(candidates, self.keys, self.reading_time, self.ranked)
+            history = History(self._candidates_for(pending), self.keys, self.reading_time, self.ranked)
             probes = pending.select(*SEND_ORDER, *self.keys, self.request_time)
             found = two_clock_join(probes, self.keys, self.request_time, "record_ts", "reading", history, "record_ts")
             self.enriched.merge(batch, pending.join(found.select(*SEND_ORDER, "reading"), list(SEND_ORDER)))
@@ -104,10 +106,18 @@ class LiveLookup(PayloadJob):
         found = (F.col("reading")[name].alias(name) for name in (self.reading_time, *self.features))
         return self.enriched.read().select(*self.requests.row_schema.names, *found)
 
+    def _candidates_for(self, requests: DataFrame) -> DataFrame:
+        """The stored readings that may serve these requests. Of those early enough for all, only the best can."""
+        readings = KeyFilter(requests.select(*self.keys)).apply(self.history.read(), self.keys)
+        readings = readings.where(all_filled([*self.keys, self.reading_time]))
+        first = measured(requests, time=F.min(self.request_time), sent=F.min("record_ts"))
+        early = (F.col(self.reading_time) <= first["time"]) & (F.col("record_ts") <= first["sent"])
+        return latest_per_key(readings.where(early), self.keys, self.ranked).union(readings.where(~early))
+
     def _overtaken_by(self, readings: DataFrame) -> DataFrame:
         """The stored requests that were sent no earlier than one of these readings of their key."""
         earliest = readings.groupBy(*self.keys).agg(F.min("record_ts").alias("_earliest"))
-        (since,) = readings.agg(F.min("record_ts").cast("string")).first()
-        recent = self.enriched.read(lambda rows: rows.where(F.col("record_ts") >= F.lit(since).cast("timestamp_ntz")))
+        first = measured(readings, sent=F.min("record_ts"))
+        recent = self.enriched.read(lambda rows: rows.where(F.col("record_ts") >= first["sent"]))
         joined = lookup_join(recent.drop("reading"), self.keys, earliest, self.keys)
         return joined.where(F.col("record_ts") >= F.col("_earliest")).drop("_earliest")

@@ -24,6 +24,7 @@ def test_train_score_and_promote_from_the_sample_settings(spark, tiny_tables, tm
     assert f"wrote {request_count} predictions" in capsys.readouterr().out
 
     main(["consume", str(CONF / "score_topic.yml")])
+    assert "caught up" in capsys.readouterr().out
     outputs = (spark.read.parquet(f"{tmp_path}/topic-scoring/{name}") for name in ("predictions", "quarantine"))
     sent = spark.read.parquet(f"{tiny_tables}/topic_records.parquet").where("topic = 'score-requests'")
     assert sum(output.count() for output in outputs) == sent.count()
@@ -44,6 +45,24 @@ def test_publishing_from_the_sample_settings(spark, tiny_tables, tmp_path, monke
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/usage-quarantine"), tiny_tables, rejected)
 
 
+@pytest.mark.parametrize(
+    "command, sample, original, mistake, message",
+    [
+        ("train", "train.yml", "max_depth", "max_dept", "unsupported settings for ForestSettings"),
+        ("train", "train.yml", "label:", "# label:", "missing settings for TrainingSettings"),
+        ("score", "score.yml", "output:", "# output:", "missing settings for score"),
+        ("consume", "score_topic.yml", "scoring:", "scorng:", "unsupported settings for consume"),
+        ("consume", "score_topic.yml", "[score-requests]", "score-requests", "list of names"),
+        ("consume", "score_topic.yml", "[score-requests]", "[requests]", "lacks the payload's topic"),
+    ],
+)
+def test_mistakes_in_settings_are_named(spark, tmp_path, command, sample, original, mistake, message):
+    text = (CONF / sample).read_text().replace(original, mistake)
+    (tmp_path / sample).write_text(text.replace("${DATA_DIR}", str(tmp_path)).replace("${WORK_DIR}", str(tmp_path)))
+    with pytest.raises(ValueError, match=message):
+        main([command, str(tmp_path / sample)])
+
+
 def test_ready_made_jobs_and_the_storage_check(spark, tiny_tables, tmp_path, capsys):
     main(["run", "fit_medians", tiny_tables, "--work-dir", str(tmp_path), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6 and (tmp_path / "medians").is_dir()

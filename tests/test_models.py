@@ -14,6 +14,7 @@ from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings, score_table
 from holdfast.models.store import ModelStore, Run
 from holdfast.models.training import TrainingSettings, train
+from holdfast.operators.splits import training_and_test
 from holdfast.settings import build
 from holdfast.sources.configured import TableSource
 from holdfast.workspace import small_table
@@ -123,6 +124,31 @@ def test_a_reloaded_model_scores_like_the_stored_one(planted, folder, label, cla
     assert all(math.isclose(sum(p), 1) and predicted == classes[p.index(max(p))] for _, p, predicted in loaded)
 
 
+def test_a_handful_of_numeric_rows_with_gaps_is_enough_to_fit_and_predict(spark):
+    gap = float("nan")
+    rows = [(1, gap, 3, "no"), (2, 8.5, None, "yes"), (3, 1.0, 2, "no"), (4, 2.0, 0, "no"), (5, gap, 9, "yes")]
+    frame = small_table(spark, rows, "id int, a double, b int, label string")
+    tiny = Classifier.fit(frame, Target(["id"], ["a", "b"], "label"), ForestSettings(n_estimators=4))
+    assert tiny.score(frame).where("prediction IN ('yes', 'no') AND probability BETWEEN 0 AND 1").count() == 5
+
+
+def test_a_feature_with_hundreds_of_categories(spark, folder, either_size):
+    rows = spark.range(1_500).selectExpr("id", "string(if(id % 3 = 0, -1, id % 400)) AS handset", "id % 3 = 0 AS label")
+    forest = ForestSettings(n_estimators=3, max_features=None)
+    Classifier.fit(rows, Target(["id"], ["handset"], "label"), forest).save(folder)
+    wide = Classifier.load(folder)
+    assert wide.preparation.width == 401
+    assert wide.score(rows).where("prediction = label").count() == 1_500
+
+
+def test_test_rows_have_no_effect_on_the_model(spark, planted):
+    training, test = training_and_test(planted, TARGET.keys, TARGET.label)
+    altered = training.union(test.withColumns({"x": F.lit(1e6), "kind": F.lit("new")}))
+    sides = (training, training_and_test(altered, TARGET.keys, TARGET.label)[0])
+    before, after = (Classifier.fit(rows, TARGET, SMALL_FOREST) for rows in sides)
+    assert scores(before, planted) == scores(after, planted)
+
+
 def test_unusable_training_data_is_rejected(planted):
     for rows, target, message in [
         (planted.where("label = 1"), TARGET, "between 2 and"),

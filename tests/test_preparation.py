@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,6 +105,9 @@ def test_vectors_hold_filled_numbers_then_categories(training, requests, folder)
     ]
     encoded = preparation.encode(requests)
     assert preparation.width == 9
+    names = ["kind=", "kind=a", "kind=b", "kind is null", "cohort=2020-01-01", "cohort=2021-01-01"]
+    explained = folder.spark.read.parquet((folder / "categories").path)
+    assert_rows(explained.select("position", "slot_name"), enumerate(names, start=3))
     assert_rows(encoded.select("id", preparation.dense_vector()), expected)
     non_zero = [(key, [(slot, value) for slot, value in enumerate(vector) if value]) for key, vector in expected]
     assert_rows(encoded.select("id", preparation.sparse_vector()), non_zero)
@@ -120,8 +124,20 @@ def test_a_long_vocabulary_is_joined_instead_of_inlined(spark, either_size):
     )
 
 
-def test_training_without_values(training, requests):
-    nothing = Preparation.fit(training.limit(0), FEATURES)
+def test_sparse_vectors_for_mllib_equal_the_dense_ones(spark):
+    rows = spark.range(90).selectExpr(
+        "nullif(id, 3) AS number", "string(id) AS many", "string(nullif(id % 3, 0)) AS few"
+    )
+    preparation = Preparation.fit(rows.where("many != '5'"), rows.columns)
+    encoded = preparation.with_ml_vector(preparation.encode(rows), "vector")
+    pairs = encoded.select("vector", preparation.dense_vector()).collect()
+    assert len(pairs) == 90
+    assert all(isinstance(vector, SparseVector) and vector.toArray().tolist() == dense for vector, dense in pairs)
+
+
+def test_training_without_values(training, requests, folder):
+    Preparation.fit(training.limit(0), FEATURES).save(folder)
+    nothing = Preparation.load(folder)
     assert_rows(nothing.encode(requests).select(nothing.dense_vector(), nothing.sparse_vector()), [([], [])] * 3)
     only_null = Preparation.fit(training.where("id = 4"), ["kind"])
     assert_rows(only_null.encode(requests).select("id", only_null.one_hot("kind")), [(1, [0]), (2, [0]), (3, [1])])

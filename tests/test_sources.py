@@ -136,21 +136,22 @@ def test_an_append_table_takes_each_batch_once(spark, folder):
     assert_rows(table.read(), [(0,), (1,), (0,)])
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, compact_every):
+@pytest.mark.parametrize("compact_after", [2, 50])
+def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, compact_after):
     schema = "minutes int, key string, version int"
-    table = KeyedTable(folder, schema, ["key"], ["version"], totals=["minutes"], compact_every=compact_every)
+    table = KeyedTable(folder, schema, ["key"], ["version"], totals=["minutes"], compact_after=compact_after)
     steps = [
-        ([], (0, 0, 0, 0, 0)),
-        ([(10, "a", 1), (20, "a", 2), (20, "a", 2), (5, "b", 1)], (2, 0, 0, 2, 25)),
-        ([(99, "a", 1), (None, "b", 2), (1, "", 1)], (1, 1, 1, 3, 21)),
-        ([], (0, 0, 0, 3, 21)),
-        ([(7, "b", 3), (1, "", 1)], (0, 1, 1, 3, 28)),
+        ([], (0, 0, 0, 0, 0, 0)),
+        ([(10, "a", 1), (20, "a", 2), (20, "a", 2), (5, "b", 1)], (2, 0, 0, 2, 2, 25)),
+        ([(99, "a", 1), (None, "b", 2), (1, "", 1)], (1, 1, 1, 3, 4, 21)),
+        ([], (0, 0, 0, 3, 4, 21)),
+        ([(7, "b", 3), (1, "", 1)], (0, 1, 1, 3, 5, 28)),
     ]
     for batch, (rows, (*counts, minutes)) in enumerate(steps):
         for _ in range(2):
             assert table.merge(batch, small_table(spark, rows, schema)) == MergeSummary(*counts, {"minutes": minutes})
     assert_rows(table.read(), [(20, "a", 2), (7, "b", 3), (1, "", 1)])
+    assert (folder / "snapshots").names() == (["batch=1", "batch=3"] if compact_after == 2 else [])
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, folder):

@@ -134,6 +134,16 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, tables, tmp_pa
     assert_matches_sql(result, tables, expected_sql(name))
 
 
+def test_a_live_lookup_in_time_order_still_finds_old_readings(spark, tables, tmp_path):
+    rows = pq.read_table(Path(tables) / "topic_records.parquet").sort_by("record_ts")
+    inbox = tmp_path / "data" / "topic_records.parquet"
+    inbox.mkdir(parents=True)
+    for wave, part in enumerate([rows[: len(rows) // 2], rows[:0], rows[len(rows) // 2 :]]):
+        pq.write_table(part, inbox / f"wave-{wave}.parquet")
+        result = jobs()["stream_feature_lookup"](spark, str(inbox.parent), str(tmp_path / "work"))
+    assert_matches_sql(result, tables, expected_sql("stream_feature_lookup"))
+
+
 def test_a_running_job_takes_a_backlog_in_steps_and_then_new_files(spark, folder):
     inbox = (folder / "inbox").path
 
