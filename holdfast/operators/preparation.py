@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField
 
-from holdfast.functions.literals import literal_from_json
+from holdfast.functions.literals import literal_from_json, literal_map
 from holdfast.functions.missing import as_category, as_number, unless_infinite
 from holdfast.functions.reshape import one_row_each, record
 from holdfast.operators.columns import Roles
