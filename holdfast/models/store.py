@@ -70,6 +70,10 @@ class ModelStore:
     def run(self, run_id: str) -> Run:
         return Run(run_id, self._root / f"runs/{run_id}")
 
+    def runs(self) -> list[Run]:
+        """All runs, by name and then by start, including those that never finished."""
+        return [self.run(run_id) for run_id in (self._root / "runs").names()]
+
     def versions(self, name: str) -> list[ModelVersion]:
         return self._state(name)[1]
 

@@ -100,8 +100,11 @@ def final_and_known(rows: DataFrame, lookup: Lookup, table: FeatureTable, arriva
 def monthly_coverage(
     rows: DataFrame, keys: Sequence[str], time: str, tables: Sequence[FeatureTable], stale_hours: int
 ) -> DataFrame:
-    """Per versioned table and month: how many rows find a version, and how many whole hours old it is."""
-    timed = rows.where(F.col(time).isNotNull()).select(*keys, time)
+    """Per versioned table and month: how many rows find a version, and how many whole hours old it is.
+
+    The rows should bring their id along, so that those with equal keys and times can be spread over tasks.
+    """
+    timed = rows.where(F.col(time).isNotNull())
     for table in tables:
         _check_key_types(timed, Lookup(table.name, keys, time), table)
     found = as_of_join(timed, keys, time, {f"_{table.name}": table.history([]) for table in tables})

@@ -63,7 +63,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
-    """Run steps that each submit Spark jobs concurrently, and return their results in order."""
+    """Run steps that each submit Spark jobs concurrently, and return their results in order.
+
+    The steps inherit the caller's job group. If one fails, those that have not started are dropped.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))

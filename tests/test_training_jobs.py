@@ -188,8 +188,8 @@ def test_tuning_tests_and_stores_only_the_winner(spark, tables, standard, tmp_pa
     assert {row[2:5] for row in grid} == {(*sides(standard[0].train_count), standard[0].test_count)}
     assert best.validation_auc == max(row.validation_auc for row in grid) and best.test_auc > 0.72
     assert sum(row.test_auc is not None for row in grid) == 1
-    (run,) = (tmp_path / "store/runs").iterdir()
-    model = telco.model_store(spark, tmp_path).run(run.name).model()
+    (run,) = telco.model_store(spark, tmp_path).runs()
+    model = run.model()
     assert (model.settings.max_depth, model.training_rows) == (best.max_depth, standard[0].train_count)
 
 
@@ -228,7 +228,7 @@ def test_each_large_enough_segment_gets_its_own_model(spark, tables, tmp_path):
         WHERE cancelled IN (0, 1) AND segment IS NOT NULL GROUP BY segment"""
     assert_rows(report.drop("test_roc_auc_score"), tuples(sql_over(tables, statement)))
     assert report.where("row_count >= 2500").agg(F.min("test_roc_auc_score")).first()[0] > 0.7
-    runs = [telco.model_store(spark, tmp_path).run(run.name) for run in (tmp_path / "store/runs").iterdir()]
+    runs = telco.model_store(spark, tmp_path).runs()
     stored = [(run.settings()["segment"], run.model().training_rows) for run in runs]
     assert_rows(report.where("trained").selectExpr("segment", "row_count - test_count"), stored)
 
