@@ -69,9 +69,8 @@ class Scorer:
     def predict(self, inputs: DataFrame, few_rows: bool = False) -> DataFrame:
         """One prediction per input row, with the version that made it. ``few_rows`` is as in ``add_features``."""
         scored = self.model.score(add_features(inputs, self.lookups, self.tables, few_rows=few_rows))
-        return scored.withColumn("model_version", F.lit(self.version.version)).select(
-            self.output_schema(inputs.schema).names
-        )
+        versioned = scored.withColumn("model_version", F.lit(self.version.version))
+        return versioned.select(*self.output_schema(inputs.schema).names)
 
     def _at_scoring_time(self, lookup: Lookup) -> Lookup:
         """A training lookup as of the request's time, also returning the carried columns of its table."""

@@ -120,10 +120,12 @@ def two_clock_join(
     slices = Slices.sample(events, key_names, ["_sent", "_rows", _TURN])
     numbered = materialize(running_totals(events, slices, sums=["_rows"]).where(F.col("_rows_total") > 0))
 
+    # A row has its own number; a version has that of the first row it serves. The blocks that a row
+    # searches tile the numbers up to its own, and a version joins every block that covers its number.
     number, last = F.col("_rows_before") + 1, F.col("_rows_total")
     levels = F.sequence(F.lit(0), F.length(F.bin(last)) - 1)
-    served = _blocks(levels, lambda level: F.call_function("shiftright", number - 1, level) + 1)
     searched = _blocks(levels, lambda level: F.call_function("shiftright", number, level))
+    served = _blocks(levels, lambda level: F.call_function("shiftright", number - 1, level) + 1)
     block_keys = [*key_names, "_block"]
     versions = numbered.where(F.col("_rows") == 0).select(
         *key_names, F.explode(F.filter(served, lambda end: end <= last)).alias("_block"), "_since", name
@@ -145,6 +147,7 @@ def _timeline(probes: DataFrame, versions: DataFrame, names: Sequence[str], slic
         return slices.assign(stack([probes, versions]))
     keys = list(slices.groups)
     ends = slices.ends(versions.sparkSession)
+    # Only the key at a slice's end continues in the next slice, so only its versions are passed on.
     hot = slices.assign(versions.join(F.broadcast(ends), keys, "left_semi"))
     followed = hot.join(F.broadcast(ends), [*keys, SLICE], "left_semi")
     so_far = Window.partitionBy(*keys).orderBy(SLICE)

@@ -30,7 +30,7 @@ class FeatureTable:
     """Rows of features and the meaning of their key columns.
 
     Attributes:
-        primary_keys: The columns that identify an entity.
+        primary_keys: The column or columns that identify an entity.
         timestamp_key: The time from which a row is valid, if the table holds versions.
         tie_breakers: For a raw feed, the columns that rank rows of equal key and time; the
             greatest wins. A table without them may not repeat a key and time.
@@ -40,7 +40,7 @@ class FeatureTable:
 
     name: str
     rows: DataFrame
-    primary_keys: Sequence[str]
+    primary_keys: str | Sequence[str]
     timestamp_key: str | None = None
     tie_breakers: Sequence[str] = ()
     label: str | None = None
@@ -48,6 +48,8 @@ class FeatureTable:
     recorded_census: KeyCensus | None = None
 
     def __post_init__(self):
+        if isinstance(self.primary_keys, str):
+            object.__setattr__(self, "primary_keys", (self.primary_keys,))
         if not self.primary_keys:
             raise ValueError(f"feature table {self.name} needs a primary key")
         require_columns(self.rows.schema, self._reserved, f"feature table {self.name}")

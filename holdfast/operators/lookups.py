@@ -27,16 +27,20 @@ class Lookup:
 
     Attributes:
         table: The feature table's name.
-        keys: The columns of the rows that match the table's primary keys, in the same order.
+        keys: The column or columns of the rows that match the table's primary keys, in the same order.
         time: The column of the rows that says when; needed for, and only used by, versioned tables.
         columns: The table's columns to add. By default these are all its features.
     """
 
     table: str
-    keys: Sequence[str]
+    keys: str | Sequence[str]
     time: str | None = None
     columns: Sequence[str] | None = None
 
+    def __post_init__(self):
+        if isinstance(self.keys, str):
+            object.__setattr__(self, "keys", (self.keys,))
+
     @property
     def match_flag(self) -> str:
         """The name of the column that tells whether this lookup found a row."""
@@ -189,7 +193,8 @@ def _timelines(large: Sequence[_Step]) -> dict[tuple[tuple[str, ...], str], list
     times = {step.keys: step.lookup.time for step in large if step.table.timestamp_key}
     timelines = defaultdict(list)
     for step in large:
-        if time := step.lookup.time if step.table.timestamp_key else times.get(step.keys):
+        time = step.lookup.time if step.table.timestamp_key else times.get(step.keys)
+        if time:
             timelines[step.keys, time].append(step)
     return timelines
 

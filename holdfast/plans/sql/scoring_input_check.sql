@@ -16,7 +16,7 @@ WITH sides AS (
         ('cohort_start', NULL, cohort_start::VARCHAR),
         ('handset_model', NULL, handset_model::VARCHAR)
     ) AS features (feature, number, category)
-), judged AS (
+), checked AS (
     SELECT *, if(number IS NULL,
                  bool_or(training) OVER (PARTITION BY feature, category),
                  number BETWEEN min(number) FILTER (training) OVER (PARTITION BY feature)
@@ -27,5 +27,5 @@ SELECT feature,
        avg(missing::INTEGER) FILTER (training) AS training_missing_share,
        avg(missing::INTEGER) FILTER (NOT training) AS request_missing_share,
        count(*) FILTER (NOT training AND NOT missing AND covered IS NOT TRUE) AS unseen_count
-FROM judged
+FROM checked
 GROUP BY feature

@@ -55,14 +55,14 @@ def load_exports(
         expected = text[field.name].isNotNull() if field.nullable else F.lit(True)
         problem = problem.when(expected & F.col(field.name).isNull(), f"bad {field.name}")
     rejected = F.col("problem").isNotNull()
-    judged = typed.withColumn("problem", problem).select(
+    checked = typed.withColumn("problem", problem).select(
         *origin,
         *(F.when(~rejected, F.col(name)).alias(name) for name in declared.names),
         *(F.when(rejected, F.col(name)).alias(name) for name in ("file", "line_text", "problem")),
         F.when(rejected, "quarantined").otherwise("accepted").alias("status"),
     )
-    judged.write.partitionBy("status").parquet(output)
-    stored = spark.read.schema(judged.schema).parquet(output)
+    checked.write.partitionBy("status").parquet(output)
+    stored = spark.read.schema(checked.schema).parquet(output)
     return Exports(
         stored.where(F.col("status") == "accepted").select(*origin, *declared.names),
         stored.where(F.col("status") == "quarantined").select(*origin, "file", "line_text", "problem"),

@@ -59,6 +59,13 @@ def pairwise_auc(labels, scores):
     return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
 
 
+def embedded_warehouse(frame, name):
+    """Put rows in table ``facts`` of a database inside Spark's own process, and return its URL."""
+    frame.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    frame.write.jdbc(f"jdbc:derby:memory:{name};create=true", "facts")
+    return f"jdbc:derby:memory:{name}"
+
+
 def forget_last_commit(work_dir):
     """Leave a stream as if it had died after writing a batch's output, but before noting that in its checkpoint."""
     (commits,) = Path(work_dir).rglob("checkpoint/commits")

@@ -114,6 +114,12 @@ def test_a_row_without_a_time_still_finds_its_unversioned_features(spark, either
     assert_rows(add_features(spine, [LOOKUP, Lookup("profiles", ["customer"])], tables), expected)
 
 
+def test_a_single_key_needs_no_list(spark):
+    profiles = FeatureTable("profiles", small_table(spark, [(1, "gold")], "key bigint, tier string"), "key")
+    found = add_features(spark.range(2), [Lookup("profiles", "id")], {"profiles": profiles})
+    assert_rows(found, [(0, None), (1, "gold")])
+
+
 def test_empty_inputs(spark, either_size):
     spine = small_table(spark, [(1, 1, day(1))], SPINE)
     assert_rows(add_features(spine, [LOOKUP], history(spark, [])), [(1, 1, day(1), None)])

@@ -3,6 +3,7 @@ import random
 from dataclasses import replace
 from fractions import Fraction
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from holdfast.models.training import TrainingSettings, train
 from holdfast.operators.splits import training_and_test
 from holdfast.settings import build
 from holdfast.sources.configured import TableSource
+from holdfast.sources.warehouse import WarehouseSource
 from holdfast.workspace import small_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, embedded_warehouse, tuples
 
 SMALL_FOREST = ForestSettings(n_estimators=12)
 TARGET = Target(["id"], ["x", "kind", "noise", "empty"], "label")
@@ -203,6 +205,17 @@ def test_a_failed_run_leaves_the_staged_model_in_service(spark, planted, folder,
         score_table(planted.withColumn("x", F.array("x")), scoring, output)
 
 
+def test_training_from_a_warehouse_stores_no_secrets(spark, planted, folder):
+    url = embedded_warehouse(planted.replace(float("nan"), None), "training")
+    # These credentials are made up for the test.
+    source = WarehouseSource(url, "SELECT * FROM app.facts", '"id"', user="hush", password="hush")
+    run = train(spark, TrainingSettings(source, ["id"], ["x", "kind"], "label", folder.path, forest=SMALL_FOREST))
+    metrics = run.table("metrics").first()
+    assert (metrics.train_count, metrics.test_count) == (675, 225) and metrics.test_roc_auc_score > 0.97
+    assert run.settings()["source"]["query"] == source.query
+    assert not any(b"hush" in file.read_bytes() for file in Path(folder.path).rglob("*") if file.is_file())
+
+
 def brute_force_tree(rows, names, number=1):
     def impurity(part):
         positives = sum(row[-1] for row in part)

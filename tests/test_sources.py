@@ -16,7 +16,7 @@ from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.formats import check_storage, read_folder, replace_folder
 from holdfast.sources.warehouse import WarehouseSource
 from holdfast.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, embedded_warehouse
 
 # Made up for the test: text that file formats tend to damage.
 AWKWARD_TEXTS = [None, "", " ", " padded ", "null", "\\N", "NaN", '"', '""', 'a,"b"', "back\\", '\\"', "#x", "\t", "💳"]
@@ -71,14 +71,12 @@ def test_exports_keep_good_lines_and_quarantine_the_rest(spark, tmp_path):
 @pytest.fixture(scope="module")
 def warehouse(spark):
     """An embedded database whose ids lie in clusters far apart, and the rows it holds."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     ids = [None, -(2**62), *range(-50, 250), *range(10**15, 10**15 + 100), 2**62]
     rows = [
         (key, AWKWARD_TEXTS[n % 20], Decimal("0.10"), datetime(2024, 3, 10, 2, 30, 0, 1)) for n, key in enumerate(ids)
     ]
     frame = small_table(spark, rows, "id bigint, note string, amount decimal(11,2), at timestamp_ntz")
-    frame.write.jdbc("jdbc:derby:memory:sources;create=true", "facts")
-    return WarehouseSource("jdbc:derby:memory:sources", "SELECT * FROM facts", '"id"', rows_per_task=60), rows
+    return WarehouseSource(embedded_warehouse(frame, "sources"), "SELECT * FROM facts", '"id"', rows_per_task=60), rows
 
 
 def test_the_warehouse_is_read_once_in_balanced_ranges(spark, warehouse):
