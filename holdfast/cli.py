@@ -43,10 +43,10 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a source as a feature table, applying its corrections and quarantining rows without a key."""
     settings = read_settings(arguments.settings)
-    check_names(settings, "publish", ["source", "database", "location", "table", "quarantine"])
+    check_names(settings, "publish", ["source", "database", "location", "table"])
     feed = build(FeatureTable, {**settings["table"], "rows": source_from(settings["source"]).read(spark)})
     store = FeatureStore.create(spark, settings["database"], settings["location"])
-    table = store.publish_feed(feed, settings["quarantine"])
+    table = store.publish_feed(feed)
     print(f"published {table.rows.count()} rows as {store.database}.{table.name}")
 
 
@@ -86,7 +86,7 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _check_storage(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Replace a folder with a range of ids and read it back, to test a cluster's access."""
+    """Write, replace and read a range of ids below a folder, to test a cluster's access."""
     print(f"read back {check_storage(spark, arguments.path, arguments.format)} rows")
 
 

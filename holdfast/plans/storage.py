@@ -14,10 +14,9 @@ from holdfast.plans import telco
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.feed_merge import FeedMerge
 from holdfast.sources.files import Folder
-from holdfast.sources.formats import replace_folder
+from holdfast.sources.formats import FILE_FORMATS, replace_folder
 from holdfast.workspace import in_parallel, new_folder
 
-FILE_FORMATS = ("parquet", "orc", "json", "csv")
 # Loads by arrival day, from the first date to before the second. The last delivers the second again.
 USAGE_LOADS = (
     (None, date(2024, 7, 1)),
@@ -69,9 +68,8 @@ def validate_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the usage feed with corrections applied, quarantining readings that lack a customer or time."""
-    work_dir = work_dir or new_folder(spark, "usage-table")
-    feed = telco.feature_table(spark, data_dir, "usage_feed")
-    table = telco.feature_store(spark, work_dir).publish_feed(feed, f"{work_dir}/quarantine")
+    store = telco.feature_store(spark, work_dir or new_folder(spark, "usage-table"))
+    table = store.publish_feed(telco.feature_table(spark, data_dir, "usage_feed"))
     return table.rows.select(*table.row_keys, "usage_id", *table.features)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.functions.literals import MICROSECOND_FORMATS
+from holdfast.sources.files import Folder
+
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
@@ -24,7 +27,14 @@ _WRITE_OPTIONS = {
 
 
 def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows in Spark's overwrite mode and return them as read back. Other formats are passed to Spark."""
+    """Write rows in Spark's overwrite mode and return them as read back.
+
+    A mistyped path must not wipe unrelated files, so only the output of an earlier Spark write is
+    replaced. Formats other than the four built-in ones are passed to their connector as they are.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if file_format in FILE_FORMATS and folder.names() and not (folder / "_SUCCESS").exists():
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier write")
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).mode("overwrite").save(path)
     return read_folder(rows.sparkSession, path, file_format, rows.schema)
 
@@ -45,8 +55,10 @@ def read_folder(
 
 
 def check_storage(spark: SparkSession, path: str, file_format: str = "parquet", row_count: int = 1_000) -> int:
-    """Smoke-test a cluster's access to a folder: replace it with a range of ids and count what reads back."""
-    found = replace_folder(spark.range(row_count), path, file_format).count()
+    """Smoke-test a cluster's storage: write a range of ids to a new subfolder, replace it, and count it."""
+    probe, ids = f"{path}/probe-{uuid.uuid4().hex}", spark.range(row_count)
+    replace_folder(ids, probe, file_format)
+    found = replace_folder(ids, probe, file_format).count()
     if found != row_count:
-        raise RuntimeError(f"wrote {row_count} rows to {path} but read {found}")
+        raise RuntimeError(f"wrote {row_count} rows to {probe} but read {found}")
     return found

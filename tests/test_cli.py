@@ -38,11 +38,11 @@ def test_publishing_from_the_sample_settings(spark, tiny_tables, tmp_path, monke
     monkeypatch.setenv("WORK_DIR", str(tmp_path))
     for _ in range(2):
         main(["publish", str(CONF / "publish_usage.yml")])
-    table = FeatureStore(spark, "retention")["usage"]
+    (table,) = FeatureStore(spark, "retention").values()
     published = table.rows.select(*table.row_keys, "usage_id", *table.features)
     assert_matches_sql(published, tiny_tables, expected_sql("write_feature_table"))
     rejected = "SELECT * FROM usage_feed WHERE customer_id IS NULL OR measured_at IS NULL"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/usage-quarantine"), tiny_tables, rejected)
+    assert_matches_sql(spark.table("retention.usage_quarantine"), tiny_tables, rejected)
 
 
 @pytest.mark.parametrize(

@@ -37,6 +37,14 @@ def test_a_replaced_folder_reads_back_exactly(spark, folder, file_format):
     assert_rows(replace_folder(frame, folder.path, file_format), [*rows, (None,) * 8])
 
 
+def test_unrelated_files_are_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_folder(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_storage_check_and_undeclared_schemas(spark, folder):
     assert [check_storage(spark, folder.path), check_storage(spark, folder.path)] == [1_000, 1_000]
     with pytest.raises(ValueError, match="declared schema"):
