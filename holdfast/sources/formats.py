@@ -32,8 +32,8 @@ def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") ->
     A mistyped path must not wipe unrelated files, so only the output of an earlier Spark write is
     replaced. Formats other than the four built-in ones are passed to their connector as they are.
     """
-    folder = Folder(rows.sparkSession, path)
-    if file_format in FILE_FORMATS and folder.names() and not (folder / "_SUCCESS").exists():
+    present = Folder(rows.sparkSession, path).names() if file_format in FILE_FORMATS else []
+    if not all(name.startswith("part-") for name in present):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier write")
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).mode("overwrite").save(path)
     return read_folder(rows.sparkSession, path, file_format, rows.schema)
