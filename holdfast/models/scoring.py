@@ -14,6 +14,7 @@ from holdfast.operators.columns import require_columns
 from holdfast.operators.lookups import Lookup, add_features
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.formats import replace_folder
+from holdfast.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ class Scorer:
             output.add("probabilities", ArrayType(DoubleType()))
         return output.add("prediction", self.model.schema[self.model.label].dataType)
 
-    def predict(self, inputs: DataFrame, few_rows: bool = False) -> DataFrame:
-        """One prediction per input row, with the version that made it. ``few_rows`` is as in ``add_features``."""
-        scored = self.model.score(add_features(inputs, self.lookups, self.tables, few_rows=few_rows))
+    def predict(self, inputs: DataFrame) -> DataFrame:
+        """One prediction per input row, with the version that made it. Lookups read the inputs more than once."""
+        scored = self.model.score(add_features(inputs, self.lookups, self.tables, few_rows=True))
         versioned = scored.withColumn("model_version", F.lit(self.version.version))
         return versioned.select(*self.output_schema(inputs.schema).names)
 
@@ -85,4 +86,5 @@ class Scorer:
 def score_table(requests: DataFrame, settings: ScoringSettings, output: str) -> DataFrame:
     """Score each distinct request, replace the table at ``output`` with the predictions, and return it."""
     scorer = Scorer(requests.sparkSession, settings)
-    return replace_folder(scorer.predict(scorer.inputs(requests).distinct()), output)
+    inputs = scorer.inputs(requests).distinct()
+    return replace_folder(scorer.predict(materialize(inputs) if scorer.lookups else inputs), output)

@@ -35,7 +35,7 @@ class TopicScoring(PayloadJob):
 
     def store_valid(self, parsed: DataFrame, batch: int) -> None:
         inputs = self.scorer.inputs(self.requests.valid_rows(parsed))
-        self.predictions.append(batch, self.scorer.predict(inputs, few_rows=True))
+        self.predictions.append(batch, self.scorer.predict(inputs))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -63,7 +63,7 @@ class RequestScoring(StreamJob):
             scored = KeyFilter(rows.select(*keys)).apply(self.predictions.read(), keys)
             unscored = unscored.join(scored, keys, "left_anti")
         with cached(unscored) as inputs:
-            self.predictions.append(batch, self.scorer.predict(inputs, few_rows=True))
+            self.predictions.append(batch, self.scorer.predict(inputs))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
