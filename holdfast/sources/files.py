@@ -24,6 +24,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the session's default file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -37,9 +41,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def draft(self) -> Folder:
+    def draft(self) -> FreshFolder:
         """An unused path in this folder that readers ignore until it is published."""
-        return self / f"_draft-{uuid.uuid4().hex}"
+        return FreshFolder(self, "_draft")
 
     def publish(self, draft: Folder, name: str) -> None:
         """Give a finished draft its final name in one rename, never replacing anything."""
@@ -50,11 +54,14 @@ class Folder:
             raise OSError(f"could not rename {draft.path} to {target.path}")
 
     def write_json(self, name: str, document: Any) -> None:
-        """Create a document that readers see either whole or not at all."""
+        self.write_bytes(name, json.dumps(document, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file that readers see either whole or not at all."""
         draft = self.draft()
         stream = self._system.create(draft._location, False)
         try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
@@ -65,3 +72,13 @@ class Folder:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+class FreshFolder(Folder):
+    """A path under a name that was made up just now. Only such paths can be removed."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.sources.files import Folder, FreshFolder
+
 T = TypeVar("T")
 
 
@@ -34,17 +36,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back.
 
     This cuts the lineage in a way that survives lost executors, and later steps can prune
     columns and see the true size. Without a path the table goes to the shared folder.
     """
     path = path or new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables in the shared folder that are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = FreshFolder(Folder(spark, f"{shared_folder(spark)}/holdfast"), "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, **options: str) -> DataFrame:
+        return materialize(rows, self.path(), **options)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for several actions. The lineage stays, so lost blocks are recomputed."""
