@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -16,16 +17,20 @@ from holdfast.llm.runtime import binaries, buffers, offsets_of
 # Large batches repeat more of their words.
 TOKENIZING_BATCH_BYTES = 6 << 20
 
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 128
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ~"
 
 # Bytes that begin a character which is certainly not white space.
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5]] = True
 
-# A made-up text whose ids change if a tokenizer looks across spaces or treats the ends of a text specially.
-_PROBE = "It's one of the  best,\n \n in a\t while: 12 345 ΟΔΟΣ e \N{COMBINING ACUTE ACCENT} naïve 中 文 . . don 't   <s> "
+# Made-up texts whose ids change if a tokenizer looks across spaces or treats the ends of a text specially.
+_PROBES = [
+    "It's one of the  best,\n \n in a\t while: 12 345 ",
+    "naïve ΟΔΟΣ e \N{COMBINING ACUTE ACCENT} 中 文 . . don 't   <s>\n",
+    " indented",
+]
 
 
 @dataclass(frozen=True)
@@ -57,23 +62,24 @@ class _Loaded:
     """The library's tokenizer, with the ids of the first words that this process has met."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = tokenizers.Tokenizer.from_str(tokenizer.definition)
         self._library.encode_special_tokens = True
         self._library.no_truncation()
         self._library.no_padding()
         self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        self._by_word = tokenizer.by_word and self._whole(_PROBE) == self._word_by_word(pa.array([_PROBE]))[0].tolist()
+        self._ids = self._separately([])
+        self._separator_ids = self._separately([_SEPARATOR]).values.to_numpy()
+        expected = self._separately(_PROBES).values
+        self._by_word = tokenizer.by_word and np.array_equal(self._word_by_word(pa.array(_PROBES))[0], expected)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._by_word:
             return self._word_by_word(texts)
-        lists = pa.array(map(self._whole, texts.to_pylist()), pa.large_list(pa.uint32()))
+        lists = self._separately(texts.to_pylist())
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
-    def _whole(self, text: str) -> list[int]:
-        return self._library.encode(text, add_special_tokens=False).ids
-
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = buffers(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -86,23 +92,34 @@ class _Loaded:
         return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unmet = np.flatnonzero(places < 0)
+        # The batch has fewer words than the memory, so it is the side to build a hash table of.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        # A text's first word has no space before it, and would run into the separator.
+        is_spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
+        leading, spaced = (np.flatnonzero((places < 0) & chosen) for chosen in (~is_spaced, is_spaced))
+        unmet = np.concatenate([leading, spaced])
         places[unmet] = len(self._words) + np.arange(len(unmet))
-        ids = pa.concat_arrays([self._ids, self._ask_library(words.take(unmet))])
-        if len(self._words) < _REMEMBERED_WORDS and ids.nbytes < _REMEMBERED_BYTES:
+        strings = words.take(unmet).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        groups = (strings[at : at + _WORDS_PER_CALL] for at in range(len(leading), len(unmet), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, self._separately(strings[: len(leading)]), *map(self._together, groups)])
+        if self._words.nbytes + ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(unmet)]), ids
         return ids.take(places)
 
-    def _ask_library(self, words: pa.Array) -> pa.LargeListArray:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, counts = [], np.zeros(len(strings), np.int64)
-        for at in range(0, len(strings), _WORDS_PER_CALL):
-            group = strings[at : at + _WORDS_PER_CALL]
-            encoding = self._library.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[at : at + len(group)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
-        return pa.LargeListArray.from_arrays(offsets_of(counts), pa.array(ids, pa.uint32()))
+    def _together(self, words: list[str]) -> pa.LargeListArray:
+        """A call costs more than a word, so words are sent as one text, unless their separator would be ambiguous."""
+        (encoding,) = self._library.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(ends) != len(words):
+            return self._separately(words)
+        return pa.LargeListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
+
+    def _separately(self, texts: list[str]) -> pa.LargeListArray:
+        encodings = (self._library.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.large_list(pa.uint32()))
 
 
 @lru_cache(maxsize=2)
