@@ -10,11 +10,14 @@ token is emitted once all of them begin with it. States are built when the input
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping
+from functools import lru_cache
 
 Tokens = tuple[int, ...]
 # Tokens that are complete but not yet emitted, and the bytes read of the next one.
 Guess = tuple[Tokens, bytes]
+State = tuple[Guess, ...]
 
 
 class Merges:
@@ -33,6 +36,16 @@ class Merges:
         reachable = {spelling: token for spelling, token in ranks.items() if len(spelling) == 1 or token in self.parts}
         # Every beginning of a token, mapped to the token that it spells, if any.
         self.prefixes = {spelling[:end]: None for spelling in reachable for end in range(len(spelling))} | reachable
+        self._spellings = sorted(reachable)
+
+    def may_follow(self, token: int, beginning: bytes) -> bool:
+        """Whether any token with this beginning can come after ``token``."""
+        at = bisect_left(self._spellings, beginning)
+        while at < len(self._spellings) and self._spellings[at].startswith(beginning):
+            if self.stay_apart(token, self.prefixes[self._spellings[at]]):
+                return True
+            at += 1
+        return False
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, the latest first, and see if one across the seam would have come earlier."""
@@ -52,57 +65,63 @@ class Transducer:
     """Encodes bytes from left to right, without ever going back.
 
     The lookahead is bounded by the vocabulary, not by the input. To bound memory as well, all
-    states are forgotten when there are more than ``max_states``, and built again on demand.
+    states are forgotten when there are ``max_arcs`` arcs, and built again on demand.
     """
 
-    def __init__(self, merges: Merges, max_states: int = 100_000):
+    def __init__(self, merges: Merges, max_arcs: int = 300_000):
         self._merges = merges
-        self._max_states = max_states
+        self._max_arcs = max_arcs
+        self._may_follow = lru_cache(max_arcs)(merges.may_follow)
         self._forget()
 
     @property
     def state_count(self) -> int:
-        return len(self._guesses)
+        return len(self._states)
 
-    def encode(self, data: bytes) -> Tokens:
+    def encode(self, data: bytes) -> list[int]:
         state, output = 0, []
         for byte in data:
             state, emitted = self._arcs.get(state << 8 | byte) or self._add_arc(state, byte)
             output += emitted
-        return (*output, *self._guesses[state][-1][0])
+        output += self._states[state][-1][0]
+        return output
 
     def _forget(self) -> None:
-        start: tuple[Guess, ...] = (((), b""),)
-        self._guesses = [start]
-        self._numbers = {start: 0}
+        self._states: list[State] = []
+        self._numbers: dict[State, int] = {}
         self._arcs: dict[int, tuple[int, Tokens]] = {}
+        self._number((((), b""),))
 
     def _add_arc(self, state: int, byte: int) -> tuple[int, Tokens]:
-        emitted, guesses = _settle(self._advance(self._guesses[state], bytes([byte])))
-        if len(self._guesses) >= self._max_states:
+        emitted, guesses = _settle(self._advance(self._states[state], bytes([byte])))
+        if len(self._arcs) >= self._max_arcs:
             self._forget()
             return self._number(guesses), emitted
         arc = self._arcs[state << 8 | byte] = (self._number(guesses), emitted)
         return arc
 
-    def _advance(self, guesses: tuple[Guess, ...], byte: bytes) -> list[Guess]:
+    def _advance(self, guesses: State, byte: bytes) -> list[Guess]:
         """The guesses after one more byte. Exactly one of them ends a token here, and it comes last."""
         prefixes = self._merges.prefixes
-        alive = [(tokens, longer) for tokens, partial in guesses if (longer := partial + byte) in prefixes]
+        alive = [
+            (tokens, longer)
+            for tokens, partial in guesses
+            if (longer := partial + byte) in prefixes and (not tokens or self._may_follow(tokens[-1], longer))
+        ]
         for tokens, partial in alive:
             token = prefixes[partial]
             if token is not None and (not tokens or self._merges.stay_apart(tokens[-1], token)):
                 return [*alive, ((*tokens, token), b"")]
         raise AssertionError("every byte string has an encoding")
 
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
+    def _number(self, guesses: State) -> int:
         if (number := self._numbers.get(guesses)) is None:
-            number = self._numbers[guesses] = len(self._guesses)
-            self._guesses.append(guesses)
+            number = self._numbers[guesses] = len(self._states)
+            self._states.append(guesses)
         return number
 
 
-def _settle(guesses: list[Guess]) -> tuple[Tokens, tuple[Guess, ...]]:
+def _settle(guesses: list[Guess]) -> tuple[Tokens, State]:
     """Split off the tokens that all guesses agree on."""
     lowest, highest = min(guesses)[0], max(guesses)[0]
     agreed = 0

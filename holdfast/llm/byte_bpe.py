@@ -12,17 +12,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from holdfast.llm.bpe_transducer import Merges, Transducer
-from holdfast.llm.documents import whole_text
-from holdfast.llm.runtime import batch_column, buffers, offsets_of
+from holdfast.llm.documents import spread, texts, whole_text
+from holdfast.llm.runtime import batch_column, buffers, map_batches, offsets_of
 from holdfast.llm.utf8 import Utf8Stream
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 300_000
 _LONGEST_CACHED_PIECE = 32
 _IDS_PER_FEED = 2_048
 
@@ -48,16 +48,27 @@ class ByteBpe:
 
     def encode(self, text: str | Column) -> Column:
         """The ids of a text, each match of the pattern encoded by itself. Null and empty texts have none."""
-        return batch_column(lambda texts: _encoder(self).encode(texts), "array<int>", whole_text(text))
+        return batch_column(self._encode_all, "array<int>", whole_text(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; empty for null. Unknown or null ids and broken characters give U+FFFD."""
+        return batch_column(self._decode_all, "string", ids)
 
-        def decode_all(lists: pa.ListArray) -> list[str]:
-            decoder = StreamingDecoder(self)
-            return ["" if row is None else decoder.decode(row) for row in lists.to_numpy(zero_copy_only=False)]
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, its ``ids`` and the text ``decoded`` from them, in one visit to Python."""
 
-        return batch_column(decode_all, "string", ids)
+        def there_and_back(batch: pa.RecordBatch) -> list:
+            ids = self._encode_all(batch["text"])
+            return [batch["doc_id"], ids, self._decode_all(ids)]
+
+        return map_batches(spread(texts(documents)), there_and_back, "doc_id long, ids array<int>, decoded string")
+
+    def _encode_all(self, batch: pa.Array) -> pa.ListArray:
+        return _encoder(self).encode(batch)
+
+    def _decode_all(self, lists: pa.ListArray) -> list[str]:
+        decoder = StreamingDecoder(self)
+        return ["" if ids is None else decoder.decode(ids) for ids in lists.to_numpy(zero_copy_only=False)]
 
 
 class StreamingDecoder:
@@ -101,9 +112,9 @@ class _Encoder(dict):
             self[piece] = ids
         return ids
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, batch: pa.Array) -> pa.ListArray:
         split, ids_of = self._pattern.findall, self.__getitem__
-        packed = [b"".join(map(ids_of, split(text))) for text in texts.to_numpy(zero_copy_only=False)]
+        packed = [b"".join(map(ids_of, split(text))) for text in batch.to_numpy(zero_copy_only=False)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets_of([len(row) // ids.itemsize for row in packed]), ids)
 

@@ -53,12 +53,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
     vocabulary = ByteBpe.from_file(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = spread(texts(read(spark, data_dir, "documents"))).select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.select(
+    return vocabulary.round_trip(read(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,8 +34,8 @@ def merges():
 
 @settings(deadline=None, max_examples=400)
 @given(st.text() | st.text("ab -=.0", max_size=80) | st.text("eth inrsoé", max_size=40), st.sampled_from([3, 1_000]))
-def test_the_transducer_merges_like_tiktoken_however_few_states_it_keeps(text, max_states):
-    assert list(Transducer(merges(), max_states).encode(text.encode())) == library(r"(?s).+").encode_ordinary(text)
+def test_the_transducer_merges_like_tiktoken_however_few_states_it_keeps(text, max_arcs):
+    assert list(Transducer(merges(), max_arcs).encode(text.encode())) == library(r"(?s).+").encode_ordinary(text)
 
 
 @pytest.mark.parametrize("unit", [b"a", b"-", b"the", b"0123"])
