@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def absolute(self) -> Folder:
+        """The same place under a path that means it in any session and working directory."""
+        return Folder(self.spark, self._system.makeQualified(self._location).toString())
+
     def uri(self) -> str:
         """The path with its scheme, for readers that do not know the session's default file system."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
@@ -82,3 +88,11 @@ class FreshFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise

@@ -27,16 +27,37 @@ _WRITE_OPTIONS = {
 
 
 def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write rows in Spark's overwrite mode and return them as read back.
+    """Make a folder hold just these rows, and return them as read back.
 
-    A mistyped path must not wipe unrelated files, so only the output of an earlier Spark write is
-    replaced. Formats other than the four built-in ones are passed to their connector as they are.
+    The rows go to a draft beside the folder first, so a failure leaves the earlier output in place.
+    On success that output is not deleted but kept beside it as ``_replaced-<name>-<id>``, and only the
+    output of an earlier Spark write is ever moved. Formats other than the four built-in ones are
+    left to the overwrite mode of their connector.
     """
-    present = Folder(rows.sparkSession, path).names() if file_format in FILE_FORMATS else []
-    if not all(name.startswith("part-") for name in present):
+    spark = rows.sparkSession
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
+    if file_format not in FILE_FORMATS:
+        writer.mode("overwrite").save(path)
+        return read_folder(spark, path, file_format, rows.schema)
+
+    target = Folder(spark, path).absolute()
+    if target.is_file() or not all(name.startswith("part-") for name in target.names()):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier write")
-    rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).mode("overwrite").save(path)
-    return read_folder(rows.sparkSession, path, file_format, rows.schema)
+    parent_path, _, name = target.path.rpartition("/")
+    parent = Folder(spark, parent_path)
+    draft = parent.draft()
+    with draft.removed_on_failure():
+        writer.save(draft.path)
+    earlier = f"_replaced-{name}-{uuid.uuid4().hex}"
+    if target.exists():
+        parent.publish(target, earlier)
+    try:
+        parent.publish(draft, name)
+    finally:
+        if not target.exists() and (parent / earlier).exists():
+            parent.publish(parent / earlier, name)
+    spark.catalog.refreshByPath(path)
+    return read_folder(spark, path, file_format, rows.schema)
 
 
 def read_folder(

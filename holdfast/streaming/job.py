@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources.files import Folder
+from holdfast.workspace import temporary_steps
 
 _log = logging.getLogger(__name__)
 
@@ -47,5 +48,6 @@ class StreamJob(ABC):
         return self.result()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        self.store(rows, batch)
+        with temporary_steps(self.folder.spark):
+            self.store(rows, batch)
         _log.info("%s stored batch %d in %s", type(self).__name__, batch, self.folder.path)

@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from holdfast.sources.files import Folder, FreshFolder
 
 T = TypeVar("T")
 
+_temporary: ContextVar[Scratch | None] = ContextVar("temporary_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -42,7 +46,8 @@ def materialize(rows: DataFrame, path: str | None = None, **options: str) -> Dat
     This cuts the lineage in a way that survives lost executors, and later steps can prune
     columns and see the true size. Without a path the table goes to the shared folder.
     """
-    path = path or new_folder(rows.sparkSession, "step")
+    scratch = _temporary.get()
+    path = path or (scratch.path() if scratch else new_folder(rows.sparkSession, "step"))
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -66,6 +71,17 @@ class Scratch:
         return materialize(rows, self.path(), **options)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Scratch]:
+    """For a job that stores its results itself: what it materializes without a path is removed when it ends."""
+    with Scratch(spark) as scratch:
+        token = _temporary.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _temporary.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for several actions. The lineage stays, so lost blocks are recomputed."""
@@ -86,7 +102,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Run steps that each submit Spark jobs concurrently, and return their results in order.
 
-    The steps inherit the caller's job group. If one fails, those that have not started are dropped.
+    The steps inherit the caller's job group and ``temporary_steps``. If one fails, those that have
+    not started are dropped.
     """
+    inheriting = [inheritable_thread_target(spark)(partial(copy_context().run, step)) for step in steps]
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
+        return list(pool.map(lambda step: step(), inheriting))

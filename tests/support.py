@@ -6,6 +6,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from holdfast.sources.files import Folder
+from holdfast.workspace import shared_folder
 
 
 @contextmanager
@@ -23,6 +27,14 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def leaving_no_intermediates(spark):
+    intermediates = Folder(spark, f"{shared_folder(spark)}/holdfast")
+    before = intermediates.names()
+    yield
+    assert intermediates.names() == before, set(intermediates.names()) ^ set(before)
+
+
 def sql_over(data_dir, statement):
     """Run DuckDB over a folder of Parquet tables; returns an Arrow table."""
     with duckdb.connect() as connection:
@@ -47,7 +59,8 @@ def assert_rows(frame, expected):
 
 def assert_matches_sql(frame, data_dir, statement):
     expected = sql_over(data_dir, statement)
-    assert frame.columns == expected.column_names
+    declared = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in declared], declared.simpleString()
     assert_rows(frame, tuples(expected))
 
 
