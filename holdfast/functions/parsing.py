@@ -6,6 +6,8 @@ anything into text. These expressions give null unless the input is exactly a va
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,7 +28,15 @@ from pyspark.sql.types import (
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(\.\d+)?"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+    # Unknown fields are only skipped, so they may hold numbers of any length.
+    "maxNumLen": str(2**31 - 1),
+}
+# A name that no payload can know, so that none of its fields is taken for a seal.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_text(text: Column, kind: DataType, time_separator: str = " ") -> Column:
@@ -59,15 +69,15 @@ def read_json_object(text: Column, schema: StructType) -> Column:
     turn up in their places only if there is exactly one value between them.
     """
     fields = StructType([StructField(field.name, _read_as(field.dataType)) for field in schema])
-    fields.add("_seal", LongType())
+    fields.add(_SEAL, LongType())
     envelope = StructType().add("items", ArrayType(fields)).add("_error", StringType())
     digest = F.xxhash64(text)
-    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), digest.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
     def unseal(parsed: Column) -> Column:
         first, content, last = (F.get(parsed["items"], position) for position in range(3))
-        return F.when(parsed["_error"].isNull() & (first["_seal"] == digest) & (last["_seal"] == digest), content)
+        return F.when(parsed["_error"].isNull() & (first[_SEAL] == digest) & (last[_SEAL] == digest), content)
 
     # Going through a one-element array names the parsed value, so that it is parsed only once.
     return F.get(F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), unseal), 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.parsing import parse_text
+from holdfast.operators.joins import lookup_join
+from holdfast.workspace import materialize, temporary_steps
 
 # A quoted field with inner quotes doubled, or an unquoted one.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-# The CSV reader is what can skip each file's first line. With no quoting and a separator that
-# no file contains, it hands over the other lines whole.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": "\x1f" + uuid.uuid4().hex}
 
 
 @dataclass(frozen=True)
@@ -31,21 +29,32 @@ def load_exports(
 ) -> Exports:
     """Parse the files once and store good rows and bad lines side by side under ``output``.
 
-    Each file starts with a header, blank lines are skipped, and no record spans lines. A line is
+    A file's first line is its header, lines of no length are skipped, and no record spans lines. A line is
     accepted only if it has all the fields, each empty (null) or exactly a value of its type, and
     none empty that the schema declares ``not null``. ``folder_columns`` declares the columns that
     come from subfolders named like ``file_id=7``.
     """
-    declared = StructType.fromDDL(schema)
     line_schema = StructType.fromDDL(", ".join(filter(None, ["line_text string", folder_columns])))
-    lines = spark.read.schema(line_schema).options(**_WHOLE_LINES, lineSep=line_ending).csv(folder)
-    origin = line_schema.names[1:]
+    with temporary_steps(spark):
+        lines = _below_headers(spark.read.schema(line_schema).text(folder, lineSep=line_ending))
+        return _parse_and_store(lines, StructType.fromDDL(schema), line_schema.names[1:], output)
+
+
+def _below_headers(lines: DataFrame) -> DataFrame:
+    """The lines with their ``file``. Large files are read in parts, and a header is the first line of the first.
+
+    Line numbers only hold within one scan, so the lines are stored with them before they are compared.
+    """
+    number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    numbered = materialize(lines.withColumns({"file": F.col("_metadata.file_path"), "_number": number}))
+    headers = materialize(numbered.groupBy("file").agg(F.min("_number").alias("_header")))
+    marked = lookup_join(numbered, ["file"], headers, ["file"])
+    return marked.where(~F.col("_number").eqNullSafe(F.col("_header")) & (F.col("line_text") != ""))
+
+
+def _parse_and_store(lines: DataFrame, declared: StructType, origin: list[str], output: str) -> Exports:
     as_text = StructType([StructField(name, StringType()) for name in declared.names])
-    split = lines.select(
-        "*",
-        F.col("_metadata.file_path").alias("file"),
-        F.from_csv("line_text", as_text.toDDL(), {"escape": '"'}).alias("_text"),
-    )
+    split = lines.withColumn("_text", F.from_csv("line_text", as_text.toDDL(), {"escape": '"'}))
     text = F.col("_text")
     typed = split.withColumns({field.name: parse_text(text[field.name], field.dataType) for field in declared})
 
@@ -62,7 +71,7 @@ def load_exports(
         F.when(rejected, "quarantined").otherwise("accepted").alias("status"),
     )
     checked.write.partitionBy("status").parquet(output)
-    stored = spark.read.schema(checked.schema).parquet(output)
+    stored = lines.sparkSession.read.schema(checked.schema).parquet(output)
     return Exports(
         stored.where(F.col("status") == "accepted").select(*origin, *declared.names),
         stored.where(F.col("status") == "quarantined").select(*origin, "file", "line_text", "problem"),
