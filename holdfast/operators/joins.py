@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructType
 
 from holdfast.functions.literals import exact_json, literal_from_json
 from holdfast.operators.ordering import Slices
@@ -15,6 +15,7 @@ from holdfast.operators.ordering import Slices
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 _BYTES_PER_HASH = 16
+_LISTED_KEYS = 1_024
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -77,21 +78,26 @@ def _equal(left: Sequence[str], right: Sequence[str], match_nulls: bool = True)
 class KeyFilter:
     """A cheap first cut: it keeps every row with a wanted key, and perhaps some others.
 
-    The span of the last key column is pushed down, so that Parquet skips the files outside it. If
-    the keys are counted to be few, their hashes, which unlike keys have a known size, are broadcast.
+    The span of the last key column is pushed down, so that Parquet skips the files outside it; a few
+    whole numbers are pushed down one by one, so that it also skips the pages between them. If the keys
+    are counted to be few, their hashes, which unlike keys have a known size, are broadcast.
     """
 
     def __init__(self, wanted: DataFrame):
         last = wanted.schema[-1]
         count, span = wanted.agg(F.count("*"), exact_json(F.array(F.min(last.name), F.max(last.name)))).first()
         self._span = literal_from_json(span, ArrayType(last.dataType))
-        self._hashes = None
+        self._hashes, self._listed = None, ""
+        if isinstance(last.dataType, IntegralType) and count <= _LISTED_KEYS:
+            self._listed = ", ".join({str(key) for (key,) in wanted.select(last.name).dropna().collect()})
         if may_broadcast(wanted.sparkSession, count * _BYTES_PER_HASH):
             self._hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")))
 
     def apply(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Filter on ``keys``, which must have the types of the wanted columns."""
         rows = rows.where(F.col(keys[-1]).between(self._span[0], self._span[1]))
+        if self._listed:
+            rows = rows.where(f"`{keys[-1]}` IN ({self._listed})")
         if self._hashes is None:
             return rows
         return rows.join(self._hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

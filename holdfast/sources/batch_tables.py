@@ -9,18 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from holdfast.functions.reshape import stack
 from holdfast.operators.joins import KeyFilter
 from holdfast.operators.ordering import latest_per_key
 from holdfast.sources.files import Folder
 from holdfast.workspace import small_table
 
+FAN_IN = 12
+
 _BATCH = "batch"
 _SUMMARY = "_summary.json"
+_LAYERS = "layers"
 
 
 class AppendTable:
@@ -50,16 +57,86 @@ class AppendTable:
         return self.folder.read_json(f"{_BATCH}={batch}/{_SUMMARY}")
 
     def read(self) -> DataFrame:
-        return self.read_numbered(self.batches()).drop(_BATCH)
+        return self._open([self.folder.path] if self.folder.exists() else []).drop(_BATCH)
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their number in column ``batch``."""
+        return self._open([self.path_of(batch) for batch in batches])
+
+    def path_of(self, batch: int) -> str:
+        return f"{self.folder.path}/{_BATCH}={batch}"
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batches:
+        if not paths:
             return small_table(spark, [], schema.toDDL())
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{_BATCH}={batch}" for batch in batches))
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+
+class SearchedTable(AppendTable):
+    """A growing table that every new batch has to search, at a cost that does not grow with its batches.
+
+    Each ``fan_in`` batches are also written as one layer sorted by ``keys``, each ``fan_in`` such layers
+    as one of the next level, and so on, in a folder beside the table's. Every batch records the few
+    layers that make up the table after it, so that finding them takes one small file and no listing.
+
+    Args:
+        fold: Can drop superseded rows, told by their ``batch``, when layers are merged.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        fan_in: int = FAN_IN,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(folder, schema)
+        self._keys, self._fan_in, self._fold = keys, fan_in, fold
+        self._written: int | None = None
+
+    def latest(self) -> int | None:
+        """The newest batch. A table has one writer, which needs to list it only before its first batch."""
+        return max(self.batches(), default=None) if self._written is None else self._written
+
+    def append(self, batch: int, rows: DataFrame, summarise: Callable[[], dict] | None = None) -> None:
+        if self.has(batch):
+            return
+        layers = self._layers()
+        if layers and batch < layers[-1][1]:
+            raise ValueError(f"batch {batch} is older than the latest batch of {self.folder.path}")
+        while len(layers) >= self._fan_in and layers[-self._fan_in][0] == layers[-1][0]:
+            level, last = layers[-1]
+            merged = self._fold(self._read(layers[-self._fan_in :])).repartitionByRange(*self._keys)
+            self._level(level + 1).append(last, merged.sortWithinPartitions(*self._keys))
+            layers[-self._fan_in :] = [(level + 1, last)]
+        super().append(batch, rows, lambda: {**(summarise or dict)(), _LAYERS: [*layers, (0, batch)]})
+        self._written = batch
+
+    def search(self) -> DataFrame:
+        """All rows from few folders. ``batch`` is that of their layer, which keeps their order in time."""
+        return self._read(self._layers())
+
+    def oldest_and_later(self) -> tuple[DataFrame, DataFrame | None]:
+        """``search`` in two parts: the oldest layer, which is the largest, and any others."""
+        layers = self._layers()
+        return self._read(layers[:1]), self._read(layers[1:]) if layers[1:] else None
+
+    def _layers(self) -> list[tuple[int, int]]:
+        """The level and the last batch of each layer, oldest first."""
+        latest = self.latest()
+        return [] if latest is None else self.summary(latest)[_LAYERS]
+
+    def _level(self, level: int) -> AppendTable:
+        folder = Folder(self.folder.spark, f"{self.folder.path}_sorted/level{level}") if level else self.folder
+        return AppendTable(folder, self.schema)
+
+    def _read(self, layers: Sequence[tuple[int, int]]) -> DataFrame:
+        levels = groupby(layers, itemgetter(0))
+        parts = [self._level(level).read_numbered([batch for _, batch in same]) for level, same in levels]
+        return stack(parts or [self.read_numbered([])])
 
 
 @dataclass(frozen=True)
@@ -78,8 +155,7 @@ class KeyedTable:
     """A table with one row per key, kept current by merges. Keys are never null.
 
     A merge is one aggregation over the batch and the stored rows it may touch, and writes only
-    the rows that change. The changes are folded into a new snapshot once they span
-    ``compact_after`` batches and a tenth of the table, which keeps the cost per change constant.
+    the rows that change. The changes form a ``SearchedTable`` whose layers keep each key's latest row.
 
     Args:
         keys: The last one should be a time or a growing id, so that merges can skip old files.
@@ -94,11 +170,11 @@ class KeyedTable:
         keys: Sequence[str],
         rank: Sequence[str] = (),
         totals: Sequence[str] = (),
-        compact_after: int = 50,
+        fan_in: int = FAN_IN,
     ):
-        self._changes = AppendTable(folder / "changes", schema)
-        self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._totals, self._compact_after = totals, compact_after
+        newest = partial(latest_per_key, keys=keys, order=[_BATCH])
+        self._changes = SearchedTable(folder / "changes", schema, keys[::-1], fan_in, newest)
+        self._totals = totals
         self.schema = self._changes.schema
         self.keys = list(keys)
         self._values = [*rank, *(name for name in self.schema.names if name not in (*keys, *rank))]
@@ -110,14 +186,18 @@ class KeyedTable:
         return self._changes.has(batch)
 
     def summary(self, batch: int) -> MergeSummary:
-        return MergeSummary(**self._changes.summary(batch))
+        return MergeSummary(**{name: value for name, value in self._changes.summary(batch).items() if name != _LAYERS})
+
+    def latest_summary(self) -> MergeSummary:
+        latest = self._changes.latest()
+        return MergeSummary() if latest is None else self.summary(latest)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` can filter them early, on columns that merges never change."""
-        base, recent = self._layers()
-        current = narrow(base)
-        if recent:
-            changes = narrow(self._changes.read_numbered(recent))
+        oldest, later = self._changes.oldest_and_later()
+        current = narrow(oldest)
+        if later is not None:
+            changes = narrow(later)
             current = current.join(changes, self.keys, "left_anti").unionByName(
                 latest_per_key(changes, self.keys, [_BATCH])
             )
@@ -136,42 +216,13 @@ class KeyedTable:
         key's rows in the batch, and ``combine`` takes its stored values and that offer.
         """
         if not self.has(batch):
-            earlier = self.batches()
-            if earlier and batch < earlier[-1]:
-                raise ValueError(f"batch {batch} is older than the latest batch of {self._changes.folder.path}")
-            before = self.summary(earlier[-1]) if earlier else MergeSummary()
+            before = self.latest_summary()
             stored, offered = F.col("_stored"), F.col("_offered")
             paired = self._pair_with_stored(rows, offer, table_is_empty=not before.table_rows)
             merged = F.when(stored.isNull(), offered).otherwise(combine(stored, offered))
             self._write_changes(batch, paired.withColumn("_merged", merged), before)
-        if self._compaction_is_due():
-            self.compact()
         return self.summary(batch)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which the earlier rows are no longer read."""
-        if batches := self._uncompacted():
-            layout = self.keys[::-1]
-            self._snapshots.append(batches[-1], self.read().repartitionByRange(*layout).sortWithinPartitions(*layout))
-
-    def _compaction_is_due(self) -> bool:
-        recent, snapshots = self._uncompacted(), self._snapshots.batches()
-        if len(recent) < self._compact_after:
-            return False
-        now, then = self.summary(recent[-1]), self.summary(snapshots[-1]) if snapshots else MergeSummary()
-        return now.rows_written - then.rows_written >= now.table_rows / 10
-
-    def _uncompacted(self) -> list[int]:
-        latest = max(self._snapshots.batches(), default=-1)
-        return [batch for batch in self.batches() if batch > latest]
-
-    def _layers(self) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, for which the first batch stands in until there is one, and the batches after it."""
-        snapshots, batches = self._snapshots.batches()[-1:], self.batches()
-        if snapshots:
-            return self._snapshots.read_numbered(snapshots), [batch for batch in batches if batch > snapshots[0]]
-        return self._changes.read_numbered(batches[:1]), batches[1:]
-
     def _pair_with_stored(self, rows: DataFrame, offer: Callable[[Column], Column], table_is_empty: bool) -> DataFrame:
         """One row per key of the batch, with the structs ``_offered`` and ``_stored``."""
         values, finest_first = F.struct(*self._values), self.keys[::-1]
@@ -180,9 +231,7 @@ class KeyedTable:
         if table_is_empty:
             nothing = F.lit(None).cast(offers.schema["_offered"].dataType)
             return offers.groupBy(*finest_first).agg(offered, nothing.alias("_stored"))
-        base, recent = self._layers()
-        layers = base.unionByName(self._changes.read_numbered(recent))
-        touched = KeyFilter(rows.select(*self.keys)).apply(layers, self.keys)
+        touched = KeyFilter(rows.select(*self.keys)).apply(self._changes.search(), self.keys)
         return (
             offers.unionByName(touched.select(*self.keys, _BATCH, values.alias("_stored")), allowMissingColumns=True)
             .groupBy(*finest_first)

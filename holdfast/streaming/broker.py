@@ -22,6 +22,7 @@ RECORD_SCHEMA = (
     f"record_key binary, record_value binary, headers {_HEADERS}"
 )
 PARTITION = ("topic", "partition_no")
+_BACKLOG_END = "topic string, partition_no int, backlog_end bigint"
 # A long backlog of files is worked off in steps of this size, each committed on its own.
 _BYTES_PER_BATCH = 100 << 30
 
@@ -96,14 +97,20 @@ class RecordFiles:
         if subscription.starting_offsets == "earliest":
             return records
 
-        backlog_ends = AppendTable(
-            job_folder / "starting_offsets", "topic string, partition_no int, backlog_end bigint"
-        )
-        if not backlog_ends.has(0):
+        file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+        per_file = AppendTable(job_folder / "backlog_files", f"file bigint, {_BACKLOG_END}")
+        ends = AppendTable(job_folder / "starting_offsets", _BACKLOG_END)
+        if not per_file.has(0):
             backlog = spark.read.schema(RECORD_SCHEMA).parquet(self.path).where(subscribed)
-            backlog_ends.append(0, backlog.groupBy(*PARTITION).agg(F.max("record_offset").alias("backlog_end")))
+            last_offset = F.max("record_offset").alias("backlog_end")
+            per_file.append(0, backlog.groupBy(file.alias("file"), *PARTITION).agg(last_offset))
+        ends.append(0, per_file.read().groupBy(*PARTITION).agg(F.max("backlog_end").alias("backlog_end")))
+
+        # Spark applies this filter to its list of files, which it holds anyway, so the backlog is never opened.
+        if skipped := [str(name) for (name,) in per_file.read().select("file").distinct().collect()]:
+            records = records.withColumn("_file", file).where(f"_file NOT IN ({', '.join(skipped)})").drop("_file")
         is_new = F.col("backlog_end").isNull() | (F.col("record_offset") > F.col("backlog_end"))
-        return lookup_join(records, PARTITION, backlog_ends.read(), PARTITION).where(is_new).drop("backlog_end")
+        return lookup_join(records, PARTITION, ends.read(), PARTITION).where(is_new).drop("backlog_end")
 
 
 def arriving_files(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = _BYTES_PER_BATCH) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.scores import DECISION_THRESHOLD, surprise, usable_binary
 from holdfast.models.scoring import Scorer, ScoringSettings
 from holdfast.operators.joins import KeyFilter
-from holdfast.sources.batch_tables import AppendTable, KeyedTable
+from holdfast.sources.batch_tables import AppendTable, KeyedTable, SearchedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.payloads import Payload, PayloadJob
@@ -47,9 +47,8 @@ class RequestScoring(StreamJob):
     def __init__(self, folder: Folder, request_schema: str, settings: ScoringSettings):
         super().__init__(folder)
         self.scorer = Scorer(folder.spark, settings)
-        self.predictions = AppendTable(
-            folder / "predictions", self.scorer.output_schema(StructType.fromDDL(request_schema))
-        )
+        schema = self.scorer.output_schema(StructType.fromDDL(request_schema))
+        self.predictions = SearchedTable(folder / "predictions", schema, settings.keys[::-1])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.scorer.inputs(stream)
@@ -59,8 +58,8 @@ class RequestScoring(StreamJob):
             return
         keys = list(self.scorer.settings.keys)
         unscored = rows.distinct()
-        if self.predictions.batches():
-            scored = KeyFilter(rows.select(*keys)).apply(self.predictions.read(), keys)
+        if self.predictions.latest() is not None:
+            scored = KeyFilter(rows.select(*keys)).apply(self.predictions.search(), keys)
             unscored = unscored.join(scored, keys, "left_anti")
         with cached(unscored) as inputs:
             self.predictions.append(batch, self.scorer.predict(inputs))

@@ -17,7 +17,7 @@ from holdfast.functions.missing import all_filled
 from holdfast.operators.asof import History, two_clock_join
 from holdfast.operators.joins import KeyFilter, lookup_join
 from holdfast.operators.ordering import latest_per_key
-from holdfast.sources.batch_tables import AppendTable, KeyedTable
+from holdfast.sources.batch_tables import KeyedTable, SearchedTable
 from holdfast.sources.files import Folder
 from holdfast.streaming.payloads import SEND_ORDER, Payload, PayloadJob
 from holdfast.workspace import cached
@@ -83,7 +83,7 @@ class LiveLookup(PayloadJob):
         self.keys, self.request_time, self.reading_time = list(keys), request_time, reading_time
         self.features = [name for name in readings.schema.names if name not in (*keys, reading_time)]
         self.ranked = [reading_time, *SEND_ORDER, *self.features]
-        self.history = AppendTable(folder / "readings", readings.row_schema)
+        self.history = SearchedTable(folder / "readings", readings.row_schema, [*self.keys[::-1], *SEND_ORDER])
         reading = StructType([self.history.schema[name] for name in self.ranked])
         # A record's time is fixed by its offset. As the last key it lets merges skip files.
         self.enriched = KeyedTable(folder / "enriched", requests.row_schema.add("reading", reading), SEND_ORDER[::-1])
@@ -94,7 +94,7 @@ class LiveLookup(PayloadJob):
         if self.enriched.has(batch):
             return
         pending = self.requests.valid_rows(parsed)
-        if self.enriched.batches():
+        if self.enriched.latest_summary().table_rows:
             pending = pending.unionByName(self._overtaken_by(new_readings))
         with cached(pending):
             history = History(self._candidates_for(pending), self.keys, self.reading_time, self.ranked)
@@ -108,7 +108,7 @@ class LiveLookup(PayloadJob):
 
     def _candidates_for(self, requests: DataFrame) -> DataFrame:
         """The stored readings that may serve these requests. Of those early enough for all, only the best can."""
-        readings = KeyFilter(requests.select(*self.keys)).apply(self.history.read(), self.keys)
+        readings = KeyFilter(requests.select(*self.keys)).apply(self.history.search(), self.keys)
         readings = readings.where(all_filled([*self.keys, self.reading_time]))
         first = measured(requests, time=F.min(self.request_time), sent=F.min("record_ts"))
         early = (F.col(self.reading_time) <= first["time"]) & (F.col("record_ts") <= first["sent"])

@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,7 +15,7 @@ from holdfast.streaming.payloads import Payload
 from holdfast.streaming.records import Landing
 from holdfast.streaming.tables import DistinctRequests
 from holdfast.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, forget_last_commit
+from tests.support import assert_matches_sql, assert_rows, forget_last_commit, leaving_no_intermediates
 
 ORDERS = Payload(
     "orders",
@@ -35,6 +36,8 @@ def records(spark, payloads, topic="orders", partition=0, first_offset=0):
 def test_well_formed_payloads_are_typed(spark):
     cases = [
         ('{"id": 1}', {}),
+        ('{"id":1,"_seal":"x","_error":"y"}', {}),
+        ('{"id":1,"extra":' + "7" * 1_200 + "}", {}),
         (' {\n"note" : null, "price": null, "extra": [{"id": "x"}], "id":1 }\n', {}),
         ('{"id":1,"small":-32768,"price":7,"ratio":2}', {"small": -32768, "price": Decimal("7.00"), "ratio": 2.0}),
         (
@@ -110,6 +113,19 @@ def test_a_subscription_skips_the_backlog_only_once(spark, folder):
     assert_rows(job.result().select("record_key", "record_value").distinct(), [(b"\xff\x00", b"\xfe\x00")])
 
 
+def test_a_start_at_latest_never_opens_the_backlog_for_its_payloads(spark, folder):
+    inbox = (folder / "inbox").path
+    records(spark, ["old"] * 3).coalesce(1).write.parquet(inbox)
+    stream = RecordFiles(inbox).subscribe(Subscription(["orders"]), folder)
+    # The backlog is deliberately corrupted for the test, so that reading it would fail.
+    (backlog,) = Path(inbox).glob("part-*")
+    status = backlog.stat()
+    backlog.write_bytes(bytes(status.st_size))
+    os.utime(backlog, ns=(status.st_atime_ns, status.st_mtime_ns))
+    records(spark, ["old", "new"], first_offset=2).write.mode("append").parquet(inbox)
+    assert_rows(Landing(folder).catch_up(stream).select("record_value"), [(b"new",)])
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
@@ -128,7 +144,8 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, tables, tmp_pa
     inbox.mkdir(parents=True)
     for wave in range(3):
         pq.write_table(rows.take(order[wave::3]), inbox / f"wave-{wave}.parquet")
-        result = jobs()[name](spark, str(inbox.parent), str(tmp_path / "work"))
+        with leaving_no_intermediates(spark):
+            result = jobs()[name](spark, str(inbox.parent), str(tmp_path / "work"))
         if wave == 1:
             forget_last_commit(tmp_path / "work")
     assert_matches_sql(result, tables, expected_sql(name))
