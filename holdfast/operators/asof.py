@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import all_filled
-from holdfast.functions.reshape import stack
+from holdfast.functions.reshape import one_row_each, stack
 from holdfast.operators.ordering import SLICE, Slices, running_totals
 from holdfast.workspace import materialize
 
@@ -58,8 +58,7 @@ def as_of_join(rows: DataFrame, keys: Sequence[str], time: str, histories: Mappi
     Only identical rows cannot be spread over tasks, so heaps of copies should be removed first.
     """
     key_names = _key_names(keys)
-    versions = stack([history.entries(name) for name, history in histories.items()])
-    versions = versions.withColumn(_TURN, F.lit(None).cast("bigint"))
+    versions = _entries(histories).withColumn(_TURN, F.lit(None).cast("bigint"))
     # At equal times the versions, whose turn is null, come first. The hash lets cuts fall
     # even between rows that share both key and time.
     probes = rows.select(
@@ -135,6 +134,19 @@ def two_clock_join(
     return matched.groupBy(*rows.columns).agg(F.max(F.col(name)[name]).alias(name))
 
 
+def _entries(histories: Mapping[str, History]) -> DataFrame:
+    """The entries of all histories. Those that are views in time of the same rows come from a single scan."""
+    first, *others = histories.values()
+    are_views = all(view.rows is first.rows and view.keys == first.keys and view.since for view in histories.values())
+    if not (others and are_views):
+        return stack([history.entries(name) for name, history in histories.items()])
+    entries = one_row_each(
+        {_AT: F.col(view.since), **dict.fromkeys(histories), name: F.struct(*view.columns)}
+        for name, view in histories.items()
+    )
+    return first.rows.where(all_filled(first.keys)).select(*_as_keys(first.keys), entries).where(all_filled([_AT]))
+
+
 def _blocks(levels: Column, multiple_at: Callable[[Column], Column]) -> Column:
     """The tree's blocks are named by their last number, an odd multiple of their length."""
     odd = F.filter(levels, lambda level: multiple_at(level) % 2 == 1)

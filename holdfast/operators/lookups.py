@@ -96,9 +96,9 @@ def final_and_known(rows: DataFrame, lookup: Lookup, table: FeatureTable, arriva
     """
     _check(rows, [(lookup, table)])
     times = [table.timestamp_key, arrival]
-    arrived = table.rows.where(all_filled(times)).withColumn("_known_since", F.greatest(*times))
-    known = replace(table.history(lookup.outputs(table)), rows=arrived, since="_known_since")
-    return as_of_join(rows, lookup.keys, lookup.time, {"final": table.history([]), "known": known})
+    timed = replace(table, rows=table.rows.withColumn("_known_since", F.when(all_filled(times), F.greatest(*times))))
+    known = replace(timed.history(lookup.outputs(table)), since="_known_since")
+    return as_of_join(rows, lookup.keys, lookup.time, {"final": timed.history([]), "known": known})
 
 
 def monthly_coverage(

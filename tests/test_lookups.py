@@ -9,6 +9,7 @@ from holdfast.operators.feature_tables import FeatureTable, newest_features
 from holdfast.operators.joins import BROADCAST_LIMIT, lookup_join
 from holdfast.operators.lookups import Lookup, add_features, final_and_known, monthly_coverage
 from holdfast.operators.ordering import ROWS_PER_SLICE
+from holdfast.plans import jobs
 from holdfast.workspace import small_table
 from tests.support import assert_rows, physical_plan, session_settings
 
@@ -189,3 +190,9 @@ def test_newest_features_cover_the_entities_of_every_table(spark):
         newest_features([profiles, versions]),
         [(1, "gold", day(2), None), (2, None, None, None), (3, None, day(1), 3.0)],
     )
+
+
+def test_a_second_view_of_a_feed_costs_no_further_scan(spark, tiny_tables, as_if_large):
+    plans = (physical_plan(jobs()[f"point_in_time_{name}"](spark, tiny_tables)) for name in ("raw_feed", "as_loaded"))
+    one_view, two_views = (plan.count("FileScan parquet") for plan in plans)
+    assert one_view == two_views
