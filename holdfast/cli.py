@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from holdfast.models.promotion import promote_on_gain
 from holdfast.models.scoring import ScoringSettings, score_table
 from holdfast.models.store import ARCHIVED, PRODUCTION, STAGING, ModelStore
 from holdfast.models.training import TrainingSettings, train
@@ -43,11 +44,26 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a source as a feature table, applying its corrections and quarantining rows without a key."""
     settings = read_settings(arguments.settings)
-    check_names(settings, "publish", ["source", "database", "location", "table"])
+    check_names(settings, "publish", ["source", "database", "table"])
     feed = build(FeatureTable, {**settings["table"], "rows": source_from(settings["source"]).read(spark)})
-    store = FeatureStore.create(spark, settings["database"], settings["location"])
-    table = store.publish_feed(feed)
-    print(f"published {table.rows.count()} rows as {store.database}.{table.name}")
+    table = FeatureStore(spark, settings["database"]).publish_feed(feed)
+    print(f"published {table.rows.count()} rows as {table.name} in {settings['database']}")
+
+
+def _extend(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add to a published feature table the rows of a source that it lacks; takes the settings of publish."""
+    settings = read_settings(arguments.settings)
+    check_names(settings, "extend", ["source", "database", "table"])
+    rows = source_from(settings["source"]).read(spark)
+    table = FeatureStore(spark, settings["database"]).extend(settings["table"]["name"], rows)
+    print(f"{table.name} now has {table.rows.count()} rows")
+
+
+def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move the Staging version to Production if it ranks the source's rows better, beyond noise."""
+    settings = read_settings(arguments.settings)
+    check_names(settings, "promote", ["source", "keys", "store", "model_name"], optional=["standard_errors"])
+    print(promote_on_gain(source_from(settings.pop("source")).read(spark), **settings))
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -110,8 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for name, command in (("publish", _publish), ("train", _train), ("score", _score), ("consume", _consume)):
-        add(name, command).add_argument("settings", help="a YAML or JSON file")
+    for command in (_publish, _extend, _train, _promote, _score, _consume):
+        add(command.__name__.lstrip("_"), command).add_argument("settings", help="a YAML or JSON file")
 
     stage = add("stage", _stage)
     stage.add_argument("store")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -19,7 +19,7 @@ from holdfast.models.forest import CLASS_NO, PROBABILITIES, VECTOR, Forest, Fore
 from holdfast.operators.columns import Roles, require_columns
 from holdfast.operators.lookups import Lookup
 from holdfast.operators.preparation import Preparation
-from holdfast.operators.splits import MAX_CLASSES
+from holdfast.operators.splits import MAX_CLASSES, class_limit
 from holdfast.sources.files import Folder
 from holdfast.workspace import in_parallel, small_table
 
@@ -58,6 +58,7 @@ class Classifier:
         schema: The features and, last, the label, as they were in training.
         class_sizes: The training rows of each class, in the order of the probabilities.
         lookups: Where the features came from that scoring input need not bring along.
+        feature_database: The folder of the ``FeatureStore`` that holds their tables.
     """
 
     schema: StructType
@@ -81,7 +82,7 @@ class Classifier:
             class_sizes=dict(stored["class_sizes"]),
             settings=ForestSettings(**stored["settings"]),
             preparation=Preparation.load(folder / "preparation"),
-            forest=Forest.load((folder / "forest").path, stored["forest"]),
+            forest=Forest.load((folder / "forest").path, stored["trees_at_depth_limit"]),
             lookups=tuple(Lookup(**fields) for fields in stored["lookups"]),
             feature_database=stored["feature_database"],
         )
@@ -97,7 +98,7 @@ class Classifier:
             "schema": self.schema.jsonValue(),
             "class_sizes": list(self.class_sizes.items()),
             "settings": asdict(self.settings),
-            "forest": self.forest.kind,
+            "trees_at_depth_limit": self.forest.trees_at_depth_limit,
             "lookups": [asdict(lookup) for lookup in self.lookups],
             "feature_database": self.feature_database,
         }
@@ -174,9 +175,10 @@ class Trainer:
     preparation: Preparation
 
     @classmethod
-    def on(cls, rows: DataFrame, target: Target) -> Trainer:
+    def on(cls, rows: DataFrame, target: Target, class_sizes: Mapping[Any, int] | None = None) -> Trainer:
+        """``class_sizes`` saves counting the rows, if a split has just fixed them."""
         target.check(rows.schema)
-        sizes = _class_sizes(rows, target.label)
+        sizes = dict(sorted((class_sizes or _class_sizes(rows, target.label)).items()))
         return cls(rows, target, sizes, Preparation.fit(rows, target.features, row_count=sum(sizes.values())))
 
     def keeping(self, features: Sequence[str]) -> Trainer:
@@ -212,12 +214,13 @@ def _task_count(row_count: int) -> int:
 
 
 def _class_sizes(rows: DataFrame, label: str) -> dict[Any, int]:
-    sizes = dict(rows.groupBy(label).agg(F.count("*")).limit(MAX_CLASSES + 1).collect())
+    limit = class_limit(rows.sparkSession)
+    sizes = dict(rows.groupBy(label).agg(F.count("*")).limit(limit + 1).collect())
     if any(value is None or value != value for value in sizes):
         raise ValueError(f"label {label} is missing in some rows; set them aside first")
-    if not 2 <= len(sizes) <= MAX_CLASSES:
-        raise ValueError(f"training needs between 2 and {MAX_CLASSES} classes of {label}")
-    return dict(sorted(sizes.items()))
+    if not 2 <= len(sizes) <= limit:
+        raise ValueError(f"training needs between 2 and {limit} classes of {label}; {MAX_CLASSES} sets the limit")
+    return sizes
 
 
 def _class_list(schema: StructType, classes: list) -> Column:

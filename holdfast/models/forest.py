@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -10,11 +11,14 @@ from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VECTOR, CLASS_NO, PROBABILITIES = "_vector", "class_no", "probabilities"
+from holdfast.models.unpruned import fit_unpruned
+
+VECTOR, CLASS_NO, PROBABILITIES, LEAVES = "_vector", "class_no", "probabilities", "leaves"
+
+_log = logging.getLogger(__name__)
 
 _WEIGHT, _OUTPUT = "_weight", "_output"
 _DEEPEST_TREE = 30
@@ -27,11 +31,14 @@ class ForestSettings:
     """How to grow the forest. Whole numbers are counts; fractions are shares of the rows or slots.
 
     Attributes:
-        max_depth: None grows trees as deep as MLlib allows, which is 30.
+        max_depth: None grows trees as deep as MLlib allows, which is 30. A model records
+            how many of its trees reached that limit.
         max_features: The slots tried at each node: ``auto`` or ``sqrt``, ``log2``, a number, or None for all.
         max_samples: The expected size of each tree's bootstrap sample; None for as many as there are rows.
         class_weight: ``balanced`` to give all classes the same total weight, or a weight per class.
-        max_bins: Numeric features are split at up to this many quantiles.
+        max_bins: Numeric features are split at up to this many quantiles, which MLlib takes from a sample.
+        min_impurity_decrease: The least decrease of a split, weighted by its node's share of the rows.
+        n_jobs: Accepted, like ``verbose``, so that common settings files work; neither has any effect.
     """
 
     n_estimators: int = 100
@@ -45,6 +52,9 @@ class ForestSettings:
     min_weight_fraction_leaf: float = 0.0
     class_weight: str | Mapping[Any, float] | None = None
     max_bins: int = 32
+    min_impurity_decrease: float = 0.0
+    n_jobs: int | None = None
+    verbose: int = 0
 
     def __post_init__(self):
         weights = self.class_weight
@@ -62,6 +72,7 @@ class ForestSettings:
             or isinstance(weights, Mapping)
             and all(weight > 0 for weight in weights.values()),
             "max_bins": _is_count(self.max_bins) and self.max_bins >= 2,
+            "min_impurity_decrease": self.min_impurity_decrease >= 0,
         }
         unsupported = {name: getattr(self, name) for name, fine in supported.items() if not fine}
         if unsupported:
@@ -96,14 +107,10 @@ class TreeShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest whose class probabilities are the mean class shares of a row's leaves.
-
-    MLlib's classifier merges sibling leaves that favour the same class, which flattens the
-    probabilities of a rare class. The variance of a 0/1 label is half its Gini impurity, so for
-    two classes a regression forest picks the same splits and keeps all its leaves.
-    """
+    """A fitted forest whose class probabilities are the mean class shares of a row's leaves."""
 
-    model: RandomForestRegressionModel | RandomForestClassificationModel
+    model: RandomForestClassificationModel
+    trees_at_depth_limit: int = 0
 
     @classmethod
     def grow(cls, points: DataFrame, width: int, class_sizes: Mapping[Any, int], settings: ForestSettings) -> Forest:
@@ -112,13 +119,12 @@ class Forest:
         leaf, sample = settings.min_samples_leaf, settings.max_samples or 1.0
         if sample > row_count:
             raise ValueError(f"max_samples is {sample}, but there are only {row_count} training rows")
-        if len(class_sizes) == 2 and settings.criterion == "gini":
-            learner = RandomForestRegressor(predictionCol=_OUTPUT)
-        else:
-            learner = RandomForestClassifier(
-                impurity=settings.criterion, probabilityCol=_OUTPUT, rawPredictionCol="_votes", predictionCol="_winner"
-            )
-        learner.setParams(
+        learner = RandomForestClassifier(
+            probabilityCol=_OUTPUT,
+            rawPredictionCol="",
+            predictionCol="",
+            impurity=settings.criterion,
+            minInfoGain=settings.min_impurity_decrease,
             featuresCol=VECTOR,
             labelCol=CLASS_NO,
             numTrees=settings.n_estimators,
@@ -136,22 +142,23 @@ class Forest:
             steps = [round(weight / min(weights) * _WEIGHT_STEPS) / _WEIGHT_STEPS for weight in weights]
             points = points.withColumn(_WEIGHT, F.get(F.lit(steps), CLASS_NO))
             learner.setWeightCol(_WEIGHT)
-        return cls(learner.fit(points))
+        model = fit_unpruned(learner, points, len(class_sizes), settings.min_impurity_decrease)
+        stopped = 0 if settings.max_depth else sum(tree.depth == _DEEPEST_TREE for tree in model.trees)
+        if stopped:
+            _log.warning("max_depth is unlimited, but %d trees were stopped at depth %d", stopped, _DEEPEST_TREE)
+        return cls(model, stopped)
 
     @classmethod
-    def load(cls, path: str, kind: str) -> Forest:
-        kinds = {model.__name__: model for model in (RandomForestRegressionModel, RandomForestClassificationModel)}
-        return cls(kinds[kind].load(path))
-
-    @property
-    def kind(self) -> str:
-        return type(self.model).__name__
+    def load(cls, path: str, trees_at_depth_limit: int) -> Forest:
+        return cls(RandomForestClassificationModel.load(path), trees_at_depth_limit)
 
     def with_probabilities(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
-        output = F.col(_OUTPUT)
-        two_class = isinstance(self.model, RandomForestRegressionModel)
-        probabilities = F.array(1 - output, output) if two_class else vector_to_array(output)
-        return self.model.transform(points).select(*keep, probabilities.alias(PROBABILITIES))
+        return self.model.transform(points).select(*keep, vector_to_array(F.col(_OUTPUT)).alias(PROBABILITIES))
+
+    def with_leaves(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The leaf that each row reaches in each tree, numbered from 0 in the order in which MLlib saves them."""
+        reached = self.model.transform(points, {self.model.leafCol: LEAVES})
+        return reached.select(*keep, vector_to_array(F.col(LEAVES)).cast("array<int>").alias(LEAVES))
 
     def slot_importances(self) -> list[float]:
         """Each slot's share of a tree's impurity decrease, averaged over the trees that split."""

@@ -14,7 +14,7 @@ from holdfast.operators.columns import require_columns
 from holdfast.operators.lookups import Lookup, add_features
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.formats import replace_folder
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize, temporary_steps
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Scorer:
     def __init__(self, spark: SparkSession, settings: ScoringSettings):
         self.settings = settings
         self.version, self.model = ModelStore(spark, settings.store).load(settings.model_name, settings.stage)
-        store = FeatureStore(spark, self.model.feature_database)
+        store = FeatureStore(spark, self.model.feature_database) if self.model.lookups else {}
         self.tables = {lookup.table: store[lookup.table] for lookup in self.model.lookups}
         self.lookups = [self._at_scoring_time(lookup) for lookup in self.model.lookups]
 
@@ -87,4 +87,5 @@ def score_table(requests: DataFrame, settings: ScoringSettings, output: str) ->
     """Score each distinct request, replace the table at ``output`` with the predictions, and return it."""
     scorer = Scorer(requests.sparkSession, settings)
     inputs = scorer.inputs(requests).distinct()
-    return replace_folder(scorer.predict(materialize(inputs) if scorer.lookups else inputs), output)
+    with temporary_steps(requests.sparkSession):
+        return replace_folder(scorer.predict(materialize(inputs) if scorer.lookups else inputs), output)

@@ -2,8 +2,9 @@
 
 ::
 
-    runs/<run id>/           settings.json, the model, and Parquet tables of metrics and curves
-    models/<name>/<n>.json   every version and its stage after the name's n-th change
+    runs/<run id>/                settings.json, the model, and Parquet tables of metrics and curves
+    models/<name>/<n>.json        every version and its stage after the name's n-th change
+    comparisons/<name>/<n>.json   the n-th comparison of two versions, and its decision
 """
 
 from __future__ import annotations
@@ -106,6 +107,17 @@ class ModelStore:
             raise LookupError(f"model {name} has no version {version}")
         self._record(name, changes, versions, replace(versions[version - 1], stage=stage))
 
+    def comparisons(self, name: str) -> list[dict]:
+        folder = self._comparisons(name)
+        return [folder.read_json(file) for file in folder.names()]
+
+    def record_comparison(self, name: str, comparison: dict) -> None:
+        folder = self._comparisons(name)
+        folder.write_json(f"{len(folder.names()) + 1:08d}.json", comparison)
+
+    def _comparisons(self, name: str) -> Folder:
+        return self._root / f"comparisons/{_checked(name)}"
+
     def _history(self, name: str) -> Folder:
         return self._root / f"models/{_checked(name)}"
 

@@ -1,4 +1,4 @@
-"""Estimating and comparing the quality of forests: folds, grids, backtests, weights and segments.
+"""Estimating and comparing the quality of forests: folds, grids, backtests and weights.
 
 Every fit is a distributed job. Independent fits are submitted side by side, and all their
 test rows are evaluated together.
@@ -19,10 +19,9 @@ from holdfast.functions.reshape import record
 from holdfast.models.classifier import Classifier, Target, Trainer
 from holdfast.models.evaluation import Quality, quality_of
 from holdfast.models.forest import ForestSettings
-from holdfast.models.store import ModelStore, Run
+from holdfast.models.store import Run
 from holdfast.operators.splits import SplitSettings, stratified_folds, training_and_test
-from holdfast.settings import public_settings
-from holdfast.workspace import in_parallel, materialize, new_folder, small_table
+from holdfast.workspace import in_parallel, small_table
 
 
 def cross_validate(rows: DataFrame, target: Target, forest: ForestSettings, folds: int, seed: int) -> DataFrame:
@@ -138,47 +137,3 @@ def compare_class_weighting(rows: DataFrame, target: Target, forest: ForestSetti
         literal_map(variants["weighted"].class_weights(trainer.class_sizes))[label].alias("class_weight"),
         *(F.avg(f"_{name}").alias(f"{name}_recall") for name in variants),
     )
-
-
-def fit_per_segment(
-    rows: DataFrame,
-    segment: str,
-    target: Target,
-    forest: ForestSettings,
-    split: SplitSettings,
-    store: ModelStore,
-    min_class_size: int,
-) -> DataFrame:
-    """Split, fit, test and store a model for each segment with enough rows of both classes, 0 and 1.
-
-    The rows are written once into a folder per segment, so each fit reads only its own, and a
-    large segment is fitted by as many tasks as its size calls for. ``run_id`` names its run.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "segments")
-    # Folders are named by a digest, because segments may be empty text or differ only in case.
-    keyed = rows.where(F.col(segment).isNotNull()).withColumn("folder", F.md5(F.col(segment).cast("string")))
-    keyed.write.partitionBy("folder").parquet(path)
-    stored = spark.read.schema(keyed.schema).parquet(path)
-    positives = F.count_if(F.col(target.label) == 1)
-    sizes = materialize(
-        stored.groupBy(segment, "folder").agg(
-            F.count("*").alias("row_count"),
-            positives.alias("positives"),
-            (F.least(positives, F.count("*") - positives) >= min_class_size).alias("trained"),
-        )
-    )
-    settings = public_settings({"target": target, "split": split, "forest": forest})
-
-    def fit(value: object, folder: str) -> tuple:
-        training, test = training_and_test(stored.where(F.col("folder") == folder), target.keys, target.label, split)
-        model = Classifier.fit(training, target, forest)
-        run = store.start_run("segment", {segment: value, **settings})
-        run.save_model(model)
-        (tested,) = quality_of([(model, test)])
-        return folder, tested.row_count, tested.roc_auc_score, run.id
-
-    largest_first = sizes.where("trained").orderBy(F.desc("row_count")).select(segment, "folder")
-    results = in_parallel(spark, [partial(fit, *row) for row in largest_first.collect()])
-    report = small_table(spark, results, "folder string, test_count bigint, test_roc_auc_score double, run_id string")
-    return sizes.join(report, "folder", "left").drop("folder")

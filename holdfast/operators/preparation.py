@@ -8,7 +8,8 @@ has no slot, and a category that training never saw sets none.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import accumulate
@@ -16,7 +17,7 @@ from itertools import accumulate
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField
 
@@ -56,44 +57,51 @@ def learn_medians(rows: DataFrame, features: Sequence[str], row_count: int | Non
     ranks. Spark's own ``median`` would hold all of a column's distinct values in one task.
     A known ``row_count`` saves small tables a step.
     """
-    medians = dict.fromkeys(features, Median())
     if not features:
-        return medians
-    numbers = F.array(*(unless_infinite(name, as_number(name)) for name in features))
-    values = rows.select(F.posexplode(numbers).alias("feature", "value")).where(F.col("value").isNotNull())
-    counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
-    before = F.col("rows_before")
-    holds_middle = F.col("rows_total").between(2 * before, 2 * (before + F.col("rows")))
-    with cached_slices(counts, ["feature"], ["value"], row_count) as slices:
-        found = running_totals(counts, slices, sums=["rows"], keep=holds_middle).collect()
-    for position, name in enumerate(features):
-        if ends := [row for row in found if row.feature == position]:
-            medians[name] = Median(ends[0].rows_total, sum(row.value / len(ends) for row in ends))
-    return medians
+        return {}
+    with _middle_values(rows, features, [], row_count) as middles:
+        return _medians(features, middles.collect())
 
 
 def learn_categories(
-    rows: DataFrame, features: Sequence[str], row_count: int | None = None, path: str | None = None
+    rows: DataFrame,
+    features: Sequence[str],
+    row_count: int | None = None,
+    path: str | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Store and return each feature's distinct values, with slots in code point order and null last."""
     if not features:
-        return small_table(rows.sparkSession, [], _CATEGORY_SCHEMA)
+        columns = [*(rows.select(name).schema.toDDL() for name in groups), _CATEGORY_SCHEMA]
+        return small_table(rows.sparkSession, [], ", ".join(columns))
     # Dates are counted as they are, and only the distinct ones are spelled out.
     dates = [name for name, kind in rows.dtypes if kind == "date"]
     values = one_row_each(
         {"feature": name, "text": None if name in dates else F.col(name), "day": F.col(name) if name in dates else None}
         for name in features
     )
+    category = F.coalesce(as_category("text"), as_category("day")).alias("category")
     counts = (
-        rows.select(values)
-        .groupBy("feature", "text", "day")
+        rows.select(*groups, values)
+        .groupBy(*groups, "feature", "text", "day")
         .agg(F.count("*").alias("row_count"))
-        .select("feature", F.coalesce(as_category("text"), as_category("day")).alias("category"), "row_count")
+        .select(*groups, "feature", category, "row_count")
         .withColumn("is_null", F.col("category").isNull())
     )
-    with cached_slices(counts, ["feature"], ["is_null", "category"], row_count) as slices:
+    with cached_slices(counts, [*groups, "feature"], ["is_null", "category"], row_count) as slices:
         ranked = with_position(counts, slices, "slot")
-        return materialize(ranked.select("feature", F.col("slot").cast("int"), "category", "row_count"), path)
+        return materialize(ranked.select(*groups, "feature", F.col("slot").cast("int"), "category", "row_count"), path)
+
+
+def learn_per_group(rows: DataFrame, group: str, roles: Roles) -> tuple[DataFrame, DataFrame]:
+    """For ``Preparation.of_group``: a summary row per group, and the categories of all groups, from two scans."""
+    with _middle_values(rows, roles.numeric, [group]) as middles:
+        middle = F.struct("feature", "value", "rows_total")
+        medians = materialize(middles.groupBy(group).agg(F.collect_list(middle).alias("middles")))
+    categories = learn_categories(rows, roles.categorical, groups=[group])
+    summary = F.struct("feature", "size", "leading", "size_in_bytes")
+    summaries = _summaries(categories, [group]).groupBy(group).agg(F.collect_list(summary).alias("summaries"))
+    return medians.join(summaries, group, "full"), categories
 
 
 @dataclass(frozen=True)
@@ -118,6 +126,12 @@ class Preparation:
         medians, (vocabularies, categories) = in_parallel(rows.sparkSession, steps)
         return cls(medians, vocabularies, categories)
 
+    @classmethod
+    def of_group(cls, learned: Row, roles: Roles, categories: DataFrame) -> Preparation:
+        """One group's preparation, from its row of ``learn_per_group`` and its own categories."""
+        medians = _medians(roles.numeric, learned.middles or [])
+        return cls(medians, _vocabularies(roles.categorical, learned.summaries or []), categories)
+
     @classmethod
     def load(cls, folder: Folder) -> Preparation:
         stored = folder.read_json("features.json")
@@ -170,6 +184,12 @@ class Preparation:
         value = F.lit(None).cast("double") if median is None else F.coalesce(as_number(name), F.lit(median))
         return unless_infinite(name, value)
 
+    def unless_infinite(self, result: Column) -> Column:
+        """``result``, but the job also fails on infinity in a feature without a slot, which ``encode`` ignores."""
+        for name in self.medians.keys() - self._numbers:
+            result = unless_infinite(name, result)
+        return result
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``encoded_columns``, after checking that every feature is there and still has its role."""
         changed = set(Roles.of(rows.schema, list(self.slots)).numeric) ^ set(self.medians)
@@ -247,14 +267,45 @@ def _learn_vocabularies(
     rows: DataFrame, features: Sequence[str], row_count: int | None
 ) -> tuple[dict[str, Vocabulary], DataFrame]:
     categories = learn_categories(rows, features, row_count)
+    return _vocabularies(features, _summaries(categories, []).collect()), categories
+
+
+@contextmanager
+def _middle_values(
+    rows: DataFrame, features: Sequence[str], groups: Sequence[str], row_count: int | None = None
+) -> Iterator[DataFrame]:
+    """The one or two middle values of each group and feature, which is named by its position."""
+    numbers = F.array(*(unless_infinite(name, as_number(name)) for name in features)).cast("array<double>")
+    values = rows.select(*groups, F.posexplode(numbers).alias("feature", "value")).where(F.col("value").isNotNull())
+    counts = values.groupBy(*groups, "feature", "value").agg(F.count("*").alias("rows"))
+    before = F.col("rows_before")
+    holds_middle = F.col("rows_total").between(2 * before, 2 * (before + F.col("rows")))
+    with cached_slices(counts, [*groups, "feature"], ["value"], row_count) as slices:
+        yield running_totals(counts, slices, sums=["rows"], keep=holds_middle)
+
+
+def _medians(features: Sequence[str], middles: Sequence[Row]) -> dict[str, Median]:
+    medians = dict.fromkeys(features, Median())
+    for position, name in enumerate(features):
+        if ends := [row for row in middles if row.feature == position]:
+            medians[name] = Median(ends[0].rows_total, sum(row.value / len(ends) for row in ends))
+    return medians
+
+
+def _summaries(categories: DataFrame, groups: Sequence[str]) -> DataFrame:
     leading = F.collect_list(F.when(F.col("slot") < _INLINE_CATEGORIES, F.struct("slot", "category")))
-    summaries = categories.groupBy("feature").agg(
-        F.count("*"), F.sort_array(leading)["category"], total_bytes(categories.schema)
+    return categories.groupBy(*groups, "feature").agg(
+        F.count("*").alias("size"),
+        F.sort_array(leading)["category"].alias("leading"),
+        total_bytes(categories.drop(*groups).schema).alias("size_in_bytes"),
     )
+
+
+def _vocabularies(features: Sequence[str], summaries: Sequence[Row]) -> dict[str, Vocabulary]:
     vocabularies = dict.fromkeys(features, Vocabulary())
-    for name, size, values, size_in_bytes in summaries.collect():
+    for name, size, values, size_in_bytes in summaries:
         vocabularies[name] = Vocabulary(size, values if size <= _INLINE_CATEGORIES else None, size_in_bytes)
-    return vocabularies, categories
+    return vocabularies
 
 
 def _slot_among(feature: StructField, categories: Sequence[str | None]) -> Column:

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.reshape import one_row_each, record
 from holdfast.functions.scores import DECISION_THRESHOLD, share, surprise
 from holdfast.operators.class_metrics import Confusion
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import Slices, running_totals, with_position
 from holdfast.workspace import materialize
 
 # The normal quantile of a two-sided 95% interval.
-_Z_95 = 1.96
+Z_95 = 1.96
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class RankedScores:
         }
         variance = sum(_variance_of_mean(value, F.col(weight)) for weight, value in placements.items())
         estimates = self.auc(F.sqrt(variance).alias("std_error"))
-        auc, margin = F.col("roc_auc_score"), _Z_95 * F.col("std_error")
+        auc, margin = F.col("roc_auc_score"), Z_95 * F.col("std_error")
         return estimates.where(F.least("positives", "negatives") >= min_class_size).withColumns(
             {"auc_low": F.greatest(auc - margin, F.lit(0.0)), "auc_high": F.least(auc + margin, F.lit(1.0))}
         )
@@ -234,6 +235,32 @@ def compare_with_champion(rows: DataFrame, case: str, model: str, label: str, sc
     )
 
 
+def paired_aucs(rows: DataFrame, label: str, first: str, second: str) -> DataFrame:
+    """One row for two scores of the same rows: the counts, both AUCs and the standard error of their difference.
+
+    The error is exact by DeLong's method. AUCs and error are null if a class has fewer than two rows.
+    """
+    is_positive = F.col(label) == 1
+    placed = rows.select(label, first, second)
+    for score in (first, second):
+        outranked = F.array(_below("positives"), _below("negatives")).alias("_outranked")
+        table = materialize(RankedScores.of(rows, [], label, score).thresholds().select("score", outranked))
+        # From here on, the score stands for how many rows of the other class a row outranks.
+        placed = lookup_join(placed, [score], table, ["score"])
+        placed = placed.withColumn(score, F.get("_outranked", label)).drop("_outranked")
+    positives, negatives = F.count_if(is_positive), F.count_if(~is_positive)
+    pairs, gain = positives.cast("double") * negatives, F.col(first) - F.col(second)
+    spreads = (F.var_samp(F.when(is_positive, gain)) / negatives, F.var_samp(F.when(~is_positive, gain)) / positives)
+    estimates = {f"{score}_auc": F.sum(F.when(is_positive, F.col(score))) / pairs for score in (first, second)}
+    estimates["std_error"] = F.sqrt(sum(spreads) / pairs)
+    enough = F.least(positives, negatives) >= 2
+    return placed.agg(
+        F.count("*").alias("row_count"),
+        positives.alias("positives"),
+        *(F.when(enough, estimate).alias(name) for name, estimate in estimates.items()),
+    )
+
+
 def top_share(rows: DataFrame, groups: Sequence[str], score: str, key: str, one_in: int) -> DataFrame:
     """The best ``ceil(size / one_in)`` rows of each group with their ``rank`` from 1; ties go to the smaller key."""
     ordered = materialize(rows).withColumns({"_descending": -F.col(score), "_rows": F.lit(1)})

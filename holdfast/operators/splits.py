@@ -18,17 +18,23 @@ from functools import reduce
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.reshape import record
-from holdfast.operators.ordering import Slices, with_position
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.ordering import Slices, running_totals, with_position
+from holdfast.workspace import materialize
 
 SPLIT, TRAINING, TEST = "split_name", "training", "test"
-MAX_CLASSES = 100
 
+# Session setting: the most classes that a label may have. It catches an id or amount that is mistaken for one.
+MAX_CLASSES = "spark.holdfast.maxClasses"
+
+_DEFAULT_MAX_CLASSES = 100
 _BAND_BITS = 10
 _BANDS = 1 << _BAND_BITS
+_REPEATED_KEYS = "the split cannot have exact sizes, because its keys do not identify a row"
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,10 @@ class SplitSettings:
         return self.test_size if isinstance(self.test_size, int) else math.ceil(self.test_size * row_count)
 
 
+def class_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_CLASSES, str(_DEFAULT_MAX_CLASSES)))
+
+
 def training_quotas(class_sizes: Mapping[Any, int], settings: SplitSettings) -> dict[Any, int]:
     """Each class's training rows: its proportional share, with leftovers going to the largest remainders."""
     total = sum(class_sizes.values())
@@ -69,12 +79,39 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_name``, with sides of exact size that keep the class proportions.
 
-    ``keys`` must identify a row, and no label may be missing.
+    ``keys`` must identify a row: repeats that would spoil the sizes are an error. No label may be missing.
     """
+    return split_with_quotas(rows, keys, label, settings)[0]
+
+
+def split_with_quotas(
+    rows: DataFrame, keys: Sequence[str], label: str, settings: SplitSettings
+) -> tuple[DataFrame, dict[Any, int]]:
+    """``stratified_split``, and how many training rows each class has."""
     draw = _Draw(rows, keys, label, settings.random_state)
     quotas = training_quotas(draw.class_sizes, settings)
     part = draw.deal({value: [quota] for value, quota in quotas.items()})
-    return rows.withColumn(SPLIT, F.when(part == 0, TRAINING).otherwise(TEST))
+    return rows.withColumn(SPLIT, F.when(part == 0, TRAINING).otherwise(TEST)), quotas
+
+
+def split_within(rows: DataFrame, group: str, keys: Sequence[str], label: str, settings: SplitSettings) -> DataFrame:
+    """What ``stratified_split`` gives for each group alone. Groups may be too many for literals, so rows are ranked."""
+    size, classes = F.col("size").cast("decimal(19)"), Window.partitionBy(group)
+    total = F.sum("size").over(classes)
+    held_out = settings.test_size if isinstance(settings.test_size, int) else F.ceil(total * settings.test_size)
+    training = total - held_out
+    shares = rows.groupBy(group, label).agg(F.count("*").alias("size")).withColumns(
+        {"wanted": training, "share": F.call_function("div", size * training, total), "rest": size * training % total}
+    )
+    claim = F.row_number().over(classes.orderBy(F.desc("rest"), label))
+    quota = F.col("share") + (claim <= F.col("wanted") - F.sum("share").over(classes)).cast("int")
+    quotas = materialize(shares.select(group, label, quota.alias("_quota")))
+
+    drawn = lookup_join(rows, [group, label], quotas, [group, label])
+    ranked = _ranked(drawn.withColumn("_ticket", _ticket(keys, settings.random_state)), [group, label])
+    position, first_held_out = F.col("_rows_before"), F.col("_quota")
+    name = F.when((position == first_held_out) & F.col("_tied"), F.raise_error(_REPEATED_KEYS))
+    return ranked.select(*rows.columns, name.when(position < first_held_out, TRAINING).otherwise(TEST).alias(SPLIT))
 
 
 def training_and_test(
@@ -130,6 +167,13 @@ def _ticket(keys: Sequence[str], seed: int) -> Column:
     return record(high=F.xxhash64(F.lit(seed), *parts), low=F.xxhash64(F.lit(~seed), *parts))
 
 
+def _ranked(drawn: DataFrame, groups: Sequence[str], largest_group: int | None = None) -> DataFrame:
+    """Add ``_rows_before`` in the order of ``_ticket``, and whether a ticket is ``_tied`` with the one before."""
+    slices = Slices.sample(drawn, groups, ["_ticket"], largest_group)
+    ranked = running_totals(drawn.withColumn("_rows", F.lit(1)), slices, sums=["_rows"], previous=["_ticket"])
+    return ranked.withColumn("_tied", F.col("_ticket") == F.col("_ticket_previous"))
+
+
 class _Draw:
     """The tickets of a labelled table, summarised as a histogram per class."""
 
@@ -137,15 +181,16 @@ class _Draw:
         self._label = F.col(label)
         self._ticket = _ticket(keys, seed)
         band = F.shiftright(self._ticket["high"], 64 - _BAND_BITS) + _BANDS // 2
-        self._tickets = rows.select(self._label.alias("label"), band.alias("band"), self._ticket.alias("ticket"))
+        self._tickets = rows.select(self._label.alias("label"), band.alias("band"), self._ticket.alias("_ticket"))
         self._histograms: dict[Any, list[int]] = defaultdict(lambda: [0] * _BANDS)
-        cells = self._tickets.groupBy("label", "band").count().limit(MAX_CLASSES * _BANDS + 1)
+        limit = class_limit(rows.sparkSession)
+        cells = self._tickets.groupBy("label", "band").count().limit(limit * _BANDS + 1)
         for value, band, count in cells.collect():
             if value is None or value != value:
                 raise ValueError(f"label {label} is missing in some rows; set them aside first")
             self._histograms[value][band] = count
-            if len(self._histograms) > MAX_CLASSES:
-                raise ValueError(f"label {label} has more than {MAX_CLASSES} classes")
+            if len(self._histograms) > limit:
+                raise ValueError(f"label {label} has more than {limit} classes; {MAX_CLASSES} sets the limit")
         self.class_sizes = {value: sum(counts) for value, counts in self._histograms.items()}
 
     def deal(self, quotas: Mapping[Any, Sequence[int]]) -> Column:
@@ -168,13 +213,13 @@ class _Draw:
 
     def _tickets_at(self, places: Sequence[tuple[Any, int, int]]) -> dict[tuple, Column]:
         in_band = [(F.col("label") == value) & (F.col("band") == band) for value, band, _ in places]
-        at_place = [inside & (F.col("position") == place[2]) for inside, place in zip(in_band, places)]
+        at_place = [inside & (F.col("_rows_before") == place[2]) for inside, place in zip(in_band, places)]
         bands = self._tickets.where(reduce(operator.or_, in_band))
         largest = max(self._histograms[value][band] for value, band, _ in places)
-        ranked = with_position(bands, Slices.sample(bands, ["label", "band"], ["ticket"], largest))
-        return {
-            (row.label, row.band, row.position): record(
-                high=F.lit(row.ticket.high).cast("bigint"), low=F.lit(row.ticket.low).cast("bigint")
-            )
-            for row in ranked.where(reduce(operator.or_, at_place)).collect()
-        }
+        ranked = _ranked(bands, ["label", "band"], largest).where(reduce(operator.or_, at_place))
+        tickets = {}
+        for *place, (high, low), tied in ranked.select("label", "band", "_rows_before", "_ticket", "_tied").collect():
+            if tied:
+                raise ValueError(_REPEATED_KEYS)
+            tickets[tuple(place)] = record(high=F.lit(high).cast("bigint"), low=F.lit(low).cast("bigint"))
+        return tickets

@@ -15,7 +15,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-_JOB_MODULES = ("training", "scoring", "storage", "lookups", "features", "evaluation", "streams")
+_JOB_MODULES = ("training", "scoring", "lifecycle", "storage", "lookups", "features", "evaluation", "streams")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -148,7 +148,7 @@ def assemble_features(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Turn each request into the model's feature vector: filled numbers, then one-hot categories."""
     preparation = _fit_and_store(telco.labelled_snapshots(spark, data_dir), BASE_FEATURES, work_dir)
     encoded = preparation.encode(telco.distinct_requests(spark, data_dir, BASE_FEATURES))
-    return encoded.select("request_id", preparation.dense_vector().alias("features"))
+    return encoded.select("request_id", preparation.unless_infinite(preparation.dense_vector()).alias("features"))
 
 
 def assemble_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:

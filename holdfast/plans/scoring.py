@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier
+from holdfast.models.explanation import explain
 from holdfast.models.scoring import score_table
 from holdfast.plans import telco
 from holdfast.workspace import new_folder
@@ -28,6 +29,15 @@ def score_with_lookups(spark: SparkSession, data_dir: str, work_dir: str | None
     return score_table(requests, settings, f"{work_dir}/predictions").drop("model_version")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Tell why each request is at risk, by dividing the Staging model's probability among its features."""
+    work_dir = work_dir or new_folder(spark, "scoring")
+    settings = telco.staged_model(spark, telco.standard_training(data_dir, work_dir))
+    store = telco.model_store(spark, work_dir)
+    run = store.run(store.staged(settings.model_name).run_id)
+    return explain(run, telco.distinct_requests(spark, data_dir, telco.BASE_FEATURES), settings.keys)
+
+
 def predict_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request a probability for every outcome, and name the likeliest."""
     model = Classifier.fit(telco.labelled_snapshots(spark, data_dir, "outcome"), telco.OUTCOME, telco.FOREST)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -122,8 +121,7 @@ def with_segment(rows: DataFrame, data_dir: str) -> DataFrame:
 
 def feature_store(spark: SparkSession, work_dir: str) -> FeatureStore:
     """The feature database that belongs to a work folder, so that separate runs never share tables."""
-    database = f"features_{hashlib.sha256(work_dir.encode()).hexdigest()[:12]}"
-    return FeatureStore.create(spark, database, f"{work_dir}/features")
+    return FeatureStore(spark, f"{work_dir}/features")
 
 
 def model_store(spark: SparkSession, work_dir: str) -> ModelStore:
@@ -147,15 +145,20 @@ def standard_training(data_dir: str, work_dir: str, before: date | None = None)
     )
 
 
-def training_with_lookups(spark: SparkSession, data_dir: str, work_dir: str) -> TrainingSettings:
-    """Register the customer tables in the work folder's database, and return settings that look them up."""
+def register_customer_tables(spark: SparkSession, data_dir: str, work_dir: str) -> str:
+    """Name the customer tables in the work folder's feature database, without copying them, and return it."""
     store = feature_store(spark, work_dir)
     for name, table in feature_tables(spark, data_dir, CUSTOMER_LOOKUPS).items():
         store.register(table, path(data_dir, name))
+    return store.database
+
+
+def training_with_lookups(spark: SparkSession, data_dir: str, work_dir: str) -> TrainingSettings:
+    """Register the customer tables, and return settings that look them up."""
     return replace(
         standard_training(data_dir, work_dir),
         lookups=CUSTOMER_LOOKUPS,
-        feature_database=store.database,
+        feature_database=register_customer_tables(spark, data_dir, work_dir),
         model_name=f"{MODEL_NAME}-with-lookups",
     )
 
@@ -163,5 +166,5 @@ def training_with_lookups(spark: SparkSession, data_dir: str, work_dir: str) ->
 def staged_model(spark: SparkSession, training: TrainingSettings, carry: Sequence[str] = ()) -> ScoringSettings:
     """Settings that score requests with a model's Staging version, which is trained first if there is none."""
     if not any(version.stage == STAGING for version in ModelStore(spark, training.store).versions(training.model_name)):
-        train(spark, replace(training, diagnostics=False))
+        train(spark, training)
     return ScoringSettings(training.store, training.model_name, ["request_id"], time="requested_at", carry=carry)

@@ -13,16 +13,19 @@ from holdfast.functions.reshape import stack
 from holdfast.models import importance, validation
 from holdfast.models.classifier import Classifier
 from holdfast.models.exact_tree import grow_exact_tree
+from holdfast.models.explanation import node_table
+from holdfast.models.segments import fit_per_segment
 from holdfast.models.store import ModelStore
 from holdfast.models.training import train
 from holdfast.operators.splits import SPLIT, TEST, TRAINING, side, stratified_split
 from holdfast.plans import telco
 from holdfast.plans.telco import CANCELLATION, FOREST
 from holdfast.settings import public_settings
-from holdfast.workspace import new_folder
+from holdfast.workspace import new_folder, temporary_steps
 
 TUNING_GRID = {"depths": (2, 4, 8), "leaf_sizes": (1, 20)}
 BACKTEST_QUARTERS = tuple(pairwise([date(2024, 4, 1), date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1)]))
+EXPORTED_FOREST = replace(FOREST, criterion="entropy", bootstrap=False, min_impurity_decrease=0.0001)
 READABLE_FEATURES = ("tenure_months", "monthly_charge", "total_charges", "support_calls")
 
 
@@ -51,7 +54,7 @@ def retrain_and_register(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Retrain at each retraining date on the snapshots before it, and list the versions in the model store."""
     work_dir = work_dir or new_folder(spark, "retraining")
     for cutoff in telco.RETRAINING_DATES:
-        train(spark, replace(telco.standard_training(data_dir, work_dir, before=cutoff), diagnostics=False))
+        train(spark, telco.standard_training(data_dir, work_dir, before=cutoff))
 
     store = _store(spark, work_dir)
     listed = []
@@ -77,9 +80,19 @@ def fit_random_forest(spark: SparkSession, data_dir: str, work_dir: str | None =
     return model.describe_trees()
 
 
+def export_forest_nodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store a forest of the four outcomes, grown on all rows by entropy, and list every node of the stored trees."""
+    run = _store(spark, work_dir).start_run("outcome-forest", public_settings(EXPORTED_FOREST))
+    with temporary_steps(spark):
+        rows = telco.labelled_snapshots(spark, data_dir, "outcome")
+        run.save_model(Classifier.fit(rows, telco.OUTCOME, EXPORTED_FOREST))
+    return node_table(run)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each base feature contributes to the splits of a forest on all labelled snapshots."""
-    return Classifier.fit(telco.labelled_snapshots(spark, data_dir), CANCELLATION, FOREST).describe_features()
+    with temporary_steps(spark):
+        return Classifier.fit(telco.labelled_snapshots(spark, data_dir), CANCELLATION, FOREST).describe_features()
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +123,23 @@ def grow_single_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the standard model's quality and its spread from five stratified folds."""
     rows = telco.labelled_snapshots(spark, data_dir)
-    return validation.cross_validate(rows, CANCELLATION, FOREST, folds=5, seed=telco.SPLIT.random_state)
+    with temporary_steps(spark):
+        return validation.cross_validate(rows, CANCELLATION, FOREST, folds=5, seed=telco.SPLIT.random_state)
 
 
 def tune_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Choose the forest's depth and leaf size on validation rows, then test and store the winner."""
     run = _store(spark, work_dir).start_run("tuning", {"forest": public_settings(FOREST), **TUNING_GRID})
     rows = telco.labelled_snapshots(spark, data_dir)
-    return validation.tune(rows, CANCELLATION, FOREST, telco.SPLIT, run=run, **TUNING_GRID)
+    with temporary_steps(spark):
+        return validation.tune(rows, CANCELLATION, FOREST, telco.SPLIT, run=run, **TUNING_GRID)
 
 
 def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay quarterly retraining: train on the past only, and test on the quarter that follows."""
     rows = telco.labelled_snapshots(spark, data_dir)
-    report = validation.backtest(rows, CANCELLATION, FOREST, "observed_at", BACKTEST_QUARTERS)
+    with temporary_steps(spark):
+        report = validation.backtest(rows, CANCELLATION, FOREST, "observed_at", BACKTEST_QUARTERS)
     return report.withColumnRenamed("period_start", "quarter_start")
 
 
@@ -139,7 +155,7 @@ def train_per_segment(spark: SparkSession, data_dir: str, work_dir: str | None =
     snapshots = telco.labelled_snapshots(spark, data_dir).select("customer_id", *CANCELLATION.columns)
     rows = telco.with_segment(snapshots, data_dir).drop("customer_id")
     store = _store(spark, work_dir)
-    report = validation.fit_per_segment(rows, "segment", CANCELLATION, FOREST, telco.SPLIT, store, min_class_size=20)
+    report = fit_per_segment(rows, "segment", CANCELLATION, FOREST, telco.SPLIT, store, min_class_size=20)
     return report.drop("run_id")
 
 

@@ -32,17 +32,22 @@ def test_train_score_and_promote_from_the_sample_settings(spark, tiny_tables, tm
     main(["stage", f"{tmp_path}/store", "cancellation", "1", "Production"])
     assert capsys.readouterr().out.startswith("1 Production")
 
+    main(["train", str(CONF / "train.yml")])
+    main(["promote", str(CONF / "promote.yml")])
+    assert "std_error=0.0, promoted=False" in capsys.readouterr().out
+
 
 def test_publishing_from_the_sample_settings(spark, tiny_tables, tmp_path, monkeypatch):
     monkeypatch.setenv("DATA_DIR", tiny_tables)
     monkeypatch.setenv("WORK_DIR", str(tmp_path))
-    for _ in range(2):
-        main(["publish", str(CONF / "publish_usage.yml")])
-    (table,) = FeatureStore(spark, "retention").values()
+    for command in ("publish", "publish", "extend"):
+        main([command, str(CONF / "publish_usage.yml")])
+    store = FeatureStore(spark, f"{tmp_path}/features")
+    (table,) = store.values()
     published = table.rows.select(*table.row_keys, "usage_id", *table.features)
     assert_matches_sql(published, tiny_tables, expected_sql("write_feature_table"))
     rejected = "SELECT * FROM usage_feed WHERE customer_id IS NULL OR measured_at IS NULL"
-    assert_matches_sql(spark.table("retention.usage_quarantine"), tiny_tables, rejected)
+    assert_matches_sql(store.quarantine("usage"), tiny_tables, rejected)
 
 
 @pytest.mark.parametrize(

@@ -14,13 +14,13 @@ from holdfast.models.exact_tree import grow_exact_tree
 from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings, score_table
 from holdfast.models.store import ModelStore, Run
-from holdfast.models.training import TrainingSettings, train
+from holdfast.models.training import TrainingSettings, load_training_set, train
 from holdfast.operators.splits import training_and_test
 from holdfast.settings import build
 from holdfast.sources.configured import TableSource
 from holdfast.sources.warehouse import WarehouseSource
 from holdfast.workspace import small_table
-from tests.support import assert_rows, embedded_warehouse, tuples
+from tests.support import assert_rows, embedded_warehouse, leaving_no_intermediates, tuples
 
 SMALL_FOREST = ForestSettings(n_estimators=12)
 TARGET = Target(["id"], ["x", "kind", "noise", "empty"], "label")
@@ -96,11 +96,23 @@ def test_the_forest_does_not_depend_on_how_rows_are_stored(model, planted):
     assert scores(Classifier.fit(shuffled, TARGET, SMALL_FOREST), planted) == scores(model, planted)
 
 
-def test_leaves_that_favour_the_same_class_keep_their_own_shares(spark):
-    rows = [(n, n // 100, int(n % 100 < (10, 40)[n // 100])) for n in range(200)]
-    frame = small_table(spark, rows, "id int, x int, label int")
-    stump = Classifier.fit(frame, Target(["id"], ["x"], "label"), ForestSettings(n_estimators=1, bootstrap=False))
-    assert_rows(stump.score(frame).select("x", "probability", "prediction").distinct(), [(0, 0.1, 0), (1, 0.4, 0)])
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+@pytest.mark.parametrize("shares", [[(0.9, 0.1), (0.6, 0.4)], [(0.6, 0.4, 0.0), (0.6, 0.0, 0.4)]])
+def test_leaves_that_favour_the_same_class_keep_their_own_shares(spark, folder, criterion, shares):
+    cells = [(x, label) for x in (0, 1) for label, share in enumerate(shares[x]) for _ in range(round(100 * share))]
+    frame = small_table(spark, [(n, *cell) for n, cell in enumerate(cells)], "id int, x int, label int")
+    settings = ForestSettings(n_estimators=1, bootstrap=False, criterion=criterion)
+    stump = Classifier.fit(frame, Target(["id"], ["x"], "label"), settings)
+    stump.save(folder)
+    for model in (stump, Classifier.load(folder)):
+        scored = model.score(frame).select("x", "probabilities", "prediction").distinct()
+        assert_rows(scored, [(x, own, 0) for x, own in enumerate(shares)])
+
+
+def test_a_model_records_the_trees_that_the_depth_limit_stopped(trainer, folder, monkeypatch, caplog):
+    monkeypatch.setattr("holdfast.models.forest._DEEPEST_TREE", 1)
+    trainer.fit(ForestSettings(n_estimators=3, max_depth=None, max_features=None)).save(folder)
+    assert Classifier.load(folder).forest.trees_at_depth_limit == 3 and "3 trees were stopped" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -184,15 +196,16 @@ def test_versions_move_through_stages(spark, model, folder):
 
 def test_a_failed_run_leaves_the_staged_model_in_service(spark, planted, folder, monkeypatch):
     settings = TrainingSettings(
-        TableSource("planted"), ["id"], TARGET.features, "label", folder.path, forest=SMALL_FOREST, model_name="risk"
+        TableSource("planted"), ["id"], "label", folder.path, TARGET.features, forest=SMALL_FOREST, model_name="risk"
     )
-    first = train(spark, settings)
+    with leaving_no_intermediates(spark):
+        first = train(spark, settings)
 
     def lose_storage(*_):
         raise OSError("storage is gone")
 
     monkeypatch.setattr(Run, "save_table", lose_storage)
-    with pytest.raises(OSError, match="storage is gone"):
+    with pytest.raises(OSError, match="storage is gone"), leaving_no_intermediates(spark):
         train(spark, settings)
     assert [version.run_id for version in ModelStore(spark, folder.path).versions("risk")] == [first.id]
 
@@ -203,19 +216,31 @@ def test_a_failed_run_leaves_the_staged_model_in_service(spark, planted, folder,
         score_table(planted.drop("x"), scoring, output)
     with pytest.raises(TypeError, match="cannot be features"):
         score_table(planted.withColumn("x", F.array("x")), scoring, output)
+    with pytest.raises(Exception, match="infinite value"):
+        score_table(planted.withColumn("x", F.lit(math.inf)), scoring, output)
+    assert_rows(spark.read.parquet(output).select("id"), [(3,)])
 
 
 def test_training_from_a_warehouse_stores_no_secrets(spark, planted, folder):
     url = embedded_warehouse(planted.replace(float("nan"), None), "training")
     # These credentials are made up for the test.
     source = WarehouseSource(url, "SELECT * FROM app.facts", '"id"', user="hush", password="hush")
-    run = train(spark, TrainingSettings(source, ["id"], ["x", "kind"], "label", folder.path, forest=SMALL_FOREST))
+    settings = TrainingSettings(source, ["id"], "label", folder.path, columns=["id", "x", "kind"], forest=SMALL_FOREST)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        train(spark, replace(settings, columns=["typo"]))
+    run = train(spark, settings)
+    assert run.model().features == ["x", "kind"]
     metrics = run.table("metrics").first()
     assert (metrics.train_count, metrics.test_count) == (675, 225) and metrics.test_roc_auc_score > 0.97
     assert run.settings()["source"]["query"] == source.query
     assert not any(b"hush" in file.read_bytes() for file in Path(folder.path).rglob("*") if file.is_file())
 
 
+def test_every_column_but_keys_and_label_is_a_feature_by_default(spark, planted, folder):
+    _, target, _ = load_training_set(spark, TrainingSettings(TableSource("planted"), ["id"], "label", folder.path))
+    assert target.features == ["x", "kind", "noise", "empty", "tier"]
+
+
 def brute_force_tree(rows, names, number=1):
     def impurity(part):
         positives = sum(row[-1] for row in part)

@@ -150,6 +150,10 @@ def test_infinite_values_are_rejected(training, requests):
     for name in ("calls", "rating"):
         with pytest.raises(Exception, match=f"{name} holds an infinite value"):
             requests.withColumn(name, F.col(name) * -INFINITY).select(preparation.filled(name)).collect()
+    slotless = preparation.encode(requests.withColumn("rating", F.lit(INFINITY)))
+    assert len(slotless.select(preparation.dense_vector()).collect()) == requests.count()
+    with pytest.raises(Exception, match="rating holds an infinite value"):
+        slotless.select(preparation.unless_infinite(preparation.dense_vector())).collect()
 
 
 def test_input_must_keep_the_features_and_their_roles(training, requests):

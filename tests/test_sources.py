@@ -10,13 +10,14 @@ from holdfast.operators.columns import PrepSettings, prepare
 from holdfast.operators.feature_tables import FeatureTable
 from holdfast.plans import expected_sql, storage
 from holdfast.settings import public_settings
-from holdfast.sources.batch_tables import AppendTable, KeyedTable, MergeSummary
+from holdfast.sources.batch_tables import AppendTable, KeyedTable, MergeSummary, SearchedTable
 from holdfast.sources.exports import load_exports
 from holdfast.sources.feature_store import FeatureStore
+from holdfast.sources.files import Folder
 from holdfast.sources.formats import check_storage, read_folder, replace_folder
 from holdfast.sources.warehouse import WarehouseSource
 from holdfast.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, embedded_warehouse
+from tests.support import assert_matches_sql, assert_rows, embedded_warehouse, session_settings
 
 # Made up for the test: text that file formats tend to damage.
 AWKWARD_TEXTS = [None, "", " ", " padded ", "null", "\\N", "NaN", '"', '""', 'a,"b"', "back\\", '\\"', "#x", "\t", "💳"]
@@ -45,6 +46,15 @@ def test_unrelated_files_are_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_failed_rewrite_leaves_the_earlier_output(spark, tmp_path):
+    path = str(tmp_path / "output")
+    replace_folder(spark.range(3), path)
+    with pytest.raises(Exception, match="stop"):
+        replace_folder(spark.range(9).select(F.expr("if(id < 8, id, raise_error('stop')) AS id")), path)
+    assert [file.name for file in tmp_path.iterdir()] == ["output"]
+    assert_rows(replace_folder(read_folder(spark, path).where("id > 0"), path), [(1,), (2,)])
+
+
 def test_storage_check_and_undeclared_schemas(spark, folder):
     assert [check_storage(spark, folder.path), check_storage(spark, folder.path)] == [1_000, 1_000]
     with pytest.raises(ValueError, match="declared schema"):
@@ -76,6 +86,19 @@ def test_exports_keep_good_lines_and_quarantine_the_rest(spark, tmp_path):
     )
 
 
+def test_only_first_and_empty_lines_of_exports_are_skipped(spark, tmp_path):
+    files = {"a": ["", "1,x", "   ", "", "\t", "1,x"], "b": ["2,y"] * 500, "c": ["only a header"], "d": []}
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / f"in/{name}.csv").write_text("".join(f"{line}\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 600, "spark.sql.files.openCostInBytes": 1}):
+        exports = load_exports(spark, str(tmp_path / "in"), "id int not null, note string", str(tmp_path / "out"))
+    assert_rows(exports.accepted, [(1, "x")] * 2 + [(2, "y")] * 499)
+    assert_rows(exports.quarantined.select("line_text"), [("   ",), ("\t",)])
+    headers, empty = 3, 1
+    assert exports.accepted.count() + exports.quarantined.count() + headers + empty == sum(map(len, files.values()))
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark):
     """An embedded database whose ids lie in clusters far apart, and the rows it holds."""
@@ -93,7 +116,9 @@ def test_the_warehouse_is_read_once_in_balanced_ranges(spark, warehouse):
     assert_rows(frame, rows)
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 7 and max(sizes) <= 61
-    assert_rows(replace(source, split_column=None).read(spark), rows)
+    assert_rows(replace(source, split_column=None, rows_per_task=len(rows)).read(spark), rows)
+    with pytest.raises(ValueError, match="too many for one task"):
+        replace(source, split_column=None).read(spark)
     assert replace(source, query="SELECT * FROM facts WHERE 1 = 0").read(spark).isEmpty()
     with pytest.raises(ValueError, match="lacks the columns"):
         prepare(frame, PrepSettings(["id", "typo"]))
@@ -108,7 +133,7 @@ def test_warehouse_credentials_stay_out_of_logs():
 
 
 def test_feature_tables_record_their_keys_and_refuse_bad_ones(spark, folder):
-    store = FeatureStore.create(spark, "published_features", folder.path)
+    store = FeatureStore(spark, folder.path)
 
     def table(rows):
         frame = small_table(spark, rows, "key int, since date, value int, label int")
@@ -124,7 +149,7 @@ def test_feature_tables_record_their_keys_and_refuse_bad_ones(spark, folder):
     with pytest.raises(ValueError, match="has nulls"):
         store.publish(table([(1, None, 5, 0)]))
 
-    reopened = FeatureStore(spark, "published_features")
+    reopened = FeatureStore(spark, folder.path)
     bills = reopened["bills"]
     assert (list(reopened), bills.row_keys, bills.features) == (["bills"], ["key", "since"], ["value"])
     assert bills.recorded_census == table([(1, today, 2, 0)]).census
@@ -134,6 +159,48 @@ def test_feature_tables_record_their_keys_and_refuse_bad_ones(spark, folder):
         reopened["absent"]
 
 
+def test_rows_added_behind_the_stores_back_are_checked_and_measured_again(spark, tmp_path):
+    published = FeatureStore(spark, str(tmp_path)).publish(FeatureTable("ids", spark.range(3), "id"))
+    (files,) = tmp_path.glob("ids/rows-*")
+    spark.range(3, 3_000).write.mode("append").parquet(str(files))
+    assert FeatureStore(spark, str(tmp_path))["ids"].census.size_in_bytes == 1_000 * published.census.size_in_bytes
+    spark.range(1).write.mode("append").parquet(str(files))
+    with pytest.raises(ValueError, match="repeats 1 keys"):
+        FeatureStore(spark, str(tmp_path))["ids"]
+
+
+def test_extending_adds_new_rows_once_and_applies_corrections(spark, folder):
+    def rows(*values):
+        return small_table(spark, values, "key int, load int, value int")
+
+    store = FeatureStore(spark, folder.path)
+    store.publish(FeatureTable("plain", rows((1, 1, None)), "key"))
+    for bad, message in (((1, 2, 9), "repeats"), ((None, 1, 9), "has nulls")):
+        with pytest.raises(ValueError, match=message):
+            store.extend("plain", rows(bad))
+    assert_rows(store.extend("plain", rows((1, 1, None), (2, 1, 5))).rows, [(1, 1, None), (2, 1, 5)])
+
+    store.publish_feed(FeatureTable("feed", rows((1, 1, 10), (2, 5, 20)), "key", tie_breakers=["load"]))
+    for _ in range(2):
+        extended = store.extend("feed", rows((1, 2, 11), (2, 2, 21), (3, 2, 30), (None, 2, 0)))
+        assert_rows(extended.rows, [(1, 2, 11), (2, 5, 20), (3, 2, 30)])
+        assert_rows(store.quarantine("feed"), [(None, 2, 0)])
+
+
+def test_a_long_history_is_searched_in_few_folders_without_listing_it(spark, folder, monkeypatch):
+    table, folder_counts = SearchedTable(folder, "id bigint", ["id"]), []
+    table.append(0, spark.range(1))
+    monkeypatch.setattr(Folder, "names", None)
+    for batch in range(1, 300):
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+        if batch % 12 == 11:
+            folder_counts.append(len({Path(file).parent for file in table.search().inputFiles()}))
+    assert max(folder_counts) <= 24
+    monkeypatch.undo()
+    for rows in (SearchedTable(folder, "id bigint", ["id"]).search().drop("batch"), table.read()):
+        assert_rows(rows, [(batch,) for batch in range(300)])
+
+
 def test_an_append_table_takes_each_batch_once(spark, folder):
     table = AppendTable(folder, "id bigint")
     assert table.read().isEmpty()
@@ -142,10 +209,10 @@ def test_an_append_table_takes_each_batch_once(spark, folder):
     assert_rows(table.read(), [(0,), (1,), (0,)])
 
 
-@pytest.mark.parametrize("compact_after", [2, 50])
-def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, compact_after):
+@pytest.mark.parametrize("fan_in", [2, 50])
+def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, fan_in):
     schema = "minutes int, key string, version int"
-    table = KeyedTable(folder, schema, ["key"], ["version"], totals=["minutes"], compact_after=compact_after)
+    table = KeyedTable(folder, schema, ["key"], ["version"], totals=["minutes"], fan_in=fan_in)
     steps = [
         ([], (0, 0, 0, 0, 0, 0)),
         ([(10, "a", 1), (20, "a", 2), (20, "a", 2), (5, "b", 1)], (2, 0, 0, 2, 2, 25)),
@@ -157,7 +224,7 @@ def test_merges_keep_each_keys_greatest_row(spark, folder, either_size, compact_
         for _ in range(2):
             assert table.merge(batch, small_table(spark, rows, schema)) == MergeSummary(*counts, {"minutes": minutes})
     assert_rows(table.read(), [(20, "a", 2), (7, "b", 3), (1, "", 1)])
-    assert (folder / "snapshots").names() == (["batch=1", "batch=3"] if compact_after == 2 else [])
+    assert (folder / "changes_sorted/level1").names() == (["batch=1", "batch=3"] if fan_in == 2 else [])
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, folder):

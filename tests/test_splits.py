@@ -7,9 +7,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.operators.splits import (
+    MAX_CLASSES,
     SplitSettings,
     side,
     side_counts,
+    split_within,
     stable_split,
     stratified_folds,
     stratified_split,
@@ -18,7 +20,7 @@ from holdfast.operators.splits import (
 )
 from holdfast.plans import features
 from holdfast.workspace import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 
 def classes(spark, **sizes):
@@ -93,6 +95,31 @@ def test_bad_test_sizes_are_rejected(size):
         SplitSettings(size)
 
 
+def test_repeated_keys_that_would_spoil_the_sizes_are_rejected(spark, either_size):
+    rows = spark.range(1_000).selectExpr("id % 6 AS id", "id % 2 AS label", "1 AS part")
+    with pytest.raises(ValueError, match="keys do not identify a row"):
+        stratified_split(rows, ["id"], "label")
+    with pytest.raises(Exception, match="keys do not identify a row"):
+        split_within(rows, "part", ["id"], "label", SplitSettings()).collect()
+
+
+def test_the_class_limit_is_a_setting(spark):
+    rows = spark.range(40).withColumn("label", F.col("id") % 4)
+    with session_settings(spark, {MAX_CLASSES: 3}), pytest.raises(ValueError, match="more than 3 classes"):
+        stratified_split(rows, ["id"], "label")
+    many = spark.range(1_200).withColumn("label", F.col("id") % 150)
+    with session_settings(spark, {MAX_CLASSES: 150}):
+        assert stratified_split(many, ["id"], "label").where("split_name = 'test'").count() == 300
+
+
+@pytest.mark.parametrize("size", [0.3, 7])
+def test_groups_are_split_as_each_would_be_alone(spark, as_if_large, size):
+    settings = SplitSettings(size)
+    rows = spark.range(157).selectExpr("id", "int(id < 40) AS part", "id % 7 % 3 AS label")
+    alone = [stratified_split(rows.where(f"part = {part}"), ["id"], "label", settings).collect() for part in (0, 1)]
+    assert_rows(split_within(rows, "part", ["id"], "label", settings), alone[0] + alone[1])
+
+
 def test_the_first_folds_take_the_leftover_rows(spark):
     folds = stratified_folds(classes(spark, a=11, b=2), ["id"], "label", folds=3, seed=1)
     assert_rows(

@@ -8,10 +8,13 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from holdfast.models.classifier import Target
+from holdfast.models.classifier import Classifier, Target
+from holdfast.models.evaluation import quality_of
 from holdfast.models.forest import ForestSettings
 from holdfast.models.scoring import ScoringSettings, score_table
+from holdfast.models.segments import fit_per_segment
 from holdfast.models.validation import backtest
+from holdfast.operators.splits import training_and_test
 from holdfast.plans import expected_sql, scoring, streams, telco, training
 from holdfast.streaming.broker import arriving_files
 from holdfast.streaming.scoring import RequestScoring
@@ -114,6 +117,8 @@ def test_retraining_and_swapping_the_model_of_a_stream(spark, tables, requests,
     assert all(version.test_roc_auc_score > 0.7 for version in versions)
 
     store, inbox = telco.model_store(spark, tmp_path), str(tmp_path / "inbox")
+    stored = {"confusion_matrix", "roc_curve", "precision_recall_curve", "input_example", "input_schema.json"}
+    assert [stored <= set(run.folder.names()) for run in store.runs()] == [True, True]
     settings = ScoringSettings(f"{tmp_path}/store", telco.MODEL_NAME, ["request_id"])
     early = requests.where("requested_at < '2025-01-16'")
     expected = []
@@ -233,6 +238,24 @@ def test_each_large_enough_segment_gets_its_own_model(spark, tables, tmp_path):
     assert_rows(report.where("trained").selectExpr("segment", "row_count - test_count"), stored)
 
 
+def test_a_giant_segment_beside_many_small_ones_gets_the_model_it_would_get_alone(spark, tmp_path):
+    segment = "CASE WHEN id < 6000 THEN 'giant' WHEN id < 6400 THEN string(id % 8) ELSE concat('tiny', id % 300) END"
+    rows = spark.range(7_000).selectExpr(
+        "id", f"{segment} AS segment", "nullif(id % 11, 3) AS x", "string(id % 5) AS kind", "int(id % 33 < 9) AS label"
+    )
+    target, forest = Target(["id"], ["x", "kind"], "label"), ForestSettings(n_estimators=3)
+    store = telco.model_store(spark, tmp_path)
+    report = fit_per_segment(rows, "segment", target, forest, telco.SPLIT, store, min_class_size=5)
+    assert_rows(report.groupBy("trained").agg(F.count("*"), F.count("run_id")), [(True, 9, 9), (False, 300, 0)])
+    for found in report.where("segment IN ('giant', '3')").collect():
+        own, test = training_and_test(rows.where(F.col("segment") == found.segment), ["id"], "label", telco.SPLIT)
+        alone = Classifier.fit(own, target, forest)
+        assert_rows(store.run(found.run_id).model().score(test), alone.score(test).collect())
+        assert found.test_roc_auc_score == pytest.approx(quality_of([(alone, test)])[0].roc_auc_score)
+    untrained = fit_per_segment(rows, "segment", target, forest, telco.SPLIT, store, min_class_size=9_999)
+    assert untrained.where("run_id IS NULL").count() == 309
+
+
 def test_table_and_topic_scoring_agree_with_the_stored_model(spark, tables, standard, requests):
     model = standard[1].model()
     scored = scoring.score_saved_model(spark, tables)
