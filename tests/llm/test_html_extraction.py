@@ -11,7 +11,7 @@ from holdfast.workspace import small_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows
 
-TAGS = ["<p>", "</p>", "<li>", "<b>", "<div hidden>", "</div>", "<noscript>", "<article>", "<h1>", "<tr>", "<![x", "<!--"]
+TAGS = ["<div hidden>", *"<p> </p> <li> <b> </div> <noscript> <article> <h1> <tr> <![x <!--".split()]
 
 
 def article(seed):

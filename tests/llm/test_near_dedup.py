@@ -73,7 +73,8 @@ def test_odd_rows_have_defined_classes(spark):
 
 def test_a_large_group_is_joined_by_a_few_candidates_per_member(spark):
     rows = [(seed, edited(prose("star", 200), 3 * bool(seed), seed)) for seed in range(600)]
-    pairs = lsh_forest.candidates(sketches(texts(documents(spark, rows)), MinHashSettings()), MinHashSettings()).collect()
+    sketched = sketches(texts(documents(spark, rows)), MinHashSettings())
+    pairs = lsh_forest.candidates(sketched, MinHashSettings()).collect()
     assert len(pairs) <= 3 * len(rows)
     assert set(reachable(range(600), pairs).values()) == {0}
 

@@ -12,9 +12,8 @@ from tests.llm.corpus import by_id, documents, odd_rows, prose, split
 from tests.support import assert_rows, physical_plan
 
 # Repeats of short patterns over three words, which are full of runs at every level.
-periodic = st.lists(st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=4), st.integers(1, 12)), max_size=12).map(
-    lambda runs: [word for pattern, times in runs for word in pattern * times]
-)
+repeats = st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=4), st.integers(1, 12))
+periodic = st.lists(repeats, max_size=12).map(lambda runs: [word for unit, times in runs for word in unit * times])
 
 
 def names_of(words):
@@ -60,7 +59,7 @@ def test_a_passage_has_the_same_interior_symbols_everywhere_and_few_anchors():
 @pytest.mark.parametrize("window", [3, 50])
 def test_cuts_equal_brute_force(spark, as_if_large, window):
     chooser = random.Random(window)
-    sources = [prose(1, 300).split(), prose(2, 300, vocabulary=2).split(), ["same"] * 300, ["tick", "tock", "tack"] * 100]
+    sources = [prose(1, 300).split(), prose(2, 300, vocabulary=2).split(), ["same"] * 300, ["a", "b", "c"] * 100]
 
     def excerpt():
         start = chooser.randrange(150)
