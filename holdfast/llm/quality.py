@@ -1,9 +1,10 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
-One dictionary is trained on good examples and one on bad. With the compressed sizes g and b, the
-evidence is (b - g) / (b + g). Logistic regression calibrates it into a probability, together with
-how far the text compresses at all: a text that repeats itself needs neither dictionary, so its
-difference says little. The calibration sees each example only through dictionaries trained without it.
+One dictionary is trained on good examples and one on bad. A text is compressed in short pieces, so
+that the dictionary matters as much at its end as at its start. With a piece's compressed sizes g and b,
+the evidence is (b - g) / (b + g). Logistic regression calibrates its mean into a probability, together
+with how far the pieces compress by themselves: a text that repeats itself needs neither dictionary, so
+its difference says little. The calibration sees each example only through dictionaries trained without it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import texts, whole_text
-from holdfast.llm.runtime import batch_column
+from holdfast.llm.runtime import batch_column, offsets_of
 from holdfast.workspace import cached, small_table
 
 _LEVEL = 3
+_PIECE_BYTES = 512
+# Short segments fill a dictionary with a class's words, rather than with whole passages of a few examples.
+_SEGMENT_BYTES, _MATCH_BYTES = 16, 6
 _FOLDS = 4
 # Differences up to about this size count in proportion, and larger ones by their logarithm.
 _TYPICAL_DIFFERENCE = 0.02
@@ -98,27 +102,40 @@ def _examples(documents: DataFrame, labels: DataFrame, settings: QualitySettings
 
 
 def _dictionaries(examples: np.ndarray, is_good: np.ndarray, settings: QualitySettings) -> list[bytes]:
-    return [_dictionary(examples[chosen].tolist(), settings.dictionary_bytes) for chosen in (~is_good, is_good)]
+    """Each distinct line counts once, and a line that good texts have too is no sign of a bad one."""
+    bad, good = (dict.fromkeys(b"\n".join(examples[chosen]).split(b"\n")) for chosen in (~is_good, is_good))
+    only_bad = [line for line in bad if line not in good]
+    return [_dictionary(b"\n".join(lines), settings.dictionary_bytes) for lines in (only_bad, good)]
 
 
-def _dictionary(examples: list[bytes], size: int) -> bytes:
+def _dictionary(text: bytes, size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, examples, k=200, d=8, level=_LEVEL).as_bytes()
+        trained = zstandard.train_dictionary(size, _pieces(text), k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL)
     except zstandard.ZstdError:
-        # The trainer refuses a handful of examples, which can then serve as the dictionary themselves.
-        return b" ".join(examples)[-size:]
+        # The trainer refuses a handful of pieces, which can then serve as the dictionary themselves.
+        return text[-size:]
+    return trained.as_bytes()
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    """The whole text in pieces of equal length; an empty text is one piece."""
+    count = max(1, -(-len(text) // _PIECE_BYTES))
+    return [text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count)]
 
 
 def _features(batch: Sequence[bytes], *dictionaries: bytes) -> np.ndarray:
-    """For each text: 1, the damped normalised difference, and the logarithm of its better compression ratio."""
+    """For each text: 1, and its pieces' means of the damped difference and of the log ratio without a dictionary."""
+    per_text = list(map(_pieces, batch))
+    pieces, counts = [piece for own in per_text for piece in own], np.array(list(map(len, per_text)))
     compressors = [
         zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
-        for dictionary in dictionaries
+        for dictionary in (*dictionaries, b"")
     ]
-    bad, good = (np.array([len(compressor.compress(text)) for text in batch]) for compressor in compressors)
-    stored = np.array([len(text) for text in batch]) + len(compressors[0].compress(b""))
+    bad, good, alone = (np.array([len(compressor.compress(piece)) for piece in pieces]) for compressor in compressors)
+    stored = np.array(list(map(len, pieces))) + len(compressors[-1].compress(b""))
     difference = np.arcsinh((bad - good) / (bad + good) / _TYPICAL_DIFFERENCE)
-    return np.column_stack([np.ones(len(batch)), difference, np.log(np.minimum(bad, good) / stored)])
+    per_piece = np.column_stack([np.ones(len(pieces)), difference, np.log(alone / stored)])
+    return np.add.reduceat(per_piece, offsets_of(counts)[:-1]) / counts[:, None]
 
 
 def _calibrate(features: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]:
