@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # Elements of HTML by how they affect the text around and in them.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -36,9 +37,9 @@ _ENDS = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "copyright foot footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar social sponsor sponsored subscribe topbar".split()
 )
 # Classes such as "has-sidebar" or "tag-social" describe the content, and do not name the element.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -56,10 +57,11 @@ class Element:
     # The number of the first block of the article that the element lies in.
     article: int | None = None
     in_main: bool = False
-    in_header: bool = False
     in_link: bool = False
     unseen: bool = False
-    furniture: bool = False
+    # The innermost elements, this one included, that declare their content a header, or not the article at all.
+    header: Element | None = None
+    furniture: Element | None = None
     # Whether only paragraphs, lists and the like, without classes, lie between the article and this element.
     plain: bool = False
     # The innermost block element around this one, unless it is one itself.
@@ -81,13 +83,7 @@ class Block:
     text: str
     element: Element
     mostly_links: bool
-
-    @property
-    def is_furniture(self) -> bool:
-        """Of a header, only the headings of one inside the content are part of the article."""
-        element = self.element
-        is_headline = element.tag in _HEADINGS and (element.article is not None or element.in_main)
-        return element.furniture or element.in_header and not is_headline
+    is_furniture: bool = False
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -95,9 +91,28 @@ def read_blocks(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    _mark_furniture(reader.blocks)
     return reader.blocks
 
 
+def _mark_furniture(blocks: list[Block]) -> None:
+    """Apply the markup's declarations. Of a header inside the content, the headings are part of the article."""
+    lengths = [0, *accumulate(len(block.text) for block in blocks)]
+    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+
+    def is_meant(declaring: Element | None) -> bool:
+        """A form or a class like "sidebar-left" around a headline and most of the text only wraps the page."""
+        if declaring is None or declaring.tag not in ("div", "form", "article"):
+            return declaring is not None
+        first, stop = declaring.first, min(declaring.stop, len(blocks))
+        return headlines[first] == headlines[stop] or 2 * (lengths[stop] - lengths[first]) <= lengths[-1]
+
+    for block in blocks:
+        element = block.element
+        is_heading = element.tag in _HEADINGS and (element.article is not None or element.in_main)
+        block.is_furniture = is_meant(element.furniture) or is_meant(element.header) and not is_heading
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -129,7 +144,7 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._current
-        if not element.unseen and element.furniture == element.block.furniture:
+        if not element.unseen and element.furniture is element.block.furniture:
             self._text.append(data)
             self._linked += len(data.strip()) * element.in_link
 
@@ -159,20 +174,24 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None], first:
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_main, is_block = tag == "main" or role == "main", tag in _BLOCKS
     opens_article = tag == "article" and parent.article is None
-    declared = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_WORDS)
-    # An article within an article is a reader's comment, and some sites wrap even their main element in a form.
-    furniture = (parent.furniture or declared or tag == "article" and not opens_article) and not is_main
-    return Element(
+    element = Element(
         tag=tag,
         parent=parent,
         slot=zlib.crc32(" ".join([tag, *classes]).encode(), parent.slot) if is_block else parent.slot,
         article=first if opens_article else parent.article,
         in_main=parent.in_main or is_main,
-        in_header=(parent.in_header or tag == "header" or "header" in names) and not (is_main or opens_article),
         in_link=tag == "a" or parent.in_link and not is_block,
         unseen=parent.unseen or hidden or tag in _UNSEEN,
-        furniture=furniture,
+        header=None if is_main or opens_article else parent.header,
+        furniture=None if is_main else parent.furniture,
         plain=opens_article or parent.plain and (not is_block or tag in _PROSE and not classes),
         outer_block=None if is_block else parent.block,
         first=first,
     )
+    if tag == "header" or "header" in names:
+        element.header = element
+    declared = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_WORDS)
+    # An article within an article is a reader's comment.
+    if declared and not is_main or tag == "article" and not opens_article:
+        element.furniture = element
+    return element

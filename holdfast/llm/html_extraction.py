@@ -156,7 +156,7 @@ def _declared_content(blocks: list[Block]) -> list[Block]:
 
 
 def _around_headline(blocks: list[Block]) -> list[Block]:
-    """Where no article is marked: the innermost element around a lone headline that holds most of the unique text."""
+    """Where no article is marked: the innermost element around a lone headline with a quarter of the unique text."""
     headlines = [block for block in blocks if block.element.tag == "h1"]
     if len(headlines) != 1:
         return blocks
@@ -165,7 +165,7 @@ def _around_headline(blocks: list[Block]) -> list[Block]:
     element = headlines[0].element
     while element.parent is not None:
         first, stop = np.searchsorted(numbers, [element.first, element.stop])
-        if 2 * (lengths[stop] - lengths[first]) > lengths[-1]:
+        if 4 * (lengths[stop] - lengths[first]) > lengths[-1]:
             return blocks[first:stop]
         element = element.parent
     return blocks

@@ -55,6 +55,8 @@ def test_support_counts_the_distinct_pages_of_long_repeats(pages, length):
         ("<article><h1>T</h1><p>body<section id=comments><p>first!</section></article><article>teaser", "T\nbody"),
         ("<form><div class='has-sidebar'><main><p>a<span hidden>b</span><noscript><p>c</p></noscript>d</main>", "ad"),
         ("<div><a href=/>Home</a> <a href=/x>More</a></div><div><h1>T</h1><p>long body</div><div>bye", "T\nlong body"),
+        ("<form><div class=sidebar-left><h1>T</h1><p>long body<div class=sidebar>side</div></form>", "T\nlong body"),
+        ("<div><h1>T</h1><p>the body</div><div><p>a longer comment</div>", "T\nthe body"),
         ("<div>" * 5_000 + "deep" + "</span>" * 5_000, "deep"),
         ("no markup at all", "no markup at all"),
     ],
