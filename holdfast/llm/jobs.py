@@ -17,7 +17,7 @@ from holdfast.llm.byte_bpe import ByteBpe
 from holdfast.llm.documents import spread, texts, whole_text, words
 from holdfast.llm.html_extraction import extract_main_text
 from holdfast.llm.near_dedup import near_duplicates
-from holdfast.llm.packing import cut_pieces, pack
+from holdfast.llm.packing import assemble, cut_pieces, pack
 from holdfast.llm.quality import QualityModel
 from holdfast.llm.substring_dedup import cut_repeats
 from holdfast.llm.threshold_search import quantize, top_inner_products
@@ -107,12 +107,21 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece of the documents, with a checksum of its ids and its place in a sequence."""
-    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
-    pieces = cut_pieces(documents, tokenizer, end_id=2, capacity=SEQUENCE_LENGTH)
+    pieces = _pieces(documents, tokenizer_dir)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     places = pack(pieces, SEQUENCE_LENGTH).select("doc_id", "piece", "sequence_id", "offset")
     return pieces.join(places, ["doc_id", "piece"])
 
 
+def training_sequences(documents: DataFrame, plan: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each sequence of the documents' ``packing_plan``."""
+    return assemble(_pieces(documents, tokenizer_dir), plan)
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
+    return cut_pieces(documents, tokenizer, end_id=2, capacity=SEQUENCE_LENGTH)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
