@@ -7,6 +7,9 @@ second stage on, rows without a ``doc_id`` are left out, and of rows that share
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from holdfast.llm.documents import spread
 from holdfast.llm.near_dedup import drop_near_duplicates
 from holdfast.llm.runtime import steps
 from holdfast.llm.substring_dedup import drop_repeats
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +51,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored under its stage's name for the next to read."""
+    output_dir = output_dir or new_folder(spark, "corpus")
     docs = jobs.read(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with steps(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with steps(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and then store the token ids of the packed sequences beside their results."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder that all executors share")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    plan = run(spark, arguments.data_dir, arguments.output_dir)
+    cleaned = spark.read.parquet(f"{arguments.output_dir}/substring_dedup")
+    jobs.training_sequences(cleaned, plan).write.parquet(f"{arguments.output_dir}/sequences")
+
+
+if __name__ == "__main__":
+    main()
