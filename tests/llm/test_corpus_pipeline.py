@@ -48,6 +48,10 @@ def test_no_documents_pass_through_every_stage(spark, tiny_tables):
     assert [result.count() for result in stage_results(spark, documents(spark, []), tiny_tables)] == [0] * 4
 
 
-def test_a_run_packs_most_but_not_all_documents(spark, tiny_tables):
-    packed = corpus_pipeline.run(spark, tiny_tables).select("doc_id").distinct().count()
-    assert 0.6 < packed / jobs.read(spark, tiny_tables, "documents").count() < 0.9
+def test_a_run_stores_sequences_with_all_tokens_of_the_documents_it_keeps(spark, tiny_tables, tmp_path):
+    corpus_pipeline.main([tiny_tables, str(tmp_path)])
+    kept, sequences = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("substring_dedup", "sequences"))
+    assert 0.6 < len(kept) / jobs.read(spark, tiny_tables, "documents").count() < 0.9
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {row.doc_id for row in kept}
+    encode = library_ids("byte_bpe_50k.json")
+    assert sum(len(row.ids) // 4 for row in sequences) == sum(len(encode(row.text)) + 1 for row in kept)
