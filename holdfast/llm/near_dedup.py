@@ -25,6 +25,7 @@ from holdfast.workspace import Scratch, materialize
 # A side of a tile holds about this many sets, and fewer if they have more shingles than this each.
 TILE_SETS = 1_024
 
+_CENTRAL_PART = 16
 _MATRIX_CELLS = 1 << 22
 
 
@@ -57,7 +58,8 @@ def _near_duplicates(documents: DataFrame, settings: MinHashSettings, tile_sets:
         sets = scratch.table(shingle_sets(rows.join(suspects, "doc_id", "left_semi"), settings))
 
         nearby = components(_confirmed(lsh_forest.candidates(suspects, settings), sets, settings), scratch)
-        tiles = _tiles(lsh_forest.roots(_with_component(suspects, nearby), settings), tile_sets, scratch)
+        labelled = _with_component(suspects, nearby).withColumn("load", F.greatest("n_shingles", F.lit(tile_sets)))
+        tiles = _tiles(_unsettled_areas(scratch.table(labelled), settings, scratch), tile_sets, scratch)
         final = components(nearby.toDF("a", "b").union(_links_within(tiles, sets, settings)), scratch)
 
         classes = _with_component(distinct.select("digest", "doc_id"), final).drop("doc_id")
@@ -77,35 +79,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) ->
     return both.where(settings.are_linked(shared, F.size("first") + F.size("second")))
 
 
-def _tiles(members: DataFrame, tile_sets: int, scratch: Scratch) -> DataFrame:
-    """Deal the members of unsettled regions to blocks, and copy each block to the tiles that need it.
+def _unsettled_areas(sketched: DataFrame, settings: MinHashSettings, scratch: Scratch) -> DataFrame:
+    """The members of the regions with several components, once for each ``area`` that they must be compared in.
 
-    The largest component's blocks come last and meet only those of the other members. Of regions
-    with the same members, one is enough.
+    A group of copies fills a region in every tree. So all regions that hold a good part of the same
+    largest component form one area, as do regions with the same members.
     """
-    lot = F.xxhash64("doc_id")
-    shares = members.groupBy("root", "component").agg(
-        F.sum(F.greatest("n_shingles", F.lit(tile_sets))).alias("load"), F.bit_xor(lot).alias("members")
+    members = lsh_forest.roots(sketched, settings)
+    totals = sketched.groupBy(F.col("component").alias("whole")).agg(F.sum("load").alias("total"))
+    regions = _composition(members, "root").where("rest > 0").join(totals, F.col("largest.component") == F.col("whole"))
+    is_central = F.col("largest.load") * _CENTRAL_PART >= F.col("total")
+    area = F.when(is_central, F.array("whole")).otherwise(F.array("whole", "rest", "members"))
+    placed = members.join(scratch.table(regions.select("root", area.alias("area"))), "root")
+    return scratch.table(placed.select("area", "doc_id", "component", "load").distinct())
+
+
+def _composition(members: DataFrame, key: str) -> DataFrame:
+    """Per key: its ``largest`` component with that one's load, the load of the ``rest``, and a hash of its members."""
+    shares = members.groupBy(key, "component").agg(
+        F.sum("load").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
     )
-    regions = shares.groupBy("root").agg(
+    return shares.groupBy(key).agg(
         F.max(F.struct("load", "component")).alias("largest"),
         (F.sum("load") - F.max("load")).alias("rest"),
         F.bit_xor("members").alias("members"),
     )
-    unsettled = regions.where("rest > 0").groupBy("members", "largest", "rest").agg(F.min("root").alias("root"))
 
-    def blocks_for(load: str) -> Column:
-        return F.ceil(F.col(load) / tile_sets**2)
 
-    outer, inner = blocks_for("rest"), blocks_for("largest.load")
-    in_largest = F.col("component") == F.col("largest.component")
+def _tiles(members: DataFrame, tile_sets: int, scratch: Scratch) -> DataFrame:
+    """Deal each area's members to blocks, and copy each block to the tiles that need it.
+
+    If an area needs several blocks, those of its largest component come last and meet only the others.
+    """
+
+    def blocks_for(load: Column) -> Column:
+        return F.ceil(load / tile_sets**2)
+
+    rest, largest, lot = F.col("rest"), F.col("largest.load"), F.xxhash64("doc_id")
+    is_split = blocks_for(rest + largest) > 1
+    outer, inner = blocks_for(rest), F.when(is_split, blocks_for(largest)).otherwise(0)
+    in_largest = is_split & (F.col("component") == F.col("largest.component"))
     block = F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
     return (
-        members.join(scratch.table(unsettled), "root")
-        .select("root", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner"))
+        members.join(scratch.table(_composition(members, "area")), "area")
+        .select("area", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .select(
-            F.struct("root", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+            F.struct("area", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             (F.col("block") <= F.col("partner")).alias("is_row"),
             (F.col("block") >= F.col("partner")).alias("is_column"),
             "doc_id",
