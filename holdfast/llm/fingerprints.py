@@ -75,7 +75,8 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMP
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of equal samples in two fingerprints of the same settings; null if either is null."""
-    width = F.lit(_HEX_DIGITS)
+    # A slice of bytes is found at once, where a slice of text is counted out from its start.
+    first, second, width = first.cast("binary"), second.cast("binary"), F.lit(_HEX_DIGITS)
     starts = F.sequence(F.lit(1), F.length(first), width)
     equal = F.filter(starts, lambda at: first.substr(at, width) == second.substr(at, width))
     return F.array_size(equal) * width / F.length(second)
