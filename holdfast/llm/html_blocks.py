@@ -45,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTERS = re.compile(r"[a-z]+")
+# Python refuses to read a number of thousands of digits. Eight that count already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -89,7 +91,7 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The visible text of a page in order, with character references decoded."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     _mark_furniture(reader.blocks)
     return reader.blocks

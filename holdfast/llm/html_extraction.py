@@ -12,14 +12,17 @@ A template is on many pages, so every shard sees it repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm.documents import task_count, whole_text
 from holdfast.llm.html_blocks import Block, read_blocks
@@ -31,6 +34,7 @@ from holdfast.workspace import materialize
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 # Even an empty page takes room in a task.
 _PAGE_OVERHEAD_BYTES = 256
+_EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -63,22 +67,21 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     large_hosts = materialize(rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
 
-    def extract(group: pa.Table) -> pa.Table:
-        found = main_texts(group["html"].to_pylist(), settings)
-        return group.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _extract_shard(batches, settings)
 
     return (
         lookup_join(rows, ["host"], large_hosts, ["host"])
         .withColumn("shard", shard)
         .repartition(task_count(pages), "host", "shard")
         .groupBy("host", "shard")
-        .applyInArrow(extract, "page_id long, url string, text string")
+        .applyInArrow(extract, from_arrow_schema(_EXTRACTED))
     )
 
 
 def main_texts(htmls: Sequence[str], settings: ExtractionSettings = ExtractionSettings()) -> list[str]:
     """The main text of each of some pages of one host."""
-    pages = [read_blocks(html) for html in htmls]
+    pages = list(map(cache(read_blocks), htmls))
     contents = [tuple((block.element.slot, block.text) for block in page) for page in pages]
     distinct = dict(zip(contents, pages))
     verdicts = dict(zip(distinct, _repetition(list(distinct.values()), settings)))
@@ -86,6 +89,20 @@ def main_texts(htmls: Sequence[str], settings: ExtractionSettings = ExtractionSe
     return ["\n".join(block.text for block in article) for article in articles]
 
 
+def _extract_shard(batches: Iterator[pa.RecordBatch], settings: ExtractionSettings) -> Iterator[pa.RecordBatch]:
+    """Identical rows all fall to one shard, so they are counted as they arrive rather than held."""
+    copies: Counter[tuple] = Counter()
+    for batch in batches:
+        copies.update(zip(*batch.select(["page_id", "url", "html"]).to_pydict().values()))
+    page_ids, urls, htmls = zip(*copies)
+    found = pa.record_batch({"page_id": page_ids, "url": urls, "text": main_texts(htmls, settings)}, _EXTRACTED)
+    yield found
+    for row, count in enumerate(copies.values()):
+        at_once = 1 + settings.shard_bytes // found.slice(row, 1).nbytes
+        for given in range(1, count, at_once):
+            yield found.take(np.full(min(at_once, count - given), row))
+
+
 def _repetition(pages: list[list[Block]], settings: ExtractionSettings) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each page: which blocks are covered and in a slot of the template, and which are on nearly every page."""
     blocks = [block for page in pages for block in page]

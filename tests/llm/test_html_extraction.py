@@ -108,3 +108,18 @@ def test_a_large_host_is_cut_into_shards_and_odd_rows_pass_through(spark, either
     )
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
     assert extract_main_text(small_table(spark, [], schema)).count() == 0
+
+
+def test_references_with_thousands_of_digits_are_decoded():
+    huge, padded = f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"
+    page = f"<p title='{huge}'>{huge} {padded} &#0001114109; &#0000000000;"
+    assert main_texts([page]) == ["\ufffd A \U0010fffd \ufffd"]
+
+
+def test_a_heap_of_identical_rows_comes_out_whole(spark):
+    pages = [(seed, "http://heap.example/", unmarked_page(article(seed), seed)) for seed in range(12)]
+    rows = pages + [pages[3]] * 25_000
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    found = extract_main_text(table, ExtractionSettings(shard_bytes=1 << 30)).groupBy("page_id", "text").count()
+    assert_rows(found, [(seed, "\n".join(article(seed)), 25_001 if seed == 3 else 1) for seed in range(12)])
+    assert extract_main_text(table, ExtractionSettings(shard_bytes=100_000)).count() == len(rows)
