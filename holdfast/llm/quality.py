@@ -74,13 +74,16 @@ class QualityModel:
         return cls(*_dictionaries(examples, is_good, settings), _calibrate(features, is_good))
 
     def score(self, text: str | Column = "text") -> Column:
-        """The probability that a whole text is good; null is scored as empty. It needs no shuffle."""
+        """The probability that a whole text is good; null is scored as empty.
+
+        It needs no shuffle, and a filter on it stays behind a repartitioning that was meant to spread the work.
+        """
 
         def score_all(batch: pa.Array) -> np.ndarray:
             features = _features(batch.to_numpy(zero_copy_only=False), self.bad_dictionary, self.good_dictionary)
             return _logistic((features * self.weights).sum(axis=1))
 
-        return batch_column(score_all, "double", whole_text(text).cast("binary"))
+        return batch_column(score_all, "double", whole_text(text).cast("binary"), once=True)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, settings: QualitySettings) -> tuple[np.ndarray, np.ndarray]:

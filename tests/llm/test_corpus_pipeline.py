@@ -5,7 +5,7 @@ import corpus_pipeline
 from holdfast.llm import jobs
 from holdfast.workspace import materialize
 from tests.llm.corpus import documents, library_ids, odd_rows
-from tests.support import sql_over, tuples
+from tests.support import physical_plan, sql_over, tuples
 
 
 def stage_results(spark, docs, data_dir):
@@ -44,6 +44,12 @@ def test_every_stage_takes_odd_rows(spark, tiny_tables, name, stage):
         assert set(found) == given - {None} and found.count(100) == found.count(101) == 1
 
 
+def test_a_table_in_one_file_is_dealt_out_before_it_is_scored(spark, tiny_tables):
+    docs = jobs.read(spark, tiny_tables, "documents")
+    plan = physical_plan(corpus_pipeline.keep_good_documents(spark, docs, tiny_tables))
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_no_documents_pass_through_every_stage(spark, tiny_tables):
     assert [result.count() for result in stage_results(spark, documents(spark, []), tiny_tables)] == [0] * 4
 
