@@ -4,6 +4,10 @@ Queries and candidates are dealt to blocks of bounded size, and each pair of blo
 of work. The candidates' block is sorted once per dimension. Queries read these lists from the end
 that favours them, and score each row they meet in full. No unread row can score more than the
 values at the current depth together, so a query stops once that bound cannot beat its k-th result.
+
+The blocks of candidates are searched in waves of growing size. A query takes its k-th result from one
+wave into the next, where it stops sooner and returns only improvements. So what it sends to the
+shuffle grows with the logarithm of the candidates, not with their number.
 """
 
 from __future__ import annotations
@@ -12,14 +16,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import one_per_id, task_count
-from holdfast.llm.runtime import expand, ship_library
+from holdfast.llm.runtime import expand, ship_library, steps
+from holdfast.workspace import materialize, small_table
 
 _FOUND = "query_id long, vec_id long, score long"
+_BLOCK_CELLS = 1 << 22
+_WAVE_GROWTH = 16
 _QUERIES_IN_STEP = 128
+_ROWS_AT_ONCE = 2_048
 _LONG = np.iinfo(np.int64)
 
 
@@ -30,32 +38,34 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.when(is_finite, F.transform(components, lambda x: F.floor(x * scale)))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4_096) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 65_536) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. A query never finds the candidate with
     its own id, and ties go to the smaller id. Rows with a null id, vector or component take no part;
     of rows that share an id the greatest vector counts. Missing dimensions are zeros. Scores are exact
-    up to the limits of a long, at which they stop.
+    up to the limits of a long, at which they stop. A block has about ``block_rows`` rows at most, and
+    fewer if the vectors are long or there would be too few blocks to occupy the cluster.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(queries.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks, candidate_blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, candidates))
-
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        blocked = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int"))
-        copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copied.repartition(task_count(rows), "row", "column").groupBy("row", "column")
-
-    found = (
-        dealt(queries, "row", query_blocks, "column", candidate_blocks)
-        .cogroup(dealt(candidates, "column", candidate_blocks, "row", query_blocks))
-        .applyInArrow(lambda asking, offered: _search_block(asking, offered, k), _FOUND)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark = queries.sparkSession
+    ship_library(spark)
+    sides = queries, candidates = _usable(queries), _usable(candidates)
+    counts, widths = zip(*(rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in sides))
+    block_rows = min(block_rows, math.ceil(_BLOCK_CELLS / max(width or 1 for width in widths)))
+    query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
+    wave = range(math.ceil(task_count(queries) / query_blocks))
+    candidate_blocks = max(candidate_blocks, len(wave))
+    queries = queries.withColumn("row", _block(query_blocks))
+    candidates = candidates.withColumns({"column": _block(candidate_blocks), "row": _each_of(range(query_blocks))})
+
+    best = _ranked(small_table(spark, [], _FOUND), k)
+    with steps(spark) as scratch:
+        while wave.stop < candidate_blocks:
+            best = scratch.table(_improved(best, queries, candidates, wave, k))
+            wave = range(wave.stop, min(candidate_blocks, wave.stop * _WAVE_GROWTH))
+        return materialize(_improved(best, queries, candidates, wave, k))
 
 
 class SortedLists:
@@ -66,49 +76,89 @@ class SortedLists:
         self._rows = np.argsort(vectors, axis=0, kind="stable")
         self._values = np.take_along_axis(vectors, self._rows, axis=0)
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best rows and their scores, in no order, and how many rows had to be read."""
-        count = len(self._vectors)
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each query's best rows and their scores, in no order, and how many rows had to be read.
+
+        ``floors`` are scores that the queries have reached elsewhere. Results below them need not be the best.
+        """
+        count, floors = len(self._vectors), np.broadcast_to(floors, len(queries))
         k = min(k, count)
         # A result is kept as score * count - row, so that one comparison also settles ties.
         best = np.full((len(queries), k), -math.inf, queries.dtype)
         active, read, depth = np.arange(len(queries)), np.zeros(count, bool), 0
         while len(active):
-            asking = queries[active]
-            reached, depth = depth, min(count, 2 * depth + 1)
-            highest = self._rows[count - depth : count - reached, (asking > 0).any(axis=0)]
-            lowest = self._rows[reached:depth, (asking < 0).any(axis=0) | (not asking.any())]
-            rows = np.union1d(highest, lowest)
-            rows = rows[~read[rows]]
-            read[rows] = True
-            results = np.hstack([best[active], asking @ self._vectors[rows].T * count - rows.astype(queries.dtype)])
-            best[active] = np.partition(results, -k, axis=1)[:, -k:]
+            asking, unread = queries[active], ~read
+            reached, depth = depth, min(count, max(k, 2 * depth))
+            read[self._rows[count - depth : count - reached, (asking > 0).any(axis=0)]] = True
+            # A query of zeros favours neither end, and reads from the low one.
+            read[self._rows[reached:depth, (asking < 0).any(axis=0) | (not asking.any(axis=1).all())]] = True
+            best[active] = self._scored(asking, np.flatnonzero(read & unread), best[active])
             if read.all():
                 break
             bound = np.maximum(asking, 0) @ self._values[-1 - depth] + np.minimum(asking, 0) @ self._values[depth]
-            active = active[bound * count >= best[active].min(axis=1)]
+            active = active[(bound * count >= best[active].min(axis=1)) & (bound >= floors[active])]
         return (-best % count).astype(np.int64), -(-best // count), int(read.sum())
 
+    def _scored(self, queries: np.ndarray, met: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The best results after the rows just met have been scored in full."""
+        k = best.shape[1]
+        for at in range(0, len(met), _ROWS_AT_ONCE):
+            rows = met[at : at + _ROWS_AT_ONCE]
+            results = (queries * len(self._vectors)) @ self._vectors[rows].T
+            results -= rows.astype(queries.dtype)
+            gains = results.max(axis=1) > best.min(axis=1)
+            best[gains] = np.partition(np.hstack([best[gains], results[gains]]), -k, axis=1)[:, -k:]
+        return best
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return one_per_id(vectors.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id", "vector")
 
 
+def _block(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _improved(best: DataFrame, queries: DataFrame, candidates: DataFrame, wave: range, k: int) -> DataFrame:
+    """The best results after one more wave of candidate blocks."""
+    to_beat = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+    asking = queries.join(to_beat, "vec_id", "left").withColumn("column", _each_of(wave))
+    offered = candidates.where(F.col("column").between(wave[0], wave[-1]))
+    tile = ["row", "column"]
+    asking, offered = (rows.repartition(task_count(rows), *tile).groupBy(tile) for rows in (asking, offered))
+    found = asking.cogroup(offered).applyInArrow(lambda left, right: _search_block(left, right, k), _FOUND)
+    return _ranked(best.drop("rank").union(found), k)
+
+
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The results of one pair of blocks that beat the queries' floors."""
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(candidates):
         candidates = candidates.sort_by("vec_id")
         asking, offered = _matrices(queries["vector"].combine_chunks(), candidates["vector"].combine_chunks())
         lists = SortedLists(offered)
         for at in range(0, len(asking), _QUERIES_IN_STEP):
+            some = queries.slice(at, _QUERIES_IN_STEP)
+            own_id, floor_id, floor = (some[name].fill_null(0).to_numpy() for name in ("vec_id", "floor_id", "floor"))
+            floor = np.where(some["floor"].is_valid(), floor.astype(asking.dtype), -math.inf)
             # One more than k, since a query may find itself.
-            rows, scores, _ = lists.search(asking[at : at + _QUERIES_IN_STEP], k + 1)
-            query_ids = np.repeat(queries["vec_id"].to_numpy()[at : at + len(rows)], rows.shape[1])
-            scores = np.clip(scores.ravel(), _LONG.min, _LONG.max).astype(np.int64)
-            found.append(np.stack([query_ids, candidates["vec_id"].to_numpy()[rows.ravel()], scores]))
-    found = np.hstack(found)
-    return pa.table(list(found[:, found[0] != found[1]]), names=["query_id", "vec_id", "score"])
+            rows, scores, _ = lists.search(asking[at : at + len(some)], k + 1, floor)
+            ids, scores = candidates["vec_id"].to_numpy()[rows.T], np.clip(scores.T, _LONG.min, _LONG.max)
+            is_gain = ((scores > floor) | (scores == floor) & (ids < floor_id)) & (ids != own_id)
+            found.append(np.stack([np.broadcast_to(own_id, ids.shape), ids, scores.astype(np.int64)])[:, is_gain])
+    return pa.table(list(np.ascontiguousarray(np.hstack(found))), names=["query_id", "vec_id", "score"])
 
 
 def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:

@@ -42,7 +42,26 @@ def test_the_bound_spares_most_rows_in_few_dimensions():
     assert rows_read < 1_000
 
 
-@pytest.mark.parametrize("block_rows", [16, 4_096])
+@given(matrices(4), matrices(60), st.integers(1, 6), st.integers(-20, 20))
+def test_a_floor_loses_no_result_that_reaches_it(queries, vectors, k, floor):
+    rows, scores, _ = SortedLists(vectors.astype(float)).search(queries.astype(float), k, floor)
+    for query, found, found_scores in zip(queries, rows, scores):
+        best = np.argsort(-(vectors @ query), kind="stable")[:k]
+        assert sorted(found[found_scores >= floor]) == sorted(best[vectors[best] @ query >= floor])
+
+
+def test_a_query_of_zeros_goes_on_after_the_others_have_stopped():
+    rows, *_ = SortedLists(np.arange(20.0)[:, None]).search(np.array([[1.0], [0.0]]), 1)
+    assert rows.tolist() == [[19], [0]]
+
+
+def test_a_floor_from_earlier_blocks_spares_more_rows():
+    vectors, query = np.random.default_rng(1).normal(0, 100, (80_000, 6)).round(), np.array([[3.0, -2, 1, 2, -1, 2]])
+    lists, floor = SortedLists(vectors[:5_000]), np.sort(vectors[5_000:] @ query[0])[-5]
+    assert lists.search(query, 5, floor)[2] < lists.search(query, 5)[2]
+
+
+@pytest.mark.parametrize("block_rows", [4, 16, 4_096])
 def test_blocks_together_equal_brute_force(spark, block_rows):
     vectors = np.random.default_rng(2).integers(-4, 5, (150, 6))
     vectors[::3] = vectors[0]
@@ -60,6 +79,12 @@ def test_odd_vectors_have_defined_results(spark):
     assert top_inner_products(table(spark, []), rows, 3).count() == 0
 
 
+def test_floors_are_exact_beyond_the_precision_of_floats(spark):
+    candidates = {vec_id: [2**60 + vec_id % 7] for vec_id in range(60)}
+    found = top_inner_products(table(spark, [(99, [1])]), table(spark, candidates.items()), 3, block_rows=2)
+    assert_rows(found, brute_force({99: [1]}, candidates, 3))
+
+
 def test_scores_stop_at_the_limits_of_a_long(spark):
     rows = table(spark, [(1, [2**62]), (2, [2**62]), (3, [-(2**62)])])
     assert_rows(top_inner_products(rows.where("vec_id = 1"), rows, 2), [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))])
