@@ -6,6 +6,8 @@
 3. A region of the forest that still holds several components is settled exactly: its members outside
    the largest component are compared with all others, in tiles of bounded size that return only a
    spanning forest. So no link within a region is lost, and pairs are never written out.
+4. Documents made from one template crowd a region without being linked. Before a crowd is tiled, a count
+   of the shingles that each member shares with other components proves which of them need not meet.
 """
 
 from __future__ import annotations
@@ -59,7 +61,8 @@ def _near_duplicates(documents: DataFrame, settings: MinHashSettings, tile_sets:
 
         nearby = components(_confirmed(lsh_forest.candidates(suspects, settings), sets, settings), scratch)
         labelled = _with_component(suspects, nearby).withColumn("load", F.greatest("n_shingles", F.lit(tile_sets)))
-        tiles = _tiles(_unsettled_areas(scratch.table(labelled), settings, scratch), tile_sets, scratch)
+        unsettled = _unsettled_areas(scratch.table(labelled), settings, scratch)
+        tiles = _tiles(_with_party(unsettled, sets, settings, tile_sets, scratch), tile_sets, scratch)
         final = components(nearby.toDF("a", "b").union(_links_within(tiles, sets, settings)), scratch)
 
         classes = _with_component(distinct.select("digest", "doc_id"), final).drop("doc_id")
@@ -91,7 +94,7 @@ def _unsettled_areas(sketched: DataFrame, settings: MinHashSettings, scratch: Sc
     is_central = F.col("largest.load") * _CENTRAL_PART >= F.col("total")
     area = F.when(is_central, F.array("whole")).otherwise(F.array("whole", "rest", "members"))
     placed = members.join(scratch.table(regions.select("root", area.alias("area"))), "root")
-    return scratch.table(placed.select("area", "doc_id", "component", "load").distinct())
+    return scratch.table(placed.select("area", "doc_id", "component", "n_shingles", "load").distinct())
 
 
 def _composition(members: DataFrame, key: str) -> DataFrame:
@@ -106,10 +109,43 @@ def _composition(members: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _with_party(
+    members: DataFrame, sets: DataFrame, settings: MinHashSettings, tile_sets: int, scratch: Scratch
+) -> DataFrame:
+    """The members that may still gain a link, each with a ``party`` within which no comparison is needed.
+
+    A party is a component, or null for the loners of a crowded area. Two sets of different components
+    share no more than the mean of their ``common`` shingles, those that several components hold. A loner
+    would fail the test against a set with its own counts, so two loners fail it against each other.
+    """
+    component, common, size = F.col("component"), F.col("common"), F.col("n_shingles")
+    crowded = _composition(members, "area").where(F.col("rest") > tile_sets**2).select("area")
+    if crowded.isEmpty():
+        return members.withColumn("party", component)
+    crowded = scratch.table(crowded)
+    crowd, others = (members.join(crowded, "area", how) for how in ("left_semi", "left_anti"))
+    counts = _common_shingles(sets.join(crowd.select("doc_id", "component").distinct(), "doc_id"), scratch)
+    # The best partner that a set could have consists of just its common shingles.
+    hopeful = crowd.join(counts, "doc_id").where(settings.are_linked(common, size + common))
+    parted = hopeful.withColumn("party", F.when(settings.are_linked(common, 2 * size), component)).drop("common")
+    return scratch.table(others.withColumn("party", component).unionByName(parted))
+
+
+def _common_shingles(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many of each set's shingles another component holds too, for the sets that have any.
+
+    Those shingles are stored first, so that Spark can split the join for the ones that nearly all sets hold.
+    """
+    held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    common = scratch.table(holders.where("several").select("shingle"))
+    return held.join(common, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("common"))
+
+
 def _tiles(members: DataFrame, tile_sets: int, scratch: Scratch) -> DataFrame:
     """Deal each area's members to blocks, and copy each block to the tiles that need it.
 
-    If an area needs several blocks, those of its largest component come last and meet only the others.
+    If an area needs several blocks, those of its largest party come last and meet only the others.
     """
 
     def blocks_for(load: Column) -> Column:
@@ -118,11 +154,12 @@ def _tiles(members: DataFrame, tile_sets: int, scratch: Scratch) -> DataFrame:
     rest, largest, lot = F.col("rest"), F.col("largest.load"), F.xxhash64("doc_id")
     is_split = blocks_for(rest + largest) > 1
     outer, inner = blocks_for(rest), F.when(is_split, blocks_for(largest)).otherwise(0)
-    in_largest = is_split & (F.col("component") == F.col("largest.component"))
+    in_largest = is_split & F.col("party").eqNullSafe(F.col("largest.component"))
     block = F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
+    parties = _composition(members.withColumn("component", F.col("party")), "area")
     return (
-        members.join(scratch.table(_composition(members, "area")), "area")
+        members.join(scratch.table(parties.where("rest > 0")), "area")
         .select("area", "doc_id", "component", block.alias("block"), F.explode(partners).alias("partner"))
         .select(
             F.struct("area", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import lsh_forest
+from holdfast.llm import lsh_forest, near_dedup
 from holdfast.llm.components import components
 from holdfast.llm.documents import texts
 from holdfast.llm.minhash import MinHashSettings, sketches
@@ -64,6 +64,23 @@ def test_small_tiles_find_every_link_that_the_neighbours_miss(spark, as_if_large
     assert_rows(near_duplicates(documents(spark, rows), tile_sets=48), brute_force(rows))
 
 
+def test_a_crowd_from_one_template_is_not_compared_with_itself(spark, monkeypatch):
+    links_within, copies_per_area = near_dedup._links_within, []
+
+    def counting(tiles, *given):
+        copies_per_area.append(tiles.count() / tiles.select("tile.area", "doc_id").distinct().count())
+        return links_within(tiles, *given)
+
+    monkeypatch.setattr(near_dedup, "_links_within", counting)
+    monkeypatch.setattr(lsh_forest, "candidates", lambda *_: small_table(spark, [], "a long, b long"))
+    # With 120 common shingles, tails of 20 words give exactly 0.75, and so do those of 19 and 21.
+    tails = [25] * 400 + [19, 20, 20, 21, 22]
+    crowd = [f"{prose('template', 124)} {prose(seed, tail, 10**9)}" for seed, tail in enumerate(tails)]
+    rows = list(enumerate([*crowd, f"{crowd[0]} more"]))
+    assert_rows(near_duplicates(documents(spark, rows), tile_sets=48), brute_force(rows))
+    assert copies_per_area[0] < 2
+
+
 def test_odd_rows_have_defined_classes(spark):
     short = ["ONE", "Few Words here", "few  words\nHERE", "few words", "É", "é", prose("long", 59_000)]
     rows = [*odd_rows(), *enumerate(short, start=200)]
