@@ -160,7 +160,7 @@ def _timeline(probes: DataFrame, versions: DataFrame, names: Sequence[str], slic
     keys = list(slices.groups)
     ends = slices.ends(versions.sparkSession)
     # Only the key at a slice's end continues in the next slice, so only its versions are passed on.
-    hot = slices.assign(versions.join(F.broadcast(ends), keys, "left_semi"))
+    hot = slices.assign(versions.where(slices.may_be_cut()).join(F.broadcast(ends), keys, "left_semi"))
     followed = hot.join(F.broadcast(ends), [*keys, SLICE], "left_semi")
     so_far = Window.partitionBy(*keys).orderBy(SLICE)
     openings = (

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from holdfast.functions.literals import exact_json, literal_from_json
 from holdfast.workspace import cached
@@ -91,6 +91,16 @@ class Slices:
         cuts = spark.range(1, numPartitions=1).select(F.posexplode(self._literal(self.cuts)).alias(SLICE, "key"))
         return cuts.select("key.*", SLICE)
 
+    def may_be_cut(self) -> Column:
+        """A filter that keeps every group with a cut and no null, and perhaps others.
+
+        If the last group column holds whole numbers it lists them, so that Parquet can skip all other pages.
+        """
+        if not self.groups or not isinstance(self.key_type[self.groups[-1]].dataType, IntegralType):
+            return F.lit(True)
+        values = {json.loads(cut).get(self.groups[-1]) for cut in self.cuts}
+        return F.col(self.groups[-1]).isin(sorted(values - {None}))
+
     def _literal(self, cuts: Sequence[str]) -> Column:
         return literal_from_json(f"[{','.join(cuts)}]", ArrayType(self.key_type))
 

@@ -10,7 +10,7 @@ from holdfast.operators.joins import BROADCAST_LIMIT, lookup_join
 from holdfast.operators.lookups import Lookup, add_features, final_and_known, monthly_coverage
 from holdfast.operators.ordering import ROWS_PER_SLICE
 from holdfast.plans import jobs
-from holdfast.workspace import small_table
+from holdfast.workspace import materialize, small_table
 from tests.support import assert_rows, physical_plan, session_settings
 
 SPINE = "id int, customer bigint, seen timestamp_ntz"
@@ -196,3 +196,13 @@ def test_a_second_view_of_a_feed_costs_no_further_scan(spark, tiny_tables, as_if
     plans = (physical_plan(jobs()[f"point_in_time_{name}"](spark, tiny_tables)) for name in ("raw_feed", "as_loaded"))
     one_view, two_views = (plan.count("FileScan parquet") for plan in plans)
     assert one_view == two_views
+
+
+def test_the_scan_that_opens_slices_asks_only_for_the_hot_keys(spark, as_if_large):
+    versions = materialize(small_table(spark, [(7, day(0), 1.0), (8, day(0), 2.0), (9, day(0), 3.0)], VERSIONS))
+    spine = [(number, 7 + number % 2, day(number)) for number in range(200)] + [(200, 9, day(1))]
+    found = as_of_join(
+        small_table(spark, spine, SPINE), ["customer"], "seen", {"last": History(versions, ["key"], "since", ["value"])}
+    )
+    assert "In(key, [7,8])" in physical_plan(found)
+    assert_rows(found.select("id", "last.value"), [(number, customer - 6.0) for number, customer, _ in spine])
