@@ -25,6 +25,7 @@ from holdfast.workspace import materialize, small_table
 
 _FOUND = "query_id long, vec_id long, score long"
 _BLOCK_CELLS = 1 << 22
+_ROWS_WORTH_A_TASK = 4_096
 _WAVE_GROWTH = 16
 _QUERIES_IN_STEP = 128
 _ROWS_AT_ONCE = 2_048
@@ -55,7 +56,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     counts, widths = zip(*(rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in sides))
     block_rows = min(block_rows, math.ceil(_BLOCK_CELLS / max(width or 1 for width in widths)))
     query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
-    wave = range(math.ceil(task_count(queries) / query_blocks))
+    wave = range(min(math.ceil(task_count(queries) / query_blocks), 1 + counts[1] // _ROWS_WORTH_A_TASK))
     candidate_blocks = max(candidate_blocks, len(wave))
     queries = queries.withColumn("row", _block(query_blocks))
     candidates = candidates.withColumns({"column": _block(candidate_blocks), "row": _each_of(range(query_blocks))})
