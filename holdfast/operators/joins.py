@@ -19,9 +19,14 @@ _LISTED_KEYS = 1_024
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether a measured size is within the session's limit, which reads like ``10MB``, or ``-1`` for never."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_LIMIT).lower()).groups()
-    return size_in_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    """Whether a measured size is within the session's limit, which is ``-1`` for never."""
+    return size_in_bytes <= size_setting(spark, BROADCAST_LIMIT)
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes of a session's setting that reads like ``10MB``."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def total_bytes(schema: StructType) -> Column:
