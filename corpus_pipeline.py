@@ -18,7 +18,7 @@ from holdfast.llm.documents import spread
 from holdfast.llm.near_dedup import drop_near_duplicates
 from holdfast.llm.runtime import steps
 from holdfast.llm.substring_dedup import drop_repeats
-from holdfast.workspace import materialize, new_folder
+from holdfast.workspace import materialize, new_folder, temporary_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored under its stage's name for the next to read."""
+    """Apply the stages to the folder's documents.
+
+    Each result is stored under its stage's name for the next to read, and the stage's other tables are then removed.
+    """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with steps(spark):
+        with steps(spark), temporary_steps(spark):
             docs = materialize(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
 

@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.llm import jobs
+from holdfast.llm.runtime import ship_library
 from holdfast.workspace import materialize
 from tests.llm.corpus import documents, library_ids, odd_rows
-from tests.support import physical_plan, sql_over, tuples
+from tests.support import leaving_no_intermediates, physical_plan, sql_over, tuples
 
 
 def stage_results(spark, docs, data_dir):
@@ -61,3 +62,10 @@ def test_a_run_stores_sequences_with_all_tokens_of_the_documents_it_keeps(spark,
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == {row.doc_id for row in kept}
     encode = library_ids("byte_bpe_50k.json")
     assert sum(len(row.ids) // 4 for row in sequences) == sum(len(encode(row.text)) + 1 for row in kept)
+
+
+def test_a_run_leaves_only_the_results_of_its_stages(spark, tiny_tables, tmp_path):
+    ship_library(spark)
+    with leaving_no_intermediates(spark):
+        plan = corpus_pipeline.run(spark, tiny_tables, str(tmp_path))
+    assert plan.count() and {path.name for path in tmp_path.iterdir()} == dict(corpus_pipeline.STAGES).keys()
