@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import size_setting
+
+TASK_BYTES = "spark.sql.files.maxPartitionBytes"
+
 # Words are the runs between ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -41,7 +47,8 @@ def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.repartition(task_count(rows), key)
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks costly work should have, however few bytes it reads."""
+def task_count(rows: DataFrame, size_in_bytes: int = 0) -> int:
+    """Enough tasks to occupy the cluster with costly work, and to give none more of a measured size than a scan's."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    by_size = math.ceil(size_in_bytes / size_setting(spark, TASK_BYTES))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, by_size)

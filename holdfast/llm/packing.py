@@ -27,6 +27,7 @@ from holdfast.workspace import materialize
 
 _KEYS = ["doc_id", "piece"]
 _PLACED = "doc_id long, piece int, length long, partition long, bin long, offset long, sequences long, lower_bound long"
+_PLACED_BYTES = 72
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -> DataFrame:
@@ -63,9 +64,10 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_partition: int = 100_000,
     ship_library(spark)
     with steps(spark) as scratch:
         items = scratch.table(pieces.select(*_KEYS, "length"))
-        partitions = max(1, math.ceil(items.count() / pieces_per_partition))
+        count = items.count()
+        partitions, tasks = max(1, math.ceil(count / pieces_per_partition)), task_count(items, count * _PLACED_BYTES)
         dealt = items.withColumn("partition", F.pmod(F.xxhash64(*_KEYS), partitions))
-        placed = scratch.table(_per_group(dealt, "partition", partial(_pack_partition, capacity=capacity)))
+        placed = scratch.table(_per_group(dealt, "partition", tasks, partial(_pack_partition, capacity=capacity)))
         before = math.inf
         for exchange in range(exchanges if partitions > 1 else 0):
             summary = scratch.table(certificates(placed))
@@ -74,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_partition: int = 100_000,
                 break
             before = sequences
             pairs = _pairs(summary.where("gap > 0"), with_gaps, exchange)
-            repacked = _per_group(placed.join(pairs, "partition"), "pair", partial(_exchange, capacity=capacity))
+            repacked = _per_group(placed.join(pairs, "partition"), "pair", tasks, partial(_exchange, capacity=capacity))
             placed = scratch.table(placed.where("sequences = lower_bound").unionByName(repacked))
         sequence_id = (F.col("bin") * partitions + F.col("partition")).alias("sequence_id")
         certificate = ["partition", "sequences", "lower_bound"]
@@ -103,8 +105,8 @@ def assemble(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
-def _per_group(rows: DataFrame, key: str, function: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    return rows.repartition(task_count(rows), key).groupBy(key).applyInPandas(lambda group: function(group), _PLACED)
+def _per_group(rows: DataFrame, key: str, tasks: int, function: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    return rows.repartition(tasks, key).groupBy(key).applyInPandas(lambda group: function(group), _PLACED)
 
 
 def _pairs(partitions: DataFrame, count: int, exchange: int) -> DataFrame:

@@ -29,6 +29,7 @@ from holdfast.operators.ordering import Slices, running_totals
 from holdfast.sources.files import Folder
 
 _INDEX = "index"
+_ID_BYTES = 4
 _PLAIN_FRAME = "shard long, doc_ids binary, lengths binary, id_type string, ids binary"
 _WRITTEN_FRAME = "file string, offset long, size long, first_doc_id long, last_doc_id long, n_tokens long"
 # A staged row holds megabytes, so each gets a row group of its own and readers hold one at a time.
@@ -70,7 +71,8 @@ def read_token_files(spark: SparkSession, path: str, first: int = -(1 << 63), la
     index = spark.read.parquet((folder / _INDEX).path)
     wanted = index.where((F.col("last_doc_id") >= first) & (F.col("first_doc_id") <= last))
     read = partial(_read_frames, folder=folder.uri(), first=first, last=last)
-    dealt = wanted.repartition(task_count(wanted), "start")
+    decoded_bytes = _ID_BYTES * (wanted.agg(F.sum("n_tokens")).first()[0] or 0)
+    dealt = wanted.repartition(task_count(wanted, decoded_bytes), "start")
     return map_partitions(dealt, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
