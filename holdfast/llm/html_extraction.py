@@ -7,7 +7,7 @@ covered text on this host, or if nearly every page has it. The unique runs stay,
 markup itself declares to be something else, such as reader comments, which no repetition reveals.
 
 A large host is dealt at random to shards of bounded size, each with a suffix array of its own.
-A template is on many pages, so every shard sees it repeated.
+A template is on many pages, so every shard sees it repeated. The tasks grow in number with the pages' bytes.
 """
 
 from __future__ import annotations
@@ -63,8 +63,9 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     rows = rows.withColumn("host", F.coalesce(host, F.md5("html")))
-    shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES) / settings.shard_bytes)
-    large_hosts = materialize(rows.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
+    hosts = materialize(rows.groupBy("host").agg(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES).alias("size")))
+    tasks = task_count(pages, hosts.agg(F.sum("size")).first()[0] or 0)
+    large_hosts = hosts.select("host", F.ceil(F.col("size") / settings.shard_bytes).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     return (
         lookup_join(rows, ["host"], large_hosts, ["host"])
         .withColumn("shard", shard)
-        .repartition(task_count(pages), "host", "shard")
+        .repartition(tasks, "host", "shard")
         .groupBy("host", "shard")
         .applyInArrow(extract, from_arrow_schema(_EXTRACTED))
     )
