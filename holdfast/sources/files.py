@@ -8,20 +8,22 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path on HDFS, an object store or a mounted disk, reached with the session's own settings."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: JavaObject | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = system or self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        """An entry shares its folder's file system, which saves copying the Hadoop configuration."""
+        return Folder(self.spark, f"{self.path}/{name}", self._system)
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
