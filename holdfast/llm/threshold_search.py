@@ -25,6 +25,7 @@ from holdfast.workspace import materialize, small_table
 
 _FOUND = "query_id long, vec_id long, score long"
 _BLOCK_CELLS = 1 << 22
+_CELL_BYTES = 8
 _ROWS_WORTH_A_TASK = 4_096
 _WAVE_GROWTH = 16
 _QUERIES_IN_STEP = 128
@@ -54,19 +55,22 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     ship_library(spark)
     sides = queries, candidates = _usable(queries), _usable(candidates)
     counts, widths = zip(*(rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in sides))
-    block_rows = min(block_rows, math.ceil(_BLOCK_CELLS / max(width or 1 for width in widths)))
+    width = max(width or 1 for width in widths)
+    block_rows = min(block_rows, math.ceil(_BLOCK_CELLS / width))
     query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
     wave = range(min(math.ceil(task_count(queries) / query_blocks), 1 + counts[1] // _ROWS_WORTH_A_TASK))
     candidate_blocks = max(candidate_blocks, len(wave))
     queries = queries.withColumn("row", _block(query_blocks))
     candidates = candidates.withColumns({"column": _block(candidate_blocks), "row": _each_of(range(query_blocks))})
+    # A block of candidates takes one copy of all queries, and is itself copied for each block of them.
+    column_bytes = _CELL_BYTES * width * (counts[0] + query_blocks * counts[1] // candidate_blocks)
 
     best = _ranked(small_table(spark, [], _FOUND), k)
     with steps(spark) as scratch:
         while wave.stop < candidate_blocks:
-            best = scratch.table(_improved(best, queries, candidates, wave, k))
+            best = scratch.table(_improved(best, queries, candidates, wave, k, column_bytes))
             wave = range(wave.stop, min(candidate_blocks, wave.stop * _WAVE_GROWTH))
-        return materialize(_improved(best, queries, candidates, wave, k))
+        return materialize(_improved(best, queries, candidates, wave, k, column_bytes))
 
 
 class SortedLists:
@@ -132,13 +136,15 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _improved(best: DataFrame, queries: DataFrame, candidates: DataFrame, wave: range, k: int) -> DataFrame:
+def _improved(
+    best: DataFrame, queries: DataFrame, candidates: DataFrame, wave: range, k: int, column_bytes: int
+) -> DataFrame:
     """The best results after one more wave of candidate blocks."""
     to_beat = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
     asking = queries.join(to_beat, "vec_id", "left").withColumn("column", _each_of(wave))
     offered = candidates.where(F.col("column").between(wave[0], wave[-1]))
-    tile = ["row", "column"]
-    asking, offered = (rows.repartition(task_count(rows), *tile).groupBy(tile) for rows in (asking, offered))
+    tile, tasks = ["row", "column"], task_count(queries, len(wave) * column_bytes)
+    asking, offered = (rows.repartition(tasks, *tile).groupBy(tile) for rows in (asking, offered))
     found = asking.cogroup(offered).applyInArrow(lambda left, right: _search_block(left, right, k), _FOUND)
     return _ranked(best.drop("rank").union(found), k)
 
