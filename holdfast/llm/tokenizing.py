@@ -24,12 +24,14 @@ _SEPARATOR = " ~"
 # Bytes that begin a character which is certainly not white space.
 _STARTS_WORD = np.zeros(256, bool)
 _STARTS_WORD[np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5]] = True
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
-# Made-up texts whose ids change if a tokenizer looks across spaces or treats the ends of a text specially.
+# Made-up texts whose ids change if a tokenizer looks across those cuts or treats the ends of a text specially.
 _PROBES = [
     "It's one of the  best,\n \n in a\t while: 12 345 ",
     "naïve ΟΔΟΣ e \N{COMBINING ACUTE ACCENT} 中 文 . . don 't   <s>\n",
     " indented",
+    "e.g. the U.S., etc.\nself.name,value... example.com",
 ]
 
 
@@ -37,9 +39,9 @@ _PROBES = [
 class Tokenizer:
     """A tokenizer's definition. It adds no special tokens, and their strings in a text are ordinary text.
 
-    Most tokenizers never look across the space before a word. For those, each distinct word is
-    encoded once and the ids are put together again, which is several times faster. A probe decides
-    whether that is safe; ``by_word=False`` turns it off altogether.
+    Most tokenizers never look across the space before a word, nor join a letter to a comma or full stop
+    after it. For those, each distinct word is encoded once and the ids are put together again, which is
+    several times faster. A probe decides whether that is safe; ``by_word=False`` turns it off altogether.
     """
 
     definition: str = field(repr=False)
@@ -85,6 +87,8 @@ class _Loaded:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
+        before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = binaries(data, cuts).dictionary_encode()

@@ -20,9 +20,10 @@ from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, library_ids, odd_r
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_the_library(name):
     tokenizer, expected = Tokenizer.from_file(vocabulary_path(name)), library_ids(name)
+    alphabets = [sorted(set("".join(filter(None, AWKWARD_TEXTS)))), " \n's~Σ\xa0", "sT.,' \n1~\u0301"]
 
     @settings(deadline=None, max_examples=1_000)
-    @given(st.lists(st.text() | st.text(sorted(set("".join(filter(None, AWKWARD_TEXTS))))) | st.text(" \n's~Σ\xa0")))
+    @given(st.lists(st.one_of(st.text(), *map(st.text, alphabets))))
     def check(texts):
         ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
         assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(expected, texts))
