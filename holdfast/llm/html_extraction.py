@@ -6,35 +6,60 @@ boilerplate, since articles are copied and quoted. A covered block goes if its s
 covered text on this host, or if nearly every page has it. The unique runs stay, less what the
 markup itself declares to be something else, such as reader comments, which no repetition reveals.
 
-A large host is dealt at random to shards of bounded size, each with a suffix array of its own.
-A template is on many pages, so every shard sees it repeated. The tasks grow in number with the pages' bytes.
+A host is dealt to shards of bounded size, each with a suffix array of its own. Their counts of pages
+per window of tokens, of pages, and of tokens per slot are summed over the host before any block is judged.
+The tasks grow in number with the pages' bytes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from holdfast.llm.documents import task_count, whole_text
-from holdfast.llm.html_blocks import Block, read_blocks
-from holdfast.llm.runtime import expand, offsets_of, ship_library
-from holdfast.llm.suffix_array import repeat_support
+from holdfast.llm.documents import spread, task_count, whole_text
+from holdfast.llm.html_pages import Page, read_page
+from holdfast.llm.html_repeats import TokenStream
+from holdfast.llm.runtime import binaries, buffers, map_batches, map_partitions, run_starts, steps
 from holdfast.operators.joins import lookup_join
 from holdfast.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 # Even an empty page takes room in a task.
 _PAGE_OVERHEAD_BYTES = 256
-_EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+# The names of all windows outweigh the text, so they are shuffled one share after the other.
+_WAVES = 4
+# A host's windows are summed in one bucket of names for so many of its shards.
+_SHARDS_PER_BUCKET = 16
+_COMPRESSION_LEVEL = 6
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
+_SHARD = ["host", "shard"]
+_SLOT = ["host", "slot"]
+# An entry is a page with the ids and addresses of its rows. One pack of a shard holds the entries of its distinct
+# pages with their ``window_counts``; any others hold copies of these pages.
+_PACKS = pa.schema(
+    {
+        "host": pa.string(),
+        "shard": pa.int64(),
+        "shards": pa.int64(),
+        "distinct_pages": pa.int64(),
+        "entries": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
+_REPEATS = pa.schema({"host": pa.string(), "shard": pa.int64(), "names": pa.binary(), "counts": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -42,7 +67,7 @@ class ExtractionSettings:
     """A block is covered if a share of ``coverage`` of its tokens lies in repeats of ``repeat_tokens`` or more.
 
     It is on nearly every page if those repeats are on a share of ``ubiquity`` of the distinct pages,
-    and on ``fewest_pages`` at least.
+    and on ``fewest_pages`` at least. ``shard_bytes`` bounds the memory of a task and does not change the result.
     """
 
     repeat_tokens: int = 6
@@ -59,135 +84,193 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     Pages with the same visible text count as one, so they never make each other boilerplate. A page
     without a host is judged by its markup alone.
     """
-    ship_library(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("html"))
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     rows = rows.withColumn("host", F.coalesce(host, F.md5("html")))
-    hosts = materialize(rows.groupBy("host").agg(F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES).alias("size")))
-    tasks = task_count(pages, hosts.agg(F.sum("size")).first()[0] or 0)
-    large_hosts = hosts.select("host", F.ceil(F.col("size") / settings.shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    size = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
+    with steps(pages.sparkSession) as scratch:
+        hosts = scratch.table(rows.groupBy("host").agg(size.alias("size")))
+        tasks = task_count(pages, hosts.agg(F.sum("size")).first()[0] or 0)
+        packs = materialize(_packs(rows, hosts, tasks, settings), **_SMALL_ROW_GROUPS)
+        originals = packs.where("distinct_pages > 0")
+        waves = [scratch.table(_repeats(originals, wave, tasks, settings)) for wave in range(_WAVES)]
+        repeats = reduce(DataFrame.union, waves).repartition(tasks, *_SHARD)
+        repeats = repeats.groupBy(*_SHARD).agg(F.collect_list(F.struct("names", "counts")).alias("repeats"))
+        slots = map_partitions(
+            _entries_with(originals, repeats, tasks),
+            partial(_count_slots, settings=settings),
+            "host string, shard long, slot long, covered_tokens long, unique_tokens long",
+        )
+        totals = (
+            originals.select(*_SHARD)
+            .join(originals.groupBy("host").agg(F.sum("distinct_pages").alias("host_pages")), "host")
+            .join(_template_slots(scratch.table(slots)), _SHARD, "left")
+            .join(repeats.hint("merge"), _SHARD, "left")
+        )
+        totals = materialize(totals, **_SMALL_ROW_GROUPS)
+    return map_partitions(
+        _entries_with(packs, totals, tasks),
+        partial(_extract, settings=settings),
+        "sources array<struct<page_id: long, url: string>>, text string",
+    ).select(F.inline("sources"), "text")
+
+
+def main_texts(htmls: Sequence[str], settings: ExtractionSettings = ExtractionSettings()) -> list[str]:
+    """The main text of each page of one host that fits in memory."""
+    pages = list(map(cache(read_page), htmls))
+    if not pages:
+        return []
+    distinct = {page.content: page for page in pages}
+    stream = TokenStream(list(distinct.values()), settings.repeat_tokens)
+    support = stream.own_support()
+    covered_tokens, unique_tokens = _slot_tokens(stream, support, settings)
+    is_template = covered_tokens > unique_tokens
+    # The slot with the most unique text holds the articles, even on a host that is full of copies.
+    if unique_tokens.any():
+        is_template[unique_tokens.argmax()] = False
+    verdicts = dict(zip(distinct, _verdicts(stream, support, stream.slots[is_template], len(distinct), settings)))
+    return [page.article(*verdicts[page.content]) for page in pages]
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _extract_shard(batches, settings)
 
-    return (
-        lookup_join(rows, ["host"], large_hosts, ["host"])
-        .withColumn("shard", shard)
-        .repartition(tasks, "host", "shard")
-        .groupBy("host", "shard")
-        .applyInArrow(extract, from_arrow_schema(_EXTRACTED))
+def _packs(rows: DataFrame, hosts: DataFrame, tasks: int, settings: ExtractionSettings) -> DataFrame:
+    """Parse the pages and deal them to shards by their content, so that no two shards count the same page."""
+    large_hosts = hosts.select("host", F.ceil(F.col("size") / settings.shard_bytes).alias("shards")).where("shards > 1")
+    rows = lookup_join(spread(rows, "page_id"), ["host"], large_hosts, ["host"]).fillna({"shards": 1})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _pack_shard(batches, settings):
+            yield pa.record_batch([[value] for value in row], _PACKS)
+
+    entries = map_batches(rows, _parse, "host string, shard long, shards long, entry binary")
+    return entries.repartition(tasks, *_SHARD).groupBy(*_SHARD).applyInArrow(pack, from_arrow_schema(_PACKS))
+
+
+def _parse(batch: pa.RecordBatch) -> list[tuple]:
+    """Rows with the same markup share one entry, so a heap of them sends little more than its ids."""
+    sources = defaultdict(list)
+    for host, shards, html, page_id, url in _rows([batch], "host", "shards", "html", "page_id", "url"):
+        sources[host, shards, html].append((page_id, url))
+    entries = []
+    for (host, shards, html), own in sources.items():
+        page = read_page(html)
+        name = xxhash.xxh3_64_intdigest("\n".join([str(page.slots), *page.texts]).encode())
+        entries.append((host, name % shards, shards, _packed((page, own))))
+    return list(zip(*entries))
+
+
+def _pack_shard(batches: Iterator[pa.RecordBatch], settings: ExtractionSettings) -> Iterator[tuple]:
+    """Copies of a page all fall to one shard, so they are passed on as they arrive rather than held."""
+    distinct, copies, held = {}, [], 0
+    for *key, packed in _rows(batches, "host", "shard", "shards", "entry"):
+        entry = _unpacked(packed)
+        if distinct.setdefault(entry[0].content, entry) is not entry:
+            copies.append(entry)
+            held += zstandard.frame_content_size(packed)
+        if held > settings.shard_bytes:
+            yield *key, 0, _packed(copies), None
+            copies, held = [], 0
+    if copies:
+        yield *key, 0, _packed(copies), None
+    entries = list(distinct.values())
+    yield *key, len(entries), _packed(entries), _packed(_stream(entries, settings).window_counts())
+
+
+def _repeats(originals: DataFrame, wave: int, tasks: int, settings: ExtractionSettings) -> DataFrame:
+    """Of each shard's windows in one wave, the names and page counts of those on several pages of the host."""
+    windows = map_partitions(
+        originals,
+        partial(_deal_windows, wave=wave, settings=settings),
+        "host string, shard long, bucket long, names binary, counts binary",
     )
+    buckets = windows.repartition(tasks, "host", "bucket").groupBy("host", "bucket")
+    return buckets.applyInArrow(_sum_bucket, from_arrow_schema(_REPEATS))
+
+
+def _deal_windows(batches: Iterator[pa.RecordBatch], wave: int, settings: ExtractionSettings) -> Iterator[list]:
+    for host, shard, shards, entries, counts in _rows(batches, "host", "shard", "shards", "entries", "counts"):
+        names, counts = _stream(_unpacked(entries), settings).window_names(), _unpacked(counts)
+        sent = np.flatnonzero((counts > 0) & (names % np.uint64(_WAVES) == wave))
+        buckets = (names[sent] // np.uint64(_WAVES) % np.uint64(1 + shards // _SHARDS_PER_BUCKET)).astype(np.int64)
+        order = np.argsort(buckets, kind="stable")
+        sent, buckets = sent[order], buckets[order]
+        firsts = np.flatnonzero(run_starts(buckets))
+        parts = [binaries(values[sent], np.append(firsts, len(sent))) for values in (names, counts)]
+        yield [[host] * len(firsts), [shard] * len(firsts), buckets[firsts], *parts]
+
+
+def _sum_bucket(windows: pa.Table) -> pa.Table:
+    data, offsets = buffers(windows["names"].combine_chunks())
+    names, counts = data.view(np.uint64), buffers(windows["counts"].combine_chunks())[0].view(np.uint32)
+    codes = np.unique(names, return_inverse=True)[1]
+    totals = np.bincount(codes, counts).astype(np.uint64)[codes]
+    repeated = np.flatnonzero(totals > 1)
+    cuts = np.searchsorted(repeated, offsets // names.itemsize)
+    parts = [binaries(values[repeated], cuts) for values in (names, totals)]
+    return pa.table([windows["host"], windows["shard"], *parts], schema=_REPEATS).filter(np.diff(cuts) > 0)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch], settings: ExtractionSettings) -> Iterator[list]:
+    for host, shard, entries, repeats in _rows(batches, "host", "shard", "entries", "repeats"):
+        stream = _stream(_unpacked(entries), settings)
+        tokens = _slot_tokens(stream, _host_support(stream, repeats), settings)
+        yield [[host] * len(stream.slots), [shard] * len(stream.slots), stream.slots, *tokens]
+
+
+def _template_slots(slots: DataFrame) -> DataFrame:
+    """Each shard's slots that hold mostly covered text on the whole host, but for the one with the most unique text."""
+    totals = slots.groupBy(*_SLOT).agg(*(F.sum(name).alias(name) for name in ("covered_tokens", "unique_tokens")))
+    most_unique = F.min_by("slot", F.struct(-F.col("unique_tokens"), "slot"))
+    articles = totals.where("unique_tokens > 0").groupBy("host").agg(most_unique.alias("slot"))
+    templates = totals.where("covered_tokens > unique_tokens").join(articles, _SLOT, "left_anti")
+    return slots.join(templates, _SLOT, "left_semi").groupBy(*_SHARD).agg(F.collect_list("slot").alias("templates"))
+
+
+def _extract(batches: Iterator[pa.RecordBatch], settings: ExtractionSettings) -> Iterator[list]:
+    for packed, repeats, templates, host_pages in _rows(batches, "entries", "repeats", "templates", "host_pages"):
+        stream = _stream(entries := _unpacked(packed), settings)
+        verdicts = _verdicts(stream, _host_support(stream, repeats), templates or [], host_pages, settings)
+        pages, sources = zip(*entries)
+        yield [sources, [page.article(*verdict) for page, verdict in zip(pages, verdicts)]]
+
+
+def _slot_tokens(stream: TokenStream, support: np.ndarray, settings: ExtractionSettings) -> list[np.ndarray]:
+    """For each slot, the tokens of its covered blocks and those of the others."""
+    covered = stream.blocks_with(support >= 2, settings.coverage)
+    return [stream.tokens_by_slot(covered), stream.tokens_by_slot(~covered)]
+
+
+def _verdicts(
+    stream: TokenStream, support: np.ndarray, templates: Sequence[int], host_pages: int, settings: ExtractionSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each page: which blocks are covered and in a slot of the template, and which are on nearly every page."""
+    nearly_all = max(settings.fewest_pages, settings.ubiquity * host_pages)
+    covered, everywhere = (stream.blocks_with(support >= count, settings.coverage) for count in (2, nearly_all))
+    in_template = covered & np.isin(stream.slots, templates)[stream.block_slots]
+    return zip(stream.by_page(in_template), stream.by_page(everywhere))
 
 
-def main_texts(htmls: Sequence[str], settings: ExtractionSettings = ExtractionSettings()) -> list[str]:
-    """The main text of each of some pages of one host."""
-    pages = list(map(cache(read_blocks), htmls))
-    contents = [tuple((block.element.slot, block.text) for block in page) for page in pages]
-    distinct = dict(zip(contents, pages))
-    verdicts = dict(zip(distinct, _repetition(list(distinct.values()), settings)))
-    articles = (_article(page, *verdicts[content]) for page, content in zip(pages, contents))
-    return ["\n".join(block.text for block in article) for article in articles]
-
-
-def _extract_shard(batches: Iterator[pa.RecordBatch], settings: ExtractionSettings) -> Iterator[pa.RecordBatch]:
-    """Identical rows all fall to one shard, so they are counted as they arrive rather than held."""
-    copies: Counter[tuple] = Counter()
-    for batch in batches:
-        copies.update(zip(*batch.select(["page_id", "url", "html"]).to_pydict().values()))
-    page_ids, urls, htmls = zip(*copies)
-    found = pa.record_batch({"page_id": page_ids, "url": urls, "text": main_texts(htmls, settings)}, _EXTRACTED)
-    yield found
-    for row, count in enumerate(copies.values()):
-        at_once = 1 + settings.shard_bytes // found.slice(row, 1).nbytes
-        for given in range(1, count, at_once):
-            yield found.take(np.full(min(at_once, count - given), row))
+def _host_support(stream: TokenStream, repeats: list[dict[str, bytes]] | None) -> np.ndarray:
+    names, counts = (b"".join(part[field] for part in repeats or []) for field in ("names", "counts"))
+    return stream.support_from(np.frombuffer(names, np.uint64), np.frombuffer(counts, np.uint64))
 
 
-def _repetition(pages: list[list[Block]], settings: ExtractionSettings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each page: which blocks are covered and in a slot of the template, and which are on nearly every page."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [(np.zeros(0, bool), np.zeros(0, bool))] * len(pages)
-    page_sizes = np.array([len(page) for page in pages])
-    slots = np.unique([block.element.slot for block in blocks], return_inverse=True)[1]
-    tokens, token_pages, places, sizes = _token_stream(blocks, slots, expand(page_sizes)[0], len(pages))
-    support = repeat_support(tokens, token_pages, settings.repeat_tokens)[places]
-
-    def covered_on(page_count: float) -> np.ndarray:
-        return np.add.reduceat(support >= page_count, offsets_of(sizes)[:-1], dtype=int) >= settings.coverage * sizes
-
-    covered = covered_on(2)
-    everywhere = covered_on(max(settings.fewest_pages, settings.ubiquity * len(pages)))
-    unique_tokens = np.bincount(slots, sizes * ~covered)
-    is_template = np.bincount(slots, sizes * covered) > unique_tokens
-    # The slot with the most unique text holds the articles, even on a host that is full of copies.
-    is_template[unique_tokens.argmax()] &= not unique_tokens.any()
-    cuts = offsets_of(page_sizes)[1:-1]
-    return list(zip(np.split(covered & is_template[slots], cuts), np.split(everywhere, cuts)))
+def _entries_with(packs: DataFrame, by_shard: DataFrame, tasks: int) -> DataFrame:
+    entries = packs.select(*_SHARD, "entries").repartition(tasks, *_SHARD)
+    return entries.join(by_shard.hint("merge"), _SHARD, "left")
 
 
-def _token_stream(blocks: list[Block], slots: np.ndarray, block_pages: np.ndarray, page_count: int) -> tuple:
-    """Each block's words between two tokens for its slot, and a token of its own after each page.
+def _stream(entries: list[tuple[Page, list]], settings: ExtractionSettings) -> TokenStream:
+    return TokenStream([page for page, _ in entries], settings.repeat_tokens)
 
-    Returns the tokens, their pages, the places of the blocks' tokens among them, and each block's size.
-    """
-    words = pc.split_pattern(pa.array([block.text for block in blocks], pa.large_string()), " ")
-    coded = words.flatten().dictionary_encode()
-    sizes = words.value_lengths().to_numpy() + 2
-    owners, numbers = expand(sizes)
-    content = len(coded.dictionary) + slots[owners]
-    content[(numbers > 0) & (numbers < sizes[owners] - 1)] = coded.indices.to_numpy()
-    token_pages = expand(np.bincount(block_pages[owners], minlength=page_count) + 1)[0]
-    tokens = content.max() + 1 + token_pages
-    places = np.arange(len(content)) + block_pages[owners]
-    tokens[places] = content
-    return tokens, token_pages, places, sizes
-
-
-def _article(page: list[Block], in_template: np.ndarray, everywhere: np.ndarray) -> list[Block]:
-    blocks = _declared_content([block for block in page if not block.is_furniture])
-    prose = [block for block in blocks if block.element.plain]
-    # If nearly every page has most of this article, the pages are copies of it.
-    is_copy = 2 * _length([block for block in prose if everywhere[block.number]]) > _length(prose)
-
-    def is_boilerplate(block: Block) -> bool:
-        if block.element.plain:
-            return everywhere[block.number] and not is_copy
-        is_menu = block.mostly_links and block.element.article is None and block.element.tag != "h1"
-        return everywhere[block.number] or in_template[block.number] or is_menu
-
-    unique = [block for block in blocks if not is_boilerplate(block)]
-    return unique if not unique or unique[0].element.article is not None else _around_headline(unique)
-
-
-def _declared_content(blocks: list[Block]) -> list[Block]:
-    """The articles with a headline, else all articles, else the main element, else everything."""
-    in_articles = [block for block in blocks if block.element.article is not None]
-    headlined = {block.element.article for block in in_articles if block.element.tag == "h1"}
-    return (
-        [block for block in in_articles if block.element.article in headlined]
-        or in_articles
-        or [block for block in blocks if block.element.in_main]
-        or blocks
-    )
+
+def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch[name].to_pylist() for name in names))
+
+
+def _packed(value: Any) -> bytes:
+    return zstandard.compress(pickle.dumps(value), _COMPRESSION_LEVEL)
 
 
-def _around_headline(blocks: list[Block]) -> list[Block]:
-    """Where no article is marked: the innermost element around a lone headline with a quarter of the unique text."""
-    headlines = [block for block in blocks if block.element.tag == "h1"]
-    if len(headlines) != 1:
-        return blocks
-    numbers = np.array([block.number for block in blocks], float)
-    lengths = offsets_of([0 if block is headlines[0] else len(block.text) for block in blocks])
-    element = headlines[0].element
-    while element.parent is not None:
-        first, stop = np.searchsorted(numbers, [element.first, element.stop])
-        if 4 * (lengths[stop] - lengths[first]) > lengths[-1]:
-            return blocks[first:stop]
-        element = element.parent
-    return blocks
-
-
-def _length(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+def _unpacked(data: bytes) -> Any:
+    return pickle.loads(zstandard.decompress(data))

@@ -32,13 +32,32 @@ def repeat_support(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.nda
 
     ``pages`` numbers each token's page from 0, and every page must end with a token of its own.
     """
+    order, intervals, counts = _interval_pages(tokens, pages, length)
+    from_start = np.empty(len(tokens), np.int64)
+    from_start[order] = counts[intervals]
+    return covering_maximum(from_start, length)
+
+
+def window_counts(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """The number of distinct pages with each substring of ``length`` tokens where it first starts, and 0 elsewhere."""
+    order, intervals, counts = _interval_pages(tokens, pages, length)
+    at_first = np.zeros(len(tokens), np.uint32)
+    at_first[np.minimum.reduceat(order, np.flatnonzero(run_starts(intervals)))] = counts
+    return at_first
+
+
+def covering_maximum(from_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest value of the substrings of ``length`` tokens that cover it."""
+    greatest = from_start.copy()
+    for distance in range(1, length):
+        np.maximum(greatest[distance:], from_start[:-distance], out=greatest[distance:])
+    return greatest
+
+
+def _interval_pages(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted suffixes, the interval of like beginnings that each lies in, and each interval's distinct pages."""
     order, differs = suffix_array(tokens, length)
     intervals = np.cumsum(differs) - 1
     page_count = pages.max() + 1
     visits = np.sort(intervals * page_count + pages[order])
-    from_start = np.empty(len(tokens), np.int64)
-    from_start[order] = np.bincount(visits[run_starts(visits)] // page_count)[intervals]
-    support = from_start.copy()
-    for distance in range(1, length):
-        np.maximum(support[distance:], from_start[:-distance], out=support[distance:])
-    return support
+    return order, intervals, np.bincount(visits[run_starts(visits)] // page_count)

@@ -1,5 +1,7 @@
 """All pages here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -123,3 +125,45 @@ def test_a_heap_of_identical_rows_comes_out_whole(spark):
     found = extract_main_text(table, ExtractionSettings(shard_bytes=1 << 30)).groupBy("page_id", "text").count()
     assert_rows(found, [(seed, "\n".join(article(seed)), 25_001 if seed == 3 else 1) for seed in range(12)])
     assert extract_main_text(table, ExtractionSettings(shard_bytes=100_000)).count() == len(rows)
+
+
+def extracted(spark, hosts, settings):
+    """The texts of several hosts' pages, in their order."""
+    pages = [(f"//host{host}.example/", html) for host, htmls in enumerate(hosts) for html in htmls]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    found = extract_main_text(small_table(spark, rows, "page_id long, url string, html string"), settings)
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("shard_bytes", [1_000, 1 << 30])
+def test_a_rare_template_goes_whatever_the_size_of_the_shards(spark, shard_bytes):
+    rare = f"<div class=x6>{prose('rare', 15)}</div>"
+    pages = [unmarked_page(article(seed), seed) + rare * (seed % 50 == 0) for seed in range(150)]
+    found = extracted(spark, [pages], ExtractionSettings(shard_bytes=shard_bytes))
+    assert found == ["\n".join(article(seed)) for seed in range(150)]
+
+
+@pytest.mark.parametrize("settings", [ExtractionSettings(), ExtractionSettings(shard_bytes=1 << 30)])
+def test_heavy_pages_lose_the_line_in_every_article(spark, settings):
+    script, line = f"<script>{'x' * 400_000}</script>", prose("subscribe", 8)
+    pages = [f"{script}<article><p>{'<p>'.join(article(seed))}<p>{line}</article>" for seed in range(24)]
+    assert extracted(spark, [pages], settings) == ["\n".join(article(seed)) for seed in range(24)]
+
+
+@pytest.mark.parametrize("shard_bytes", [200, 3_000, 1 << 30])
+def test_shards_give_what_one_suffix_array_per_host_gives(spark, shard_bytes):
+    chooser = random.Random(0)
+    tags = ["<p>", "<h1>", "</h1>", "<div class=a>", "<div class=b>", "</div>", "<article>", "<li><a href=/>"]
+
+    def block():
+        seed = chooser.randrange(chooser.choice([4, 40, 10_000]))
+        return chooser.choice(tags) + prose(seed, 1 + seed * 5 % 12)
+
+    hosts = []
+    for count in [1, 2, 3, 5, 9, 10, 11, 12, 20, 40] * 2:
+        lines = [f"<p>{prose('line', 7)}" * (chooser.random() < 0.93) for _ in range(count)]
+        pages = ["".join(block() for _ in range(chooser.randrange(7))) + line for line in lines]
+        copies = [f"<!-- {number} -->{chooser.choice(pages)}" for number in range(12)]
+        hosts.append([*pages, *copies, ""])
+    expected = [text for pages in hosts for text in main_texts(pages)]
+    assert extracted(spark, hosts, ExtractionSettings(shard_bytes=shard_bytes)) == expected
