@@ -154,6 +154,10 @@ class _Reader(HTMLParser):
         """Browsers read ``<![...`` as a comment, where older versions of the base class raise."""
         return self.parse_bogus_comment(position, report)
 
+    def updatepos(self, start: int, stop: int) -> int:
+        """The base class counts lines and columns here, which nothing reads."""
+        return stop
+
     def close(self) -> None:
         super().close()
         self._end_block()

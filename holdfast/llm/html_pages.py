@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ class Page(NamedTuple):
         """What two pages must share to count as one."""
         return self.slots, self.texts
 
-    def article(self, in_template: np.ndarray, everywhere: np.ndarray) -> str:
+    def article(self, in_template: Sequence[bool], everywhere: Sequence[bool]) -> str:
         """The main text, given which blocks are covered in a slot of the template, and which on nearly every page."""
         # If nearly every page has most of this article, the pages are copies of it.
         lengths = {block: len(self.texts[block]) for block in self.prose}

@@ -42,10 +42,11 @@ class TokenStream:
         self._tokens = len(self._spellings) + len(self.slots) + self._pages
         self._places = np.arange(len(content)) + content_pages
         self._tokens[self._places] = content
+        self._window_starts = np.flatnonzero(self._pages[length:] == self._pages[:-length])
 
     def window_counts(self) -> np.ndarray:
         """For each window, how many of these pages have it, or 0 if an equal window comes before it."""
-        return window_counts(self._tokens, self._pages, self._length)[self._window_starts()]
+        return window_counts(self._tokens, self._pages, self._length)[self._window_starts]
 
     def window_names(self) -> np.ndarray:
         """A 64-bit hash of each window, the same in every stream."""
@@ -53,7 +54,7 @@ class TokenStream:
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         page_ends = np.zeros(self._pages[-1] + 1, np.uint64)
         names = np.concatenate([words, scramble(self.slots.astype(np.uint64)), page_ends])
-        return SequenceNames(names[self._tokens]).of(self._window_starts(), self._length)
+        return SequenceNames(names[self._tokens]).of(self._window_starts, self._length)
 
     def own_support(self) -> np.ndarray:
         """The support of the blocks' tokens if these pages are distinct and the host has no others."""
@@ -63,7 +64,7 @@ class TokenStream:
         """The support of the blocks' tokens, given the names and page counts of the windows that are repeated."""
         found = pc.index_in(pa.array(self.window_names()), pa.array(names)).fill_null(len(names))
         from_start = np.ones(len(self._tokens), np.int64)
-        from_start[self._window_starts()] = np.append(counts.astype(np.int64), 1)[found.to_numpy()]
+        from_start[self._window_starts] = np.append(counts.astype(np.int64), 1)[found.to_numpy()]
         return covering_maximum(from_start, self._length)[self._places]
 
     def blocks_with(self, marked: np.ndarray, share: float) -> np.ndarray:
@@ -77,6 +78,3 @@ class TokenStream:
     def by_page(self, values: np.ndarray) -> list[np.ndarray]:
         """One value per block, cut into one array per page."""
         return np.split(values, self._page_cuts)
-
-    def _window_starts(self) -> np.ndarray:
-        return np.flatnonzero(self._pages[self._length :] == self._pages[: -self._length])

@@ -13,7 +13,13 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     Returns their starts in order, and whether each has a common prefix shorter than ``depth`` with the
     one before. Tokens are numbers from 0. Deeper sorting would only reorder the repeats among themselves.
     """
-    keys, known = tokens.astype(np.int64), 1
+    # The first sort already takes as many tokens as fit in one key; 0 stands for the end of the stream.
+    symbols = tokens.astype(np.int64) + 1
+    bits = int(symbols.max(initial=1)).bit_length()
+    keys, known = symbols.copy(), min(depth, 63 // bits)
+    for distance in range(1, known):
+        keys <<= bits
+        keys[:-distance] += symbols[distance:]
     while True:
         order = np.argsort(keys)
         differs = run_starts(keys[order])

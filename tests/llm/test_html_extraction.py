@@ -1,6 +1,8 @@
 """All pages here are made up for the tests."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -167,3 +169,13 @@ def test_shards_give_what_one_suffix_array_per_host_gives(spark, shard_bytes):
         hosts.append([*pages, *copies, ""])
     expected = [text for pages in hosts for text in main_texts(pages)]
     assert extracted(spark, hosts, ExtractionSettings(shard_bytes=shard_bytes)) == expected
+
+
+def test_the_repeated_windows_are_not_kept_behind_the_result(spark):
+    words = 20_000
+    quoted = prose("quoted", words)
+    rows = [(seed, "//quotes.example/", f"<article><p>{prose(seed, 9)}<p>{quoted}</article>") for seed in range(2)]
+    found = extract_main_text(small_table(spark, rows, "page_id long, url string, html string"))
+    assert_rows(found.select("page_id", "text"), [(seed, f"{prose(seed, 9)}\n{quoted}") for seed in range(2)])
+    # The name of a window alone takes eight bytes.
+    assert sum(Path(urlparse(file).path).stat().st_size for file in found.inputFiles()) < 8 * words
