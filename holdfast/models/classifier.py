@@ -187,7 +187,11 @@ class Trainer:
         )
 
     def fit(self, settings: ForestSettings = ForestSettings()) -> Classifier:
-        """Grow a forest that depends only on the rows and the seed.
+        """Grow a forest that depends only on the rows and the seed."""
+        return self.fit_grid([settings])[0]
+
+    def fit_grid(self, grid: Sequence[ForestSettings]) -> list[Classifier]:
+        """What ``fit`` gives for settings that differ in depth and leaf size, doing their common work once.
 
         MLlib draws bootstrap samples by position within partitions. The rows are therefore laid
         out by key, in a number of partitions that follows from their count and not from the cluster.
@@ -205,8 +209,8 @@ class Trainer:
         )
         points = preparation.with_ml_vector(laid_out, VECTOR).select(CLASS_NO, VECTOR)
         with _LARGE_FIT if tasks > self.rows.sparkSession.sparkContext.defaultParallelism else nullcontext():
-            forest = Forest.grow(points, preparation.width, self.class_sizes, settings)
-        return Classifier(schema, self.class_sizes, settings, preparation, forest)
+            forests = Forest.grow(points, preparation.width, self.class_sizes, grid)
+        return [Classifier(schema, self.class_sizes, own, preparation, forest) for own, forest in zip(grid, forests)]
 
 
 def _task_count(row_count: int) -> int:

@@ -6,7 +6,7 @@ import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -113,40 +113,29 @@ class Forest:
     trees_at_depth_limit: int = 0
 
     @classmethod
-    def grow(cls, points: DataFrame, width: int, class_sizes: Mapping[Any, int], settings: ForestSettings) -> Forest:
-        """Fit on ``VECTOR`` and ``CLASS_NO``, which numbers the classes in the order of ``class_sizes``."""
-        row_count = sum(class_sizes.values())
-        leaf, sample = settings.min_samples_leaf, settings.max_samples or 1.0
-        if sample > row_count:
-            raise ValueError(f"max_samples is {sample}, but there are only {row_count} training rows")
-        learner = RandomForestClassifier(
-            probabilityCol=_OUTPUT,
-            rawPredictionCol="",
-            predictionCol="",
-            impurity=settings.criterion,
-            minInfoGain=settings.min_impurity_decrease,
-            featuresCol=VECTOR,
-            labelCol=CLASS_NO,
-            numTrees=settings.n_estimators,
-            maxDepth=settings.max_depth or _DEEPEST_TREE,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=math.ceil(leaf * row_count) if isinstance(leaf, float) else leaf,
-            minWeightFractionPerNode=settings.min_weight_fraction_leaf,
-            featureSubsetStrategy=str(settings.candidates_per_node(width)),
-            bootstrap=settings.bootstrap,
-            subsamplingRate=sample if isinstance(sample, float) else sample / row_count,
-            seed=settings.random_state,
-        )
-        if settings.class_weight:
-            weights = settings.class_weights(class_sizes).values()
+    def grow(
+        cls, points: DataFrame, width: int, class_sizes: Mapping[Any, int], grid: Sequence[ForestSettings]
+    ) -> list[Forest]:
+        """Fit on ``VECTOR`` and ``CLASS_NO``, which numbers the classes in the order of ``class_sizes``.
+
+        There is one forest for each of the settings in ``grid``, which may differ in depth and leaf size.
+        """
+        shared, *others = (replace(settings, max_depth=None, min_samples_leaf=1) for settings in grid)
+        if any(other != shared for other in others):
+            raise ValueError("forests that are grown together may differ only in max_depth and min_samples_leaf")
+        learners = [_learner(settings, width, sum(class_sizes.values())) for settings in grid]
+        if shared.class_weight:
+            weights = shared.class_weights(class_sizes).values()
             steps = [round(weight / min(weights) * _WEIGHT_STEPS) / _WEIGHT_STEPS for weight in weights]
             points = points.withColumn(_WEIGHT, F.get(F.lit(steps), CLASS_NO))
-            learner.setWeightCol(_WEIGHT)
-        model = fit_unpruned(learner, points, len(class_sizes), settings.min_impurity_decrease)
-        stopped = 0 if settings.max_depth else sum(tree.depth == _DEEPEST_TREE for tree in model.trees)
-        if stopped:
-            _log.warning("max_depth is unlimited, but %d trees were stopped at depth %d", stopped, _DEEPEST_TREE)
-        return cls(model, stopped)
+            learners = [learner.setWeightCol(_WEIGHT) for learner in learners]
+        forests = []
+        for settings, model in zip(grid, fit_unpruned(learners, points, len(class_sizes))):
+            stopped = 0 if settings.max_depth else sum(tree.depth == _DEEPEST_TREE for tree in model.trees)
+            if stopped:
+                _log.warning("max_depth is unlimited, but %d trees were stopped at depth %d", stopped, _DEEPEST_TREE)
+            forests.append(cls(model, stopped))
+        return forests
 
     @classmethod
     def load(cls, path: str, trees_at_depth_limit: int) -> Forest:
@@ -172,6 +161,30 @@ class Forest:
         return shapes
 
 
+def _learner(settings: ForestSettings, width: int, row_count: int) -> RandomForestClassifier:
+    leaf, sample = settings.min_samples_leaf, settings.max_samples or 1.0
+    if sample > row_count:
+        raise ValueError(f"max_samples is {sample}, but there are only {row_count} training rows")
+    return RandomForestClassifier(
+        probabilityCol=_OUTPUT,
+        rawPredictionCol="",
+        predictionCol="",
+        impurity=settings.criterion,
+        minInfoGain=settings.min_impurity_decrease,
+        featuresCol=VECTOR,
+        labelCol=CLASS_NO,
+        numTrees=settings.n_estimators,
+        maxDepth=settings.max_depth or _DEEPEST_TREE,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=math.ceil(leaf * row_count) if isinstance(leaf, float) else leaf,
+        minWeightFractionPerNode=settings.min_weight_fraction_leaf,
+        featureSubsetStrategy=str(settings.candidates_per_node(width)),
+        bootstrap=settings.bootstrap,
+        subsamplingRate=sample if isinstance(sample, float) else sample / row_count,
+        seed=settings.random_state,
+    )
+
+
 def _is_count(value: object) -> bool:
     return type(value) is int and value > 0
 

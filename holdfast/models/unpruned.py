@@ -1,55 +1,212 @@
-"""Growing MLlib's classification forest with all its leaves.
+"""Growing MLlib's classification forests with all their leaves, from rows that are drawn and binned once.
 
 MLlib's estimator merges sibling leaves that favour the same class, which can erase all signal about
-a rare class, and it has no parameter against that. The function it calls does have one. That function
-is not public, so this module alone uses it, and only on the versions of Spark that it was tested with.
+a rare class, and it has no parameter against that. It also visits every row at every level of every tree,
+although trees cannot tell apart the rows of a class that fall in the same bins. Its steps are therefore called one
+by one, with a grouping in between that adds up the bootstrap counts of such rows. The trees stay the same.
+
+Those steps are not public, so this module alone uses them, and only on the versions of Spark that it was tested with.
 """
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+import math
+from collections.abc import Sequence
+from functools import partial
+
+from py4j.java_gateway import JavaClass, JavaObject, JavaPackage
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.workspace import in_parallel
 
+# Session setting: the fewest training rows that are worth grouping by their bins. It never changes a forest.
+MIN_ROWS_TO_GROUP = "spark.holdfast.minRowsToGroup"
+
+_DEFAULT_MIN_ROWS_TO_GROUP = 100_000
+# Grouping takes about as long as growing this many levels from all rows.
+_GROUPING_COST = 1.5
+_GROUPS_PER_TASK = 250_000
 _TESTED_VERSIONS = ("4.1.",)
 
 
 def fit_unpruned(
-    learner: RandomForestClassifier, points: DataFrame, class_count: int, min_decrease: float
-) -> RandomForestClassificationModel:
-    """Like ``learner.fit``. A split stands only if its gain times its share of the weight reaches ``min_decrease``."""
-    spark = points.sparkSession
+    learners: Sequence[RandomForestClassifier], points: DataFrame, class_count: int
+) -> list[RandomForestClassificationModel]:
+    """Like ``fit`` of learners that differ only in depth and leaf size.
+
+    A split stands only if its gain times its share of the weight reaches ``minInfoGain``.
+    """
+    spark, first = points.sparkSession, learners[0]
     if not spark.version.startswith(_TESTED_VERSIONS):
         raise RuntimeError(f"forests are tested on Spark {', '.join(_TESTED_VERSIONS)}x, not on {spark.version}")
-    jvm, ml = spark._jvm, spark._jvm.org.apache.spark.ml
-    settings, nothing = learner._to_java(), jvm.scala.Option.empty()
+    jvm, ml, level = spark._jvm, spark._jvm.org.apache.spark.ml, spark.sparkContext._getJavaStorageLevel
+    steps, nothing = _singleton(ml.tree.impl, "RandomForest"), jvm.scala.Option.empty()
+    count, candidates, seed = first.getNumTrees(), first.getFeatureSubsetStrategy(), first.getSeed()
+    sources = [_source_of(learner, learners, class_count) for learner in learners]
+    strategies = {source: _strategy(source, points, class_count) for source in dict.fromkeys(sources)}
+
+    datasets = _singleton(ml.util, "DatasetUtils")
+    instances = datasets.extractInstances(first._to_java(), points._jdf, jvm.scala.Some(class_count))
+    # Vectors that do not fit in memory are quicker to build again than to read from disk.
+    instances.persist(level(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True)))
+    try:
+        describe = ml.tree.impl.DecisionTreeMetadata.buildMetadata
+        metadata = {source: describe(instances, strategy, count, candidates) for source, strategy in strategies.items()}
+        shared = metadata[sources[0]]
+        splits = steps.findSplits(instances, shared, seed)
+        binned = ml.tree.impl.TreePoint.convertToTreeRDD(instances, splits, shared)
+        samples = _draw(spark, binned, first)
+        levels = sum(source.getMaxDepth() for source in strategies)
+        if group_count := _worthwhile_groups(spark, binned, shared.numExamples(), levels):
+            samples = _grouped(spark, samples, count, group_count)
+    finally:
+        instances.unpersist(False)
+
+    thresholds, prune, size_limit = spark._jsc.broadcast(splits), False, 0
+    samples.persist(level(StorageLevel.MEMORY_AND_DISK_DESER))
+    try:
+        common = (count, candidates, seed, nothing, prune, nothing, size_limit)
+        runs = [
+            partial(steps.runBagged, samples, metadata[source], thresholds, strategy, *common)
+            for source, strategy in strategies.items()
+        ]
+        grown = dict(zip(strategies, in_parallel(spark, runs)))
+    finally:
+        samples.unpersist(False)
+        samples.cleanShuffleDependencies(False)
+        thresholds.destroy()
+    depths = [math.inf if source is learner else learner.getMaxDepth() for learner, source in zip(learners, sources)]
+    models = [
+        partial(_model, spark, learner, grown[source], class_count, depth)
+        for learner, source, depth in zip(learners, sources, depths)
+    ]
+    return in_parallel(spark, models)
+
 
-    datasets = getattr(getattr(ml.util, "DatasetUtils$"), "MODULE$")
-    instances = datasets.extractInstances(settings, points._jdf, jvm.scala.Some(class_count))
-    categorical = ml.util.MetadataUtils.getCategoricalFeatures(points._jdf.schema().apply(learner.getFeaturesCol()))
-    task = jvm.org.apache.spark.mllib.tree.configuration.Algo.Classification()
+def _source_of(
+    learner: RandomForestClassifier, learners: Sequence[RandomForestClassifier], class_count: int
+) -> RandomForestClassifier:
+    """The deepest learner whose trees begin with this one's.
+
+    MLlib draws the nodes' candidate slots level by level, as long as the counts of a whole level fit its memory.
+    """
+    node_bytes = 8 * class_count * learner.getMaxBins() * int(learner.getFeatureSubsetStrategy())
+    if learner.getNumTrees() * 2 ** learner.getMaxDepth() * node_bytes > learner.getMaxMemoryInMB() << 20:
+        return learner
+    alike = [other for other in learners if other.getMinInstancesPerNode() == learner.getMinInstancesPerNode()]
+    return max(alike, key=RandomForestClassifier.getMaxDepth)
+
+
+def _strategy(learner: RandomForestClassifier, points: DataFrame, class_count: int) -> JavaObject:
+    packages, settings = points.sparkSession._jvm.org.apache.spark, learner._to_java()
+    vector = points._jdf.schema().apply(learner.getFeaturesCol())
+    categorical = packages.ml.util.MetadataUtils.getCategoricalFeatures(vector)
+    task = packages.mllib.tree.configuration.Algo.Classification()
     strategy = settings.getOldStrategy(categorical, class_count, task, settings.getOldImpurity())
     getattr(strategy, "bootstrap_$eq")(learner.getBootstrap())
-    count, candidates, prune = learner.getNumTrees(), learner.getFeatureSubsetStrategy(), False
-    grown = ml.tree.impl.RandomForest.run(
-        instances, strategy, count, candidates, learner.getSeed(), nothing, prune, nothing
-    )
+    return strategy
+
+
+def _draw(spark: SparkSession, binned: JavaObject, learner: RandomForestClassifier) -> JavaObject:
+    """Each row with its weight and the number of times that each tree draws it."""
+    bagging = spark._jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    unweighted = getattr(bagging, "convertToBaggedRDD$default$5")()
+    rate, count = learner.getSubsamplingRate(), learner.getNumTrees()
+    samples = bagging.convertToBaggedRDD(binned, rate, count, learner.getBootstrap(), unweighted, learner.getSeed())
+    if not learner.isSet(learner.weightCol):
+        return samples
+    return _weighted_samples(_table(spark, samples, _sample_encoder(spark)))
+
+
+def _worthwhile_groups(spark: SparkSession, binned: JavaObject, row_count: int, levels: int) -> int | None:
+    """About how many groups the rows form, or None if forming them would cost more than it saves."""
+    if row_count < int(spark.conf.get(MIN_ROWS_TO_GROUP, str(_DEFAULT_MIN_ROWS_TO_GROUP))):
+        return None
+    rows = _table(spark, binned, _row_encoder(spark))
+    (groups,) = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()
+    return groups if levels * (row_count - groups) > _GROUPING_COST * row_count else None
+
 
-    def without_weak_splits(node: JavaObject, least_gain: float) -> JavaObject:
+def _grouped(spark: SparkSession, samples: JavaObject, tree_count: int, group_count: int) -> JavaObject:
+    """One sample per class and combination of bins, drawn as often as all its rows together."""
+    # Counts are 32-bit numbers, so two trees share one sum, which halves the rows that are shuffled.
+    counts = [*(f"bigint(subsampleCounts[{tree}])" for tree in range(tree_count)), "0L"]
+    sums = [
+        F.expr(f"sum({low} + shiftleft({high}, 32)) AS pair{pair}")
+        for pair, (low, high) in enumerate(zip(counts[::2], counts[1::2]))
+    ]
+    totals = (f"int(shiftright(pair{tree // 2}, {tree % 2 * 32}) & {2**32 - 1})" for tree in range(tree_count))
+    # Every task sends counts for all nodes of a level, so there are as few tasks as keep all cores busy.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(group_count / (cores * _GROUPS_PER_TASK))
+    groups = _table(spark, samples, _sample_encoder(spark)).groupBy("datum").agg(*sums).repartition(tasks, "datum")
+    return _weighted_samples(groups.selectExpr("datum", f"array({', '.join(totals)}) AS subsampleCounts"))
+
+
+def _model(
+    spark: SparkSession, learner: RandomForestClassifier, grown: Sequence[JavaObject], class_count: int, depth: float
+) -> RandomForestClassificationModel:
+    """The grown trees down to ``depth``, without their weak splits."""
+    ml, min_decrease = spark._jvm.org.apache.spark.ml, learner.getMinInfoGain()
+    leaf, fork = ml.tree.LeafNode, ml.tree.InternalNode
+
+    def trimmed(node: JavaObject, least_gain: float, levels: float) -> JavaObject:
         if not node.numDescendants():
             return node
         classes = node.impurityStats()
-        if node.gain() * classes.count() < least_gain:
-            return ml.tree.LeafNode(node.prediction(), node.impurity(), classes)
-        children = (without_weak_splits(child, least_gain) for child in (node.leftChild(), node.rightChild()))
-        return ml.tree.InternalNode(node.prediction(), node.impurity(), node.gain(), *children, node.split(), classes)
+        if not levels or node.gain() * classes.count() < least_gain:
+            return leaf(node.prediction(), node.impurity(), classes)
+        children = (trimmed(child, least_gain, levels - 1) for child in (node.leftChild(), node.rightChild()))
+        return fork(node.prediction(), node.impurity(), node.gain(), *children, node.split(), classes)
 
     tree_type, width = ml.classification.DecisionTreeClassificationModel, grown[0].numFeatures()
-    trees = spark.sparkContext._gateway.new_array(tree_type, count)
+    trees = spark.sparkContext._gateway.new_array(tree_type, len(grown))
     for number, tree in enumerate(grown):
-        if min_decrease:
+        if min_decrease or depth < math.inf:
             root = tree.rootNode()
-            tree = tree_type(without_weak_splits(root, min_decrease * root.impurityStats().count()), width, class_count)
+            tree = tree_type(trimmed(root, min_decrease * root.impurityStats().count(), depth), width, class_count)
         trees[number] = tree
     forest = ml.classification.RandomForestClassificationModel(learner.uid, trees, width, class_count)
     return learner._copyValues(RandomForestClassificationModel(forest))
+
+
+def _table(spark: SparkSession, objects: JavaObject, encoder: JavaObject) -> DataFrame:
+    return DataFrame(spark._jsparkSession.createDataset(objects, encoder), spark)
+
+
+def _weighted_samples(table: DataFrame) -> JavaObject:
+    weighted = table.withColumn("sampleWeight", F.col("datum.weight"))
+    return getattr(weighted._jdf, "as")(_sample_encoder(table.sparkSession)).rdd()
+
+
+def _row_encoder(spark: SparkSession) -> JavaObject:
+    kind = spark._jvm.org.apache.spark.ml.tree.impl.TreePoint
+    return _encoder(spark, kind, label="double", binnedFeatures="array<int>", weight="double")
+
+
+def _sample_encoder(spark: SparkSession) -> JavaObject:
+    kind = spark._jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    return _encoder(spark, kind, datum=_row_encoder(spark), subsampleCounts="array<int>", sampleWeight="double")
+
+
+def _encoder(spark: SparkSession, kind: JavaClass, **arguments: str | JavaObject) -> JavaObject:
+    """Maps the objects of a class to rows of its constructor's arguments, and back."""
+    jvm, sql, nothing = spark._jvm, spark._jvm.org.apache.spark.sql, spark._jvm.scala.Option.empty()
+    array, field, product = (
+        getattr(sql.catalyst.encoders, f"AgnosticEncoders${name}")
+        for name in ("ArrayEncoder", "EncoderField", "ProductEncoder")
+    )
+    named = {"double": sql.Encoders.scalaDouble(), "array<int>": array(sql.Encoders.scalaInt(), False)}
+    fields = [
+        field(name, named[of] if isinstance(of, str) else of, False, sql.types.Metadata.empty(), nothing, nothing)
+        for name, of in arguments.items()
+    ]
+    tag = _singleton(jvm.scala.reflect, "ClassTag").apply(kind._java_lang_class)
+    return product(tag, jvm.PythonUtils.toSeq(fields), nothing)
+
+
+def _singleton(package: JavaPackage, name: str) -> JavaObject:
+    return getattr(getattr(package, f"{name}$"), "MODULE$")

@@ -64,7 +64,7 @@ def tune(
     training, test = training_and_test(rows, target.keys, target.label, split)
     fitting, validation = training_and_test(training, target.keys, target.label, split)
     trainer, refitter = in_parallel(spark, [partial(Trainer.on, part, target) for part in (fitting, training)])
-    models = in_parallel(spark, [partial(trainer.fit, settings) for settings in grid])
+    models = trainer.fit_grid(grid)
     validated = quality_of([(model, validation) for model in models])
 
     best = max(range(len(grid)), key=lambda number: validated[number].roc_auc_score or 0)
