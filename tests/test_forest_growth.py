@@ -7,6 +7,7 @@ import pytest
 from holdfast.models import forest, unpruned
 from holdfast.models.classifier import Target, Trainer
 from holdfast.models.forest import ForestSettings
+from holdfast.models.importance import backward_elimination
 from holdfast.models.store import ModelStore
 from holdfast.models.validation import tune
 from holdfast.operators.splits import SplitSettings
@@ -99,3 +100,12 @@ def test_tuning_draws_its_samples_once_for_the_grid(spark, rows, folder, group_c
 def test_a_grid_may_differ_only_in_depth_and_leaf_size(trainer):
     with pytest.raises(ValueError, match="may differ only"):
         trainer.fit_grid([FOREST, replace(FOREST, random_state=1)])
+
+
+def test_elimination_visits_fewer_groups_with_every_dropped_feature(rows, group_counts, row_by_row):
+    def report():
+        return backward_elimination(rows.where("id % 4 > 0"), rows.where("id % 4 = 0"), TARGET, FOREST, 2).collect()
+
+    assert report() == row_by_row(report)
+    first, second = group_counts
+    assert second < first <= 32 * 3 * 4 * 2
