@@ -9,7 +9,7 @@ from holdfast.models.classifier import Target, Trainer
 from holdfast.models.forest import ForestSettings
 from holdfast.models.importance import backward_elimination
 from holdfast.models.store import ModelStore
-from holdfast.models.validation import tune
+from holdfast.models.validation import cross_validate, tune
 from holdfast.operators.splits import SplitSettings
 from tests.support import session_settings, tuples
 
@@ -109,3 +109,11 @@ def test_elimination_visits_fewer_groups_with_every_dropped_feature(rows, group_
     assert report() == row_by_row(report)
     first, second = group_counts
     assert second < first <= 32 * 3 * 4 * 2
+
+
+def test_every_fold_is_grown_from_its_own_groups(rows, group_counts, row_by_row):
+    def report():
+        return cross_validate(rows, TARGET, FOREST, folds=2, seed=1).collect()
+
+    assert report() == row_by_row(report)
+    assert len(group_counts) == 2 and max(group_counts) <= 32 * 3 * 4 * 2
