@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.scores import likeliest_class
 from holdfast.models.forest import CLASS_NO, PROBABILITIES, VECTOR, Forest, ForestSettings
+from holdfast.models.packed import Blocks
+from holdfast.models.voting import batch_probabilities
 from holdfast.operators.columns import Roles, require_columns
 from holdfast.operators.lookups import Lookup
 from holdfast.operators.preparation import Preparation
@@ -82,7 +84,7 @@ class Classifier:
             class_sizes=dict(stored["class_sizes"]),
             settings=ForestSettings(**stored["settings"]),
             preparation=Preparation.load(folder / "preparation"),
-            forest=Forest.load((folder / "forest").path, stored["trees_at_depth_limit"]),
+            forest=Forest.load((folder / "forest").path, stored["trees_at_depth_limit"], stored.get("roots", ())),
             lookups=tuple(Lookup(**fields) for fields in stored["lookups"]),
             feature_database=stored["feature_database"],
         )
@@ -99,6 +101,7 @@ class Classifier:
             "class_sizes": list(self.class_sizes.items()),
             "settings": asdict(self.settings),
             "trees_at_depth_limit": self.forest.trees_at_depth_limit,
+            "roots": self.forest.roots,
             "lookups": [asdict(lookup) for lookup in self.lookups],
             "feature_database": self.feature_database,
         }
@@ -126,11 +129,16 @@ class Classifier:
         A two-class model also adds ``probability``, that of the greater class. Batches and streams
         are scored alike, and input that lacks a feature or has it in an unusable type is rejected.
         """
-        points = self.preparation.with_ml_vector(self.preparation.encode(rows), VECTOR)
+        encoded = self.preparation.encode(rows)
+        if self.forest.roots:
+            probabilities = batch_probabilities(self.forest.roots, self.preparation)
+            scored = encoded.select(*rows.columns, probabilities.alias(PROBABILITIES))
+        else:
+            scored = self.forest.with_probabilities(self.preparation.with_ml_vector(encoded, VECTOR), rows.columns)
         outputs = {"prediction": F.get(_class_list(self.schema, self.classes), likeliest_class(F.col(PROBABILITIES)))}
         if len(self.classes) == 2:
             outputs = {"probability": F.get(PROBABILITIES, 1), **outputs}
-        return self.forest.with_probabilities(points, rows.columns).withColumns(outputs)
+        return scored.withColumns(outputs)
 
     def outcomes(self, rows: DataFrame, groups: Sequence[str | Column]) -> DataFrame:
         """What metrics need of labelled rows: their groups, class number and probabilities."""
@@ -173,6 +181,7 @@ class Trainer:
     target: Target
     class_sizes: dict[Any, int]
     preparation: Preparation
+    packed: tuple[ForestSettings, Blocks | None] | None = None
 
     @classmethod
     def on(cls, rows: DataFrame, target: Target, class_sizes: Mapping[Any, int] | None = None) -> Trainer:
@@ -186,12 +195,39 @@ class Trainer:
             self, target=replace(self.target, features=features), preparation=self.preparation.keeping(features)
         )
 
+    @contextmanager
+    def ready_for(self, settings: ForestSettings) -> Iterator[Trainer]:
+        """A trainer that packs a large table only once for all fits with these settings, also on fewer features."""
+        if self.packed and self.packed[0] == settings:
+            yield self
+            return
+        with Forest.packing(self._laid_out, self.preparation, self.class_sizes, settings) as blocks:
+            yield replace(self, packed=(settings, blocks))
+
     def fit(self, settings: ForestSettings = ForestSettings()) -> Classifier:
         """Grow a forest that depends only on the rows and the seed."""
-        return self.fit_grid([settings])[0]
+        with self.ready_for(settings) as ready:
+            _, blocks = ready.packed
+            if not (blocks and self.preparation.width):
+                return self.fit_grid([settings])[0]
+            forest = Forest.grow_packed(blocks, self.preparation, settings)
+        return Classifier(self._schema, self.class_sizes, settings, self.preparation, forest)
 
     def fit_grid(self, grid: Sequence[ForestSettings]) -> list[Classifier]:
-        """What ``fit`` gives for settings that differ in depth and leaf size, doing their common work once.
+        """What ``fit`` gives for settings that differ in depth and leaf size, doing their common work once."""
+        schema, preparation, tasks = self._schema, self.preparation, _task_count(sum(self.class_sizes.values()))
+        points = preparation.with_ml_vector(self._laid_out, VECTOR).select(CLASS_NO, VECTOR)
+        with _LARGE_FIT if tasks > self.rows.sparkSession.sparkContext.defaultParallelism else nullcontext():
+            forests = Forest.grow(points, preparation.width, self.class_sizes, grid)
+        return [Classifier(schema, self.class_sizes, own, preparation, forest) for own, forest in zip(grid, forests)]
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.rows.select(*self.target.features, self.target.label).schema
+
+    @cached_property
+    def _laid_out(self) -> DataFrame:
+        """The encoded rows with their class numbers.
 
         MLlib draws bootstrap samples by position within partitions. The rows are therefore laid
         out by key, in a number of partitions that follows from their count and not from the cluster.
@@ -199,18 +235,12 @@ class Trainer:
         if not self.preparation.width:
             raise ValueError("no feature has a value in the training rows")
         keys, preparation = self.target.keys, self.preparation
-        schema = self.rows.select(*self.target.features, self.target.label).schema
-        tasks = _task_count(sum(self.class_sizes.values()))
-        laid_out = (
+        return (
             preparation.encode(self.rows)
-            .select(*keys, _class_number(schema, list(self.class_sizes)), *preparation.encoded_columns)
-            .repartition(tasks, *keys)
+            .select(*keys, _class_number(self._schema, list(self.class_sizes)), *preparation.encoded_columns)
+            .repartition(_task_count(sum(self.class_sizes.values())), *keys)
             .sortWithinPartitions(*keys)
         )
-        points = preparation.with_ml_vector(laid_out, VECTOR).select(CLASS_NO, VECTOR)
-        with _LARGE_FIT if tasks > self.rows.sparkSession.sparkContext.defaultParallelism else nullcontext():
-            forests = Forest.grow(points, preparation.width, self.class_sizes, grid)
-        return [Classifier(schema, self.class_sizes, own, preparation, forest) for own, forest in zip(grid, forests)]
 
 
 def _task_count(row_count: int) -> int:

@@ -1,4 +1,4 @@
-"""Random forests grown by MLlib, configured with the settings that data scientists commonly use."""
+"""MLlib's random forests, configured with the settings that data scientists commonly use."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import logging
 import math
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -14,7 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.unpruned import fit_unpruned
+from holdfast.models.packed import Blocks, worth_packing
+from holdfast.models.unpruned import fit_unpruned, model_of
+from holdfast.operators.preparation import Preparation
 
 VECTOR, CLASS_NO, PROBABILITIES, LEAVES = "_vector", "class_no", "probabilities", "leaves"
 
@@ -107,10 +110,34 @@ class TreeShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest whose class probabilities are the mean class shares of a row's leaves."""
+    """A fitted forest whose class probabilities are the mean class shares of a row's leaves.
+
+    Attributes:
+        roots: For a forest that was grown from ``Blocks``, its trees as plain data, which score whole batches at once.
+    """
 
     model: RandomForestClassificationModel
     trees_at_depth_limit: int = 0
+    roots: Sequence[dict] = ()
+
+    @staticmethod
+    def packing(
+        encoded: DataFrame, preparation: Preparation, class_sizes: Mapping[Any, int], settings: ForestSettings
+    ) -> AbstractContextManager[Blocks | None]:
+        """Encoded rows with ``CLASS_NO`` packed for ``grow_packed``, or None if ``grow`` suits them better."""
+        row_count = sum(class_sizes.values())
+        learner = _learner(settings, preparation.width, row_count)
+        plain = not (settings.class_weight or settings.min_impurity_decrease)
+        if plain and worth_packing(learner, preparation, row_count):
+            return Blocks.of(encoded, preparation, learner, len(class_sizes))
+        return nullcontext()
+
+    @classmethod
+    def grow_packed(cls, blocks: Blocks, preparation: Preparation, settings: ForestSettings) -> Forest:
+        """What ``grow`` gives for the rows in the blocks."""
+        learner = _learner(settings, preparation.width, blocks.row_count)
+        roots = blocks.grow(learner, preparation)
+        return cls(model_of(blocks.rows.sparkSession, learner, roots, preparation.width, blocks.class_count), 0, roots)
 
     @classmethod
     def grow(
@@ -138,8 +165,8 @@ class Forest:
         return forests
 
     @classmethod
-    def load(cls, path: str, trees_at_depth_limit: int) -> Forest:
-        return cls(RandomForestClassificationModel.load(path), trees_at_depth_limit)
+    def load(cls, path: str, trees_at_depth_limit: int, roots: Sequence[dict] = ()) -> Forest:
+        return cls(RandomForestClassificationModel.load(path), trees_at_depth_limit, roots)
 
     def with_probabilities(self, points: DataFrame, keep: Sequence[str]) -> DataFrame:
         return self.model.transform(points).select(*keep, vector_to_array(F.col(_OUTPUT)).alias(PROBABILITIES))

@@ -10,8 +10,9 @@ Those steps are not public, so this module alone uses them, and only on the vers
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from py4j.java_gateway import JavaClass, JavaObject, JavaPackage
@@ -20,6 +21,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.preparation import Preparation
 from holdfast.workspace import in_parallel
 
 # Session setting: the fewest training rows that are worth grouping by their bins. It never changes a forest.
@@ -29,6 +31,7 @@ _DEFAULT_MIN_ROWS_TO_GROUP = 100_000
 # Grouping takes about as long as growing this many levels from all rows.
 _GROUPING_COST = 1.5
 _GROUPS_PER_TASK = 250_000
+_FEWEST_SAMPLED_ROWS = 10_000
 _TESTED_VERSIONS = ("4.1.",)
 
 
@@ -40,8 +43,7 @@ def fit_unpruned(
     A split stands only if its gain times its share of the weight reaches ``minInfoGain``.
     """
     spark, first = points.sparkSession, learners[0]
-    if not spark.version.startswith(_TESTED_VERSIONS):
-        raise RuntimeError(f"forests are tested on Spark {', '.join(_TESTED_VERSIONS)}x, not on {spark.version}")
+    _require_tested_version(spark)
     jvm, ml, level = spark._jvm, spark._jvm.org.apache.spark.ml, spark.sparkContext._getJavaStorageLevel
     steps, nothing = _singleton(ml.tree.impl, "RandomForest"), jvm.scala.Option.empty()
     count, candidates, seed = first.getNumTrees(), first.getFeatureSubsetStrategy(), first.getSeed()
@@ -86,6 +88,106 @@ def fit_unpruned(
     return in_parallel(spark, models)
 
 
+def find_thresholds(
+    encoded: DataFrame, preparation: Preparation, learner: RandomForestClassifier, class_count: int, row_count: int
+) -> list[list[float]]:
+    """The thresholds that MLlib gives each slot. Vectors are built only for the rows that it would sample."""
+    spark = encoded.sparkSession
+    _require_tested_version(spark)
+    packages, bins, seed = spark._jvm.org.apache.spark, min(learner.getMaxBins(), row_count), learner.getSeed()
+    share = min(1.0, max(bins * bins, _FEWEST_SAMPLED_ROWS) / row_count)
+    sampled = encoded._jdf.javaRDD().sample(False, share, packages.util.random.XORShiftRandom(seed).nextInt())
+    sample = DataFrame(spark._jsparkSession.createDataFrame(sampled, encoded._jdf.schema()), spark)
+    points = preparation.with_ml_vector(sample, learner.getFeaturesCol())
+    datasets = _singleton(packages.ml.util, "DatasetUtils")
+    instances = datasets.extractInstances(learner._to_java(), points._jdf, spark._jvm.scala.Some(class_count))
+    metadata = _sample_metadata(spark, learner, [bins] * preparation.width, class_count, share * row_count)
+    splits = _singleton(packages.ml.tree.impl, "RandomForest").findSplits(instances, metadata, seed)
+    return [[split.threshold() for split in slot] for slot in splits]
+
+
+def bootstrap_counts(spark: SparkSession, learner: RandomForestClassifier, parts: int, rows_each: int) -> DataFrame:
+    """For the first rows of each partition, in order, an array of how often each tree draws the row."""
+    positions = spark._jsparkSession.range(0, parts * rows_each, 1, parts).rdd()
+    packages = spark._jvm.org.apache.spark
+    fields = {"datum": packages.sql.Encoders.LONG(), "subsampleCounts": "array<int>", "sampleWeight": "double"}
+    encoder = _encoder(spark, packages.ml.tree.impl.BaggedPoint, **fields)
+    return _table(spark, _draw(spark, positions, learner), encoder).select("subsampleCounts")
+
+
+def candidate_chooser(
+    spark: SparkSession, learner: RandomForestClassifier, thresholds: Sequence[Sequence[float]], class_count: int
+) -> Callable[[Sequence[int]], dict[int, Sequence[int]]]:
+    """A function that takes the trees of the waiting nodes, oldest first, and draws the slots that nodes may try.
+
+    It returns these by the nodes' positions, in the order in which MLlib splits them. Any other nodes must wait.
+    """
+    jvm, impl = spark._jvm, spark._jvm.org.apache.spark.ml.tree.impl
+    metadata = _sample_metadata(spark, learner, [len(own) + 1 for own in thresholds], class_count, 1.0)
+    random, memory = jvm.scala.util.Random(learner.getSeed()), learner.getMaxMemoryInMB() << 20
+    pair, node = jvm.scala.Tuple2, _singleton(jvm.org.apache.spark.ml.tree, "LearningNode")
+    spell, tries_all = jvm.java.util.Arrays.toString, not metadata.subsamplingFeatures()
+
+    def choose(trees: Sequence[int]) -> dict[int, Sequence[int]]:
+        stack = jvm.scala.collection.mutable.ListBuffer()
+        for position, tree in enumerate(trees):
+            stack.prepend(pair(tree, node.emptyNode(position)))
+        group = _singleton(impl, "RandomForest").selectNodesToSplit(stack, memory, metadata, random)
+        taken, chosen = range(stack.length(), len(trees)), {}
+        for tree in map(int, group._1().keysIterator().mkString(" ").split()):
+            drawn = group._2().apply(tree)
+            for at in (at for at in reversed(taken) if trees[at] == tree):
+                subset = drawn.apply(at).featureSubset()
+                chosen[at] = range(len(thresholds)) if tries_all else json.loads(spell(subset.get()))
+        return chosen
+
+    return choose
+
+
+def model_of(
+    spark: SparkSession, learner: RandomForestClassifier, roots: Sequence[dict], width: int, class_count: int
+) -> RandomForestClassificationModel:
+    """MLlib's model of the trees that ``Blocks.grow`` returns."""
+    packages, double = spark._jvm.org.apache.spark, spark._jvm.double
+    leaf, fork, split = packages.ml.tree.LeafNode, packages.ml.tree.InternalNode, packages.ml.tree.ContinuousSplit
+    calculator = packages.mllib.tree.impurity.GiniCalculator
+
+    def built(node: dict) -> JavaObject:
+        classes = node["classes"]
+        head = (float(classes.index(max(classes))), node["impurity"])
+        counts = calculator(_array(spark, double, classes), int(sum(classes)))
+        if "children" not in node:
+            return leaf(*head, counts)
+        return fork(*head, node["gain"], *map(built, node["children"]), split(node["slot"], node["threshold"]), counts)
+
+    tree = packages.ml.classification.DecisionTreeClassificationModel
+    return _model(spark, learner, [tree(built(root), width, class_count) for root in roots], class_count, math.inf)
+
+
+def _require_tested_version(spark: SparkSession) -> None:
+    if not spark.version.startswith(_TESTED_VERSIONS):
+        raise RuntimeError(f"forests are tested on Spark {', '.join(_TESTED_VERSIONS)}x, not on {spark.version}")
+
+
+def _sample_metadata(
+    spark: SparkSession, learner: RandomForestClassifier, bins: Sequence[int], class_count: int, weight: float
+) -> JavaObject:
+    """Describes dense vectors of this total weight as a single row, so that MLlib does not sample them again."""
+    jvm, immutable = spark._jvm, spark._jvm.scala.collection.immutable
+    no_categories = (_singleton(immutable, "Map").empty(), _singleton(immutable, "Set").empty())
+    rows = (len(bins), 1, weight, class_count, max(bins), *no_categories, _array(spark, jvm.int, bins))
+    leaves = (learner.getMinInstancesPerNode(), learner.getMinWeightFractionPerNode(), learner.getMinInfoGain())
+    trees = (learner.getMaxDepth(), *leaves, learner.getNumTrees(), int(learner.getFeatureSubsetStrategy()))
+    return jvm.org.apache.spark.ml.tree.impl.DecisionTreeMetadata(*rows, None, None, *trees)
+
+
+def _array(spark: SparkSession, kind: JavaClass, values: Sequence[float]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(kind, len(values))
+    for position, value in enumerate(values):
+        array[position] = value
+    return array
+
+
 def _source_of(
     learner: RandomForestClassifier, learners: Sequence[RandomForestClassifier], class_count: int
 ) -> RandomForestClassifier:

@@ -8,6 +8,7 @@ has no slot, and a category that training never saw sets none.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -33,6 +34,9 @@ from holdfast.workspace import in_parallel, materialize, small_table
 _CATEGORY_SCHEMA = "feature string, slot int, category string, row_count bigint"
 # Vocabularies up to this size become literals in the plan; longer ones stay a table and are joined.
 _INLINE_CATEGORIES = 64
+# The rows that are sampled to guess where the medians lie, and the fewest for which that pays.
+_GUESSING_ROWS, _FEWEST_ROWS_TO_GUESS = 20_000, 200_000
+_GUESSED_QUANTILES = [0.48, 0.52]
 
 
 @dataclass(frozen=True)
@@ -51,16 +55,27 @@ class Vocabulary:
 
 
 def learn_medians(rows: DataFrame, features: Sequence[str], row_count: int | None = None) -> dict[str, Median]:
-    """Exact medians of all features from one scan, skipping null and NaN and rejecting infinity.
+    """Exact medians of all features together, skipping null and NaN and rejecting infinity.
 
     Values are counted before the shuffle, and running totals over the counts find the middle
     ranks. Spark's own ``median`` would hold all of a column's distinct values in one task.
-    A known ``row_count`` saves small tables a step.
+    A known ``row_count`` saves small tables a step. In large ones it lets a sample tell which values are
+    worth ranking: the others are only counted as lower or higher. If that guess misses a median, all are ranked.
     """
     if not features:
         return {}
-    with _middle_values(rows, features, [], row_count) as middles:
-        return _medians(features, middles.collect())
+    rows = rows.select(*_finite_numbers(features)).toDF(*(f"number{at}" for at in range(len(features))))
+
+    def ranking(numbers: Sequence[Column]) -> dict[str, Median]:
+        with _middle_values(rows, numbers, [], row_count) as middles:
+            return _medians(features, middles.collect())
+
+    numbers = [F.col(name) for name in rows.columns]
+    if row_count and row_count >= _FEWEST_ROWS_TO_GUESS:
+        medians = ranking(_near_middle(rows.sample(_GUESSING_ROWS / row_count, seed=1), numbers))
+        if all(median.value is None or math.isfinite(median.value) for median in medians.values()):
+            return medians
+    return ranking(numbers)
 
 
 def learn_categories(
@@ -95,7 +110,7 @@ def learn_categories(
 
 def learn_per_group(rows: DataFrame, group: str, roles: Roles) -> tuple[DataFrame, DataFrame]:
     """For ``Preparation.of_group``: a summary row per group, and the categories of all groups, from two scans."""
-    with _middle_values(rows, roles.numeric, [group]) as middles:
+    with _middle_values(rows, _finite_numbers(roles.numeric), [group]) as middles:
         middle = F.struct("feature", "value", "rows_total")
         medians = materialize(middles.groupBy(group).agg(F.collect_list(middle).alias("middles")))
     categories = learn_categories(rows, roles.categorical, groups=[group])
@@ -174,6 +189,11 @@ class Preparation:
     def width(self) -> int:
         return sum(map(len, self.slots.values()))
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether all vocabularies are short enough for vectors that write out their zeros."""
+        return all(vocabulary.size <= _INLINE_CATEGORIES for vocabulary in self.vocabularies.values())
+
     @property
     def encoded_columns(self) -> list[str]:
         return [_encoded(name) for name, slots in self.slots.items() if slots]
@@ -235,7 +255,7 @@ class Preparation:
 
     def with_ml_vector(self, encoded: DataFrame, vector: str) -> DataFrame:
         """Add the vector for MLlib: dense, which trees read fastest, unless a long vocabulary calls for sparse."""
-        if all(vocabulary.size <= _INLINE_CATEGORIES for vocabulary in self.vocabularies.values()):
+        if self.is_dense:
             return encoded.withColumn(vector, array_to_vector(self.dense_vector()))
         # Unseen values take an extra index, which the encoder drops. Declared sizes spare it a scan.
         indexes = [
@@ -270,13 +290,26 @@ def _learn_vocabularies(
     return _vocabularies(features, _summaries(categories, []).collect()), categories
 
 
+def _finite_numbers(features: Sequence[str]) -> list[Column]:
+    return [unless_infinite(name, as_number(name)) for name in features]
+
+
+def _near_middle(sample: DataFrame, numbers: Sequence[Column]) -> list[Column]:
+    """The numbers, with those clearly below or above the sample's median turned into an infinity of that sign."""
+    spans = sample.agg(*(F.percentile_approx(number, _GUESSED_QUANTILES, 1_000) for number in numbers)).first()
+    return [
+        F.when(number < span[0], -math.inf).when(number > span[1], math.inf).otherwise(number) if span else number
+        for number, span in zip(numbers, spans)
+    ]
+
+
 @contextmanager
 def _middle_values(
-    rows: DataFrame, features: Sequence[str], groups: Sequence[str], row_count: int | None = None
+    rows: DataFrame, numbers: Sequence[Column], groups: Sequence[str], row_count: int | None = None
 ) -> Iterator[DataFrame]:
     """The one or two middle values of each group and feature, which is named by its position."""
-    numbers = F.array(*(unless_infinite(name, as_number(name)) for name in features)).cast("array<double>")
-    values = rows.select(*groups, F.posexplode(numbers).alias("feature", "value")).where(F.col("value").isNotNull())
+    listed = F.array(*numbers).cast("array<double>")
+    values = rows.select(*groups, F.posexplode(listed).alias("feature", "value")).where(F.col("value").isNotNull())
     counts = values.groupBy(*groups, "feature", "value").agg(F.count("*").alias("rows"))
     before = F.col("rows_before")
     holds_middle = F.col("rows_total").between(2 * before, 2 * (before + F.col("rows")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.missing import all_filled
+from holdfast.models.packed import shared_draws
 from holdfast.models.promotion import promote_on_gain
 from holdfast.models.scoring import ScoringSettings, score_table
 from holdfast.models.store import PRODUCTION
@@ -40,9 +41,10 @@ def promote_if_better(spark: SparkSession, data_dir: str, work_dir: str | None =
     database = telco.register_customer_tables(spark, data_dir, work_dir)
     unseen = telco.read(spark, data_dir, "subscriber_snapshots").where(F.col("observed_at") >= _midnight(SECOND_CUTOFF))
     comparisons = []
-    for challenger in (replace(plain, lookups=telco.CUSTOMER_LOOKUPS, feature_database=database), plain):
-        train(spark, challenger)
-        comparisons.append(astuple(promote_on_gain(unseen, plain.keys, plain.store, telco.MODEL_NAME)))
+    with shared_draws(spark):
+        for challenger in (replace(plain, lookups=telco.CUSTOMER_LOOKUPS, feature_database=database), plain):
+            train(spark, challenger)
+            comparisons.append(astuple(promote_on_gain(unseen, plain.keys, plain.store, telco.MODEL_NAME)))
     schema = (
         "version int, production_version int, compared_count bigint, positives bigint, "
         "staging_auc double, production_auc double, std_error double, promoted boolean"
