@@ -56,12 +56,12 @@ def backward_elimination(
     """
     if not 1 <= keep <= len(target.features):
         raise ValueError(f"cannot keep {keep} of {len(target.features)} features")
-    trainer = Trainer.on(training, target)
-    models, dropped = [trainer.fit(forest)], []
-    while len(models[-1].features) > keep:
-        importances = models[-1].importances()
-        dropped.append(min(sorted(importances), key=importances.get))
-        models.append(trainer.keeping([name for name in target.features if name not in dropped]).fit(forest))
+    with Trainer.on(training, target).ready_for(forest) as trainer:
+        models, dropped = [trainer.fit(forest)], []
+        while len(models[-1].features) > keep:
+            importances = models[-1].importances()
+            dropped.append(min(sorted(importances), key=importances.get))
+            models.append(trainer.keeping([name for name in target.features if name not in dropped]).fit(forest))
 
     results = quality_of([(model, test) for model in models])
     report = [
